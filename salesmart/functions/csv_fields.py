@@ -4,17 +4,13 @@ A field is bare (no comma, quote, CR or LF) or wholly in double quotes with inne
 Nothing is trimmed and a backslash means nothing. Spark's ``from_csv`` repairs broken quoting,
 shortens decimals and knows a single null marker, so the rules are stated as expressions instead.
 
-Rules that apply per column take and return SQL text, which lets a whole table be declared in one
-``selectExpr``.
+The functions take and return SQL text, which lets a whole table be declared in one ``selectExpr``.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The texts that stand for a missing value, quoted or not. Case and spaces count.
 MISSING_MARKERS = (
     "",
@@ -45,14 +41,15 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields without enclosing quotes, or null if its quoting is broken.
+def split_fields(record: str) -> str:
+    """SQL for a record's fields without enclosing quotes; null if its quoting is broken.
 
     Inner quotes are still doubled; ``field_text`` undoes that for the fields that need it.
     """
-    bare = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
-    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT))
-    return F.when(bare, F.split(record, ",")).when(record.rlike(_RECORD), contents)
+    needs_care = " OR ".join(f"contains({record}, '{mark}')" for mark in ('"', r"\r", r"\n"))
+    return f"""CASE WHEN NOT ({needs_care}) THEN split({record}, ',')
+                    WHEN {record} RLIKE r'{_RECORD}'
+                    THEN regexp_extract_all({record} || ',', r'{_FIELD_CONTENT}') END"""
 
 
 def field_text(field: str) -> str:

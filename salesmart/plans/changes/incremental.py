@@ -45,21 +45,16 @@ def add_supplier_totals(mart: StoredTable, totals: DataFrame, **notes: object) -
 
 def refresh_supplier_mart(mart: StoredTable, area: StagingArea, through: date = date.max) -> None:
     """Bring the mart up to the batches staged through a day. Without new ones, nothing happens."""
-    tables = {name: area.table(name) for name in _INPUTS}
-    absorbed = mart.notes.get("absorbed", dict.fromkeys(_INPUTS, []))
-    visible = {
-        name: [
-            part
-            for part in table.parts
-            if part == WHOLE or part in absorbed[name] or date.fromisoformat(part) <= through
-        ]
-        for name, table in tables.items()
-    }
+    absorbed = set(mart.notes.get("absorbed", []))
+    visible = absorbed.union(*[area.parts(name, through) for name in _INPUTS])
     if mart.exists and visible == absorbed:
         return
-    headers, products, suppliers = (tables[name].read(visible[name]) for name in _INPUTS[1:])
-    new_parts = set(visible["order_details"]) - set(absorbed["order_details"])
-    lines = tables["order_details"].read(new_parts).dropna(subset=["order_id", "product_id"])
+
+    def read(name: str, parts: set[str]) -> DataFrame:
+        return area.read(name, parts.intersection(area.parts(name)))
+
+    headers, products, suppliers = (read(name, visible) for name in _INPUTS[1:])
+    lines = read("order_details", visible - absorbed).dropna(subset=["order_id", "product_id"])
     lines = lines.select(
         "order_id", "product_id", F.lit(1).alias("line_count"), line_revenue().alias("revenue")
     )
@@ -73,7 +68,7 @@ def refresh_supplier_mart(mart: StoredTable, area: StagingArea, through: date =
         totals = sums.join(supplier_names(suppliers), "supplier_id").selectExpr(
             "month", "supplier_id", "supplier_name", "line_count", f"revenue AS {TOTAL}"
         )
-        add_supplier_totals(mart, totals, absorbed=visible, waiting=mart.write(waiting))
+        add_supplier_totals(mart, totals, absorbed=sorted(visible), waiting=mart.write(waiting))
 
 
 def _sum_lines(

@@ -7,14 +7,14 @@ passes independent of the number of orders.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.models import DEFAULT_CUTOFF
@@ -58,8 +58,8 @@ def late_shipment_risk(
     else:
         hasher = _hasher(list(features))
         model = LogisticRegression(**_TRAINING).fit(hasher.transform(history))
-        scored = model.transform(hasher.transform(scored))
-        chance = vector_to_array(F.col("probability"))[1]
+        scored = hasher.transform(scored)
+        chance = 1 / (1 + F.exp(-_linear_score(model)))
     # An order without a required date cannot miss it.
     chance = F.when(F.isnull("required_date"), 0.0).otherwise(chance)
     return scored.select("order_id", "was_late", chance.alias("late_probability"))
@@ -103,10 +103,22 @@ def freight_estimate(
     else:
         hasher = _hasher(list(features))
         model = LinearRegression(solver="l-bfgs", **_TRAINING).fit(hasher.transform(history))
-        wanted = model.transform(hasher.transform(wanted))
-        logarithm = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(seen["highest"]))
+        wanted = hasher.transform(wanted)
+        logarithm = F.least(F.greatest(_linear_score(model), F.lit(0.0)), F.lit(seen["highest"]))
     return wanted.select("order_id", "freight", F.expm1(logarithm).alias("estimated_freight"))
 
 
 def _hasher(columns: Sequence[str]) -> FeatureHasher:
     return FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=columns, outputCol="features")
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A model's score of the sparse ``features``, as a plain expression.
+
+    ``transform`` would ship the model to the tasks with its training summary, and through that the
+    session, which cannot be serialized once it has observed a query.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda at, x: weights[at] * x)
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import csv_fields
 from salesmart.operators.joins import union_all
 from salesmart.operators.upsert import latest_per_key
-from salesmart.schema import TABLES, TableSpec
+from salesmart.schema import TABLES
 from salesmart.sources import records
 from salesmart.sources.export_files import read_exports
 from salesmart.sources.tables import read_table
@@ -72,54 +74,32 @@ def detect_csv_schema(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_type_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Every record for an unknown table, every malformed record and every field that does not fit."""
-
-    def misfit_positions(spec: TableSpec) -> str:
-        tests = [f"if({test}, {index}, NULL)" for index, test in records.misfit_tests(spec).items()]
-        return f"array({', '.join(tests)})"
-
-    problem = (
-        F.when(~F.col("source_table").isin(*TABLES), records.UNKNOWN_TABLE)
-        .when(F.col("fields").isNull(), records.MALFORMED)
-        .otherwise(records.MISTYPED)
-    )
+    """Each record that is malformed or for an unknown table, and each field that does not fit."""
     return (
-        records.with_fields(read_exports(spark, source))
-        .where(~records.is_readable())
-        .withColumn(
-            "position", F.explode_outer(F.array_compact(F.expr(records.per_table(misfit_positions))))
-        )
+        records.inspect_records(read_exports(spark, source))
+        .where(F.col("status") != records.OK)
+        .selectExpr("*", f"posexplode_outer({records.MISFITS}) AS (position, misfit)")
+        .where("misfit IS NOT FALSE")
         .select(
             "record_id",
             "source_table",
             "batch_date",
-            problem.alias("problem"),
+            F.col("status").alias("problem"),
             records.column_at("position").alias("column_name"),
-            F.expr(csv_fields.field_text("get(fields, position)")).alias("field_text"),
+            F.expr(csv_fields.field_text("fields[position]")).alias("field_text"),
         )
     )
 
 
 def source_primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
     """Primary keys that are null or repeated within one batch, and how many versions they have."""
-    exports = read_exports(spark, source)
-
-    def keyed(spec: TableSpec) -> DataFrame:
-        return records.readable_records(exports, spec).selectExpr(
-            "batch_date",
-            "source_table",
-            "record_id",
-            f"CAST({spec.primary_key} AS string) AS key_text",
-            f"to_json(struct({', '.join(spec.columns)})) AS version",
-        )
-
-    batch_key = ["batch_date", "source_table", "key_text"]
+    keyed_tables = [name for name, spec in TABLES.items() if spec.primary_key]
     return (
-        union_all(keyed(spec) for spec in TABLES.values() if spec.primary_key)
-        .groupBy(*batch_key)
+        _keyed_values(read_exports(spark, source), keyed_tables)
+        .groupBy("batch_date", "source_table", "key_text")
         .agg(
             F.count("*").alias("records"),
-            F.count_distinct("version").alias("versions"),
+            F.count_distinct("values").alias("versions"),
             F.min("record_id").alias("first_record_id"),
         )
         .where("key_text IS NULL OR records > 1")
@@ -127,38 +107,46 @@ def source_primary_key_violations(spark: SparkSession, source: str) -> DataFrame
 
 
 def skipped_changes_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The values in which a key's latest export differs from the row that staging keeps."""
-    exports = read_exports(spark, folder)
-    return union_all(
-        skipped_changes(read_table(spark, folder, name), exports, TABLES[name])
+    """The values in which a staged key's latest readable export differs from its staged row."""
+    row_key = ["source_table", "key_text"]
+    latest = latest_per_key(_keyed_values(read_exports(spark, folder), CHANGING_TABLES), row_key)
+    staged = union_all(
+        read_table(spark, folder, name).selectExpr(
+            f"'{name}' AS source_table",
+            f"string({TABLES[name].primary_key}) AS key_text",
+            f"array({', '.join(f'string({column})' for column in TABLES[name].columns)}) AS staged",
+        )
         for name in CHANGING_TABLES
     )
-
-
-def skipped_changes(staged: DataFrame, exports: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per staged key and column whose latest readable export has another value."""
-    [key] = spec.staging_key
-    latest = latest_per_key(records.readable_records(exports, spec), [key])
-    others = [column for column in spec.columns if column != key]
-    comparisons = ", ".join(
-        f"'{column}', CAST(staged.{column} AS string), CAST(sent.{column} AS string)"
-        for column in others
-    )
     return (
-        staged.alias("staged")
-        .join(latest.alias("sent"), key)
-        .selectExpr(
-            f"'{spec.name}' AS source_table",
-            f"CAST({key} AS string) AS key_text",
-            f"stack({len(others)}, {comparisons}) AS (column_name, staged_value, source_value)",
+        staged.join(latest, row_key)
+        .selectExpr("*", "posexplode(values) AS (position, source_value)")
+        .select(
+            *row_key,
+            records.column_at("position").alias("column_name"),
+            F.expr("staged[position]").alias("staged_value"),
+            "source_value",
             "record_id",
         )
         .where("NOT staged_value <=> source_value")
     )
 
 
+def _keyed_values(exports: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The values of some tables' readable records, with the primary key as ``key_text``."""
+    key = records.per_table(
+        lambda spec: f"values[{spec.columns.index(spec.primary_key)}]", map(TABLES.get, tables)
+    )
+    return (
+        records.inspect_records(exports.where(F.col("source_table").isin(*tables)))
+        .where(F.col("status") == records.OK)
+        .selectExpr("source_table", f"{key} AS key_text", "batch_date", "record_id", "values")
+    )
+
+
 def _fields(exports: DataFrame) -> DataFrame:
     """One row per field of the well-formed records of known tables."""
-    return records.with_fields(exports).select(
-        "batch_date", "source_table", F.posexplode("fields").alias("position", "field")
-    )
+    # An inner explode would add a filter on the fields, which splits each record a second time.
+    each_field = F.posexplode_outer("fields").alias("position", "field")
+    fields = records.with_fields(exports).select("batch_date", "source_table", each_field)
+    return fields.where("field IS NOT NULL")

@@ -1,58 +1,58 @@
-"""Stage exports record by record, setting bad records aside instead of refusing their batch."""
+"""Stage exports record by record, setting bad records aside instead of refusing their batch.
+
+A key is inserted by its first sound record: one that is readable and whose parents are staged by
+its batch date. That record settles the fate of all others with the same key.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup, union_all
+from salesmart.operators.joins import union_all
+from salesmart.plans.staging import intake
 from salesmart.plans.staging.area import LOADED, BatchOutcome, StagingArea
-from salesmart.plans.staging.intake import Intake, run_intake
-from salesmart.schema import TABLES, TableSpec
+from salesmart.schema import TableSpec
 from salesmart.sources.export_files import read_exports
-from salesmart.sources.records import OK, UNKNOWN_TABLE
-from salesmart.storage.scratch import materialize, materialize_measured
+from salesmart.sources.records import UNKNOWN_TABLE, per_table
+from salesmart.storage.scratch import materialize
 
 INSERTED = "inserted"
 ALREADY_STAGED = "already_staged"
-QUARANTINE_COLUMNS = ("record_id", "source_table", "batch_date", "csv_text", "outcome AS reason")
+QUARANTINE = "quarantine"
+QUARANTINE_TYPES = {
+    "record_id": "bigint",
+    "source_table": "string",
+    "batch_date": "date",
+    "csv_text": "string",
+    "reason": "string",
+}
 
 
 def stage_records(area: StagingArea, records: DataFrame) -> DataFrame:
     """Apply the batches that the ledger does not have yet, and return each record's outcome.
 
-    Records that are neither inserted nor already staged go to the quarantine with their raw text.
+    Records that are neither inserted nor already staged go to the quarantine, in the same commit.
     They are not retried, but a later record may still insert their key.
     """
-    unknown = records.where(~F.col("source_table").isin(*TABLES))
-    unknown = unknown.withColumn("outcome", F.lit(UNKNOWN_TABLE))
-    _quarantine(area, UNKNOWN_TABLE, unknown)
-    outcomes = [unknown]
-
-    def load(intake: Intake) -> None:
-        spec = intake.spec
-        inserted = F.col("outcome") == INSERTED
-        decided, counts = materialize_measured(
-            _with_outcome(materialize(intake.checked, intake.scratch), spec),
-            **{str(day): F.count_if(inserted & (F.col("batch_date") == day)) for day in intake.sizes},
-        )
+    area.become_writer()
+    outcomes = []
+    for pending in intake.pending_intakes(area, records, intake.count_batches(records)):
+        decided = materialize(_with_outcomes(pending))
+        _commit(pending, decided)
         outcomes.append(decided)
-        # The quarantine goes first: if the run stops here, the next one replaces these days.
-        _quarantine(area, spec.name, decided)
-        rows = decided.where(inserted).selectExpr(*spec.columns, "batch_date AS loaded_on")
-        folders = intake.writer.table.write_parts(rows, F.col("loaded_on"))
-        for day, size in sorted(intake.sizes.items()):
-            outcome = BatchOutcome(LOADED, size, counts[str(day)])
-            intake.writer.finish(day, outcome, folders.get(str(day)))
-
-    run_intake(area, records, load, keep_text=True)
+    unknown = intake.unknown_records(area, records).withColumn("outcome", F.lit(UNKNOWN_TABLE))
+    intake.refuse_unknown(area, unknown, **{QUARANTINE: _set_aside(unknown)})
+    outcomes.append(unknown)
     return union_all(rows.select("record_id", "source_table", "outcome") for rows in outcomes)
 
 
 def read_quarantine(area: StagingArea) -> DataFrame:
     """All records set aside so far, with their raw text and the reason."""
-    tables = [area.table(f"quarantine/{name}") for name in (UNKNOWN_TABLE, *TABLES)]
-    return union_all(table.read() for table in tables if table.exists)
+    return area.store.read_as(QUARANTINE_TYPES, area.parts(QUARANTINE))
 
 
 def stage_with_quarantine(
@@ -62,30 +62,72 @@ def stage_with_quarantine(
     return stage_records(StagingArea(spark, staging, seed=folder), read_exports(spark, folder))
 
 
-def _with_outcome(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key is inserted by its first sound record, which settles all others with that key."""
-    key = spec.staging_key
-    first_sound = (
-        checked.where(f"status = '{OK}' AND NOT staged AND NOT orphan")
-        .groupBy(*key)
-        .agg(F.min(F.struct("batch_date", "record_id")).alias("first"))
+def _with_outcomes(pending: intake.Intake) -> DataFrame:
+    """Settle the keys of parents before those of their children, then judge every record."""
+    settled = pending.keys.where("staged").selectExpr(
+        "key", "DATE '0001-01-01' AS since", "CAST(NULL AS bigint) AS inserted_by"
     )
-    null_key = f"{spec.primary_key} IS NULL" if spec.primary_key else "false"
-    repeated = "first.record_id < record_id" if spec.primary_key else "false"
-    outcome = f"""CASE WHEN status != '{OK}' THEN 'unreadable'
-                       WHEN {null_key} THEN 'null_key'
-                       WHEN staged OR first.batch_date < batch_date THEN '{ALREADY_STAGED}'
+    for tables in _generations(pending.area.specs):
+        rows = pending.records.where(F.col("source_table").isin(tables))
+        if any(pending.area.specs[name].foreign_keys for name in tables):
+            rows = rows.join(_orphans(rows, settled), "record_id", "left_anti")
+        first_sound = (
+            rows.where("key IS NOT NULL")
+            .groupBy("key")
+            .agg(F.expr("min(struct(batch_date, record_id)) AS first"))
+            .join(pending.keys.where("staged"), "key", "left_anti")
+            .selectExpr("key", "first.batch_date AS since", "first.record_id AS inserted_by")
+        )
+        settled = settled.unionByName(materialize(first_sound, pending.scratch))
+
+    has_primary_key = per_table(lambda spec: str(bool(spec.primary_key)))
+    outcome = f"""CASE WHEN NOT readable THEN 'unreadable'
+                       WHEN {has_primary_key} AND key IS NULL THEN 'null_key'
+                       WHEN since < batch_date THEN '{ALREADY_STAGED}'
                        WHEN orphan THEN 'orphan'
-                       WHEN {repeated} THEN 'repeated_key'
-                       ELSE '{INSERTED}' END"""
+                       WHEN {has_primary_key} AND inserted_by < record_id THEN 'repeated_key'
+                       ELSE '{INSERTED}' END AS outcome"""
+    return (
+        pending.records.join(_orphans(pending.records, settled), "record_id", "left")
+        .join(settled, "key", "left")
+        .selectExpr("record_id", "source_table", "batch_date", "csv_text", "values", outcome)
+    )
+
+
+def _generations(specs: Mapping[str, TableSpec]) -> list[list[str]]:
+    """The tables without parents, then their children, and so on."""
+    depths: dict[str, int] = {}
+    for name, spec in specs.items():
+        depths[name] = max((depths[to] + 1 for to in spec.foreign_keys.values()), default=0)
+    return [[name for name in specs if depths[name] == at] for at in sorted(set(depths.values()))]
+
+
+def _orphans(rows: DataFrame, settled: DataFrame) -> DataFrame:
     return (
-        lookup(checked, first_sound, key, "left")
-        .withColumn("outcome", F.expr(outcome))
-        .drop("first", "status", "staged", "orphan")
+        rows.selectExpr("record_id", "batch_date", "explode(parent_keys) AS parent")
+        .where("parent IS NOT NULL")
+        .join(settled, F.expr("parent = key AND since <= batch_date"), "left_anti")
+        .selectExpr("record_id", "true AS orphan")
+        .distinct()
     )
 
 
-def _quarantine(area: StagingArea, name: str, decided: DataFrame) -> None:
+def _set_aside(decided: DataFrame) -> DataFrame:
     bad = decided.where(~F.col("outcome").isin(INSERTED, ALREADY_STAGED))
-    table = area.table(f"quarantine/{name}")
-    table.replace_parts([], bad.selectExpr(*QUARANTINE_COLUMNS), F.col("batch_date"))
+    return bad.withColumnRenamed("outcome", "reason").select(*QUARANTINE_TYPES)
+
+
+def _commit(pending: intake.Intake, decided: DataFrame) -> None:
+    inserted = decided.where(F.col("outcome") == INSERTED)
+    counts = Counter(intake.count_batches(inserted))
+    folders = pending.write(inserted, {name for _, name in counts})
+    set_aside = pending.area.store.write_parts(_set_aside(decided), F.col("batch_date"))
+    for day in pending.days:
+        if str(day) in set_aside:
+            folders[day][QUARANTINE] = set_aside[str(day)]
+        outcomes = [
+            BatchOutcome(*batch, LOADED, size, counts[batch])
+            for batch, size in pending.sizes.items()
+            if batch[0] == day
+        ]
+        pending.area.finish_day(day, outcomes, folders[day])

@@ -7,6 +7,7 @@ shows that its shared storage does.
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from salesmart.plans.staging.area import StagingArea
 from salesmart.plans.warehouse.daily import DailyRun, table_totals
 from salesmart.schema import TABLES
 from salesmart.sources.export_files import read_exports
+from salesmart.sources.records import batch_dates
 from salesmart.storage.table import ConcurrentWriteError
 
 
@@ -31,10 +33,11 @@ def daily_elt_resume(spark: SparkSession, folder: str) -> DataFrame:
     totals of every staged and warehouse table, equals that of one unbroken run.
     """
     daily = DailyRun.trial(spark, folder)
-    last_batch = _last_line_batch(spark, folder)
+    lines = read_exports(spark, folder).where("source_table = 'order_details'")
+    last_day = lines.agg(F.max("batch_date")).first()[0]
 
-    def stop(table: str, day: date) -> None:
-        if (table, day) == last_batch:
+    def stop(day: date) -> None:
+        if day == last_day:
             raise _PlannedStop
 
     with suppress(_PlannedStop):
@@ -49,24 +52,26 @@ def daily_elt_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Start a manual staging run while the scheduled one is about to commit its last lines.
+    """Start a manual staging run when the scheduled one is halfway through the days.
 
-    The manual run takes over and finishes, and the scheduled run is refused. The result is the
-    ledger, with the ``staged_rows`` that each batch really left in its table, which equal
-    ``inserted`` if it was applied once, and the ``losing_run`` that was told to stop.
+    The manual run takes over and finishes, and the scheduled run is refused at its next commit.
+    The result is the ledger, with the ``run`` that applied each batch and whether that run was
+    ``told_to_stop``. ``staged_rows`` counts what the batch really left in its table, and equals
+    ``inserted`` because it was applied once.
     """
-    scheduled = manual = DailyRun.trial(spark, folder)
-    contested = _last_line_batch(spark, folder)
+    scheduled = DailyRun.trial(spark, folder)
+    manual = replace(scheduled, label="manual")
+    days = batch_dates(read_exports(spark, folder))
 
-    def start_manual_run(table: str, day: date) -> None:
-        if (table, day) == contested:
+    def start_manual_run(day: date) -> None:
+        if day >= days[len(days) // 2]:
             manual.stage()
 
-    loser = None
+    refused = []
     try:
         scheduled.stage(before_commit=start_manual_run)
     except ConcurrentWriteError:
-        loser = "scheduled"
+        refused.append(scheduled.label)
 
     area = StagingArea(spark, manual.staging)
     appended = union_all(
@@ -76,12 +81,7 @@ def stage_overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
     batch = ["batch_date", "source_table"]
     return (
         area.ledger()
+        .withColumn("told_to_stop", F.col("run").isin(refused))
         .join(appended.groupBy(batch).agg(F.count("*").alias("staged_rows")), batch, "left")
         .fillna({"staged_rows": 0})
-        .withColumn("losing_run", F.lit(loser).cast("string"))
     )
-
-
-def _last_line_batch(spark: SparkSession, folder: str) -> tuple[str, date | None]:
-    lines = read_exports(spark, folder).where("source_table = 'order_details'")
-    return "order_details", lines.agg(F.max("batch_date")).first()[0]

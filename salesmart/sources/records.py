@@ -1,8 +1,11 @@
-"""Turn raw export records into typed rows, by the declared schema and never by the data."""
+"""Turn raw export records into typed rows, by the declared schema and never by the data.
+
+Everything here works on streams too.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +19,16 @@ MALFORMED = "malformed"
 MISTYPED = "mistyped"
 UNKNOWN_TABLE = "unknown_table"
 
+IS_KNOWN_TABLE = f"(source_table IN {tuple(TABLES)})"
+# For each field of an inspected record, whether it does not fit its column.
+MISFITS = f"zip_with(fields, values, (field, value) -> {csv_fields.is_misfit('field', 'value')})"
+
 
 def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """One table's records, each with a ``status`` and the table's typed columns.
 
     The status is malformed (broken quoting or field count), mistyped (a field does not fit its
-    column) or ok. Unless it is ok, all typed columns are null. Works on streams too.
+    column) or ok. Unless it is ok, all typed columns are null.
     """
     fields = {column: f"get(fields, {index})" for index, column in enumerate(spec.columns)}
     values = [
@@ -36,59 +43,87 @@ def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     status = f"""CASE WHEN fields IS NULL OR size(fields) != {len(fields)} THEN '{MALFORMED}'
                       WHEN {" OR ".join(misfits) or "false"} THEN '{MISTYPED}'
                       ELSE '{OK}' END AS status"""
-    row = ", ".join(f"if(status = '{OK}', {column}, NULL) AS {column}" for column in spec.columns)
+    row = [f"if(status = '{OK}', {column}, NULL) AS {column}" for column in spec.columns]
     return (
-        records.where(F.col("source_table") == spec.name)
-        .withColumn("fields", csv_fields.split_fields(F.col("csv_text")))
+        records.where(f"source_table = '{spec.name}'")
+        .selectExpr("*", f"{csv_fields.split_fields('csv_text')} AS fields")
         .selectExpr("*", *values)
         .selectExpr("*", status)
-        # Filters cannot move below a generator, where each would parse the record once more.
-        .selectExpr(*records.columns, f"inline(array(struct(status, {row})))")
+        .selectExpr(*records.columns, _computed_once(["status", *row]))
     )
 
 
 def readable_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """One table's records that are fit to load, with their typed columns."""
-    return parse_records(records, spec).where(F.col("status") == OK).drop("status", "csv_text")
+    return parse_records(records, spec).where(f"status = '{OK}'").drop("status", "csv_text")
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields`` to records of any table: null if the table is unknown or they are malformed."""
-    width = per_table(lambda spec: str(len(spec.columns)))
-    split_once = F.explode(F.array(csv_fields.split_fields(F.col("csv_text"))))
-    return records.withColumn("fields", split_once).withColumn(
-        "fields", F.expr(f"CASE WHEN size(fields) = {width} THEN fields END")
+def inspect_records(records: DataFrame) -> DataFrame:
+    """Check the records of all tables in one pass, adding a ``status`` and two arrays.
+
+    ``fields`` are as ``with_fields`` gives them. ``values`` are the typed values written out in one
+    plain form, so that equal values are equal text; a field that is missing or unfit gives null.
+    """
+    kinds = per_table(lambda spec: _text_array(spec.types.values()))
+    cases = " ".join(
+        f"WHEN '{kind}' THEN string({csv_fields.field_value('field', kind)})"
+        for kind in sorted({kind for spec in TABLES.values() for kind in spec.types.values()})
+    )
+    values = f"zip_with(fields, {kinds}, (field, kind) -> CASE kind {cases} END) AS values"
+    status = f"""CASE WHEN NOT {IS_KNOWN_TABLE} THEN '{UNKNOWN_TABLE}'
+                      WHEN fields IS NULL THEN '{MALFORMED}'
+                      WHEN array_contains({MISFITS}, true) THEN '{MISTYPED}'
+                      ELSE '{OK}' END AS status"""
+    return (
+        with_fields(records)
+        .selectExpr("*", values)
+        .selectExpr("*", status)
+        .selectExpr(*records.columns, _computed_once(["status", "fields", "values"]))
     )
 
 
-def per_table(expression: Callable[[TableSpec], str]) -> str:
-    """SQL that evaluates, for each record, the expression of its table; null for unknown ones."""
-    cases = " ".join(f"WHEN '{name}' THEN {expression(spec)}" for name, spec in TABLES.items())
-    return f"(CASE source_table {cases} END)"
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add each record's ``fields``: null if it is malformed or its table is unknown."""
+    width = per_table(lambda spec: str(len(spec.columns)))
+    return records.selectExpr("*", f"{csv_fields.split_fields('csv_text')} AS pieces").selectExpr(
+        *records.columns, f"CASE WHEN size(pieces) = {width} THEN pieces END AS fields"
+    )
 
 
-def misfit_tests(spec: TableSpec) -> dict[int, str]:
-    """For each position in ``fields`` that is not text, SQL that is true if it does not fit."""
-    tests = {}
-    for index, sql_type in enumerate(spec.types.values()):
-        if sql_type != "string":
-            field = f"get(fields, {index})"
-            tests[index] = csv_fields.is_misfit(field, csv_fields.strict_cast(field, sql_type))
-    return tests
+def typed_columns(spec: TableSpec) -> list[str]:
+    """SQL for a table's columns from the ``values`` of its inspected, readable records."""
+    return [
+        f"CAST(values[{index}] AS {sql_type}) AS {column}"
+        for index, (column, sql_type) in enumerate(spec.types.items())
+    ]
 
 
-def is_readable() -> Column:
-    """Whether a row of ``with_fields`` is for a known table, well formed and well typed."""
-    mistyped = per_table(lambda spec: " OR ".join(misfit_tests(spec).values()) or "false")
-    return F.expr(f"fields IS NOT NULL AND NOT {mistyped}")
+def per_table(
+    expression: Callable[[TableSpec], str], specs: Iterable[TableSpec] = TABLES.values()
+) -> str:
+    """SQL that evaluates, for each record, the expression of its table; null for other tables."""
+    cases = " ".join(f"WHEN '{spec.name}' THEN {expression(spec)}" for spec in specs)
+    return f"(CASE source_table {cases} END)"
 
 
 def column_at(position: str) -> Column:
     """The name of the column at a position, counted from 0, of each row's ``source_table``."""
-    names = per_table(lambda spec: f"array({', '.join(map(repr, spec.columns))})")
-    return F.expr(f"get({names}, {position})")
+    return F.expr(f"get({per_table(lambda spec: _text_array(spec.columns))}, {position})")
 
 
 def batch_dates(records: DataFrame) -> list[date]:
     """The days that have records, in order."""
     return sorted(row.batch_date for row in records.select("batch_date").distinct().collect())
+
+
+def _computed_once(columns: Iterable[str]) -> str:
+    """SQL that passes columns through a one-row generator.
+
+    The optimizer moves filters below a projection by copying its expressions, which would parse a
+    record once per condition. It cannot move them below a generator.
+    """
+    return f"inline(array(struct({', '.join(columns)})))"
+
+
+def _text_array(texts: Iterable[str]) -> str:
+    return f"array({', '.join(map(repr, texts))})"

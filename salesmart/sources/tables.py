@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from salesmart.schema import RECORD_TYPES, TableSpec, ddl, table_spec
 from salesmart.sources.database import Database
@@ -25,10 +24,15 @@ def read_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
     spec = table_spec(name)
     if isinstance(location, Database):
         return location.read_staged(spark, spec)
-    staged = StoredTable(spark, f"{location}/{name}")
-    if staged.exists:
-        return staged.read().selectExpr(*spec.columns)
-    return spark.read.schema(ddl(spec.types)).parquet(parquet_path(str(location), name))
+    area = StoredTable(spark, location)
+    if area.exists:
+        return area.read_as(spec.types, parts_of(area, name))
+    return spark.read.schema(ddl(spec.types)).parquet(parquet_path(location, name))
+
+
+def parts_of(area: StoredTable, name: str) -> list[str]:
+    """The parts of a staging area that belong to one of its tables."""
+    return [part for part in area.parts if part.startswith(f"{name}/")]
 
 
 def read_tables(spark: SparkSession, location: Location, *names: str) -> list[DataFrame]:
@@ -40,6 +44,18 @@ def read_source_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ddl(RECORD_TYPES)).parquet(parquet_path(folder, "source_records"))
 
 
+def seed_files(target: StoredTable, seed: Location, name: str) -> str:
+    """Parquet files with a staged table's rows, for ``target`` to start from.
+
+    Existing files are shared instead of copied, so starting from a table of any size costs nothing.
+    They are never changed, and must stay in place.
+    """
+    spark = target.spark
+    if isinstance(seed, str) and files.exists(spark, parquet_path(seed, name)):
+        return files.absolute(spark, parquet_path(seed, name))
+    return target.write(read_table(spark, seed, name))
+
+
 def open_copy(
     spark: SparkSession,
     path: str,
@@ -49,18 +65,10 @@ def open_copy(
 ) -> StoredTable:
     """Open a writable copy of a staged table, creating it from ``seed`` or empty if need be.
 
-    The extra columns are null in the seed's rows. Parquet files are shared with the seed instead
-    of copied, so starting from a table of any size costs nothing.
+    The extra columns are null in the seed's rows.
     """
     table = StoredTable(spark, path)
-    if table.exists:
-        return table
-    schema = StructType.fromDDL(ddl({**spec.types, **extra_types}))
-    if seed is None:
-        parts = {}
-    elif isinstance(seed, str) and files.exists(spark, parquet_path(seed, spec.name)):
-        parts = {WHOLE: files.absolute(spark, parquet_path(seed, spec.name))}
-    else:
-        parts = {WHOLE: table.write(read_table(spark, seed, spec.name))}
-    table.commit(parts, schema=schema)
+    if not table.exists:
+        parts = {WHOLE: seed_files(table, seed, spec.name)} if seed else {}
+        table.commit(parts, types={**spec.types, **extra_types})
     return table

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -36,6 +37,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_numbered(spark: SparkSession, folder: str) -> str | None:
+    """The last name in a folder that starts with a digit, without fetching all the others."""
+    system, pattern = locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/[0-9]*")
+    in_order = system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     system, source_path = locate(spark, source)
     if not system.rename(source_path, locate(spark, target)[1]):

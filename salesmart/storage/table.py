@@ -19,8 +19,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from salesmart.schema import ddl
 from salesmart.storage import files
 
 # The part that holds rows which were not split by any rule.
@@ -47,11 +47,11 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._versions = f"{self.path}/_versions"
         self._version = 0
-        self._entry: dict[str, Any] = {"schema": None, "parts": {}, "notes": {}}
-        names = files.list_names(spark, self._versions)
-        if names:
-            self._version = int(names[-1])
-            self._entry = json.loads(files.read_entry(spark, f"{self._versions}/{names[-1]}"))
+        self._entry: dict[str, Any] = {"types": None, "parts": {}, "notes": {}}
+        latest = files.last_numbered(spark, self._versions)
+        if latest:
+            self._version = int(latest)
+            self._entry = json.loads(files.read_entry(spark, f"{self._versions}/{latest}"))
 
     @property
     def exists(self) -> bool:
@@ -75,12 +75,15 @@ class StoredTable:
         """The committed rows, or only those in the named parts."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(self._entry["schema"])
-        folders = [path for name, path in self.parts.items() if parts is None or name in parts]
+        return self.read_as(self._entry["types"], self.parts if parts is None else parts)
+
+    def read_as(self, types: Mapping[str, str], parts: Collection[str]) -> DataFrame:
+        """Read parts by the given column types. Columns that their files lack are null."""
+        folders = [path for name, path in self.parts.items() if name in parts]
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+        return self.spark.read.schema(ddl(types)).parquet(*folders)
 
     def new_location(self) -> str:
         """An unused folder, invisible to readers until a commit names it."""
@@ -107,7 +110,7 @@ class StoredTable:
         self,
         add: Mapping[str, str] | None = None,
         drop: Iterable[str] = (),
-        schema: StructType | None = None,
+        types: Mapping[str, str] | None = None,
         **notes: Any,
     ) -> None:
         """Drop parts, add parts and set notes in one step, if no one else has committed since."""
@@ -115,7 +118,7 @@ class StoredTable:
         kept = {name: path for name, path in self.parts.items() if name not in dropped}
         entry = {
             "commit_id": uuid4().hex,
-            "schema": schema.jsonValue() if schema else self._entry["schema"],
+            "types": types or self._entry["types"],
             "parts": {**kept, **(add or {})},
             "notes": {**self.notes, **notes},
         }
@@ -127,17 +130,17 @@ class StoredTable:
 
     def put(self, name: str, rows: DataFrame, **notes: Any) -> None:
         """Add rows as one part, in place of any part of that name."""
-        self.commit({name: self.write(rows)}, schema=rows.schema, **notes)
+        self.commit({name: self.write(rows)}, types=dict(rows.dtypes), **notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole contents."""
-        self.commit({WHOLE: self.write(rows)}, drop=self.parts, schema=rows.schema, **notes)
+        self.commit({WHOLE: self.write(rows)}, drop=self.parts, types=dict(rows.dtypes), **notes)
 
     def replace_parts(
         self, names: Iterable[str], rows: DataFrame, split_by: Column, **notes: Any
     ) -> None:
         """Drop the named parts and add the rows, split into parts. Other files are untouched."""
-        self.commit(self.write_parts(rows, split_by), drop=names, schema=rows.schema, **notes)
+        self.commit(self.write_parts(rows, split_by), drop=names, types=dict(rows.dtypes), **notes)
 
     def superseded(self) -> list[str]:
         """Writes that the current version does not use: replaced, failed or still in progress."""

@@ -11,7 +11,7 @@ from salesmart.operators.upsert import unversioned
 from salesmart.plans.changes.merging import ORDER_KEY, split_usable, upsert_into
 from salesmart.schema import TABLES
 from salesmart.sources.export_files import read_exports
-from salesmart.sources.records import is_readable, with_fields
+from salesmart.sources.records import OK, inspect_records
 from salesmart.sources.tables import Location, read_table
 from salesmart.storage.merge import merge_parts
 from salesmart.streaming.base import DEFAULT_INCREMENTS, StreamJob, replay_in_arrival_order
@@ -30,13 +30,13 @@ class IntakeMonitor(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         hourly = (
-            with_fields(stream)
+            inspect_records(stream)
             .withColumn("arrival", as_instant(F.col("received_at")))
             .withWatermark("arrival", self.disorder)
             .groupBy(F.window("arrival", "1 hour"), "source_table")
             .agg(
                 F.count("*").alias("records"),
-                F.count_if(~is_readable()).alias("unreadable_records"),
+                F.count_if(F.col("status") != OK).alias("unreadable_records"),
                 F.count_if(F.expr("date(received_at) > batch_date")).alias("late_records"),
                 F.min("batch_date").alias("oldest_batch_date"),
             )
