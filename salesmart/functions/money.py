@@ -1,24 +1,48 @@
-"""Exact money arithmetic. Amounts stay decimal from the order line to the mart."""
+"""Exact money arithmetic.
+
+Prices and discounts have two places each, so every amount is a whole number of pips, which are
+ten-thousandths of the currency unit. Jobs multiply, shuffle and sum pips as 64-bit integers, which
+is much cheaper than wide decimals, and turn the totals into decimals to publish them. The integers
+hold nine times the largest amount that can be published; in ANSI mode an overflow fails the job.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prices and discounts have two places each, so four places hold every amount exactly.
 MONEY = "decimal(18,4)"
 
 
-def line_revenue() -> Column:
-    """A line's revenue after discount, at the price billed; null if a factor is null."""
-    return F.expr("unit_price * (1 - discount) * quantity")
+def hundredths(column: str) -> Column:
+    """A price or discount as a whole number of hundredths.
+
+    With at most 12 digits, the nearest double is off by less than a thousandth of a hundredth, so
+    the nearest integer is always the right one.
+    """
+    return F.expr(f"bigint(rint(double({column}) * 100))")
+
+
+def line_pips() -> Column:
+    """A line's revenue, unit_price * (1 - discount) * quantity, in pips; null if a factor is."""
+    return hundredths("unit_price") * (100 - hundredths("discount")) * F.col("quantity")
+
+
+def as_money(pips: Column | str) -> Column:
+    """An amount in pips as the decimal that is published."""
+    return ((F.col(pips) if isinstance(pips, str) else pips) * F.expr("0.0001BD")).cast(MONEY)
+
+
+def as_pips(money: str) -> Column:
+    """Undo ``as_money``."""
+    return F.expr(f"bigint({money} * 10000)")
 
 
-def money_sum(amount: Column | str) -> Column:
-    """Sum amounts as money, skipping nulls; null if nothing is left."""
-    return F.sum(amount).cast(MONEY)
+def money_sum(pips: Column | str) -> Column:
+    """The sum of amounts in pips as money, skipping nulls; null if nothing is left."""
+    return as_money(F.sum(pips))
 
 
-def money_or_zero(amount: Column | str) -> Column:
-    """An amount as money, with 0 in place of null."""
-    return F.coalesce(amount, F.lit(0)).cast(MONEY)
+def or_zero(money: Column | str) -> Column:
+    """An amount of money, with 0 in place of null."""
+    return F.coalesce(money, F.lit(0)).cast(MONEY)

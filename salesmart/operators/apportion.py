@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
@@ -25,10 +25,7 @@ def apportion(
     sizes = rows.groupBy(group).agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
     large, found = materialize_measured(sizes.where(F.col("size") > large_group), n=F.count("*"))
 
-    division = {
-        "whole": F.expr("units * weight div total"),
-        "remainder": F.expr("units * weight % total"),
-    }
+    division = {"whole": _exact_share("div"), "remainder": _exact_share("%")}
     order = [F.desc("remainder"), F.asc_nulls_last(tie_break)]
     result = [*rows.columns, "whole + if(position <= units - handed_out, 1, 0) AS share"]
 
@@ -47,3 +44,10 @@ def apportion(
     handed_out = divided.groupBy(group).agg(F.sum("whole").alias("handed_out"))
     ranked = lookup(with_position(divided, [group], order), handed_out, group)
     return ordinary.unionByName(ranked.selectExpr(*result))
+
+
+def _exact_share(operator: str) -> Column:
+    """Divide units * weight by the total, in wide decimals only where 64 bits overflow."""
+    narrow = f"try_multiply(units, weight) {operator} total"
+    wide = f"CAST(units AS decimal(19,0)) * weight {operator} total"
+    return F.expr(f"coalesce({narrow}, bigint({wide}))")

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import month_text, order_month
-from salesmart.functions.money import line_revenue, money_sum
+from salesmart.functions.dates import month_text
+from salesmart.functions.money import line_pips, money_sum
 from salesmart.plans.changes.merging import corrected_sales
 from salesmart.plans.marts.monthly import TOTAL, employee_mart
-from salesmart.plans.marts.sales import priced_orders, read_priced_orders
+from salesmart.plans.marts.sales import dated_lines, priced_orders, read_priced_orders
 from salesmart.sources.tables import read_table, read_tables
 from salesmart.storage.scratch import new_folder
 from salesmart.storage.table import NULL_PART, StoredTable
@@ -36,11 +36,6 @@ def top_employee_restatement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def monthly_facts(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines whose order exists, each with its month."""
-    return lines.join(headers.select("order_id", order_month()), "order_id")
-
-
 def backfill_months(fact: StoredTable, rows: DataFrame, first: date, last: date) -> None:
     """Replace a range of months, both ends included, in a table that is stored by month.
 
@@ -61,9 +56,9 @@ def fact_month_backfill(
     """Reload some months of the stored fact table from corrected data; one row per month."""
     fact = StoredTable(spark, target or new_folder(spark, "fact"))
     if not fact.exists:
-        staged = monthly_facts(*read_tables(spark, folder, "order_headers", "order_details"))
+        staged = dated_lines(*read_tables(spark, folder, "order_headers", "order_details"))
         fact.replace_parts([], staged, F.col("month"))
-    backfill_months(fact, monthly_facts(*corrected_sales(spark, folder)), first, last)
+    backfill_months(fact, dated_lines(*corrected_sales(spark, folder)), first, last)
     in_range = F.coalesce(F.col("month").between(first, last), F.lit(False))
     return (
         fact.read()
@@ -71,7 +66,7 @@ def fact_month_backfill(
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
-            money_sum(line_revenue()).alias("revenue"),
+            money_sum(line_pips()).alias("revenue"),
         )
         .withColumn("month", month_text())
     )

@@ -33,11 +33,12 @@ MART_TYPES = {
 
 
 def monthly_revenue(sales: DataFrame, key: str) -> DataFrame:
-    """Total ``gross_revenue`` per month and key, from lines, orders or partial sums."""
-    return sales.groupBy("month", key).agg(money_sum("gross_revenue").alias(TOTAL))
+    """Total revenue per month and key, from priced lines, priced orders or partial sums."""
+    return sales.groupBy("month", key).agg(money_sum("revenue_pips").alias(TOTAL))
 
 
 def supplier_names(suppliers: DataFrame) -> DataFrame:
+    """Suppliers under their company name."""
     return suppliers.select("supplier_id", F.col("company_name").alias("supplier_name"))
 
 
@@ -74,25 +75,27 @@ def employee_mart(sales: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def all_marts(spark: SparkSession, location: Location, folder: str) -> dict[str, DataFrame]:
-    """The three marts by output name, from one pass over the fact table that is kept in a folder."""
+def all_marts(sales: DataFrame, location: Location, scratch: str) -> dict[str, DataFrame]:
+    """The three marts by output name, with the dimensions at ``location``.
+
+    The priced lines are read once. Their sums are kept in the folder ``scratch``.
+    """
     grains = [
         ["month", "supplier_id"],
         ["month", "product_known", "category_id"],
         ["month", "employee_id"],
     ]
+    columns = ["month", "supplier_id", "product_known", "category_id", "employee_id"]
     grain = F.expr(
         """CASE WHEN grouping(supplier_id) = 0 THEN 'supplier'
                 WHEN grouping(category_id) = 0 THEN 'category' ELSE 'employee' END"""
     )
-    sums = materialize(
-        read_priced_lines(spark, location)
-        .groupingSets(grains, "month", "supplier_id", "product_known", "category_id", "employee_id")
-        .agg(grain.alias("grain"), F.sum("gross_revenue").alias("gross_revenue")),
-        folder,
+    sums = sales.groupingSets(grains, *columns).agg(
+        grain.alias("grain"), F.sum("revenue_pips").alias("revenue_pips")
     )
+    sums = materialize(sums, scratch)
     suppliers, categories, employees = read_tables(
-        spark, location, "suppliers", "categories", "employees"
+        sales.sparkSession, location, "suppliers", "categories", "employees"
     )
     return {
         SUPPLIER_MART: supplier_mart(sums.where("grain = 'supplier'"), suppliers),

@@ -6,61 +6,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text, order_month
-from salesmart.functions.money import MONEY, line_revenue
+from salesmart.functions.money import as_money, as_pips, line_pips
 from salesmart.sources.tables import Location, read_tables
 from salesmart.storage.scratch import new_folder
 from salesmart.storage.table import StoredTable
 
 
 def priced_lines(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line whose order exists, with its month, parties, product ids and ``gross_revenue``.
+    """Every line whose order exists, with its month, parties, product ids and ``revenue_pips``.
 
-    Lines of unknown products stay, with ``product_known`` false. Both joins are many-to-one with
-    a plain scan on the other side, which lets adaptive execution split a hot order or product.
+    Lines of unknown products stay, with ``product_known`` false. Lines are priced first, so that
+    the joins move one number instead of three. Both joins are many-to-one with a plain scan on the
+    other side, which lets adaptive execution split a hot order or product.
     """
     orders = headers.select("order_id", order_month(), "customer_id", "employee_id")
     catalogue = products.selectExpr("product_id", "supplier_id", "category_id", "true AS listed")
     return (
-        lines.join(orders, "order_id")
+        lines.withColumn("revenue_pips", line_pips())
+        .join(orders, "order_id")
         .join(catalogue, "product_id", "left")
-        .select(
+        .selectExpr(
             *lines.columns,
             "month",
             "customer_id",
             "employee_id",
-            F.col("listed").isNotNull().alias("product_known"),
+            "listed IS NOT NULL AS product_known",
             "supplier_id",
             "category_id",
-            line_revenue().alias("gross_revenue"),
+            "revenue_pips",
         )
     )
 
 
 def priced_orders(headers: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
-    """Orders with their ``month``, ``line_count`` and ``gross_revenue``.
+    """Orders with their ``month``, ``line_count`` and ``revenue_pips``.
 
     Lines are summed before the join, so a huge order reaches it as one row. With ``how="left"``,
     orders without lines stay, with nulls.
     """
     totals = lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"), F.sum(line_revenue()).alias("gross_revenue")
+        F.count("*").alias("line_count"), F.sum(line_pips()).alias("revenue_pips")
     )
     return headers.select("*", order_month()).join(totals, "order_id", how)
 
 
+def dated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines whose order exists, each with its ``month``."""
+    return lines.join(headers.select("order_id", order_month()), "order_id")
+
+
 def read_priced_lines(spark: SparkSession, location: Location) -> DataFrame:
+    """``priced_lines`` of the staged tables at a location."""
     return priced_lines(*read_tables(spark, location, "order_headers", "order_details", "products"))
 
 
 def read_priced_orders(spark: SparkSession, location: Location, how: str = "inner") -> DataFrame:
+    """``priced_orders`` of the staged tables at a location."""
     return priced_orders(*read_tables(spark, location, "order_headers", "order_details"), how)
 
 
 def order_line_revenue(
     spark: SparkSession, location: Location, target: str | None = None
 ) -> DataFrame:
-    """Store the priced lines at ``target``. All three marts can be built from the stored rows."""
+    """Store every priced line at ``target``, for analysts and for marts that skip the joins."""
+    lines = read_priced_lines(spark, location).withColumns(
+        {"month": month_text(), "gross_revenue": as_money("revenue_pips")}
+    )
     table = StoredTable(spark, target or new_folder(spark, "priced-lines"))
-    published = {"month": month_text(), "gross_revenue": F.col("gross_revenue").cast(MONEY)}
-    table.replace(read_priced_lines(spark, location).withColumns(published))
+    table.replace(lines.drop("revenue_pips"))
     return table.read()
+
+
+def stored_priced_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The lines that ``order_line_revenue`` stored, in the form that the marts take."""
+    return StoredTable(spark, target).read().withColumn("revenue_pips", as_pips("gross_revenue"))

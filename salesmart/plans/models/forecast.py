@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import months_apart
-from salesmart.functions.money import money_or_zero
+from salesmart.functions.money import or_zero
 from salesmart.plans.marts.monthly import TOTAL, monthly_revenue
 from salesmart.plans.marts.sales import read_priced_lines
 from salesmart.plans.models import DEFAULT_CUTOFF
@@ -31,7 +31,7 @@ def category_revenue_forecast(
     """
     start = F.lit(cutoff.replace(day=1))
     offset = months_apart("month", start)
-    by_offset = F.map_from_entries(F.collect_list(F.struct(offset, money_or_zero(TOTAL))))
+    by_offset = F.map_from_entries(F.collect_list(F.struct(offset, or_zero(TOTAL))))
     # One map entry per calendar month, keyed by its distance from the start.
     series = (
         monthly_revenue(read_priced_lines(spark, location), "category_id")
@@ -49,7 +49,7 @@ def category_revenue_forecast(
     return series.select(
         "category_id",
         F.add_months(start, "ahead").cast("string").alias("month"),
-        money_or_zero(F.expr("revenue[ahead]")).alias("actual_revenue"),
+        or_zero(F.expr("revenue[ahead]")).alias("actual_revenue"),
         F.expr(forecast).alias("forecast_revenue"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import MONEY, line_revenue, money_sum
+from salesmart.functions.money import as_money, line_pips, money_sum
 from salesmart.operators.joins import all_present, lookup, union_all
 from salesmart.operators.ranking import lower_medians
 from salesmart.schema import TABLES
@@ -63,21 +63,20 @@ def double_counted_lines(spark: SparkSession, location: Location) -> DataFrame:
     """Products staged more than once on an order, and the revenue that this may overstate."""
     lines = read_table(spark, location, "order_details")
     pair = ["order_id", "product_id"]
+    counted = line_pips() * F.col("copies")
     return (
         lines.where(all_present(pair))
         .groupBy(*lines.columns)
-        .agg(F.count("*").alias("copies"), F.sum(line_revenue()).alias("revenue"))
+        .agg(F.count("*").alias("copies"))
         .groupBy(*pair)
         .agg(
             F.sum("copies").alias("line_count"),
             F.count("*").alias("versions"),
             F.when(F.count("*") == 1, "repeat").otherwise("correction").alias("kind"),
-            money_sum("revenue").alias("counted_revenue"),
-            F.max(line_revenue()).alias("highest"),
+            money_sum(counted).alias("counted_revenue"),
+            as_money(F.sum(counted) - F.max(line_pips())).alias("excess_revenue"),
         )
         .where("line_count > 1")
-        .withColumn("excess_revenue", F.expr("counted_revenue - highest").cast(MONEY))
-        .drop("highest")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text, order_month
-from salesmart.functions.money import line_revenue, money_sum
+from salesmart.functions.money import line_pips, money_sum
 from salesmart.operators.joins import lookup_null_safe
 from salesmart.operators.ranking import leaders
 from salesmart.plans.marts.monthly import TOTAL, monthly_revenue
@@ -28,14 +28,15 @@ def mart_reconciliation(spark: SparkSession, location: Location) -> DataFrame:
         F.when(F.isnull("has_order"), "no_order")
         .when(F.isnull("has_product"), "no_product")
         .when(F.isnull("has_supplier"), "no_supplier")
-        .when(line_revenue().isNull(), "no_revenue")
+        .when(F.isnull("revenue_pips"), "no_revenue")
         .otherwise("counted")
     )
     return (
-        lines.join(orders, "order_id", "left")
+        lines.withColumn("revenue_pips", line_pips())
+        .join(orders, "order_id", "left")
         .join(catalogue, "product_id", "left")
         .groupBy("month", fate.alias("fate"))
-        .agg(F.count("*").alias("line_count"), money_sum(line_revenue()).alias("revenue"))
+        .agg(F.count("*").alias("line_count"), money_sum("revenue_pips").alias("revenue"))
         .withColumn("month", month_text())
     )
 
@@ -52,11 +53,11 @@ def vanished_winners(spark: SparkSession, location: Location) -> DataFrame:
     best_known = (
         best.where("known").groupBy("mart", "month").agg(F.max(TOTAL).alias("best_known_revenue"))
     )
-    reason = F.when(F.isnull("winner_id"), "null_key").otherwise("unknown_key")
+    reason = F.when(F.isnull("winner_id"), "null_key").otherwise("unknown_key").alias("reason")
     return (
         lookup_null_safe(best.where("NOT known"), best_known, ["mart", "month"], "left")
         .where(f"best_known_revenue IS NULL OR {TOTAL} >= best_known_revenue")
-        .select("mart", month_text(), "winner_id", reason.alias("reason"), TOTAL, "best_known_revenue")
+        .select("mart", month_text(), "winner_id", reason, TOTAL, "best_known_revenue")
     )
 
 

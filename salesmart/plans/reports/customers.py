@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text, months_apart
-from salesmart.functions.money import MONEY, money_or_zero, money_sum
+from salesmart.functions.money import MONEY, money_sum, or_zero
 from salesmart.operators.ranking import leaders, value_counts
 from salesmart.plans.marts.sales import priced_orders, read_priced_orders
 from salesmart.sources.tables import Location, read_table, read_tables
@@ -25,9 +25,9 @@ def top_customer_per_country(spark: SparkSession, location: Location) -> DataFra
     """The customers with the highest revenue in each month and home country, ties kept."""
     totals = (
         read_priced_orders(spark, location)
-        .where("gross_revenue IS NOT NULL")
+        .where("revenue_pips IS NOT NULL")
         .groupBy("month", "customer_id")
-        .agg(money_sum("gross_revenue").alias("revenue"), F.count("*").alias("order_count"))
+        .agg(money_sum("revenue_pips").alias("revenue"), F.count("*").alias("order_count"))
         .join(read_table(spark, location, "customers"), "customer_id")
         .select(month_text(), "country", "customer_id", "company_name", "revenue", "order_count")
     )
@@ -49,7 +49,7 @@ def customer_activity(spark: SparkSession, location: Location) -> DataFrame:
         .agg(
             F.max("order_date").alias("last_order"),
             F.count("*").alias("order_count"),
-            money_or_zero(F.sum("gross_revenue")).alias("revenue"),
+            or_zero(money_sum("revenue_pips")).alias("revenue"),
         )
         .join(customers.select("customer_id"), "customer_id")
         .withColumn("recency_days", F.datediff(today, "last_order"))
@@ -92,10 +92,10 @@ def customer_cohorts(spark: SparkSession, location: Location) -> DataFrame:
         read_priced_orders(spark, location, "left")
         .where("customer_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy("customer_id", "month")
-        .agg(F.sum("gross_revenue").alias("revenue"))
+        .agg(F.sum("revenue_pips").alias("revenue_pips"))
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", months_apart("month", "cohort_month").alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), money_sum("revenue_pips").alias("revenue"))
         .withColumn("cohort_size", cohort_size)
         .select(
             month_text("cohort_month"),
@@ -103,6 +103,6 @@ def customer_cohorts(spark: SparkSession, location: Location) -> DataFrame:
             "cohort_size",
             "active_customers",
             F.expr("active_customers / cohort_size").alias("retention"),
-            money_or_zero("revenue").alias("revenue"),
+            or_zero("revenue").alias("revenue"),
         )
     )

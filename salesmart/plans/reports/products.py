@@ -6,26 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text
-from salesmart.functions.money import MONEY, line_revenue, money_sum
+from salesmart.functions.money import line_pips, money_sum
 from salesmart.operators.baskets import frequent_items, frequent_pairs, frequent_sets
 from salesmart.operators.joins import lookup_null_safe
 from salesmart.operators.ranking import leaders, with_totals_before
 from salesmart.plans.marts.monthly import supplier_names
-from salesmart.plans.marts.sales import read_priced_lines
+from salesmart.plans.marts.sales import dated_lines
 from salesmart.sources.tables import Location, read_table, read_tables
 from salesmart.storage.scratch import materialize
 
 
-def top_products_per_category(spark: SparkSession, location: Location, places: int = 3) -> DataFrame:
-    """Each category's best-selling products per month, ties kept, with their share of it."""
-    products, categories = read_tables(spark, location, "products", "categories")
-    group = ["month", "category_id"]
-    sales = (
-        read_priced_lines(spark, location)
-        .where("category_id IS NOT NULL AND gross_revenue IS NOT NULL")
-        .groupBy(*group, "product_id")
-        .agg(money_sum("gross_revenue").alias("revenue"))
+def top_products_per_category(
+    spark: SparkSession, location: Location, places: int = 3
+) -> DataFrame:
+    """Each category's best-selling products per month, ties kept, with their share of it.
+
+    Lines are summed before they meet the products, so a best seller is one row per month there.
+    """
+    headers, lines, products, categories = read_tables(
+        spark, location, "order_headers", "order_details", "products", "categories"
     )
+    priced = lines.dropna().withColumn("revenue_pips", line_pips())
+    filed = products.select("product_id", "category_id").dropna()
+    sales = materialize(
+        dated_lines(headers, priced)
+        .groupBy("month", "product_id")
+        .agg(money_sum("revenue_pips").alias("revenue"))
+        .join(filed, "product_id")
+    )
+    group = ["month", "category_id"]
     totals = sales.groupBy(group).agg(F.sum("revenue").alias("category_revenue"))
     return (
         lookup_null_safe(leaders(sales, group, "revenue", places), totals, group)
@@ -78,10 +87,9 @@ def product_abc(spark: SparkSession, location: Location) -> DataFrame:
     products, lines = read_tables(spark, location, "products", "order_details")
     earning = materialize(
         lines.groupBy("product_id")
-        .agg(F.sum(line_revenue()).alias("revenue"))
+        .agg(money_sum(line_pips()).alias("revenue"))
         .join(products.select("product_id"), "product_id")
         .where("revenue > 0")
-        .withColumn("revenue", F.col("revenue").cast(MONEY))
     )
     ordered = with_totals_before(
         earning,

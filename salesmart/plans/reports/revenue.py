@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import month_text, order_month
-from salesmart.functions.money import MONEY, line_revenue, money_or_zero, money_sum
+from salesmart.functions.dates import month_text
+from salesmart.functions.money import MONEY, as_money, hundredths, line_pips, money_sum, or_zero
 from salesmart.operators.joins import lookup
 from salesmart.plans.marts.monthly import TOTAL, monthly_revenue
-from salesmart.plans.marts.sales import read_priced_lines, read_priced_orders
+from salesmart.plans.marts.sales import dated_lines, read_priced_lines, read_priced_orders
 from salesmart.sources.tables import Location, read_table, read_tables
 
 ROLLUP_GRAINS = {
@@ -32,21 +32,23 @@ def revenue_rollup(spark: SparkSession, location: Location) -> DataFrame:
         spark, location, "order_headers", "order_details", "products"
     )
     per_order = (
-        lines.join(products.select("product_id", "category_id"), "product_id")
-        .where("order_id IS NOT NULL")
+        lines.where("order_id IS NOT NULL")
+        .withColumn("revenue_pips", line_pips())
+        .join(products.select("product_id", "category_id"), "product_id")
         .groupingSets([["order_id", "category_id"], ["order_id"]], "order_id", "category_id")
         .agg(
             (F.grouping("category_id") == 0).alias("by_category"),
             F.count("*").alias("line_count"),
             F.lit(1).alias("order_count"),
-            F.sum(line_revenue()).alias("revenue"),
+            F.sum("revenue_pips").alias("revenue_pips"),
         )
     )
     dated = headers.selectExpr(
         "order_id", "year(order_date) AS order_year", "month(order_date) AS order_month"
     )
     columns = ROLLUP_GRAINS["month_category"]
-    sums = [F.sum(name).alias(name) for name in ("line_count", "order_count", "revenue")]
+    figures = ("line_count", "order_count", "revenue_pips")
+    sums = [F.sum(name).alias(name) for name in figures]
     per_month = per_order.join(dated, "order_id").groupBy(*columns, "by_category").agg(*sums)
 
     cells = ", ".join(
@@ -56,11 +58,12 @@ def revenue_rollup(spark: SparkSession, location: Location) -> DataFrame:
     )
     stacked = f"stack({len(ROLLUP_GRAINS)}, {cells}) AS (grain, wanted, {', '.join(columns)})"
     return (
-        per_month.selectExpr(stacked, "by_category", "line_count", "order_count", "revenue")
+        per_month.selectExpr(stacked, "by_category", *figures)
         .where("by_category = wanted")
         .groupBy("grain", *columns)
         .agg(*sums)
-        .withColumn("revenue", F.col("revenue").cast(MONEY))
+        .withColumn("revenue", as_money("revenue_pips"))
+        .drop("revenue_pips")
     )
 
 
@@ -80,7 +83,7 @@ def supplier_revenue_trend(spark: SparkSession, location: Location) -> DataFrame
         .select(
             "supplier_id",
             F.add_months("sold_in", "gap").alias("month"),
-            money_or_zero(F.when(F.col("gap") == 0, F.col(TOTAL))).alias("revenue"),
+            or_zero(F.when(F.col("gap") == 0, F.col(TOTAL))).alias("revenue"),
         )
     )
     in_year = Window.partitionBy("supplier_id", F.year("month")).orderBy("month")
@@ -114,7 +117,7 @@ def region_monthly_revenue(spark: SparkSession, location: Location) -> DataFrame
         .distinct()
         .withColumn("regions", F.count("*").over(Window.partitionBy("employee_id")))
     )
-    sales = read_priced_orders(spark, location).where("gross_revenue IS NOT NULL")
+    sales = read_priced_orders(spark, location).where("revenue_pips IS NOT NULL")
     region_month = ["month", "region_id", "region_description"]
     return (
         lookup(monthly_revenue(sales, "employee_id"), coverage, "employee_id", "left")
@@ -122,7 +125,7 @@ def region_monthly_revenue(spark: SparkSession, location: Location) -> DataFrame
         .agg(F.sum(TOTAL).alias("revenue"))
         .groupBy(*region_month)
         .agg(
-            money_sum("revenue").alias("covered_revenue"),
+            F.sum("revenue").cast(MONEY).alias("covered_revenue"),
             F.sum(F.expr("double(revenue) / coalesce(regions, 1)")).alias("allocated_revenue"),
         )
         .withColumn("month", month_text())
@@ -134,23 +137,24 @@ def price_waterfall(spark: SparkSession, location: Location) -> DataFrame:
     headers, lines, products = read_tables(
         spark, location, "order_headers", "order_details", "products"
     )
+    list_price, price, discount = map(hundredths, ("list_price", "unit_price", "discount"))
+    quantity = F.col("quantity")
     amounts = {
-        "list_value": F.expr("list_price * quantity"),
-        "price_concession": F.expr("(list_price - unit_price) * quantity"),
-        "discount_value": F.expr("unit_price * discount * quantity"),
+        "list_value": list_price * 100 * quantity,
+        "price_concession": (list_price - price) * 100 * quantity,
+        "discount_value": price * discount * quantity,
+        "revenue": line_pips(),
     }
     listed = products.selectExpr("product_id", "category_id", "unit_price AS list_price")
     return (
-        lines.join(headers.select("order_id", order_month()), "order_id")
-        .join(listed, "product_id")
-        .dropna(subset=["unit_price", "quantity", "discount", "list_price"])
+        dated_lines(headers, lines.dropna())
+        .join(listed.where("list_price IS NOT NULL"), "product_id")
         .groupBy("month", "category_id")
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("discount") > 0).alias("discounted_lines"),
-            *[money_sum(amount).alias(name) for name, amount in amounts.items()],
+            *[money_sum(pips).alias(name) for name, pips in amounts.items()],
         )
-        .withColumn("revenue", F.expr("list_value - price_concession - discount_value").cast(MONEY))
         .withColumn("month", month_text())
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text, order_month
-from salesmart.functions.money import MONEY, line_revenue, money_sum
+from salesmart.functions.money import as_money, line_pips
 from salesmart.operators.apportion import apportion
 from salesmart.plans.marts.sales import priced_orders
 from salesmart.sources.tables import Location, read_tables
@@ -18,7 +18,7 @@ def shipper_performance(spark: SparkSession, location: Location) -> DataFrame:
     Orders are counted per number of days first, so the exact median sees each value once.
     """
     headers, shippers = read_tables(spark, location, "order_headers", "shippers")
-    days = F.expr("CASE WHEN shipped_date >= order_date THEN datediff(shipped_date, order_date) END")
+    days = F.expr("if(shipped_date >= order_date, datediff(shipped_date, order_date), NULL)")
     late = F.expr("shipped_date > required_date")
     totals = (
         headers.groupBy(order_month(), "ship_via", days.alias("days"))
@@ -62,10 +62,10 @@ def open_order_backlog(spark: SparkSession, location: Location) -> DataFrame:
             "if(due < shipped_date OR (due IS NOT NULL AND shipped_date IS NULL), 1, 0) AS slips",
         )
         .selectExpr(
-            """stack(3, order_date, 1, 0, gross_revenue,
+            """stack(3, order_date, 1, 0, revenue_pips,
                         due, 0, slips, NULL,
-                        shipped_date, -1, -slips, -gross_revenue)
-               AS (backlog_date, open_orders, overdue_orders, open_revenue)"""
+                        shipped_date, -1, -slips, -revenue_pips)
+               AS (backlog_date, open_orders, overdue_orders, open_pips)"""
         )
     )
     figures = changes.columns[1:]
@@ -78,7 +78,8 @@ def open_order_backlog(spark: SparkSession, location: Location) -> DataFrame:
         calendar.selectExpr("date_add(first_day, day) AS backlog_date")
         .join(per_day, "backlog_date", "left")
         .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in figures})
-        .withColumn("open_revenue", F.col("open_revenue").cast(MONEY))
+        .withColumn("open_revenue", as_money("open_pips"))
+        .drop("open_pips")
     )
 
 
@@ -86,17 +87,17 @@ def freight_allocation(spark: SparkSession, location: Location) -> DataFrame:
     """Each order's freight spread over its products by revenue, adding up to the cent."""
     headers, lines = read_tables(spark, location, "order_headers", "order_details")
     charges = headers.where("freight IS NOT NULL").selectExpr(
-        "order_id", "freight < 0 AS refund", "CAST(abs(freight) * 100 AS decimal(12,0)) AS units"
+        "order_id", "freight < 0 AS refund", "bigint(abs(freight) * 100) AS units"
     )
     products = (
-        lines.where(line_revenue() > 0)
+        lines.where(line_pips() > 0)
         .groupBy("order_id", "product_id")
-        .agg(money_sum(line_revenue()).alias("weight"))
+        .agg(F.sum(line_pips()).alias("weight"))
         .join(charges, "order_id")
     )
-    return apportion(products, "order_id", tie_break="product_id").selectExpr(
+    return apportion(products, "order_id", tie_break="product_id").select(
         "order_id",
         "product_id",
-        "weight AS revenue",
-        "CAST(if(refund, -share, share) * 0.01 AS decimal(12,2)) AS allocated_freight",
+        as_money("weight").alias("revenue"),
+        F.expr("CAST(if(refund, -share, share) * 0.01 AS decimal(12,2)) AS allocated_freight"),
     )

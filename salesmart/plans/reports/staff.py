@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import MONEY
+from salesmart.functions.money import as_money
 from salesmart.operators.hierarchy import paths_to_top, subtree_totals
 from salesmart.plans.marts.sales import read_priced_orders
 from salesmart.sources.tables import Location, read_table
@@ -29,25 +29,20 @@ def manager_team_revenue(spark: SparkSession, location: Location) -> DataFrame:
     sales = (
         read_priced_orders(spark, location)
         .groupBy(F.col("employee_id").alias("id"))
-        .agg(F.sum("gross_revenue").alias("revenue"))
+        .agg(F.sum("revenue_pips").alias("pips"))
     )
     nodes = (
         staff.join(reports, "id", "left")
         .join(sales, "id", "left")
-        .selectExpr(
-            "id",
-            "parent",
-            "reports",
-            "1L AS people",
-            "CAST(coalesce(revenue, 0) AS decimal(36,4)) AS revenue",
-        )
+        .fillna(0, ["reports", "pips"])
+        .withColumn("people", F.lit(1).cast("bigint"))
     )
-    return subtree_totals(nodes, ["people", "revenue"]).selectExpr(
-        "id AS employee_id",
-        "coalesce(reports, 0) AS direct_reports",
-        "total_people AS team_size",
-        f"CAST(revenue AS {MONEY}) AS own_revenue",
-        f"CAST(total_revenue AS {MONEY}) AS team_revenue",
+    return subtree_totals(nodes, ["people", "pips"]).select(
+        F.col("id").alias("employee_id"),
+        F.col("reports").alias("direct_reports"),
+        F.col("total_people").alias("team_size"),
+        as_money("pips").alias("own_revenue"),
+        as_money("total_pips").alias("team_revenue"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text
-from salesmart.functions.money import MONEY
+from salesmart.functions.money import as_money
 from salesmart.operators.joins import union_all
 from salesmart.plans.marts.sales import read_priced_lines, read_priced_orders
 from salesmart.schema import TABLES, TableSpec
@@ -69,16 +69,16 @@ def approx_rolling_buyers(
 
 def approx_order_value_quantiles(spark: SparkSession, location: Location) -> DataFrame:
     """The median, 90th and 99th percentile of order value per year and shipping country."""
-    value = F.col("gross_revenue").cast(MONEY)
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    quantiles = F.percentile_approx("revenue_pips", list(shares.values()), QUANTILE_ACCURACY)
     return (
         read_priced_orders(spark, location)
-        .where("gross_revenue IS NOT NULL")
+        .where("revenue_pips IS NOT NULL")
         .groupBy(F.year("order_date").alias("order_year"), "ship_country")
         .agg(
             F.count("*").alias("order_count"),
-            F.percentile_approx(value, [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("at"),
+            *[as_money(quantiles[index]).alias(name) for index, name in enumerate(shares)],
         )
-        .selectExpr("* EXCEPT (at)", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
     )
 
 

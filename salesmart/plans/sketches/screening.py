@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text, order_month
-from salesmart.functions.money import MONEY
+from salesmart.functions.money import as_money
 from salesmart.operators.joins import lookup_null_safe
 from salesmart.operators.key_filter import build_key_filter, screen_keys
 from salesmart.plans.marts.sales import priced_orders
@@ -44,7 +44,7 @@ def order_audit_sample(spark: SparkSession, location: Location, one_in: int = 10
         month_text(),
         "weight",
         F.coalesce("line_count", F.lit(0)).alias("line_count"),
-        F.col("gross_revenue").cast(MONEY).alias("revenue"),
+        as_money("revenue_pips").alias("revenue"),
     )
 
 
@@ -65,7 +65,7 @@ def draw_orders(headers: DataFrame, one_in: int) -> DataFrame:
     bands = (
         lots.groupBy("month", "band")
         .count()
-        .select("month", "band", (quota - taken_below).alias("room"), (orders / quota).alias("weight"))
+        .withColumns({"room": quota - taken_below, "weight": orders / quota})
         .where("room > 0")
     )
     in_band = Window.partitionBy("month", "band").orderBy("lot", "order_id")
