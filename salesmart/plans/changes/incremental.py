@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text, order_month
-from salesmart.functions.money import line_revenue, money_sum
+from salesmart.functions.money import MONEY, as_money, line_pips
 from salesmart.operators.joins import lookup_null_safe, narrowed_to
 from salesmart.plans.marts.monthly import TOTAL, supplier_names
 from salesmart.plans.staging.area import StagingArea
@@ -22,12 +22,12 @@ from salesmart.sources.export_files import read_exports
 from salesmart.sources.records import batch_dates
 from salesmart.storage.merge import merge_parts
 from salesmart.storage.scratch import materialize, new_folder, temporary_folder
-from salesmart.storage.table import WHOLE, StoredTable
+from salesmart.storage.table import StoredTable
 
 _INPUTS = ("order_details", "order_headers", "products", "suppliers")
 # The mart's inputs, and the parents that staging checks them against.
 _STAGED = (*_INPUTS, "shippers", "categories", "customers", "employees")
-_WAITING = "order_id bigint, product_id bigint, line_count bigint, revenue decimal(38,4)"
+_WAITING = "order_id bigint, product_id bigint, line_count bigint, revenue_pips bigint"
 
 
 def add_supplier_totals(mart: StoredTable, totals: DataFrame, **notes: object) -> None:
@@ -37,7 +37,7 @@ def add_supplier_totals(mart: StoredTable, totals: DataFrame, **notes: object) -
         return (
             current.unionByName(new)
             .groupBy("month", "supplier_id", "supplier_name")
-            .agg(F.sum("line_count").alias("line_count"), money_sum(TOTAL).alias(TOTAL))
+            .agg(F.sum("line_count").alias("line_count"), F.sum(TOTAL).cast(MONEY).alias(TOTAL))
         )
 
     merge_parts(mart, totals, F.col("month"), add, **notes)
@@ -56,7 +56,7 @@ def refresh_supplier_mart(mart: StoredTable, area: StagingArea, through: date =
     headers, products, suppliers = (read(name, visible) for name in _INPUTS[1:])
     lines = read("order_details", visible - absorbed).dropna(subset=["order_id", "product_id"])
     lines = lines.select(
-        "order_id", "product_id", F.lit(1).alias("line_count"), line_revenue().alias("revenue")
+        "order_id", "product_id", F.lit(1).alias("line_count"), line_pips().alias("revenue_pips")
     )
     if mart.exists:
         lines = lines.unionByName(area.spark.read.schema(_WAITING).parquet(mart.notes["waiting"]))
@@ -65,8 +65,8 @@ def refresh_supplier_mart(mart: StoredTable, area: StagingArea, through: date =
     with temporary_folder(area.spark, "refresh") as scratch:
         sums = materialize(_sum_lines(lines, headers, products, suppliers), scratch)
         waiting = sums.where("supplier_id IS NULL").drop("month", "supplier_id")
-        totals = sums.join(supplier_names(suppliers), "supplier_id").selectExpr(
-            "month", "supplier_id", "supplier_name", "line_count", f"revenue AS {TOTAL}"
+        totals = sums.join(supplier_names(suppliers), "supplier_id").select(
+            "month", "supplier_id", "supplier_name", "line_count", as_money("revenue_pips").alias(TOTAL)
         )
         add_supplier_totals(mart, totals, absorbed=sorted(visible), waiting=mart.write(waiting))
 
@@ -84,7 +84,7 @@ def _sum_lines(
         lines.join(orders, "order_id", "left")
         .join(supplied.select("product_id", "supplier_id"), "product_id", "left")
         .groupBy(grain)
-        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
+        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue_pips").alias("revenue_pips"))
     )
 
 

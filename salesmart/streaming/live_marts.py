@@ -40,7 +40,7 @@ class SupplierMartStream(StreamJob):
         totals = (
             priced_lines(headers, lines, products)
             .groupBy("month", "supplier_id")
-            .agg(F.count("*").alias("line_count"), money_sum("gross_revenue").alias(TOTAL))
+            .agg(F.count("*").alias("line_count"), money_sum("revenue_pips").alias(TOTAL))
             .join(supplier_names(suppliers), "supplier_id")
         )
         add_supplier_totals(self.mart, totals, increment=increment)
@@ -71,10 +71,10 @@ class TopCategoryStream(StreamJob):
         if is_new(self.totals, increment):
             group = ["month", "product_known", "category_id"]
             sales = priced_lines(headers, lines, products).where("product_known")
-            sales = sales.select(*group, "gross_revenue")
+            sales = sales.select(*group, "revenue_pips")
             if self.totals.exists:
                 sales = sales.unionByName(self.totals.read())
-            sums = sales.groupBy(group).agg(F.sum("gross_revenue").alias("gross_revenue"))
+            sums = sales.groupBy(group).agg(F.sum("revenue_pips").alias("revenue_pips"))
             self.totals.replace(sums, increment=increment)
         self.board.replace(category_mart(self.totals.read(), categories))
 
