@@ -82,7 +82,7 @@ def is_misfit(field: str, value: str) -> str:
 
 
 def _plain_form(sql_type: str) -> str:
-    if sql_type in ("int", "bigint"):
+    if re.fullmatch(r"int|bigint|decimal\(\d+,0\)", sql_type):
         return "-?[0-9]+"
     if sql_type == "date":
         return "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ def month_text(column: str = "month") -> Column:
     return F.col(column).cast("string").alias(column)
 
 
+def month_between(first: date, last: date) -> Column:
+    """Whether ``month`` lies in a range, ends included. ``date.min`` or ``date.max`` opens one."""
+    # PySpark cannot make a literal of a date before the year 1000, but Spark can read its text.
+    return F.col("month").between(str(first), str(last))
+
+
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """Whole calendar months between two first days of a month."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.partitioning import spread
+
 ROWS_PER_TILE = 256
 
 
@@ -69,8 +71,3 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, size: str) -> Data
     visits = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
     dealt = right.withColumn("tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(size)
     return spread(visits, key, "tile").join(spread(dealt, key, "tile"), [key, "tile"]).drop("tile")
-
-
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by a key without merging small partitions, because each row is about to multiply."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import fan_out_join, lookup, spread
+from salesmart.operators.joins import fan_out_join, lookup
+from salesmart.operators.partitioning import spread
 from salesmart.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -80,8 +81,9 @@ def _signatures(
         f"substring(text, {cut('j + 1')} + growth + 1)",
     )
     signature = f"xxhash64({', '.join(block)}, size, i, j, {', '.join(kept)})"
+    each_alignment = f"inline(array({', '.join(map(str, alignments))})) AS (growth, shift)"
     return (
-        texts.selectExpr("*", f"inline(array({', '.join(map(str, alignments))})) AS (growth, shift)")
+        texts.selectExpr("*", each_alignment)
         .selectExpr("*", "length(text) - growth AS size", "explode(sequence(1, pieces - 1)) AS j")
         .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
         .selectExpr("text_id", f"{signature} AS signature")

@@ -66,7 +66,11 @@ def _versions(states: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Every version of each customer with its period of validity, stored at ``target``."""
+    """Keep every version of each customer at ``target``, where staging drops changed rows.
+
+    One row per version. It is valid from its batch date, null for the staged row, until the next
+    one begins. A later run on the same target adds only the batches that are new.
+    """
     spec = TABLES["customers"]
     history = StoredTable(spark, target or new_folder(spark, "customer-history"))
     extend_history(history, read_table(spark, folder, spec.name), read_exports(spark, folder), spec)
@@ -74,7 +78,7 @@ def customer_history(spark: SparkSession, folder: str, target: str | None = None
 
 
 def line_list_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Each exported line with the list price in force on its export day, and the gap to it.
+    """Set each exported line's billed price against the list price in force on its export day.
 
     Prices become periods, at most one per product and day, and a line joins the one it falls in.
     """

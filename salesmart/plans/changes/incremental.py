@@ -21,7 +21,7 @@ from salesmart.schema import TABLES
 from salesmart.sources.export_files import read_exports
 from salesmart.sources.records import batch_dates
 from salesmart.storage.merge import merge_parts
-from salesmart.storage.scratch import materialize, new_folder, temporary_folder
+from salesmart.storage.scratch import new_folder
 from salesmart.storage.table import StoredTable
 
 _INPUTS = ("order_details", "order_headers", "products", "suppliers")
@@ -59,22 +59,26 @@ def refresh_supplier_mart(mart: StoredTable, area: StagingArea, through: date =
         "order_id", "product_id", F.lit(1).alias("line_count"), line_pips().alias("revenue_pips")
     )
     if mart.exists:
-        lines = lines.unionByName(area.spark.read.schema(_WAITING).parquet(mart.notes["waiting"]))
+        last_sums = area.spark.read.schema(_WAITING).parquet(mart.notes["sums"])
+        lines = lines.unionByName(last_sums.where("order_id IS NOT NULL"))
         headers = narrowed_to(headers, lines, ["order_id"]).hint("rebalance")
 
-    with temporary_folder(area.spark, "refresh") as scratch:
-        sums = materialize(_sum_lines(lines, headers, products, suppliers), scratch)
-        waiting = sums.where("supplier_id IS NULL").drop("month", "supplier_id")
-        totals = sums.join(supplier_names(suppliers), "supplier_id").select(
-            "month", "supplier_id", "supplier_name", "line_count", as_money("revenue_pips").alias(TOTAL)
-        )
-        add_supplier_totals(mart, totals, absorbed=sorted(visible), waiting=mart.write(waiting))
+    sums = _sum_lines(lines, headers, products, suppliers)
+    stored = mart.write(sums)
+    totals = (
+        area.spark.read.schema(sums.schema)
+        .parquet(stored)
+        .join(supplier_names(suppliers), "supplier_id")
+        .withColumn(TOTAL, as_money("revenue_pips"))
+        .select("month", "supplier_id", "supplier_name", "line_count", TOTAL)
+    )
+    add_supplier_totals(mart, totals, absorbed=sorted(visible), sums=stored)
 
 
 def _sum_lines(
     lines: DataFrame, headers: DataFrame, products: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
-    """Sum complete lines by month and supplier, and the others by order and product."""
+    """Sum complete lines by month and supplier, and waiting ones by order and product."""
     orders = headers.select("order_id", order_month(), F.lit(True).alias("has_order"))
     supplied = products.join(suppliers, "supplier_id", "left_semi")
     complete = F.expr("has_order IS NOT NULL AND supplier_id IS NOT NULL")
@@ -91,7 +95,11 @@ def _sum_lines(
 def supplier_revenue_incremental(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
-    """Build the supplier mart, then refresh it for each staged day; with the lines each row gained."""
+    """Build the supplier mart, stage the exports, and refresh the mart for each day in turn.
+
+    Only months that gain lines are rewritten. The result equals the mart built from scratch, with
+    the ``added_lines`` that each row gained in this run.
+    """
     root = target or new_folder(spark, "incremental")
     specs = [spec for name, spec in TABLES.items() if name in _STAGED]
     area = StagingArea(spark, f"{root}/staging", seed=folder, specs=specs)

@@ -96,18 +96,23 @@ def upsert_into(table: StoredTable, changes: DataFrame, key: Sequence[str], **no
 
 
 def corrected_sales(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """A folder's orders and lines as they are once its exports are merged in, without storing them."""
+    """A folder's orders and lines once its exports are merged in, without storing them."""
     exports = read_exports(spark, folder)
 
     def corrected(name: str, key: Sequence[str]) -> DataFrame:
         changes = materialize(split_usable(exports, TABLES[name], key)[0])
-        return upsert(unversioned(read_table(spark, folder, name)), changes, key).drop(*VERSION_TYPES)
+        staged = unversioned(read_table(spark, folder, name))
+        return upsert(staged, changes, key).drop(*VERSION_TYPES)
 
     return [corrected("order_headers", ORDER_KEY), corrected("order_details", LINE_KEY)]
 
 
 def orders_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge the order exports into the orders, and tell for each order whether it changed."""
+    """Merge the order exports into the orders, so that later shipping dates reach the table.
+
+    One row per order, with all columns from its last readable record, and whether that left it
+    inserted, updated or unchanged. Nothing is deleted, and merging again changes nothing.
+    """
     spec = TABLES["order_headers"]
     merged = MergedTable(spark, target, spec, ORDER_KEY, seed=folder)
     merged.merge_records(read_exports(spark, folder))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import month_text
+from salesmart.functions.dates import month_between, month_text
 from salesmart.functions.money import line_pips, money_sum
 from salesmart.plans.changes.merging import corrected_sales
 from salesmart.plans.marts.monthly import TOTAL, employee_mart
@@ -18,7 +18,11 @@ from salesmart.storage.table import NULL_PART, StoredTable
 
 
 def top_employee_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """The top-employee mart before and after merging the exports, side by side."""
+    """Show which published top employees change once late rows and corrections are merged in.
+
+    One row per month and employee that is in the mart before or after: gained, lost, restated or
+    same.
+    """
     employees = read_table(spark, folder, "employees")
     before = employee_mart(read_priced_orders(spark, folder), employees)
     after = employee_mart(priced_orders(*corrected_sales(spark, folder)), employees)
@@ -43,7 +47,7 @@ def backfill_months(fact: StoredTable, rows: DataFrame, first: date, last: date)
     """
     months = [name for name in fact.parts if name != NULL_PART]
     in_range = [name for name in months if first <= date.fromisoformat(name) <= last]
-    fact.replace_parts(in_range, rows.where(F.col("month").between(first, last)), F.col("month"))
+    fact.replace_parts(in_range, rows.where(month_between(first, last)), F.col("month"))
 
 
 def fact_month_backfill(
@@ -53,13 +57,17 @@ def fact_month_backfill(
     first: date = date(2024, 11, 1),
     last: date = date(2025, 1, 1),
 ) -> DataFrame:
-    """Reload some months of the stored fact table from corrected data; one row per month."""
+    """Reload the months from ``first`` to ``last`` of the fact table from corrected data.
+
+    The table at ``target`` is built from the staged rows if it is missing. Other months keep their
+    lines, even if an order has moved. The result has the totals of every month.
+    """
     fact = StoredTable(spark, target or new_folder(spark, "fact"))
     if not fact.exists:
         staged = dated_lines(*read_tables(spark, folder, "order_headers", "order_details"))
         fact.replace_parts([], staged, F.col("month"))
     backfill_months(fact, dated_lines(*corrected_sales(spark, folder)), first, last)
-    in_range = F.coalesce(F.col("month").between(first, last), F.lit(False))
+    in_range = F.coalesce(month_between(first, last), F.lit(False))
     return (
         fact.read()
         .groupBy("month", in_range.alias("in_range"))

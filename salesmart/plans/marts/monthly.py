@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text
 from salesmart.functions.money import MONEY, money_sum
+from salesmart.operators.joins import union_all
 from salesmart.operators.ranking import leaders, with_place
-from salesmart.plans.marts.sales import read_priced_lines, read_priced_orders
+from salesmart.plans.marts.sales import read_priced_lines, read_priced_orders, stored_priced_lines
+from salesmart.session import map_concurrently
 from salesmart.sinks.csv_output import publish_csv
 from salesmart.sources.tables import Location, read_table, read_tables
-from salesmart.storage.scratch import materialize, new_folder
+from salesmart.storage.scratch import materialize, new_folder, temporary_folder
 
 TOTAL = "total_gross_revenue"
 SUPPLIER_MART = "dm_supplier_monthly_revenue"
@@ -120,7 +122,10 @@ def publish_mart(mart: DataFrame, name: str, output: str | None) -> DataFrame:
 def supplier_monthly_revenue(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
-    """Build the mart of revenue per supplier and month, and publish it below ``output``."""
+    """Build the mart of revenue per supplier and month, and publish it below ``output``.
+
+    A line counts, at its own price, if its order, its product and that product's supplier exist.
+    """
     suppliers = read_table(spark, location, "suppliers")
     mart = supplier_mart(read_priced_lines(spark, location), suppliers)
     return publish_mart(mart, SUPPLIER_MART, output)
@@ -129,7 +134,10 @@ def supplier_monthly_revenue(
 def top_selling_category(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
-    """Build the mart of each month's best-selling category, and publish it below ``output``."""
+    """Build the mart of each month's best-selling category, and publish it below ``output``.
+
+    One row per month and winner, ties included, from the lines whose order and product exist.
+    """
     categories = read_table(spark, location, "categories")
     mart = category_mart(read_priced_lines(spark, location), categories)
     return publish_mart(mart, CATEGORY_MART, output)
@@ -138,14 +146,39 @@ def top_selling_category(
 def top_employee_by_revenue(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
-    """Build the mart of each month's top employee, and publish it below ``output``."""
+    """Build the mart of each month's top employee by revenue, and publish it below ``output``.
+
+    One row per month and winner, ties included, from all lines whose order exists.
+    """
     employees = read_table(spark, location, "employees")
     mart = employee_mart(read_priced_orders(spark, location), employees)
     return publish_mart(mart, EMPLOYEE_MART, output)
 
 
+def publish_monthly_marts(
+    spark: SparkSession, location: Location, output: str | None = None, lines: str | None = None
+) -> DataFrame:
+    """Build and publish all three marts for the price of one pass over the order lines.
+
+    ``lines`` may name the table that ``order_line_revenue`` stored, which saves the joins too. The
+    result lists the rows of all three, each with the ``mart`` that it belongs to.
+    """
+    sales = stored_priced_lines(spark, lines) if lines else read_priced_lines(spark, location)
+    with temporary_folder(spark, "marts") as scratch:
+        marts = all_marts(sales, location, scratch)
+
+        def publish(name: str) -> DataFrame:
+            rows = publish_mart(marts[name], name, output).toDF("month", "id", "name", TOTAL)
+            return rows.select(F.lit(name).alias("mart"), "*")
+
+        return union_all(map_concurrently(spark, publish, marts))
+
+
 def employee_monthly_rank(spark: SparkSession, location: Location) -> DataFrame:
-    """The full league table behind the top-employee mart, null and unknown employees included."""
+    """Rank all employees by revenue in each month: the league table behind the top-employee mart.
+
+    Null and unknown employees take part. Ties share a rank and leave a gap after it.
+    """
     totals = monthly_revenue(read_priced_orders(spark, location), "employee_id")
     return (
         with_place(totals, ["month"], TOTAL)
@@ -156,7 +189,7 @@ def employee_monthly_rank(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def preview_supplier_revenue(spark: SparkSession, location: Location, rows: int = 50) -> DataFrame:
-    """The first rows of the sorted supplier mart, numbered from 1, for a look before publishing."""
+    """Show the sorted supplier mart's first rows, numbered from 1, before it is published."""
     suppliers = read_table(spark, location, "suppliers")
     mart = supplier_mart(read_priced_lines(spark, location), suppliers)
     order = mart_order(mart)

@@ -68,7 +68,11 @@ def read_priced_orders(spark: SparkSession, location: Location, how: str = "inne
 def order_line_revenue(
     spark: SparkSession, location: Location, target: str | None = None
 ) -> DataFrame:
-    """Store every priced line at ``target``, for analysts and for marts that skip the joins."""
+    """Store every priced line at ``target``, for analysts and for marts that skip the joins.
+
+    One row per line whose order exists, with its month, customer, employee, supplier and category.
+    ``gross_revenue`` is unit_price * (1 - discount) * quantity, at the price that was billed.
+    """
     lines = read_priced_lines(spark, location).withColumns(
         {"month": month_text(), "gross_revenue": as_money("revenue_pips")}
     )

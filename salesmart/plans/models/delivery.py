@@ -28,7 +28,7 @@ _TRAINING = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 30, "tol": 1e-4
 def late_shipment_risk(
     spark: SparkSession, location: Location, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The chance that each order from ``cutoff`` on ships late, from what is known when it is placed.
+    """Predict whether each order from ``cutoff`` on ships late, from what is known when placed.
 
     A logistic regression on the shipper, the destination, the month and the days allowed.
     """

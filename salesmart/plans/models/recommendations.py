@@ -14,7 +14,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup_null_safe, spread
+from salesmart.operators.joins import lookup_null_safe
+from salesmart.operators.partitioning import spread
 from salesmart.operators.ranking import with_position
 from salesmart.plans.models import DEFAULT_CUTOFF
 from salesmart.sources.tables import Location, read_tables

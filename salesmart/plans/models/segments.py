@@ -47,6 +47,6 @@ def customer_segments(
         .agg(F.array([F.avg(value) for value in point]).alias("centre"), F.count("*").alias("n"))
         .select(array_to_vector(F.col("centre")).alias("features"), "n")
     )
-    model = KMeans(k=segments, seed=seed, weightCol="n", predictionCol="segment", tol=1e-2).fit(cells)
+    k_means = KMeans(k=segments, seed=seed, weightCol="n", predictionCol="segment", tol=1e-2)
     located = activity.withColumn("features", array_to_vector(F.array(point)))
-    return model.transform(located).drop("features")
+    return k_means.fit(cells).transform(located).drop("features")

@@ -17,14 +17,18 @@ _HAS_NAME_AND_PLACE = "text != '' AND country != '' AND postal_code != ''"
 
 
 def customer_name_matches(spark: SparkSession, location: Location) -> DataFrame:
-    """Pairs of customers at one postal code whose clean names are at most two edits apart."""
+    """Find customers that were let in twice, under nearly the same name at one postal code.
+
+    One row per pair whose names, in lower case and with single spaces, are at most two edits apart.
+    Customers without a name, country or postal code match nobody.
+    """
     named = _identities(spark, location).where(_HAS_NAME_AND_PLACE)
     matches = near_matches(named, block=["country", "postal_code"])
     return matches.toDF("customer_a", "customer_b", "edits")
 
 
 def customer_duplicate_groups(spark: SparkSession, location: Location) -> DataFrame:
-    """Give each customer the lowest id of all that it is linked to, through chains of any length.
+    """Give each customer a master id: the lowest that it is linked to, by a chain of any length.
 
     Customers are linked by the same phone digits, or by the same clean name at one postal code.
     Everyone who shares a phone or name is represented by the lowest of them, so each customer is

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import csv_fields
 from salesmart.operators.joins import union_all
+from salesmart.operators.type_detection import narrowest_kind, value_kind
 from salesmart.operators.upsert import latest_per_key
 from salesmart.schema import TABLES
 from salesmart.sources import records
@@ -20,14 +21,20 @@ CHANGING_TABLES = ("suppliers", "products", "customers", "employees", "order_hea
 
 
 def read_orders_csv(spark: SparkSession, source: str) -> DataFrame:
-    """Every order record with its status and, if that is ok, its typed values."""
+    """Read the raw order records by their declared schema, flagging those that do not fit.
+
+    One row per record. Its status is malformed, mistyped or ok, and only ok records have values.
+    """
     spec = TABLES["order_headers"]
     parsed = records.parse_records(read_exports(spark, source), spec)
     return parsed.select("record_id", "status", *spec.columns)
 
 
 def source_missing_values(spark: SparkSession, source: str) -> DataFrame:
-    """How often each missing marker occurs in each column, since all of them load as null."""
+    """Count the missing-value markers in each column, since all of them silently load as null.
+
+    One row per table, column and marker, with its share of the table's well-formed records.
+    """
     marker = F.expr(f"CASE WHEN {csv_fields.is_missing('field')} THEN field END")
     all_fields = F.sum("occurrences").over(Window.partitionBy("source_table", "position"))
     return (
@@ -46,35 +53,65 @@ def source_missing_values(spark: SparkSession, source: str) -> DataFrame:
 
 
 def detect_csv_schema(spark: SparkSession, source: str) -> DataFrame:
-    """The type that a load without a schema would give each column of each batch.
+    """Detect the type that a load without a schema would give each column of each batch.
 
     A type that differs between days is drift. Digits with a leading zero are a code, not a number.
     """
-    whole_number = r"\A-?(?:0|[1-9][0-9]*)"
-    kind = rf"""CASE WHEN {csv_fields.is_missing("field")} THEN 'empty'
-                     WHEN field RLIKE r'{whole_number}\z' THEN 'integer'
-                     WHEN field RLIKE r'{whole_number}\.[0-9]+\z' THEN 'decimal'
-                     WHEN {csv_fields.strict_cast("field", "date")} IS NOT NULL THEN 'date'
-                     ELSE 'string' END"""
-    narrowest = """CASE WHEN every(kind = 'empty') THEN 'empty'
-                        WHEN every(kind IN ('empty', 'integer')) THEN 'integer'
-                        WHEN every(kind IN ('empty', 'integer', 'decimal')) THEN 'decimal'
-                        WHEN every(kind IN ('empty', 'date')) THEN 'date'
-                        ELSE 'string' END"""
+    kind = value_kind("field", missing=F.expr(csv_fields.is_missing("field")))
     return (
         _fields(read_exports(spark, source))
-        .groupBy("batch_date", "source_table", "position", F.expr(kind).alias("kind"))
+        .groupBy("batch_date", "source_table", "position", kind.alias("kind"))
         .agg(F.count("*").alias("fields"))
         .groupBy("batch_date", "source_table", records.column_at("position").alias("column_name"))
         .agg(
             F.sum(F.expr("if(kind = 'empty', 0, fields)")).alias("value_count"),
-            F.expr(narrowest).alias("detected_type"),
+            narrowest_kind("kind").alias("detected_type"),
         )
     )
 
 
+def export_completeness(
+    spark: SparkSession, source: str, days: int = 7, factor: int = 3
+) -> DataFrame:
+    """Find batches that never came or have an unusual size, which staging has no way to notice.
+
+    One row per known table and calendar day of the exports. A batch is short or swollen if it is
+    over ``factor`` times off ``usual_records``, the mean of the batches in the ``days`` before.
+    """
+    exports = read_exports(spark, source)
+    expected = (
+        exports.select(F.min("batch_date").alias("first"), F.max("batch_date").alias("last"))
+        .select("first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("day"))
+        .select(
+            F.date_add("first", "day").alias("batch_date"),
+            F.explode(F.lit(list(TABLES))).alias("source_table"),
+        )
+    )
+    received = exports.groupBy(*expected.columns).agg(
+        F.count("*").alias("records"), F.max("received_at").alias("complete_at")
+    )
+    days_before = Window.partitionBy("source_table").orderBy("batch_date").rowsBetween(-days, -1)
+    size, usual = F.col("records"), F.col("usual_records")
+    finding = (
+        F.when(size.isNull(), "missing")
+        .when(size * factor < usual, "short")
+        .when(size > usual * factor, "swollen")
+        .otherwise("ok")
+    )
+    return (
+        expected.join(received, expected.columns, "left")
+        .withColumn("usual_records", F.avg(size).over(days_before))
+        .withColumn("finding", finding)
+        .fillna({"records": 0})
+    )
+
+
 def source_type_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Each record that is malformed or for an unknown table, and each field that does not fit."""
+    """List what makes records unreadable, for the source to fix.
+
+    One row per record that is malformed or for an unknown table, and one per field, with its text,
+    that does not fit its column.
+    """
     return (
         records.inspect_records(read_exports(spark, source))
         .where(F.col("status") != records.OK)
@@ -92,7 +129,10 @@ def source_type_violations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Primary keys that are null or repeated within one batch, and how many versions they have."""
+    """Find primary keys that are null or repeated within a batch, before anything is loaded.
+
+    One row per batch and key, with its readable ``records`` and their different ``versions``.
+    """
     keyed_tables = [name for name, spec in TABLES.items() if spec.primary_key]
     return (
         _keyed_values(read_exports(spark, source), keyed_tables)
@@ -107,7 +147,10 @@ def source_primary_key_violations(spark: SparkSession, source: str) -> DataFrame
 
 
 def skipped_changes_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The values in which a staged key's latest readable export differs from its staged row."""
+    """Show the changes at the source that insert-only staging ignores.
+
+    One row per staged key and column in which its latest readable record differs, with both values.
+    """
     row_key = ["source_table", "key_text"]
     latest = latest_per_key(_keyed_values(read_exports(spark, folder), CHANGING_TABLES), row_key)
     staged = union_all(

@@ -9,7 +9,7 @@ from salesmart.functions.money import as_money, line_pips, money_sum
 from salesmart.operators.joins import all_present, lookup, union_all
 from salesmart.operators.ranking import lower_medians
 from salesmart.schema import TABLES
-from salesmart.sources.tables import Location, read_table
+from salesmart.sources.tables import Location, read_table, read_tables
 
 # The tables whose foreign keys lead from the fact table to the marts' dimensions.
 _PATHS_TO_MARTS = (
@@ -29,8 +29,11 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> D
 
 
 def foreign_key_orphans(spark: SparkSession, location: Location) -> DataFrame:
-    """The keys without a parent, for all ten declared foreign keys."""
-    tables = {name: read_table(spark, location, name) for name in TABLES}
+    """Check all ten declared foreign keys, since the marts silently drop rows without a parent.
+
+    One row per foreign key and non-null value that no parent has, with the rows that hold it.
+    """
+    tables = dict(zip(TABLES, read_tables(spark, location, *TABLES)))
     return union_all(
         orphan_keys(tables[child], column, tables[parent], TABLES[parent].primary_key).selectExpr(
             f"'{child}' AS child_table",
@@ -45,7 +48,11 @@ def foreign_key_orphans(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def unreferenced_rows(spark: SparkSession, location: Location) -> DataFrame:
-    """Rows that nothing points at and that therefore never reach a mart."""
+    """List the rows that nothing points at, and that therefore never reach a mart.
+
+    These are orders without lines, unsold products, customers and employees without orders, and
+    suppliers and categories without products.
+    """
 
     def unused(child: str, column: str) -> DataFrame:
         parent = TABLES[child].foreign_keys[column]
@@ -60,7 +67,11 @@ def unreferenced_rows(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def double_counted_lines(spark: SparkSession, location: Location) -> DataFrame:
-    """Products staged more than once on an order, and the revenue that this may overstate."""
+    """Find products staged more than once on an order, which the marts count every time.
+
+    One row per order and product: a repeat if its lines are all equal, else a correction.
+    ``excess_revenue`` is what is counted beyond the highest single line.
+    """
     lines = read_table(spark, location, "order_details")
     pair = ["order_id", "product_id"]
     counted = line_pips() * F.col("copies")
@@ -83,7 +94,11 @@ def double_counted_lines(spark: SparkSession, location: Location) -> DataFrame:
 def line_price_outliers(
     spark: SparkSession, location: Location, factor: int = 5, min_lines: int = 5
 ) -> DataFrame:
-    """Lines priced more than ``factor`` times above or below their product's exact median."""
+    """Flag lines priced far from their product's usual price, before they distort the marts.
+
+    One row per line that is more than ``factor`` times above or below the exact median, for
+    products with at least ``min_lines`` prices and a positive median.
+    """
     lines = read_table(spark, location, "order_details")
     priced = lines.where(all_present(["product_id", "unit_price"]))
     medians = (

@@ -16,7 +16,11 @@ from salesmart.storage.scratch import materialize
 
 
 def mart_reconciliation(spark: SparkSession, location: Location) -> DataFrame:
-    """Lines and revenue per month and fate: counted in the supplier mart, or why not."""
+    """Account for every order line, and for all revenue that the supplier mart leaves out.
+
+    One row per month and fate, which is the first that applies: no_order, no_product, no_supplier,
+    no_revenue or counted. A month's counted revenue equals its sum in the mart.
+    """
     headers, lines, products, suppliers = read_tables(
         spark, location, "order_headers", "order_details", "products", "suppliers"
     )
@@ -42,7 +46,11 @@ def mart_reconciliation(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def vanished_winners(spark: SparkSession, location: Location) -> DataFrame:
-    """Winners that the two top marts drop for a null or unknown id, beside the best known total."""
+    """Explain the months that are missing from the two top marts.
+
+    One row per winner that was dropped for a null or unknown id, beside the month's best total
+    among the ids that do exist.
+    """
     categories, employees = read_tables(spark, location, "categories", "employees")
     by_category = read_priced_lines(spark, location).where("product_known")
     by_employee = read_priced_orders(spark, location)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.partitioning import on_all_cores
 from salesmart.sources.tables import parquet_path
 
 
@@ -15,5 +16,6 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the words of all documents in a folder."""
-    return count_words(spark.read.schema("text string").parquet(parquet_path(folder, "documents")))
+    """Count the words of all documents in a folder, keeping case and punctuation."""
+    texts = spark.read.schema("text string").parquet(parquet_path(folder, "documents"))
+    return count_words(on_all_cores(texts))

@@ -22,7 +22,10 @@ _SCORED_MEASURES = {
 
 
 def top_customer_per_country(spark: SparkSession, location: Location) -> DataFrame:
-    """The customers with the highest revenue in each month and home country, ties kept."""
+    """Find each country's top customer per month, ties kept, for account management.
+
+    The country is the customer's own, not the one shipped to. Unknown customers take no part.
+    """
     totals = (
         read_priced_orders(spark, location)
         .where("revenue_pips IS NOT NULL")
@@ -58,9 +61,10 @@ def customer_activity(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, location: Location) -> DataFrame:
-    """Score buying customers from 1 to 5 by the share of customers that are strictly worse.
+    """Score every buying customer from 1 to 5 on recency, frequency and revenue.
 
-    Scores only rise with their measure, so the exact value at which each begins is all it takes.
+    A score is the fifth of all customers that one falls in, by the share that is strictly worse, so
+    equal values score alike. Only the values at which scores begin are collected: 15 at most.
     """
     activity, found = materialize_measured(customer_activity(spark, location), n=F.count("*"))
     pairs = ", ".join(f"'{name}', CAST({sql} AS {MONEY})" for name, sql in _SCORED_MEASURES.items())
@@ -82,7 +86,9 @@ def customer_rfm(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, location: Location) -> DataFrame:
-    """Active customers, retention and revenue per month since each cohort's first order.
+    """Follow customers from the month of their first order: how many come back, and for how much.
+
+    One row per cohort and later month in which any of its customers ordered.
 
     Both windows run over months, of one customer or one cohort, so the calendar bounds them.
     """

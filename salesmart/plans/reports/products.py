@@ -54,7 +54,11 @@ def top_products_per_category(
 
 
 def product_stock_cover(spark: SparkSession, location: Location, days: int = 90) -> DataFrame:
-    """How long each active product's stock lasts at the pace of the latest ``days`` of orders."""
+    """Show what needs reordering, and from whom.
+
+    One row per product that is not discontinued, with the days that its units in stock and on order
+    last at the pace of the latest ``days`` of orders.
+    """
     products, suppliers, headers, lines = read_tables(
         spark, location, "products", "suppliers", "order_headers", "order_details"
     )
@@ -83,7 +87,11 @@ def product_stock_cover(spark: SparkSession, location: Location, days: int = 90)
 
 
 def product_abc(spark: SparkSession, location: Location) -> DataFrame:
-    """Class A holds the products that make the first 80% of revenue, B the next 15%, C the rest."""
+    """Class the products by their place in cumulative revenue, to see which deserve attention.
+
+    One row per product with revenue above 0. Class A makes the first 80%, B the next 15%, and C the
+    rest.
+    """
     products, lines = read_tables(spark, location, "products", "order_details")
     earning = materialize(
         lines.groupBy("product_id")
@@ -110,7 +118,11 @@ def product_abc(spark: SparkSession, location: Location) -> DataFrame:
 def products_bought_together(
     spark: SparkSession, location: Location, min_orders: int = 3
 ) -> DataFrame:
-    """Pairs of products that share at least ``min_orders`` orders, with confidence and lift."""
+    """Find the pairs of products that share at least ``min_orders`` orders, for cross-selling.
+
+    Confidence is the share of one product's orders that hold the other. Lift is how many times more
+    often they meet than by chance. Every order counts, however large.
+    """
     items, orders = _baskets(spark, location)
     frequent = frequent_items(items, min_orders)
     return (
@@ -133,7 +145,11 @@ def products_bought_together(
 def frequent_product_sets(
     spark: SparkSession, location: Location, one_order_in: int = 200, min_orders: int = 5
 ) -> DataFrame:
-    """All sets of products found in one of every ``one_order_in`` orders, and ``min_orders``."""
+    """Find the sets of products, of any size, that are often ordered together, for bundling.
+
+    One row per set that is in at least one of every ``one_order_in`` orders and in at least
+    ``min_orders``, with its exact count.
+    """
     items, orders = _baskets(spark, location)
     needed = max(min_orders, -(-orders // one_order_in))
     return frequent_sets(items, needed).selectExpr(

@@ -133,7 +133,10 @@ def region_monthly_revenue(spark: SparkSession, location: Location) -> DataFrame
 
 
 def price_waterfall(spark: SparkSession, location: Location) -> DataFrame:
-    """From list value down to revenue, per month and category: lower prices, then discounts."""
+    """Show how much of the list value is lost to lower billed prices, and how much to discounts.
+
+    One row per month and category, in which ``revenue`` is ``list_value`` less the two losses.
+    """
     headers, lines, products = read_tables(
         spark, location, "order_headers", "order_details", "products"
     )

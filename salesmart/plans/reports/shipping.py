@@ -84,7 +84,11 @@ def open_order_backlog(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def freight_allocation(spark: SparkSession, location: Location) -> DataFrame:
-    """Each order's freight spread over its products by revenue, adding up to the cent."""
+    """Spread each order's freight over its products by revenue, so that it can join the facts.
+
+    One row per order and product, from the lines with revenue above 0. An order's rows add up to
+    its freight exactly.
+    """
     headers, lines = read_tables(spark, location, "order_headers", "order_details")
     charges = headers.where("freight IS NOT NULL").selectExpr(
         "order_id", "freight < 0 AS refund", "bigint(abs(freight) * 100) AS units"

@@ -12,14 +12,21 @@ from salesmart.sources.tables import Location, read_table
 
 
 def employee_reporting_chain(spark: SparkSession, location: Location) -> DataFrame:
-    """Each employee's line up to the top, or the finding that it is broken or circular."""
+    """Flatten the reporting lines to any depth, and flag those that are broken or circular.
+
+    One row per employee, with the ``chain`` of ids from the top down. A line is rooted if it ends
+    at someone without a manager, broken if at an unknown manager, and otherwise cyclic.
+    """
     return paths_to_top(_reporting_lines(spark, location)).selectExpr(
         "id AS employee_id", "status", "top AS top_id", "depth", "chain"
     )
 
 
 def manager_team_revenue(spark: SparkSession, location: Location) -> DataFrame:
-    """Each employee's own revenue, and the size and revenue of the team at and below them."""
+    """Roll revenue up the reporting lines, crediting each manager with everyone below them.
+
+    One row per employee. A team includes its manager and counts each member once, even in a cycle.
+    """
     staff = _reporting_lines(spark, location)
     reports = (
         staff.where("parent != id")

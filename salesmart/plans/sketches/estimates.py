@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import month_text
+from salesmart.functions.dates import month_between, month_text
 from salesmart.functions.money import as_money
 from salesmart.operators.joins import union_all
+from salesmart.operators.partitioning import in_merge_groups
 from salesmart.plans.marts.sales import read_priced_lines, read_priced_orders
 from salesmart.schema import TABLES, TableSpec
 from salesmart.sources.tables import Location, read_table
@@ -20,8 +21,8 @@ from salesmart.storage.table import StoredTable
 DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 2000
-# Counters per column. A key's count is off by less than 0.05% of all rows.
-TRACKED_KEYS = 8192
+# Counters per column. A key's count is off by less than 0.1% of all rows.
+TRACKED_KEYS = 3072
 HEAVY_COLUMNS = (
     ("order_details", "product_id"),
     ("order_headers", "customer_id"),
@@ -42,7 +43,7 @@ def buyer_sketches(sales: DataFrame) -> DataFrame:
 
 def buyers_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """Estimate each category's distinct buyers in any range of months, from the sketches alone."""
-    in_range = sketches.where(F.col("month").between(first, last))
+    in_range = sketches.where(month_between(first, last))
     buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return in_range.groupBy("category_id").agg(buyers.alias("buyers"))
 
@@ -50,7 +51,10 @@ def buyers_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
 def approx_rolling_buyers(
     spark: SparkSession, location: Location, target: str | None = None
 ) -> DataFrame:
-    """Store the buyer sketches at ``target``; estimate buyers per month and trailing year."""
+    """Estimate each category's distinct buyers per month and per trailing twelve months.
+
+    Distinct counts do not add up, but the monthly sketches stored at ``target`` can be combined.
+    """
     sketches = StoredTable(spark, target or new_folder(spark, "buyer-sketches"))
     sketches.replace(buyer_sketches(read_priced_lines(spark, location)))
     own_month = F.col("age") == 0
@@ -68,7 +72,10 @@ def approx_rolling_buyers(
 
 
 def approx_order_value_quantiles(spark: SparkSession, location: Location) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per year and shipping country."""
+    """Estimate the median, 90th and 99th percentile of order value, without sorting the orders.
+
+    One row per year and shipping country. Each estimate is the value of one of its orders.
+    """
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("revenue_pips", list(shares.values()), QUANTILE_ACCURACY)
     return (
@@ -83,7 +90,10 @@ def approx_order_value_quantiles(spark: SparkSession, location: Location) -> Dat
 
 
 def approx_heavy_keys(spark: SparkSession, location: Location, share: float = 0.01) -> DataFrame:
-    """The products, customers and employees that hold at least ``share`` of their table's rows."""
+    """Find the products, customers and employees that dominate the large tables and skew joins.
+
+    Every key with at least ``share`` of a column's values is listed, with its estimated rows.
+    """
     return union_all(
         heavy_keys(read_table(spark, location, table), column, share)
         for table, column in HEAVY_COLUMNS
@@ -97,14 +107,16 @@ def heavy_keys(rows: DataFrame, column: str, share: float) -> DataFrame:
     at ``share`` is missed.
     """
     bar = 0.75 * share
-    most = int(1 / bar) + 1
+    sketch = F.expr(f"approx_top_k_accumulate({column}, {TRACKED_KEYS})")
     return (
-        rows.where(f"{column} IS NOT NULL")
-        .selectExpr(f"approx_top_k({column}, {most}, {TRACKED_KEYS}) AS top", "count(*) AS total")
-        .selectExpr("inline(top)", "total")
+        in_merge_groups(rows.where(f"{column} IS NOT NULL"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(column).alias("column_name"))
+        .agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"), F.sum("rows").alias("total"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {int(1 / bar) + 1}))")
         .where(F.col("count") >= F.col("total") * bar)
         .selectExpr(
-            f"'{column}' AS column_name",
+            "column_name",
             "CAST(item AS string) AS key_text",
             "count AS estimated_rows",
             "total AS total_rows",
@@ -113,7 +125,10 @@ def heavy_keys(rows: DataFrame, column: str, share: float) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, location: Location) -> DataFrame:
-    """Nulls, range, longest text and estimated distinct values of every staged column."""
+    """Profile every staged column after a load, to see at a glance whether it went wrong.
+
+    Nulls, the range of numbers and dates and the longest text are exact; distinct values are not.
+    """
     return union_all(
         profile(read_table(spark, location, name), spec) for name, spec in TABLES.items()
     )
@@ -122,18 +137,27 @@ def approx_column_profile(spark: SparkSession, location: Location) -> DataFrame:
 def profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Profile all columns of a table in one scan."""
 
-    def figures(column: str, sql_type: str) -> str:
-        ranged, text = ("NULL", column) if sql_type == "string" else (column, "NULL")
-        sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {DISTINCT_PRECISION})"
-        return f"""struct('{column}' AS column_name,
-                          count(*) AS row_count,
-                          count(*) - count({column}) AS null_count,
-                          CAST(min({ranged}) AS string) AS min_value,
-                          CAST(max({ranged}) AS string) AS max_value,
-                          max(length({text})) AS max_length,
+    def summary(column: str) -> Column:
+        ranged, text = ("NULL", column) if spec.types[column] == "string" else (column, "NULL")
+        hashed = f"nvl2({column}, xxhash64({column}), NULL)"
+        return F.expr(
+            f"""struct(count(*) - count({column}) AS nulls,
+                       min({ranged}) AS lowest,
+                       max({ranged}) AS highest,
+                       max(length({text})) AS longest,
+                       hll_sketch_agg({hashed}, {DISTINCT_PRECISION}) AS sketch)"""
+        ).alias(column)
+
+    def merged(column: str) -> str:
+        sketch = f"hll_union_agg({column}.sketch)"
+        return f"""struct('{spec.name}' AS table_name,
+                          '{column}' AS column_name,
+                          nvl(sum(rows), 0) AS row_count,
+                          nvl(sum({column}.nulls), 0) AS null_count,
+                          string(min({column}.lowest)) AS min_value,
+                          string(max({column}.highest)) AS max_value,
+                          max({column}.longest) AS max_length,
                           hll_sketch_estimate({sketch}) AS distinct_estimate)"""
 
-    columns = ", ".join(figures(column, sql_type) for column, sql_type in spec.types.items())
-    return rows.selectExpr(f"array({columns}) AS columns").selectExpr(
-        f"'{spec.name}' AS table_name", "inline(columns)"
-    )
+    summaries = in_merge_groups(rows).agg(F.count("*").alias("rows"), *map(summary, spec.columns))
+    return summaries.selectExpr(f"inline(array({', '.join(map(merged, spec.columns))}))")

@@ -36,7 +36,11 @@ def approx_staged_key_filter(
 
 
 def order_audit_sample(spark: SparkSession, location: Location, one_in: int = 100) -> DataFrame:
-    """Draw ceil(n / ``one_in``) of each month's n orders, with their weight, lines and revenue."""
+    """Draw a repeatable sample of each month's orders, for checking the marts by hand.
+
+    A month of n orders gives exactly ceil(n / ``one_in``), each with its lines, its revenue and the
+    ``weight`` of orders that it stands for.
+    """
     headers, lines = read_tables(spark, location, "order_headers", "order_details")
     drawn = materialize(draw_orders(headers, one_in))
     return priced_orders(drawn, lines.join(drawn, "order_id", "left_semi"), "left").select(

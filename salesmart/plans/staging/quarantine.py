@@ -58,7 +58,11 @@ def read_quarantine(area: StagingArea) -> DataFrame:
 def stage_with_quarantine(
     spark: SparkSession, folder: str, staging: str | None = None
 ) -> DataFrame:
-    """Stage a folder's exports record by record on top of its tables; one row per record."""
+    """Stage a folder's exports record by record, so that one bad record holds up no others.
+
+    One row per record, with the first outcome that applies: unknown_table, unreadable, null_key,
+    already_staged, orphan, repeated_key or inserted.
+    """
     return stage_records(StagingArea(spark, staging, seed=folder), read_exports(spark, folder))
 
 

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
+
+# The records of one day's export for one table.
+Batch = tuple[date, str]
+
+
+def quoted(identifier: str) -> str:
+    """Spell any name so that Spark SQL reads it as one identifier."""
+    return "`" + identifier.replace("`", "``") + "`"
 
 
 def ddl(types: Mapping[str, str]) -> str:
     """Spell column names and SQL types as a schema string."""
-    return ", ".join(f"`{column}` {sql_type}" for column, sql_type in types.items())
+    return ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in types.items())
 
 
 @dataclass(frozen=True)
@@ -43,6 +53,18 @@ class TableSpec:
             return list(self.key_override)
         return [self.primary_key] if self.primary_key else self.columns
 
+    def match_columns(self, names: Iterable[str]) -> dict[str, str]:
+        """Each column's name among those of another system: ``orderID`` serves as order_id."""
+        found = {_letters(name): name for name in names}
+        missing = [column for column in self.types if _letters(column) not in found]
+        if missing:
+            raise ValueError(f"the source of {self.name} lacks the columns {missing}")
+        return {column: found[_letters(column)] for column in self.types}
+
+
+def _letters(name: str) -> str:
+    return re.sub("[^a-z0-9]", "", name.lower())
+
 
 _ADDRESS = {
     "address": "string",

@@ -16,11 +16,14 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 16
 
 SETTINGS = {
-    # Joins carry no broadcast hints. Adaptive execution picks broadcasts from measured sizes and
-    # splits the partitions of hot keys.
+    # An amount that overflows must fail the job, not wrap around.
+    "spark.sql.ansi.enabled": "true",
+    # Adaptive execution picks broadcasts from measured sizes and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of the orders measures less than this, lines are joined without a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

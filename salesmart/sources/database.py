@@ -45,23 +45,30 @@ class Database:
         """
         whole = self._scan(spark, table)
         integers = [item.name for item in whole.schema if isinstance(item.dataType, IntegralType)]
-        keys = [f"{self.quote}{name}{self.quote}" for name in split_on or integers]
+        keys = [self.quoted(name) for name in split_on or integers]
         if self.pieces > 1 and keys:
             ranges = _RangeFinder(lambda sql: self._scan(spark, f"({sql}) q").collect(), table)
             whole = self._scan(spark, table, ranges.predicates(keys, self.pieces))
         return whole.select(*columns) if columns else whole
 
     def read_staged(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A staged table under its declared names and types: ``orderID`` serves as order_id."""
-        rows = self.read(spark, self.table_names.get(spec.name, spec.name))
-        found = {name.replace("_", "").lower(): name for name in rows.columns}
+        """A staged table under its declared column names and types."""
+        rows = self.read(spark, self.table_name(spec))
+        names = spec.match_columns(rows.columns)
         return rows.select(
-            [
-                F.col(found.get(column.replace("_", ""), column)).cast(sql_type).alias(column)
-                for column, sql_type in spec.types.items()
-            ]
+            [F.col(names[column]).cast(kind).alias(column) for column, kind in spec.types.items()]
         )
 
+    def table_name(self, spec: TableSpec) -> str:
+        return self.table_names.get(spec.name, spec.name)
+
+    def column_names(self, spark: SparkSession, spec: TableSpec) -> dict[str, str]:
+        """What the database calls each column of a staged table."""
+        return spec.match_columns(self._scan(spark, self.table_name(spec)).columns)
+
+    def quoted(self, column: str) -> str:
+        return self.quote + column.replace(self.quote, 2 * self.quote) + self.quote
+
     def _scan(
         self, spark: SparkSession, table: str, predicates: list[str] | None = None
     ) -> DataFrame:

@@ -3,64 +3,98 @@
 Each batch is ``<folder>/<yyyy-MM-dd>/<table>.csv``, or any number of files in
 ``<folder>/<yyyy-MM-dd>/<table>/``. Fields may hold line breaks, so each file is read by one task:
 a large batch should come as many files.
+
+Spark's CSV reader finds the records, and they are then checked like any other export record. It is
+more lenient in one respect: a stray double quote inside a field is taken as text.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import union_all
-from salesmart.schema import RECORD_TYPES, TABLES, ddl
+from salesmart.schema import RECORD_TYPES, TABLES, Batch, ddl, quoted
+from salesmart.session import map_concurrently
+from salesmart.sources.literals import literal_rows
 from salesmart.sources.tables import parquet_path, read_source_records
 from salesmart.storage import files
 
+# Files that the source system names differently from their staged table.
+FILE_NAMES = {"orders": "order_headers"}
+
+_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
 _BATCH_FOLDER = r".*/(\d{4}-\d{2}-\d{2})/"
 
 
-def read_exports(spark: SparkSession, source: str) -> DataFrame:
-    """Export records from a folder that holds either the record table or batches of CSV files."""
+def read_exports(spark: SparkSession, source: str, done: Collection[Batch] = ()) -> DataFrame:
+    """Export records from a folder that holds either the record table or batches of CSV files.
+
+    The files of batches that are ``done`` are not opened, so a daily run parses only what is new.
+    """
     if files.exists(spark, parquet_path(source, "source_records")):
         return read_source_records(spark, source)
-    return read_export_files(spark, source)
+    return read_export_files(spark, source, done)
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One export record per CSV record. A header that names other columns fails the read."""
+def read_export_files(spark: SparkSession, folder: str, done: Collection[Batch] = ()) -> DataFrame:
+    """One export record per CSV record, with a ``record_id`` that rises through each file.
+
+    Columns are found by name, in any order. All files of a table must have the same header, and a
+    header with missing or extra columns fails the read.
+    """
+    days = [date.fromisoformat(name) for name in files.list_names(spark, folder)]
+    if not days:
+        raise FileNotFoundError(f"no exports in {folder}")
     paths = defaultdict(list)
-    for day in files.list_names(spark, folder):
-        for name in files.list_names(spark, f"{folder}/{date.fromisoformat(day)}"):
-            paths[name.partition(".")[0]].append(f"{folder}/{day}/{name}")
+    for day in days:
+        for name in files.list_names(spark, f"{folder}/{day}"):
+            stem = name.partition(".")[0]
+            table = FILE_NAMES.get(stem, stem)
+            if (day, table) not in done:
+                paths[table].append(f"{folder}/{day}/{name}")
     if not paths:
-        raise FileNotFoundError(f"no exports in {folder}")
-    return union_all(_read_batches(spark, table, found) for table, found in paths.items())
+        return literal_rows(spark, [], RECORD_TYPES)
 
+    def records_of(table: str) -> DataFrame:
+        # Each table's rows are numbered on their own, so the numbers are interleaved.
+        record_id = F.col("row_number") * len(paths) + list(paths).index(table)
+        return (
+            _read_files(spark, table, paths[table])
+            .withColumns({"record_id": record_id, "source_table": F.lit(table)})
+            .select(*RECORD_TYPES)
+        )
 
-def _read_batches(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
-    known = table in TABLES
-    columns = TABLES[table].columns if known else ["first_field"]
+    return union_all(map_concurrently(spark, records_of, paths))
+
+
+def _read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    spec = TABLES.get(table)
+    header = in_table_order = ["first_field"]
+    if spec:
+        header = spark.read.csv(paths, **_DIALECT).columns or spec.columns
+        in_table_order = list(spec.match_columns(header).values())
+        if len(header) > len(in_table_order):
+            raise ValueError(f"{table} has no columns {sorted({*header} - {*in_table_order})}")
     rows = spark.read.csv(
         paths,
-        schema=ddl(dict.fromkeys([*columns, "raw_record"], "string")),
-        header=True,
-        enforceSchema=not known,
-        multiLine=True,
-        escape='"',
+        schema=ddl(dict.fromkeys([*header, "raw_record"], "string")),
         columnNameOfCorruptRecord="raw_record",
+        enforceSchema=spec is None,
+        **_DIALECT,
+    )
+    return rows.select(
+        F.monotonically_increasing_id().alias("row_number"),
+        F.regexp_extract("_metadata.file_path", _BATCH_FOLDER, 1).cast("date").alias("batch_date"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.coalesce("raw_record", _quoted_record(in_table_order)).alias("csv_text"),
     )
-    values = {
-        "record_id": F.monotonically_increasing_id(),
-        "source_table": F.lit(table),
-        "batch_date": F.regexp_extract("_metadata.file_path", _BATCH_FOLDER, 1),
-        "received_at": F.col("_metadata.file_modification_time"),
-        "csv_text": F.coalesce("raw_record", _quoted_record(columns)),
-    }
-    return rows.select([values[name].cast(kind).alias(name) for name, kind in RECORD_TYPES.items()])
-
-
-def _quoted_record(columns: list[str]) -> Column:
-    fields = ", ".join(f"""replace(coalesce({name}, ''), '"', '""')""" for name in columns)
+
+
+def _quoted_record(columns: Iterable[str]) -> Column:
+    fields = ", ".join(f"""replace(coalesce({quoted(name)}, ''), '"', '""')""" for name in columns)
     return F.expr(f"""concat('"', concat_ws('","', {fields}), '"')""")

@@ -11,8 +11,8 @@ from salesmart.sources.database import Database
 from salesmart.storage import files
 from salesmart.storage.table import WHOLE, StoredTable
 
-# A folder of <table>.parquet data sets, a staging area, or a database.
-Location = str | Database
+# A folder of <table>.parquet data sets, a database, or a staging area by path or already opened.
+Location = str | Database | StoredTable
 
 
 def parquet_path(folder: str, name: str) -> str:
@@ -21,13 +21,21 @@ def parquet_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """One staged table with its declared columns and types."""
-    spec = table_spec(name)
+    return read_tables(spark, location, name)[0]
+
+
+def read_tables(spark: SparkSession, location: Location, *names: str) -> list[DataFrame]:
+    """Several staged tables. Those of a staging area are all as of the same commit."""
+    specs = [table_spec(name) for name in names]
     if isinstance(location, Database):
-        return location.read_staged(spark, spec)
-    area = StoredTable(spark, location)
+        return [location.read_staged(spark, spec) for spec in specs]
+    area = location if isinstance(location, StoredTable) else StoredTable(spark, location)
     if area.exists:
-        return area.read_as(spec.types, parts_of(area, name))
-    return spark.read.schema(ddl(spec.types)).parquet(parquet_path(location, name))
+        return [area.read_as(spec.types, parts_of(area, spec.name)) for spec in specs]
+    return [
+        spark.read.schema(ddl(spec.types)).parquet(parquet_path(area.path, spec.name))
+        for spec in specs
+    ]
 
 
 def parts_of(area: StoredTable, name: str) -> list[str]:
@@ -35,10 +43,6 @@ def parts_of(area: StoredTable, name: str) -> list[str]:
     return [part for part in area.parts if part.startswith(f"{name}/")]
 
 
-def read_tables(spark: SparkSession, location: Location, *names: str) -> list[DataFrame]:
-    return [read_table(spark, location, name) for name in names]
-
-
 def read_source_records(spark: SparkSession, folder: str) -> DataFrame:
     """The raw export records that are kept in a folder beside the tables."""
     return spark.read.schema(ddl(RECORD_TYPES)).parquet(parquet_path(folder, "source_records"))

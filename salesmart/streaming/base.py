@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.functions.dates import as_instant
+from salesmart.schema import RECORD_TYPES, ddl
 from salesmart.storage import files
-from salesmart.storage.scratch import new_folder
+from salesmart.storage.scratch import new_folder, temporary_folder
 from salesmart.storage.table import StoredTable
 
 DEFAULT_INCREMENTS = 3
@@ -20,55 +22,68 @@ DEFAULT_INCREMENTS = 3
 class StreamJob(ABC):
     """A streaming query with its checkpoint and tables below ``root``, or in a scratch folder."""
 
+    input_types: ClassVar[Mapping[str, str]] = RECORD_TYPES
+    output_mode: ClassVar[str] = "append"
+
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or new_folder(spark, "stream")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the query, whose output goes to ``apply``."""
+        return stream
+
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The query over a stream, ready to be given a trigger and started."""
+    def apply(self, rows: DataFrame, increment: int) -> None:
+        """Bring the stored tables up to an increment, which Spark may repeat after a stop."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as of the last finished increment."""
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The query over a stream of ``input_types``, ready to be given a trigger and started."""
+        return (
+            self.transform(stream)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .foreachBatch(self.apply)
+        )
+
+    def follow(self, landing: str, every: str | None = None) -> StreamingQuery:
+        """Start the job on the Parquet files that land below a folder.
+
+        With an interval such as "5 minutes" it keeps running; without, it stops once caught up.
+        """
+        reader = self.spark.readStream.schema(ddl(self.input_types))
+        stream = reader.parquet(landing, recursiveFileLookup=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return self.writer(stream).trigger(**trigger).start()
+
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}")
 
-    def checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
-
-    def for_each_increment(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None]
-    ) -> DataStreamWriter:
-        return self.checkpointed(stream).foreachBatch(apply)
-
 
 def is_new(table: StoredTable, increment: int) -> bool:
-    """Whether a table lacks an increment. Spark repeats the last one after a stop.
-
-    Writers note the increment's number in the same commit as its rows.
-    """
+    """Whether a table lacks an increment. Writers note its number in the commit of its rows."""
     return increment > table.notes.get("increment", -1)
 
 
 def replay(job: StreamJob, rows: DataFrame, increment: Column) -> DataFrame:
-    """Run a job over stored rows as if they had landed in numbered increments; return its result.
+    """Run a new job over stored rows, landed in numbered increments, and return its result.
 
-    This is how a new job catches up on history. An increment lands as a folder of any number of
-    files, and the query restarts from its checkpoint for each.
+    An increment lands as a folder of any number of files, and the query restarts from its
+    checkpoint for each.
     """
     spark = job.spark
-    folder = new_folder(spark, "replay")
-    pending, landing = f"{folder}/pending", new_folder(spark, "landing")
-    rows.withColumn("increment", increment).write.partitionBy("increment").parquet(pending)
-    if not files.list_names(spark, pending):
-        rows.write.parquet(f"{pending}/increment=0")
-    stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
-    writer = job.writer(stream).trigger(availableNow=True)
-    for name in sorted(files.list_names(spark, pending), key=lambda name: int(name.split("=")[1])):
-        files.rename(spark, f"{pending}/{name}", f"{landing}/{name.replace('=', '-')}")
-        writer.start().awaitTermination()
+    with temporary_folder(spark, "replay") as scratch, temporary_folder(spark, "inbox") as landing:
+        pending = f"{scratch}/pending"
+        rows.withColumn("increment", increment).write.partitionBy("increment").parquet(pending)
+        if not files.list_names(spark, pending):
+            rows.write.parquet(f"{pending}/increment=0")
+        for number in sorted(int(name.split("=")[1]) for name in files.list_names(spark, pending)):
+            files.rename(spark, f"{pending}/increment={number}", f"{landing}/{number}")
+            job.follow(landing).awaitTermination()
     return job.result()
 
 

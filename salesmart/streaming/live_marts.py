@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.dates import month_text
 from salesmart.functions.money import money_sum
 from salesmart.plans.changes.incremental import add_supplier_totals
 from salesmart.plans.marts.monthly import TOTAL, category_mart, supplier_names
 from salesmart.plans.marts.sales import priced_lines
+from salesmart.schema import TABLES
 from salesmart.sources.tables import Location, read_table, read_tables
 from salesmart.streaming.base import DEFAULT_INCREMENTS, StreamJob, is_new, replay_in_any_order
 
@@ -23,14 +23,13 @@ from salesmart.streaming.base import DEFAULT_INCREMENTS, StreamJob, is_new, repl
 class SupplierMartStream(StreamJob):
     """Add each increment's lines to the supplier mart, rewriting only the months they fall in."""
 
+    input_types = TABLES["order_details"].types
+
     def __init__(self, spark: SparkSession, location: Location, root: str | None = None) -> None:
         super().__init__(spark, root)
         self.location = location
         self.mart = self.table("mart")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.for_each_increment(stream, self.apply)
-
     def apply(self, lines: DataFrame, increment: int) -> None:
         if not is_new(self.mart, increment):
             return
@@ -55,15 +54,14 @@ class TopCategoryStream(StreamJob):
     Returns can lower a total, so a leader may be overtaken without anyone else selling.
     """
 
+    input_types = TABLES["order_details"].types
+
     def __init__(self, spark: SparkSession, location: Location, root: str | None = None) -> None:
         super().__init__(spark, root)
         self.location = location
         self.totals = self.table("totals")
         self.board = self.table("board")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.for_each_increment(stream, self.apply)
-
     def apply(self, lines: DataFrame, increment: int) -> None:
         headers, products, categories = read_tables(
             self.spark, self.location, "order_headers", "products", "categories"
@@ -85,7 +83,10 @@ class TopCategoryStream(StreamJob):
 def stream_supplier_monthly_revenue(
     spark: SparkSession, location: Location, increments: int = DEFAULT_INCREMENTS
 ) -> DataFrame:
-    """Stream all order lines into the supplier mart, which then equals the batch one."""
+    """Stream all order lines into the supplier mart, keeping it current between daily runs.
+
+    The result is ``supplier_monthly_revenue`` with a ``line_count``, however the lines were cut.
+    """
     lines = read_table(spark, location, "order_details")
     return replay_in_any_order(SupplierMartStream(spark, location), lines, increments)
 
@@ -93,6 +94,9 @@ def stream_supplier_monthly_revenue(
 def stream_top_category(
     spark: SparkSession, location: Location, increments: int = DEFAULT_INCREMENTS
 ) -> DataFrame:
-    """Stream all order lines into the board of top categories, which then equals the batch mart."""
+    """Stream all order lines into a live board of each month's best-selling category.
+
+    The result equals ``top_selling_category``, however the lines were cut.
+    """
     lines = read_table(spark, location, "order_details")
     return replay_in_any_order(TopCategoryStream(spark, location), lines, increments)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.operators.joins import new_rows
 from salesmart.operators.upsert import earliest_per_key
@@ -37,20 +36,16 @@ class InsertNewStream(StreamJob):
         self.staged = open_copy(spark, f"{self.root}/{spec.name}", spec, seed, _ARRIVAL_TYPES)
         self.quarantine = self.table("quarantine")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.for_each_increment(stream, self.apply)
-
     def apply(self, records: DataFrame, increment: int) -> None:
         key = self.spec.staging_key
         usable, rejected = split_usable(records, self.spec, key)
-        with temporary_folder(self.spark, "increment") as scratch:
-            with concurrent_jobs(self.spark) as submit:
-                submit(self.quarantine.put, str(increment), rejected)
-                if is_new(self.staged, increment):
-                    rows = usable.selectExpr(*self.spec.columns, *_ARRIVAL_TYPES)
-                    first = earliest_per_key(rows, key, ["received_at", "record_id"])
-                    unseen = new_rows(materialize(first, scratch), self.staged.read(), key)
-                    self.staged.put(str(increment), unseen, increment=increment)
+        with temporary_folder(self.spark, "new") as scratch, concurrent_jobs(self.spark) as submit:
+            submit(self.quarantine.put, str(increment), rejected)
+            if is_new(self.staged, increment):
+                rows = usable.selectExpr(*self.spec.columns, *_ARRIVAL_TYPES)
+                first = earliest_per_key(rows, key, ["received_at", "record_id"])
+                unseen = new_rows(materialize(first, scratch), self.staged.read(), key)
+                self.staged.put(str(increment), unseen, increment=increment)
 
     def result(self) -> DataFrame:
         """The rows that the stream appended, each with the record that brought it."""
@@ -70,9 +65,13 @@ class UpsertStream(StreamJob):
         super().__init__(spark, root)
         self.merged = MergedTable(spark, self.root, spec, spec.staging_key, seed)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def transform(self, stream: DataFrame) -> DataFrame:
         usable, _ = split_usable(stream, self.merged.spec, self.merged.key)
-        return self.for_each_increment(usable, lambda changes, _: self.merged.merge(changes))
+        return usable
+
+    def apply(self, changes: DataFrame, increment: int) -> None:
+        """A merge keeps the newest of what it is given, so repeating it is harmless."""
+        self.merged.merge(changes)
 
     def result(self) -> DataFrame:
         return self.merged.read().selectExpr(*self.merged.spec.columns, "record_id", "batch_date")
@@ -81,7 +80,10 @@ class UpsertStream(StreamJob):
 def stream_stage_orders(
     spark: SparkSession, folder: str, increments: int = DEFAULT_INCREMENTS
 ) -> DataFrame:
-    """Stream a folder's exports into its orders; one row per order that was appended."""
+    """Stream a folder's exports into its orders, so that new ones need not wait for the daily run.
+
+    One row per order that was appended, as its first readable record to arrive gave it.
+    """
     job = InsertNewStream(spark, TABLES["order_headers"], seed=folder)
     return replay_in_arrival_order(job, read_exports(spark, folder), increments)
 
@@ -89,6 +91,9 @@ def stream_stage_orders(
 def stream_products_upsert(
     spark: SparkSession, folder: str, increments: int = DEFAULT_INCREMENTS
 ) -> DataFrame:
-    """Stream a folder's exports into its products; one row per product, staged or new."""
+    """Stream a folder's exports into its products, to keep that dimension current.
+
+    One row per product, staged or new, as of its record with the highest batch date and id.
+    """
     job = UpsertStream(spark, TABLES["products"], seed=folder)
     return replay_in_arrival_order(job, read_exports(spark, folder), increments)

@@ -7,7 +7,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.dates import as_instant
 from salesmart.operators.joins import new_rows
@@ -43,9 +42,6 @@ class LineMatchStream(StreamJob):
         self.recent = self.table("recent")
         self.matches = self.table("matches")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.for_each_increment(stream, self.apply)
-
     def apply(self, records: DataFrame, increment: int) -> None:
         """The first two writes replace the increment's own parts; the last commit seals it."""
         if not is_new(self.recent, increment):
@@ -111,6 +107,10 @@ class LineMatchStream(StreamJob):
 def stream_match_lines_to_orders(
     spark: SparkSession, folder: str, increments: int = DEFAULT_INCREMENTS
 ) -> DataFrame:
-    """Stream a folder's exports through the matcher; one row per match and per unmatched line."""
+    """Stream a folder's exports through the matcher, to find lines whose order is slow to come.
+
+    Only lines of orders that are not staged take part. One row per match, with the seconds that
+    the line waited, negative if the order came first, and one row with nulls per unmatched line.
+    """
     job = LineMatchStream(spark, folder)
     return replay_in_arrival_order(job, read_exports(spark, folder), increments)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.dates import as_instant, as_wall_clock
 from salesmart.operators.upsert import unversioned
@@ -23,13 +22,17 @@ class IntakeMonitor(StreamJob):
     Records come in order of arrival, so an hour's state is let go once ``disorder`` has passed.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, disorder: str = "1 day") -> None:
+    output_mode = "update"
+
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, disorder: str = "1 day"
+    ) -> None:
         super().__init__(spark, root)
         self.disorder = disorder
         self.counts = self.table("hourly_counts")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        hourly = (
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return (
             inspect_records(stream)
             .withColumn("arrival", as_instant(F.col("received_at")))
             .withWatermark("arrival", self.disorder)
@@ -43,9 +46,8 @@ class IntakeMonitor(StreamJob):
             .select(as_wall_clock(F.col("window.start")).alias("hour_start"), "*")
             .drop("window")
         )
-        return self.for_each_increment(hourly, self.store).outputMode("update")
 
-    def store(self, updated: DataFrame, _: int) -> None:
+    def apply(self, updated: DataFrame, increment: int) -> None:
         """Overwrite the hours that changed. They come as totals, so repeating this is harmless."""
 
         def overwrite(current: DataFrame, new: DataFrame) -> DataFrame:
@@ -76,10 +78,7 @@ class OverdueOrders(StreamJob):
             )
             self.watched.replace(unversioned(still_open))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.for_each_increment(stream, self.apply)
-
-    def apply(self, records: DataFrame, _: int) -> None:
+    def apply(self, records: DataFrame, increment: int) -> None:
         """Both steps keep the newest of what they are given, so repeating them is harmless."""
         before = F.lit(self.watched.notes.get("today")).cast("date")
         today = records.agg(F.greatest(F.max("batch_date"), before).cast("string")).first()[0]
@@ -99,13 +98,19 @@ class OverdueOrders(StreamJob):
 def stream_intake_monitor(
     spark: SparkSession, folder: str, increments: int = DEFAULT_INCREMENTS
 ) -> DataFrame:
-    """Stream a folder's exports through the monitor; one row per hour and table."""
+    """Stream a folder's exports through the monitor, to see a broken or delayed feed as it lands.
+
+    One row per clock hour of arrival and table. A record is late if it lands after its batch date.
+    """
     return replay_in_arrival_order(IntakeMonitor(spark), read_exports(spark, folder), increments)
 
 
 def stream_overdue_orders(
     spark: SparkSession, folder: str, increments: int = DEFAULT_INCREMENTS
 ) -> DataFrame:
-    """Stream a folder's exports over its orders; one row per order that is overdue at the end."""
+    """Stream a folder's exports over its orders, keeping a list of those to chase.
+
+    One row per order that is unshipped and past its required date on the last batch date seen.
+    """
     job = OverdueOrders(spark, folder)
     return replay_in_arrival_order(job, read_exports(spark, folder), increments)
