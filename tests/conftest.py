@@ -1,3 +1,64 @@
+"""The Spark session and the folders of tables that tests run on."""
+
+from __future__ import annotations
+
+import os
+
 import pytest
 
-pytest.register_assert_rewrite("tests.support.compare")
+from salesmart.session import build_session
+from tests.support.datasets import AwkwardData, supplied, write_folder
+
+# Each is a folder below TEST_DATA_DIR, "empty", or "awkward" followed by a seed.
+DATASETS = os.environ.get("TEST_DATASETS", "sf0.001,awkward1").split(",")
+# The tests run thousands of tiny jobs, on which the JVM's optimizing compiler never pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A session in a zone with daylight saving time, on which no result may depend."""
+    home = tmp_path_factory.mktemp("spark")
+    session = build_session(
+        "salesmart-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={home}",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.warehouse.dir": str(home / "catalog"),
+            "spark.checkpoint.dir": str(home / "shared"),
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session", params=DATASETS)
+def folder(request, tmp_path_factory):
+    """A folder with all tables."""
+    name = request.param
+    if name == "empty":
+        return write_folder(tmp_path_factory.mktemp(name))
+    if name.startswith("awkward"):
+        return AwkwardData(int(name.removeprefix("awkward"))).write(tmp_path_factory.mktemp(name))
+    return supplied(name)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

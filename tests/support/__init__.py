@@ -1 +1,5 @@
 """Data builders, plain-Python models and comparisons that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

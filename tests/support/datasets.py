@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.schema import RECORD_TYPES, TABLES
+from salesmart.sources.literals import literal_rows
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -32,6 +36,11 @@ ODD_TEXTS = (
 )
 
 
+def supplied(name: str) -> str:
+    """A folder of generated tables, such as sf0.01."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def write_folder(folder: Path, **tables: list[dict]) -> str:
     """Write all tables as Parquet. Tables and columns that are left out are empty and null."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -46,6 +55,22 @@ def read_folder(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def changed_copy(folder: str, target: Path, **tables: list[dict]) -> str:
+    """Copy a folder's staged tables, with the given ones in place of their namesakes."""
+    return write_folder(target, **{name: read_folder(folder, name) for name in TABLES} | tables)
+
+
+def write_export(source: Path, day: int, table: str, *lines: str) -> None:
+    """Write a table's CSV export of a day in January 2025. The first line is its header."""
+    folder = source / str(date(2025, 1, day))
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / f"{table}.csv").write_bytes("".join(f"{text}\n" for text in lines).encode())
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], **types: str) -> DataFrame:
+    return literal_rows(spark, [dict(zip(types, row, strict=True)) for row in rows], types)
+
+
 def line(order_id, product_id, unit_price="1", quantity=1, discount="0") -> dict:
     return {
         "order_id": order_id,
@@ -139,7 +164,8 @@ class AwkwardData:
         if kind == "decimal(12,2)":
             return Decimal(pick(["10", "10", "10", "2", "50", "50.01", "0.07", "0", "-3.33"]))
         places = {"country": ("A", "A", "A", "a", ""), "postal_code": ("01", "01", "1")}
-        return pick({"company_name": self.NAMES, "phone": self.PHONES, **places}.get(column, ODD_TEXTS))
+        texts = {"company_name": self.NAMES, "phone": self.PHONES, **places}
+        return pick(texts.get(column, ODD_TEXTS))
 
     def records(self, tables: dict[str, list[dict]]) -> list[dict]:
         records = []

@@ -6,10 +6,11 @@ import re
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 from salesmart.functions.csv_fields import MISSING_MARKERS
 from salesmart.schema import TABLES
-from tests.support.datasets import read_folder
+from tests.support.datasets import read_folder, write_folder
 
 LIMITS = {"int": 2**31, "bigint": 2**63, "decimal(12,2)": 10**10, "decimal(4,2)": 100}
 
@@ -143,3 +144,10 @@ class StagingModel:
 
     def rows(self, table: str) -> list[tuple]:
         return [tuple(row.values()) for row in self.tables[table]]
+
+
+def staged_folder(folder: str, target: Path) -> str:
+    """Write the tables that staging a folder's exports by whole batches should leave."""
+    model = StagingModel(folder)
+    model.whole_batches()
+    return write_folder(target, **model.tables)

@@ -3,72 +3,18 @@
 import pytest
 
 from salesmart.definitions import sql_definitions
-from salesmart.plans.changes import history, merging, restatement
-from salesmart.plans.marts import monthly, sales
-from salesmart.plans.quality import duplicates, exports, integrity, reconciliation, smoke
-from salesmart.plans.reports import customers, products, revenue, shipping, staff
-from salesmart.plans.warehouse import star
-from salesmart.streaming import live_marts, loading, matching, monitoring
+from salesmart.jobs import JOBS
 from tests.support.compare import assert_matches_sql
 
-JOBS = [
-    star.publish_star_schema,
-    monthly.supplier_monthly_revenue,
-    monthly.top_selling_category,
-    monthly.top_employee_by_revenue,
-    star.warehouse_truncate_load,
-    smoke.word_count,
-    exports.read_orders_csv,
-    exports.source_missing_values,
-    exports.detect_csv_schema,
-    star.export_employees_csv,
-    sales.order_line_revenue,
-    monthly.employee_monthly_rank,
-    monthly.preview_supplier_revenue,
-    exports.source_type_violations,
-    exports.source_primary_key_violations,
-    integrity.foreign_key_orphans,
-    exports.skipped_changes_audit,
-    integrity.double_counted_lines,
-    reconciliation.mart_reconciliation,
-    reconciliation.vanished_winners,
-    integrity.unreferenced_rows,
-    integrity.line_price_outliers,
-    merging.orders_upsert,
-    merging.order_details_apply_corrections,
-    history.customer_history,
-    history.line_list_price_as_of,
-    restatement.top_employee_restatement,
-    restatement.fact_month_backfill,
-    products.top_products_per_category,
-    customers.top_customer_per_country,
-    revenue.revenue_rollup,
-    revenue.supplier_revenue_trend,
-    revenue.region_monthly_revenue,
-    shipping.shipper_performance,
-    shipping.open_order_backlog,
-    shipping.freight_allocation,
-    revenue.price_waterfall,
-    products.product_stock_cover,
-    customers.customer_rfm,
-    customers.customer_cohorts,
-    products.product_abc,
-    products.products_bought_together,
-    duplicates.customer_duplicate_groups,
-    products.frequent_product_sets,
-    staff.employee_reporting_chain,
-    staff.manager_team_revenue,
-    loading.stream_stage_orders,
-    loading.stream_products_upsert,
-    live_marts.stream_supplier_monthly_revenue,
-    live_marts.stream_top_category,
-    matching.stream_match_lines_to_orders,
-    monitoring.stream_intake_monitor,
-    monitoring.stream_overdue_orders,
-    revenue.discount_response,
-]
+DEFINITIONS = sql_definitions()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_definition(spark, folder, job):
-    assert_matches_sql(job(spark, folder), folder, sql_definitions()[job.__name__])
+@pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
+def test_job_matches_its_definition(spark, folder, name):
+    assert_matches_sql(JOBS[name](spark, folder), folder, DEFINITIONS[name])
+
+
+def test_every_definition_belongs_to_a_job_or_is_part_of_one():
+    of_jobs = [sql for name, sql in DEFINITIONS.items() if name in JOBS]
+    for name, part in DEFINITIONS.items():
+        assert any(part in sql for sql in of_jobs), name
