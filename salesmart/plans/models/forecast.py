@@ -22,7 +22,7 @@ SEASONS = 5
 def category_revenue_forecast(
     spark: SparkSession, location: Location, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Forecast six months from the month of ``cutoff``, beside what happened.
+    """Forecast each category's revenue for six months from ``cutoff``, beside what happened.
 
     A category's level is its mean revenue in the half year before. The forecast is that level times
     the ratio of the same month to the same half year in earlier years, which carries both season

@@ -29,7 +29,7 @@ _POSITIONS_PER_PAGE = 1024
 def product_recommendations(
     spark: SparkSession, location: Location, cutoff: date = DEFAULT_CUTOFF, count: int = 10
 ) -> DataFrame:
-    """The ``count`` best products that each customer had not bought before ``cutoff``."""
+    """Recommend to each customer ``count`` products that they had not bought before ``cutoff``."""
     customers, products, headers, lines = read_tables(
         spark, location, "customers", "products", "order_headers", "order_details"
     )

@@ -19,7 +19,7 @@ from salesmart.storage.scratch import materialize
 def top_products_per_category(
     spark: SparkSession, location: Location, places: int = 3
 ) -> DataFrame:
-    """Each category's best-selling products per month, ties kept, with their share of it.
+    """List each category's best-selling products per month, ties kept, with their share of it.
 
     Lines are summed before they meet the products, so a best seller is one row per month there.
     """

@@ -23,7 +23,9 @@ ROLLUP_GRAINS = {
 
 
 def revenue_rollup(spark: SparkSession, location: Location) -> DataFrame:
-    """Lines, distinct orders and revenue by month, year and category, with all subtotals.
+    """Sum lines, orders and revenue by month, year and category, with subtotals for dashboards.
+
+    Columns outside a row's ``grain`` are null; the grain tells those from real nulls.
 
     An order lies in one month, so its counts add up over time. Orders are therefore counted once
     per month, with and without category, and every subtotal is a sum of those few rows.
@@ -68,8 +70,9 @@ def revenue_rollup(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def supplier_revenue_trend(spark: SparkSession, location: Location) -> DataFrame:
-    """Each supplier's months without gaps, with growth, year-to-date and trailing totals.
+    """Turn the supplier mart into gap-free series with growth, year-to-date and trailing totals.
 
+    One row per supplier and month from its first sale to its last, with 0 where it sold nothing.
     The windows run over a supplier's months, so the calendar bounds them.
     """
     totals = monthly_revenue(read_priced_lines(spark, location), "supplier_id")
@@ -102,7 +105,7 @@ def supplier_revenue_trend(spark: SparkSession, location: Location) -> DataFrame
 
 
 def region_monthly_revenue(spark: SparkSession, location: Location) -> DataFrame:
-    """Monthly revenue of the regions that each order's employee covers.
+    """Attribute monthly revenue to the sales regions that each order's employee covers.
 
     ``covered_revenue`` credits each region in full. ``allocated_revenue`` splits equally among
     them, so it adds up to the month. Sales without a region go to a null one.
@@ -163,7 +166,7 @@ def price_waterfall(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def discount_response(spark: SparkSession, location: Location) -> DataFrame:
-    """Per category, the least squares line of log quantity on discount.
+    """Fit how quantity responds to discount: per category, a least squares line of log quantity.
 
     Constant discounts leave nothing to fit. Constant quantities give a flat line with no variance
     to explain. Both cases are told from the exact values, not from a variance near zero.

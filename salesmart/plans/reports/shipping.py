@@ -13,7 +13,10 @@ from salesmart.sources.tables import Location, read_tables
 
 
 def shipper_performance(spark: SparkSession, location: Location) -> DataFrame:
-    """Volume, lateness, days to ship and freight per month and shipper.
+    """Measure each shipper's monthly volume, lateness, days to ship and freight.
+
+    An order is late if it ships after its required date. One that ships before it was placed has no
+    days to ship.
 
     Orders are counted per number of days first, so the exact median sees each value once.
     """
@@ -47,7 +50,7 @@ def shipper_performance(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def open_order_backlog(spark: SparkSession, location: Location) -> DataFrame:
-    """Open orders, overdue orders and open revenue at the end of every day.
+    """Rebuild the backlog: open orders, overdue orders and open revenue at the end of every day.
 
     An order changes the backlog on at most three days: when placed, when it falls overdue and when
     shipped. Those changes are summed per day, which leaves a running total over the calendar only.

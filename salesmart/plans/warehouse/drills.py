@@ -27,7 +27,7 @@ class _PlannedStop(Exception):
 
 
 def daily_elt_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the daily run inside its last batch of order lines, then start it twice more.
+    """Rehearse a crash: stop the daily run inside its last batch of lines, and restart it twice.
 
     The stop comes after the batch's rows are written and before they are committed. The result,
     totals of every staged and warehouse table, equals that of one unbroken run.
@@ -52,7 +52,7 @@ def daily_elt_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Start a manual staging run when the scheduled one is halfway through the days.
+    """Rehearse an overlap: start a manual run when the scheduled one is halfway through staging.
 
     The manual run takes over and finishes, and the scheduled run is refused at its next commit.
     The result is the ledger, with the ``run`` that applied each batch and whether that run was
