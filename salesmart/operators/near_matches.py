@@ -1,42 +1,57 @@
 """Find all texts that are at most two edits apart, without comparing all pairs.
 
-Cut a text into k pieces. Two edits touch at most two of them, so with those two blanked out, the
-rest recurs in the other text, shifted by at most the edits. Texts meet only on such a signature,
-and each meeting is then verified. No match can be missed. A crowded block gets more pieces, which
-makes signatures cover more of the text and keeps chance meetings rare.
+Cut a text into three segments. Two edits leave one of them intact, so it recurs in the other text
+at nearly the same place (Li et al., "Pass-Join", 2011). A crowded group of texts can therefore be
+split into subgroups that share a segment, and no match is lost. What is left of two matching texts
+without that segment still matches, so subgroups are split in turn until none is crowded.
+
+A text is an ``anchor`` in the subgroups of its own three segments, and a visitor in those where a
+shorter or shifted match would be. Texts are compared with the anchors of their groups only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import fan_out_join, lookup
-from salesmart.operators.partitioning import spread
-from salesmart.storage.scratch import materialize
+from salesmart.operators.joins import fan_out_join, lookup, union_all
+from salesmart.storage.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
-# How much longer the other text can be, and how far that can move what lies between the blanks.
-_GROWTH_AND_SHIFT = ((0, 0), (0, -1), (0, 1), (1, 0), (1, 1), (2, 1))
+MAX_ANCHORS = 128
+_SEGMENTS = MAX_EDITS + 1
+# Where to look for a segment of a match that is shorter by ``growth``. Some intact segment has no
+# more edits before it than there are segments before it, and likewise after it.
+_PLACES = [
+    (segment, growth, shift)
+    for segment in range(_SEGMENTS)
+    for growth in range(MAX_EDITS + 1)
+    for shift in range(-segment, segment + 1)
+    if abs(growth - shift) <= MAX_EDITS - segment
+]
 
 
-def near_matches(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+def near_matches(
+    rows: DataFrame, block: Sequence[str], max_anchors: int = MAX_ANCHORS
+) -> DataFrame:
     """Pairs ``id_a`` < ``id_b`` of one block whose ``text`` differs by two ``edits`` or fewer.
 
-    Equal texts are matched once and handed out to their rows at the end.
+    Equal texts are matched once and handed out to their rows at the end. ``max_anchors`` trades
+    splitting against comparing, and has no effect on the result.
     """
     same_text = [*block, "text"]
     texts = materialize(
         rows.groupBy(same_text).agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     )
+    near = _compare_with_anchors(_uncrowded_groups(texts, block, max_anchors))
     equal = texts.where("copies > 1").selectExpr(
         "text_id", "text_id AS other_text_id", "copies", "0 AS edits"
     )
     members = rows.join(texts, same_text).select("id", "text_id", "copies")
     others = members.selectExpr("id AS other_id", "text_id AS other_text_id", "copies")
-    matches = _near_texts(texts, block).unionByName(equal).join(members.drop("copies"), "text_id")
+    matches = near.unionByName(equal).join(members.drop("copies"), "text_id")
     return (
         fan_out_join(matches, others, "other_text_id", "copies")
         .where("edits > 0 OR id < other_id")
@@ -44,47 +59,85 @@ def near_matches(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
-def _near_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    pieces = F.greatest(F.lit(MAX_EDITS + 1), F.ceil(F.log2("count")))
-    shared = texts.groupBy(*block).count().where("count > 1").select(*block, pieces.alias("pieces"))
-    crowded = spread(lookup(texts, shared, list(block)), "text_id")
-    own = _signatures(crowded, block, _GROWTH_AND_SHIFT[:1]).withColumnRenamed("text_id", "a")
-    sought = _signatures(crowded, block, _GROWTH_AND_SHIFT).withColumnRenamed("text_id", "b")
-    candidates = (
-        own.hint("merge")
-        .join(sought, "signature")
-        .where("a != b")
-        .selectExpr("least(a, b) AS text_id", "greatest(a, b) AS other_text_id")
-        .distinct()
+def _uncrowded_groups(texts: DataFrame, block: Sequence[str], max_anchors: int) -> DataFrame:
+    """One row per text and ``group``, such that any two matching texts share a group."""
+    members = texts.select(
+        F.xxhash64(*block).alias("group"),
+        F.struct(F.struct(*block).alias("block"), "text", "text_id", "copies").alias("member"),
+        F.col("text").alias("rest"),
+        F.lit(True).alias("anchor"),
     )
-    others = texts.withColumnsRenamed({"text_id": "other_text_id", "text": "other_text"})
-    edits = F.levenshtein("text", "other_text", MAX_EDITS)
-    return (
-        candidates.join(texts.drop("copies"), "text_id")
-        .join(others, ["other_text_id", *block])
-        .select("text_id", "other_text_id", "copies", edits.alias("edits"))
-        .where("edits > 0")
+    # Anchors with no more than two characters left all match each other, so they are not a crowd.
+    crowded = F.count_if(F.col("anchor") & (F.length("rest") > MAX_EDITS)) > max_anchors
+    settled = []
+    while True:
+        groups = members.groupBy("group").agg(
+            F.count_if("anchor").alias("anchors"),
+            (F.count("*") > 1).alias("shared"),
+            crowded.alias("crowded"),
+        )
+        members, found = materialize_measured(
+            lookup(members, groups.where("shared AND anchors > 0"), "group"),
+            crowded=F.count_if("crowded"),
+        )
+        settled.append(members.where("NOT crowded").select("group", "member", "anchor", "anchors"))
+        if not found["crowded"]:
+            return union_all(settled)
+        members = _split(_without_common_ends(members.where("crowded")))
+
+
+def _without_common_ends(members: DataFrame) -> DataFrame:
+    """Cut off the start and end that a whole group shares, such as the name of a chain of shops."""
+    ends = members.groupBy("group").agg(
+        _common_start(F.col("rest")).alias("head"), _common_start(F.reverse("rest")).alias("tail")
     )
+    middle = "substring(rest, head + 1, length(rest) - head - tail) AS rest"
+    return lookup(members, ends, "group").selectExpr("group", "member", middle).distinct()
 
 
-def _signatures(
-    texts: DataFrame, block: Sequence[str], alignments: Sequence[tuple[int, int]]
-) -> DataFrame:
-    """For every two pieces, a hash of what a text of ``size`` characters keeps without them."""
+def _common_start(text: Column) -> Column:
+    """An aggregate: how many leading characters the lowest and highest text, and so all, share."""
+    agree = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a == b)
+    return F.greatest(F.array_position(agree, False) - 1, F.lit(0)).cast("int")
 
-    def cut(piece: str) -> str:
-        return f"(({piece}) * size div pieces)"
 
-    kept = (
-        f"substring(text, 1, {cut('i')})",
-        f"substring(text, {cut('i + 1')} + shift + 1, {cut('j')} - {cut('i + 1')})",
-        f"substring(text, {cut('j + 1')} + growth + 1)",
+def _split(members: DataFrame) -> DataFrame:
+    return (
+        members.selectExpr("*", f"inline(array{tuple(_PLACES)}) AS (segment, growth, shift)")
+        .selectExpr(
+            "*",
+            "length(rest) - growth AS size",
+            f"segment * size div {_SEGMENTS} + shift AS start",
+            f"(segment + 1) * size div {_SEGMENTS} + shift AS stop",
+        )
+        .where("size >= 0 AND start >= 0")
+        .selectExpr(
+            "xxhash64(group, size, segment, substring(rest, start + 1, stop - start)) AS group",
+            "member",
+            "left(rest, start) || substring(rest, stop + 1) AS rest",
+            "growth = 0 AND shift = 0 AS anchor",
+        )
     )
-    signature = f"xxhash64({', '.join(block)}, size, i, j, {', '.join(kept)})"
-    each_alignment = f"inline(array({', '.join(map(str, alignments))})) AS (growth, shift)"
+
+
+def _compare_with_anchors(members: DataFrame) -> DataFrame:
+    anchors = members.where("anchor").selectExpr("group", "anchors", "member AS other")
     return (
-        texts.selectExpr("*", each_alignment)
-        .selectExpr("*", "length(text) - growth AS size", "explode(sequence(1, pieces - 1)) AS j")
-        .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
-        .selectExpr("text_id", f"{signature} AS signature")
+        fan_out_join(members, anchors, "group", "anchors")
+        # The longer text finds the shorter, and texts of one length find each other, so this keeps
+        # one direction of every match.
+        .where(_length_and_id("member") > _length_and_id("other"))
+        .where("member.block = other.block")
+        .selectExpr(
+            "member.text_id",
+            "other.text_id AS other_text_id",
+            "other.copies",
+            f"levenshtein(member.text, other.text, {MAX_EDITS}) AS edits",
+        )
+        .where("edits > 0")
+        .distinct()
     )
+
+
+def _length_and_id(side: str) -> Column:
+    return F.struct(F.length(f"{side}.text").alias("length"), f"{side}.text_id")
