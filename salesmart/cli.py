@@ -10,7 +10,7 @@ import inspect
 import json
 import logging
 import textwrap
-from argparse import SUPPRESS, ArgumentParser, RawDescriptionHelpFormatter
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -66,7 +66,10 @@ def build_parser() -> ArgumentParser:
 
 def read_database_file(path: str) -> Database:
     """A database from a JSON file of its fields, which keeps passwords off the command line."""
-    return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
+    try:
+        return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(f"{path} does not describe a database: {error}") from error
 
 
 def _location(text: str) -> Location:

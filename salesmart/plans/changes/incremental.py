@@ -6,8 +6,6 @@ to. A line that lacks its order, product or supplier waits, and is tried again o
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,9 @@ from salesmart.functions.money import MONEY, as_money, line_pips
 from salesmart.operators.joins import lookup_null_safe, narrowed_to
 from salesmart.plans.marts.monthly import TOTAL, supplier_names
 from salesmart.plans.staging.area import StagingArea
-from salesmart.plans.staging.batches import stage_batches
+from salesmart.plans.staging.batches import stage_day_by_day
 from salesmart.schema import TABLES
 from salesmart.sources.export_files import read_exports
-from salesmart.sources.records import batch_dates
 from salesmart.storage.merge import merge_parts
 from salesmart.storage.scratch import new_folder
 from salesmart.storage.table import StoredTable
@@ -43,18 +40,16 @@ def add_supplier_totals(mart: StoredTable, totals: DataFrame, **notes: object) -
     merge_parts(mart, totals, F.col("month"), add, **notes)
 
 
-def refresh_supplier_mart(mart: StoredTable, area: StagingArea, through: date = date.max) -> None:
-    """Bring the mart up to the batches staged through a day. Without new ones, nothing happens."""
+def refresh_supplier_mart(mart: StoredTable, area: StagingArea) -> None:
+    """Bring the mart up to the batches staged so far. Without new ones, nothing happens."""
     absorbed = set(mart.notes.get("absorbed", []))
-    visible = absorbed.union(*[area.parts(name, through) for name in _INPUTS])
+    visible = absorbed.union(*[area.parts(name) for name in _INPUTS])
     if mart.exists and visible == absorbed:
         return
 
-    def read(name: str, parts: set[str]) -> DataFrame:
-        return area.read(name, parts.intersection(area.parts(name)))
-
-    headers, products, suppliers = (read(name, visible) for name in _INPUTS[1:])
-    lines = read("order_details", visible - absorbed).dropna(subset=["order_id", "product_id"])
+    headers, products, suppliers = map(area.read, ("order_headers", "products", "suppliers"))
+    new_parts = set(area.parts("order_details")) - absorbed
+    lines = area.read("order_details", new_parts).dropna(subset=["order_id", "product_id"])
     lines = lines.select(
         "order_id", "product_id", F.lit(1).alias("line_count"), line_pips().alias("revenue_pips")
     )
@@ -95,7 +90,7 @@ def _sum_lines(
 def supplier_revenue_incremental(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
-    """Build the supplier mart, stage the exports, and refresh the mart for each day in turn.
+    """Build the supplier mart, then stage the exports day by day and refresh it after each.
 
     Only months that gain lines are rewritten. The result equals the mart built from scratch, with
     the ``added_lines`` that each row gained in this run.
@@ -104,13 +99,12 @@ def supplier_revenue_incremental(
     specs = [spec for name, spec in TABLES.items() if name in _STAGED]
     area = StagingArea(spark, f"{root}/staging", seed=folder, specs=specs)
     mart = StoredTable(spark, f"{root}/mart")
-    refresh_supplier_mart(mart, area, through=date.min)
+    refresh_supplier_mart(mart, area)
     start = mart.read().selectExpr("month", "supplier_id", "line_count AS lines_at_start")
 
     exports = read_exports(spark, folder).where(F.col("source_table").isin(*_STAGED))
-    stage_batches(area, exports)
-    for day in batch_dates(exports):
-        refresh_supplier_mart(mart, area, through=day)
+    for _ in stage_day_by_day(area, exports):
+        refresh_supplier_mart(mart, area)
 
     added = F.expr("line_count - coalesce(lines_at_start, 0)")
     return lookup_null_safe(mart.read(), start, ["month", "supplier_id"], "left").select(

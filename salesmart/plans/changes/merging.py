@@ -23,7 +23,7 @@ ORDER_KEY = ("order_id",)
 LINE_KEY = ("order_id", "product_id")
 
 MAX_PARTS = 1024
-MIN_IDS_PER_PART = 1 << 16
+MIN_ROWS_PER_PART = 1 << 16
 
 
 def split_usable(
@@ -82,19 +82,29 @@ class MergedTable:
 def upsert_into(table: StoredTable, changes: DataFrame, key: Sequence[str], **notes: Any) -> None:
     """Upsert into a stored table that is split into ranges of its first key column."""
     current = table.read()
-    width = table.notes.get("ids_per_part") or max(MIN_IDS_PER_PART, current.count() // MAX_PARTS)
+    changes = changes.select(*current.columns)
     is_id = dict(current.dtypes)[key[0]] in ("int", "bigint")
-    band = f"{key[0]} div {width}" if is_id else f"xxhash64({key[0]})"
+    number = key[0] if is_id else f"xxhash64({key[0]})"
+    width = table.notes.get("ids_per_part") or _ids_per_part(current.unionByName(changes), number)
     merge_parts(
         table,
-        changes.select(*current.columns),
-        F.expr(f"pmod({band}, {MAX_PARTS})"),
+        changes,
+        F.expr(f"pmod({number} div {width}, {MAX_PARTS})"),
         lambda rows, new: upsert(rows, new, key),
         ids_per_part=width,
         **notes,
     )
 
 
+def _ids_per_part(rows: DataFrame, number: str) -> int:
+    """A range of ids wide enough to fill a part, going by how densely the middle half lie."""
+    quartiles = F.percentile_approx(F.expr(number), [0.25, 0.75], 100)
+    count, middle = rows.agg(F.count("*"), quartiles).first()
+    low, high = middle or (0, 0)
+    ids_per_row = max(1, 2 * (high - low) // max(1, count))
+    return min(ids_per_row * max(MIN_ROWS_PER_PART, count // MAX_PARTS), 1 << 62)
+
+
 def corrected_sales(spark: SparkSession, folder: str) -> list[DataFrame]:
     """A folder's orders and lines once its exports are merged in, without storing them."""
     exports = read_exports(spark, folder)

@@ -40,7 +40,8 @@ def stage_records(area: StagingArea, records: DataFrame) -> DataFrame:
     """
     area.become_writer()
     outcomes = []
-    for pending in intake.pending_intakes(area, records, intake.count_batches(records)):
+    sizes = intake.count_batches(records)
+    for pending in intake.pending_intakes(area, records, sizes, keep=["record_id", "csv_text"]):
         decided = materialize(_with_outcomes(pending))
         _commit(pending, decided)
         outcomes.append(decided)

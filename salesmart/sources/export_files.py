@@ -74,9 +74,9 @@ def read_export_files(spark: SparkSession, folder: str, done: Collection[Batch]
 
 def _read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
     spec = TABLES.get(table)
-    header = in_table_order = ["first_field"]
+    if_all_empty = spec.columns if spec else ["field"]
+    header = in_table_order = spark.read.csv(paths, **_DIALECT).columns or if_all_empty
     if spec:
-        header = spark.read.csv(paths, **_DIALECT).columns or spec.columns
         in_table_order = list(spec.match_columns(header).values())
         if len(header) > len(in_table_order):
             raise ValueError(f"{table} has no columns {sorted({*header} - {*in_table_order})}")

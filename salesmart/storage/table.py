@@ -142,6 +142,11 @@ class StoredTable:
         """Drop the named parts and add the rows, split into parts. Other files are untouched."""
         self.commit(self.write_parts(rows, split_by), drop=names, types=dict(rows.dtypes), **notes)
 
+    def require_latest(self) -> None:
+        """Fail if another writer has committed since this object last saw the table."""
+        if int(files.last_numbered(self.spark, self._versions) or 0) != self._version:
+            raise ConcurrentWriteError(f"another run has taken over {self.path}")
+
     def superseded(self) -> list[str]:
         """Writes that the current version does not use: replaced, failed or still in progress."""
         entry = json.dumps(self._entry)

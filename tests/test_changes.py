@@ -7,7 +7,7 @@ import pytest
 from salesmart.definitions import sql_definitions
 from salesmart.plans.changes import history, incremental, merging, restatement
 from salesmart.plans.staging.area import StagingArea
-from salesmart.plans.staging.batches import stage_source
+from salesmart.plans.staging.batches import stage_day_by_day
 from salesmart.schema import TABLES
 from salesmart.sources.export_files import read_exports
 from salesmart.sources.tables import read_table
@@ -39,12 +39,12 @@ def test_running_again_on_the_same_target_changes_nothing(spark, awkward, tmp_pa
 
 
 def test_a_merge_sets_bad_records_aside_and_rewrites_only_their_range(spark, tmp_path):
-    far = 5 * merging.MIN_IDS_PER_PART
+    far = 5 * merging.MIN_ROWS_PER_PART
     # Made-up records: a correction, then another one along with three that cannot be merged.
     sent = [(1, "1,1,1,2,0"), (2, f"{far},1,1,3,0"), (2, ",1,1,4,0"), (2, "1,1"), (2, "1,1,x,5,0")]
     folder = write_folder(
         tmp_path,
-        order_details=[line(1, 1), line(1, 1), line(far, 1)],
+        order_details=[*[line(1, 1)] * 9, line(far, 1)],
         source_records=export_records(*[(day, "order_details", text) for day, text in sent]),
     )
     merged = merging.MergedTable(spark, None, TABLES["order_details"], merging.LINE_KEY, folder)
@@ -59,6 +59,17 @@ def test_a_merge_sets_bad_records_aside_and_rewrites_only_their_range(spark, tmp
     )
 
 
+def test_widely_scattered_ids_do_not_shatter_a_small_table(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        order_details=[line(number * 7**19, 1) for number in range(-300, 300)],
+        source_records=export_records((1, "order_details", "0,1,1,2,0")),
+    )
+    merged = merging.MergedTable(spark, None, TABLES["order_details"], merging.LINE_KEY, folder)
+    merged.merge_records(read_exports(spark, folder))
+    assert (len(merged.table.parts), merged.read().count()) == (1, 600)
+
+
 def test_a_history_extended_in_steps_equals_one_built_at_once(spark, awkward, tmp_path):
     spec, stored = TABLES["customers"], StoredTable(spark, str(tmp_path))
     staged, records = read_table(spark, awkward, "customers"), read_exports(spark, awkward)
@@ -102,12 +113,12 @@ def test_late_parents_bring_in_waiting_lines_and_spare_other_months(spark, tmp_p
     area, mart = StagingArea(spark, seed=folder), StoredTable(spark, str(tmp_path / "mart"))
     incremental.refresh_supplier_mart(mart, area)
     january = mart.parts["2024-01-01"]
-    stage_source(area, folder)
-    for day, total in enumerate([11, 111, 1111], start=1):
-        incremental.refresh_supplier_mart(mart, area, through=date(2025, 1, day))
+    days = stage_day_by_day(area, read_exports(spark, folder))
+    for _, total in zip(days, [11, 111, 1111], strict=True):
+        incremental.refresh_supplier_mart(mart, area)
         assert_rows(mart.read().selectExpr("sum(total_gross_revenue)"), [(total,)])
     version = mart.version
-    incremental.refresh_supplier_mart(mart, area, through=date(2025, 1, 2))
+    incremental.refresh_supplier_mart(mart, area)
     assert (mart.version, mart.parts["2024-01-01"]) == (version, january)
 
 

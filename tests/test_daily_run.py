@@ -14,6 +14,7 @@ from salesmart.plans.warehouse.star import OUTPUT_TYPES, STAR_TABLES
 from salesmart.schema import TABLES
 from salesmart.sinks.csv_output import current_files
 from salesmart.sinks.warehouse import Warehouse
+from salesmart.storage.table import ConcurrentWriteError
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.datasets import write_export
 from tests.support.staging_model import StagingModel, staged_folder
@@ -66,6 +67,15 @@ def test_rows_of_an_unfinished_day_are_never_visible(spark, tmp_path):
     assert seen == [0, 1]
 
 
+def test_an_overtaken_run_publishes_nothing(spark, tmp_path):
+    daily = DailyRun(spark, *[str(tmp_path / name) for name in ("source", "staging", "o", "w")])
+    overtaken = StagingArea(spark, daily.staging)
+    StagingArea(spark, daily.staging).become_writer()
+    with pytest.raises(ConcurrentWriteError):
+        daily.deliver(overtaken)
+    assert not (tmp_path / "o").exists()
+
+
 def test_the_next_day_rewrites_only_the_outputs_that_it_changes(spark, tmp_path):
     source = tmp_path / "source"
     folders = [str(tmp_path / name) for name in ("source", "staging", "output", "warehouse")]
@@ -81,12 +91,13 @@ def test_the_next_day_rewrites_only_the_outputs_that_it_changes(spark, tmp_path)
     before = published()
 
     send(source, 2, "order_details", "1,1,10,4,0.25", "1,1,2,1,0")
-    ledger = run_daily(spark, *folders)
+    ledger = run_daily(spark, *folders, catalog_database="daily")
     assert_rows(ledger, [(date(2025, 1, 2), "order_details", "loaded", 2, 1, "scheduled")])
     rewritten = {name for name, files in published().items() if files != before[name]}
     assert rewritten == {"fact_order_details", *MART_TYPES}
     mart = Warehouse(spark, folders[3]).read("dm_supplier_monthly_revenue")
     assert_rows(mart, [("2024-12-01", 1, "Leaf", 32)])
+    assert_rows(spark.table("daily.dim_products").select("product_name"), [("Tea",)])
 
 
 def test_a_failed_read_fails_the_run(spark, tmp_path):
