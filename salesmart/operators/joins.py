@@ -42,6 +42,15 @@ def lookup_null_safe(
     return lookup(rows, summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Make the next join a shuffle join.
+
+    Spark sizes exploded rows by what they were exploded from, and would broadcast them however
+    many they have become.
+    """
+    return exploded.hint("merge")
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
@@ -67,7 +76,12 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, size: str) -> Data
     Both sides carry ``size``, the number of right rows with their key. Those rows are dealt into
     tiles, and each left row visits every tile, so no task has to produce a whole group's matches.
     """
+
+    def by_tile(rows: DataFrame, number: Column) -> DataFrame:
+        tiled = rows.withColumn("tile", number).withColumn("tile", F.struct(key, "tile"))
+        return spread(tiled.drop(size), "tile")
+
     tiles = F.ceil(F.col(size) / ROWS_PER_TILE)
-    visits = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
-    dealt = right.withColumn("tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(size)
-    return spread(visits, key, "tile").join(spread(dealt, key, "tile"), [key, "tile"]).drop("tile")
+    visits = by_tile(left, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = by_tile(right, F.pmod(F.xxhash64(*right.columns), tiles))
+    return never_broadcast(visits).join(dealt.drop(key), "tile").drop("tile")

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import fan_out_join, lookup, union_all
+from salesmart.operators.joins import fan_out_join, lookup, never_broadcast, union_all
 from salesmart.storage.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
@@ -77,7 +77,7 @@ def _uncrowded_groups(texts: DataFrame, block: Sequence[str], max_anchors: int)
             crowded.alias("crowded"),
         )
         members, found = materialize_measured(
-            lookup(members, groups.where("shared AND anchors > 0"), "group"),
+            lookup(never_broadcast(members), groups.where("shared AND anchors > 0"), "group"),
             crowded=F.count_if("crowded"),
         )
         settled.append(members.where("NOT crowded").select("group", "member", "anchor", "anchors"))

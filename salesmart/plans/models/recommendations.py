@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup_null_safe
+from salesmart.operators.joins import lookup_null_safe, never_broadcast
 from salesmart.operators.partitioning import spread
 from salesmart.operators.ranking import with_position
 from salesmart.plans.models import DEFAULT_CUTOFF
@@ -74,9 +74,10 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     best_first = [F.desc("score"), F.asc("product_id")]
     rankings = with_position(scores, ["circle"], best_first)
 
+    visits = never_broadcast(_positions_to_visit(members, count))
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(best_first))
     return (
-        lookup_null_safe(_positions_to_visit(members, count), rankings, ["circle", "position"])
+        lookup_null_safe(visits, rankings, ["circle", "position"])
         .join(purchases, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.reports.customers import customer_activity
+from salesmart.session import map_concurrently
 from salesmart.sources.tables import Location
 from salesmart.storage.scratch import materialize, materialize_measured
 
@@ -22,12 +23,13 @@ _CELLS_PER_DEVIATION = 20
 
 
 def customer_segments(
-    spark: SparkSession, location: Location, segments: int = 5, seed: int = 0
+    spark: SparkSession, location: Location, segments: int = 5, starts: int = 3
 ) -> DataFrame:
     """Assign each buying customer a k-means segment, on standardized recency, frequency and spend.
 
     The centres are fitted to a fine grid of weighted points, whose size does not grow with the
-    number of customers. Every customer then goes to the nearest centre.
+    number of customers. One start can waste centres on outliers, so the best of several is kept.
+    Every customer then goes to the nearest centre.
     """
     spreads = {
         axis: F.expr(f"array(avg({sql}), stddev_pop({sql}), max({sql}) - min({sql}))")
@@ -47,6 +49,12 @@ def customer_segments(
         .agg(F.array([F.avg(value) for value in point]).alias("centre"), F.count("*").alias("n"))
         .select(array_to_vector(F.col("centre")).alias("features"), "n")
     )
-    k_means = KMeans(k=segments, seed=seed, weightCol="n", predictionCol="segment", tol=1e-2)
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=segments, seed=seed, weightCol="n", predictionCol="segment", tol=1e-2)
+        return k_means.fit(cells)
+
+    models = map_concurrently(spark, fit, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     located = activity.withColumn("features", array_to_vector(F.array(point)))
-    return k_means.fit(cells).transform(located).drop("features")
+    return best.transform(located).drop("features")

@@ -68,14 +68,19 @@ def stage_with_quarantine(
 
 
 def _with_outcomes(pending: intake.Intake) -> DataFrame:
-    """Settle the keys of parents before those of their children, then judge every record."""
+    """Settle the keys of parents before those of their children, then judge every record.
+
+    A settled key has the day ``since`` which it is staged, and the record it was ``inserted_by``.
+    """
     settled = pending.keys.where("staged").selectExpr(
         "key", "DATE '0001-01-01' AS since", "CAST(NULL AS bigint) AS inserted_by"
     )
+    orphans = [_orphans(pending.records.limit(0), settled)]
     for tables in _generations(pending.area.specs):
         rows = pending.records.where(F.col("source_table").isin(tables))
         if any(pending.area.specs[name].foreign_keys for name in tables):
-            rows = rows.join(_orphans(rows, settled), "record_id", "left_anti")
+            orphans.append(materialize(_orphans(rows, settled), pending.scratch))
+            rows = rows.join(orphans[-1], "record_id", "left_anti")
         first_sound = (
             rows.where("key IS NOT NULL")
             .groupBy("key")
@@ -93,7 +98,7 @@ def _with_outcomes(pending: intake.Intake) -> DataFrame:
                        WHEN {has_primary_key} AND inserted_by < record_id THEN 'repeated_key'
                        ELSE '{INSERTED}' END AS outcome"""
     return (
-        pending.records.join(_orphans(pending.records, settled), "record_id", "left")
+        pending.records.join(union_all(orphans), "record_id", "left")
         .join(settled, "key", "left")
         .selectExpr("record_id", "source_table", "batch_date", "csv_text", "values", outcome)
     )
@@ -108,6 +113,7 @@ def _generations(specs: Mapping[str, TableSpec]) -> list[list[str]]:
 
 
 def _orphans(rows: DataFrame, settled: DataFrame) -> DataFrame:
+    """The records that name a parent which is not staged by their batch date."""
     return (
         rows.selectExpr("record_id", "batch_date", "explode(parent_keys) AS parent")
         .where("parent IS NOT NULL")

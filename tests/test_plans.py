@@ -1,4 +1,4 @@
-"""The physical plans that the marts get when no table is small enough to broadcast."""
+"""The physical plans on which the jobs rely when tables are large."""
 
 import re
 
@@ -6,6 +6,7 @@ import pytest
 
 from salesmart.plans.marts.monthly import employee_mart, supplier_mart
 from salesmart.plans.marts.sales import priced_lines, read_priced_lines, read_priced_orders
+from salesmart.plans.models.recommendations import product_recommendations
 from salesmart.sources.tables import read_table, read_tables
 from tests.support.datasets import supplied
 
@@ -43,6 +44,12 @@ def test_only_contenders_for_a_month_meet_in_one_task(spark, plan_of):
     assert re.search(r"WindowGroupLimit\nInput.*\nArguments: .*, 1, Partial", plan)
 
 
+def test_exploded_rows_are_never_broadcast(spark, capsys):
+    product_recommendations(spark, supplied("sf0.001")).explain()
+    [join] = re.findall(r"(\w+Join) \[coalesce\(circle.*position", capsys.readouterr().out)
+    assert join == "SortMergeJoin"
+
+
 def test_an_order_with_a_third_of_the_lines_is_split_among_tasks(spark, plan_of, configure):
     configure(
         {
