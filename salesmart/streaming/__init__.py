@@ -1,8 +1,9 @@
 """Continuous versions of staging and the marts, on Structured Streaming.
 
 Each job is a ``StreamJob`` that keeps its tables and its checkpoint below one ``root``. It can
-``follow`` a folder in which files land, or give its ``writer`` for any other stream. ``result``
-reads what it has stored so far. A job restarted on the same root neither loses nor repeats a row.
+``follow`` a folder in which files land, or lend its ``reader`` and ``writer`` to any other source.
+``result`` reads what it has stored. A job restarted on the same root neither loses nor repeats a
+row.
 
 The ``stream_*`` functions replay stored rows through a job, restarting it for every increment.
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from salesmart.functions.dates import as_instant, as_wall_clock
 from salesmart.operators.upsert import unversioned
@@ -15,6 +16,8 @@ from salesmart.sources.tables import Location, read_table
 from salesmart.storage.merge import merge_parts
 from salesmart.streaming.base import DEFAULT_INCREMENTS, StreamJob, replay_in_arrival_order
 
+STATE_PARTITIONS = 4
+
 
 class IntakeMonitor(StreamJob):
     """Count records, unreadable records and late records per hour of arrival and table.
@@ -31,6 +34,15 @@ class IntakeMonitor(StreamJob):
         self.disorder = disorder
         self.counts = self.table("hourly_counts")
 
+    def reader(self) -> DataStreamReader:
+        """A reader in a session of its own, so that the state is cut to its size.
+
+        Spark keeps a state store per shuffle partition, and this state is a row per hour and table.
+        """
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+        return session.readStream
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             inspect_records(stream)
