@@ -2,5 +2,5 @@
 
 from datetime import date
 
-# Models learn from orders before this day and are judged on the rest.
+# Models learn from orders before this day and are measured on the rest.
 DEFAULT_CUTOFF = date(2024, 7, 1)

@@ -28,7 +28,7 @@ def shipper_performance(spark: SparkSession, location: Location) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.count("shipped_date").alias("shipped"),
-            F.count(late).alias("judged"),
+            F.count(late).alias("comparable"),
             F.count_if(late).alias("late"),
             F.sum("freight").alias("freight"),
         )
@@ -37,7 +37,7 @@ def shipper_performance(spark: SparkSession, location: Location) -> DataFrame:
             F.expr("sum(orders) AS order_count"),
             F.expr("sum(orders - shipped) AS unshipped_count"),
             F.expr("sum(late) AS late_count"),
-            F.expr("try_divide(sum(late), sum(judged)) AS late_share"),
+            F.expr("try_divide(sum(late), sum(comparable)) AS late_share"),
             F.expr("sum(days * orders) / sum(if(days IS NULL, NULL, orders)) AS mean_days"),
             F.expr("percentile(days, 0.5, orders) AS median_days"),
             F.expr("CAST(sum(freight) AS decimal(18,2)) AS total_freight"),

@@ -68,7 +68,7 @@ def stage_with_quarantine(
 
 
 def _with_outcomes(pending: intake.Intake) -> DataFrame:
-    """Settle the keys of parents before those of their children, then judge every record.
+    """Settle the keys of parents before those of their children, then decide every record.
 
     A settled key has the day ``since`` which it is staged, and the record it was ``inserted_by``.
     """

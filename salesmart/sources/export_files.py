@@ -1,8 +1,8 @@
 """Read daily exports that arrive as CSV files with a header line.
 
 Each batch is ``<folder>/<yyyy-MM-dd>/<table>.csv``, or any number of files in
-``<folder>/<yyyy-MM-dd>/<table>/``. Fields may hold line breaks, so each file is read by one task:
-a large batch should come as many files.
+``<folder>/<yyyy-MM-dd>/<table>/``. Large files are split among tasks, unless a table's fields hold
+line breaks: then each file is read by one task, and a large batch should come as many files.
 
 Spark's CSV reader finds the records, and they are then checked like any other export record. It is
 more lenient in one respect: a stray double quote inside a field is taken as text.
@@ -27,7 +27,6 @@ from salesmart.storage import files
 # Files that the source system names differently from their staged table.
 FILE_NAMES = {"orders": "order_headers"}
 
-_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
 _BATCH_FOLDER = r".*/(\d{4}-\d{2}-\d{2})/"
 
 
@@ -74,8 +73,9 @@ def read_export_files(spark: SparkSession, folder: str, done: Collection[Batch]
 
 def _read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
     spec = TABLES.get(table)
+    dialect = {"header": True, "escape": '"', "multiLine": _records_span_lines(spark, paths)}
     if_all_empty = spec.columns if spec else ["field"]
-    header = in_table_order = spark.read.csv(paths, **_DIALECT).columns or if_all_empty
+    header = in_table_order = spark.read.csv(paths, **dialect).columns or if_all_empty
     if spec:
         in_table_order = list(spec.match_columns(header).values())
         if len(header) > len(in_table_order):
@@ -85,7 +85,7 @@ def _read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
         schema=ddl(dict.fromkeys([*header, "raw_record"], "string")),
         columnNameOfCorruptRecord="raw_record",
         enforceSchema=spec is None,
-        **_DIALECT,
+        **dialect,
     )
     return rows.select(
         F.monotonically_increasing_id().alias("row_number"),
@@ -95,6 +95,12 @@ def _read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
     )
 
 
+def _records_span_lines(spark: SparkSession, paths: list[str]) -> bool:
+    """A line break inside a field leaves a line with an odd number of quotes."""
+    ends_in_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(paths).where(ends_in_quotes).isEmpty()
+
+
 def _quoted_record(columns: Iterable[str]) -> Column:
     fields = ", ".join(f"""replace(coalesce({quoted(name)}, ''), '"', '""')""" for name in columns)
     return F.expr(f"""concat('"', concat_ws('","', {fields}), '"')""")

@@ -81,7 +81,7 @@ class StagingModel:
         """Stage each batch whole or not at all, and return the ledger."""
         ledger = []
         for (day, table), records in self.batches:
-            status, new = self.judge_batch(table, records)
+            status, new = self.decide_batch(table, records)
             self.append(table, new, day)
             ledger.append((day, table, status, len(records), len(new)))
         return ledger
@@ -93,7 +93,7 @@ class StagingModel:
             inserted, taken = [], set()
             for record in records:
                 row = parse(record["csv_text"], table) if table in TABLES else None
-                outcome = self.judge_record(table, row, taken)
+                outcome = self.decide_record(table, row, taken)
                 if outcome == "inserted":
                     inserted.append(row)
                     taken.add(self.key(table, row))
@@ -101,7 +101,7 @@ class StagingModel:
             self.append(table, inserted, day)
         return outcomes
 
-    def judge_batch(self, table: str, records: list[dict]) -> tuple[str, list[dict]]:
+    def decide_batch(self, table: str, records: list[dict]) -> tuple[str, list[dict]]:
         if table not in TABLES:
             return "unknown_table", []
         rows = [parse(record["csv_text"], table) for record in records]
@@ -115,7 +115,7 @@ class StagingModel:
             return "foreign_key", []
         return "loaded", new
 
-    def judge_record(self, table: str, row: dict | None, taken: set) -> str:
+    def decide_record(self, table: str, row: dict | None, taken: set) -> str:
         if row is None:
             return "unreadable" if table in TABLES else "unknown_table"
         key, primary_key = self.key(table, row), TABLES[table].primary_key

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,11 @@ def test_the_help_lists_every_job_and_each_explains_itself(capsys):
         assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"[`{name}`]" not in catalogue] == []
+
+
 def test_options_are_read_by_the_types_of_the_parameters(tmp_path):
     assert parsed("fact_month_backfill", "t", "--first", "2024-03-01")["first"] == date(2024, 3, 1)
     assert parsed("preview_supplier_revenue", "t", "--rows", "5")["rows"] == 5

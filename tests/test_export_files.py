@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.plans.staging.area import StagingArea
 from salesmart.plans.staging.batches import stage_exports
@@ -73,6 +74,16 @@ def test_the_files_of_finished_batches_are_not_opened_again(spark, tmp_path):
     assert_rows(read_table(spark, staging, "regions"), [(1, "north"), (2, "south")])
 
 
+def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    texts = [f'"{number}","a, ""b"""' for number in range(1000)]
+    write_export(tmp_path, 1, "regions", REGIONS, *texts)
+    records = read_exports(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    rows = sorted(records.collect())
+    assert [row.csv_text for row in rows] == texts
+    assert len({row.task for row in rows}) > 3
+
+
 def test_records_of_different_tables_never_share_an_id(spark, tmp_path):
     write_export(tmp_path, 1, "regions", REGIONS, "1,north")
     write_export(tmp_path, 1, "territories", ",".join(TABLES["territories"].types), "01,nowhere,9")

@@ -1,5 +1,7 @@
 """Every job with a SQL definition returns exactly the columns and rows that the SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from salesmart.definitions import sql_definitions
@@ -9,9 +11,22 @@ from tests.support.compare import assert_matches_sql
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """Run the selected comparisons a few at a time, since one small job leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), folder, DEFINITIONS[name])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
-def test_job_matches_its_definition(spark, folder, name):
-    assert_matches_sql(JOBS[name](spark, folder), folder, DEFINITIONS[name])
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 def test_every_definition_belongs_to_a_job_or_is_part_of_one():
