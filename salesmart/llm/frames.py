@@ -33,6 +33,17 @@ def document_key() -> list[Column]:
     ]
 
 
+def draw() -> Column:
+    """A number from 0 to 1 that depends only on ``text``, for samples that can be repeated."""
+    return F.expr("pmod(xxhash64(text), 1000000007) / 1000000007")
+
+
+def excerpt(chars: int) -> Column:
+    """So many characters of ``text``, from a place that a hash of it picks."""
+    places = f"greatest(length(text) - {chars}, 0) + 1"
+    return F.expr(f"substr(text, 1 + int(pmod(xxhash64(1, text), {places})), {chars})")
+
+
 def join_by_document(docs: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to rows with their key. Other columns of those replace their namesakes."""
     names = {name: private_name(name) for name in KEY}

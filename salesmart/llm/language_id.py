@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.frames import private_name
+from salesmart.llm.frames import draw, excerpt, private_name
 from salesmart.llm.ragged import Ragged, ranges
 from salesmart.llm.recurrent import Adam, GatedLayer, as_states, random_weights, softmax, with_bias
 from salesmart.llm.tasks import Columns, with_computed
@@ -119,7 +119,7 @@ def train_language_network(
     network = LanguageNetwork.untrained(random, languages.tolist(), units)
     if len(languages) < 2:
         return network
-    texts = Ragged.from_binary(pa.array([excerpt for _, excerpt in excerpts]))
+    texts = Ragged.from_binary(pa.array([text for _, text in excerpts]))
     data, optimizer = _symbols(texts), Adam(network.parameters)
     chances = 1 / (len(languages) * np.bincount(labels)[labels])
     for step in range(steps):
@@ -172,12 +172,7 @@ def keep_identified(docs: DataFrame, network: LanguageNetwork, min_score: float
 def _sample_excerpts(labelled: DataFrame, sample_rows: int) -> list[tuple[str, str]]:
     """A row's priority is its expected place in a random order of the rows of its language."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    spare = f"greatest(length(text) - {WINDOW_BYTES}, 0)"
-    excerpts = usable.selectExpr(
-        "lang",
-        "pmod(xxhash64(text), 1000000007) / 1000000007 AS draw",
-        f"substr(text, 1 + pmod(xxhash64(lang, text), {spare} + 1), {WINDOW_BYTES}) AS excerpt",
-    )
+    excerpts = usable.select("lang", draw().alias("draw"), excerpt(WINDOW_BYTES).alias("excerpt"))
     sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows)
     sample = (
         excerpts.join(F.broadcast(sizes), "lang")

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from salesmart.llm.byte_pairs import encode_documents
 from salesmart.llm.decontamination import find_contamination
 from salesmart.llm.language_id import identify_languages, train_language_network
+from salesmart.llm.language_model import score_documents, train_language_model
+from salesmart.llm.line_dedup import remove_similar_lines
+from salesmart.llm.near_duplicates import near_duplicate_groups
 from salesmart.llm.neighbours import nearest_neighbours
 from salesmart.llm.passages import remove_repeated_passages
+from salesmart.llm.personal_data import find_personal_data
 from salesmart.llm.token_files import PLACE, read_token_files, read_token_index, write_token_files
 from salesmart.operators.partitioning import on_all_cores
 from salesmart.sources.tables import parquet_path
@@ -61,6 +65,44 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", _held_out(3).alias("held_out"), "lang_pred", "score")
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    counts = [
+        f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    return find_personal_data(read_corpus_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed('filter(spans, s -> s.certain)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability. A fifth of the documents are held out of training."""
+    docs = _documents(spark, folder)
+    model = train_language_model(docs.where(~_held_out(5)))
+    return score_documents(docs, model).select(
+        "doc_id",
+        _held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def without_similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that resemble an earlier one, and their numbers."""
+    return remove_similar_lines(_documents(spark, folder))
+
+
 def token_file_contents(
     spark: SparkSession, folder: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -90,6 +132,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group by 80% of four-word shingles, and whether it is the group's first."""
+    return near_duplicate_groups(_documents(spark, folder), shingle_words=4).selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
+    )
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that came before, and where they were."""
     return remove_repeated_passages(_documents(spark, folder))
