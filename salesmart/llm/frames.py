@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,17 @@ def excerpt(chars: int) -> Column:
     return F.expr(f"substr(text, 1 + int(pmod(xxhash64(1, text), {places})), {chars})")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, where the optimizer might copy it into the body of a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns through a one-row generator, so that later filters do not compute them again."""
+    named = [column.alias(name) for name, column in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
 def join_by_document(docs: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to rows with their key. Other columns of those replace their namesakes."""
     names = {name: private_name(name) for name in KEY}
@@ -55,16 +67,20 @@ def join_by_document(docs: DataFrame, decisions: DataFrame, how: str = "left") -
     )
 
 
-def stored_and_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
-    """Write rows to the shared folder, and free the shuffle files that it took to compute them.
+def stored_and_counted(
+    rows: DataFrame, folder: str | None = None, counted: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Write rows to the shared folder, counting all of them or those that meet a condition.
 
-    Nothing reads those files again. Left alone, those of all steps would fill the disks together.
+    The shuffle files that it took to compute them are freed, since nothing reads them again. Left
+    alone, those of all steps would fill the disks together.
     """
+    count = F.count("*") if counted is None else F.count_if(counted)
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        written, measured = materialize_measured(rows, folder, rows_written=F.count("*"))
+        written, measured = materialize_measured(rows, folder, rows_written=count)
     finally:
         settings.set(_FREE_SHUFFLES, before)
     return written, measured["rows_written"]
@@ -74,7 +90,10 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return stored_and_counted(rows, folder)[0]
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Ready so many rows of a few numbers for a join: a broadcast if they are few, else a shuffle."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def stored_keys(keys: DataFrame, folder: str | None = None) -> DataFrame:
-    """Store rows of a few numbers for a join: a broadcast if they are few, else a shuffle."""
-    written, count = stored_and_counted(keys, folder)
-    return F.broadcast(written) if count <= MAX_BROADCAST_KEYS else written
+    return broadcast_if_few(*stored_and_counted(keys, folder))

@@ -104,13 +104,13 @@ class LanguageNetwork:
 
 
 def train_language_network(
-    labelled: DataFrame, sample_rows: int = 8000, units: int = 8, steps: int = 300, seed: int = 0
+    labelled: DataFrame, sample_rows: int = 8000, units: int = 6, steps: int = 300, seed: int = 0
 ) -> LanguageNetwork:
     """Fit a network to ``text`` and ``lang`` by backpropagation through time.
 
     It learns from excerpts of at most ``sample_rows`` rows, drawn by a hash of their text and
     evenly from all languages. Rows with a null label or without a letter are ignored, and repeated
-    rows count once. If none is left, the network knows no language. Eight units for each direction
+    rows count once. If none is left, the network knows no language. Six units for each direction
     separate a handful of languages; give more for more.
     """
     excerpts = _sample_excerpts(labelled, sample_rows)
@@ -171,13 +171,12 @@ def keep_identified(docs: DataFrame, network: LanguageNetwork, min_score: float
 
 def _sample_excerpts(labelled: DataFrame, sample_rows: int) -> list[tuple[str, str]]:
     """A row's priority is its expected place in a random order of the rows of its language."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    excerpts = usable.select("lang", draw().alias("draw"), excerpt(WINDOW_BYTES).alias("excerpt"))
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows)
+    labelled = labelled.select("lang", "text").where("lang IS NOT NULL")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows)
+    drawn = labelled.join(F.broadcast(sizes), "lang").withColumn("priority", draw() * F.col("count"))
     sample = (
-        excerpts.join(F.broadcast(sizes), "lang")
-        .selectExpr("draw * count AS priority", "lang", "excerpt")
-        .where(F.col("priority") < sample_rows)
+        drawn.where(f"priority < {sample_rows} AND text RLIKE r'{LETTER}'")
+        .select("priority", "lang", excerpt(WINDOW_BYTES).alias("excerpt"))
         .distinct()
         .orderBy("priority", "lang", "excerpt")
         .limit(sample_rows)

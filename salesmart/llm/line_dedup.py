@@ -15,13 +15,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.frames import (
     KEY,
     document_key,
     join_by_document,
+    let,
     private_name,
     stored,
     stored_and_counted,
@@ -86,16 +87,14 @@ def remove_similar_lines(
         places = stored(lines.drop("text"), folder)
         numbers = F.sort_array(F.collect_set("number")).alias(removed)
         decisions = stored(_later_places(places, matched).groupBy(*KEY).agg(numbers))
-    pieces = private_name("lines")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), removed)
-    shortened = F.array_join(F.transform(staying, lambda number: F.get(pieces, number)), "\n")
-    changed = F.col(removed).isNotNull()
-    return (
-        join_by_document(docs, decisions)
-        .withColumn(pieces, F.when(changed, F.split("text", "\n")))
-        .withColumn("text", F.when(changed, shortened).otherwise(F.col("text")))
-        .withColumn(removed, F.coalesce(removed, F.array()))
-        .drop(pieces)
+
+    def staying(pieces: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), removed)
+        return F.array_join(F.transform(numbers, lambda number: pieces[number]), "\n")
+
+    shortened = F.when(F.col(removed).isNotNull(), let(F.split("text", "\n"), staying))
+    return join_by_document(docs, decisions).withColumns(
+        {"text": F.coalesce(shortened, "text"), removed: F.coalesce(removed, F.array())}
     )
 
 
@@ -166,12 +165,13 @@ def _matched_lines(
     matched = []
     while True:
         matched.append(stored(_verified(searched, texts, percent), folder))
-        undecided = searched.where("open").join(matched[-1], "line", "left_anti")
-        probes, count = stored_and_counted(undecided, folder)
-        if not count:
+        done = matched[-1].selectExpr("line", "true AS done")
+        marked = searched.join(done, "line", "left").withColumn("probe", F.expr("open AND done IS NULL"))
+        marked, probes = stored_and_counted(marked.drop("partners"), folder, F.col("probe"))
+        if not probes:
             return union_all(matched)
         limit *= CANDIDATE_GROWTH
-        regrouped = _by_group(_visit_all_parts(probes, searched, group_rows))
+        regrouped = _by_group(_visit_all_parts(marked, group_rows))
         searched = stored(_search(regrouped, percent, limit), folder)
 
 
@@ -188,15 +188,13 @@ def _search(postings: DataFrame, percent: int, limit: int) -> DataFrame:
     return map_partitions(postings, search, ddl(types))
 
 
-def _visit_all_parts(probes: DataFrame, postings: DataFrame, group_rows: int) -> DataFrame:
+def _visit_all_parts(postings: DataFrame, group_rows: int) -> DataFrame:
     """Deal the postings of the probes' tokens into parts afresh, and send each probe to all."""
     plain = [name for name in POSTING_TYPES if name not in ("group", "salt")]
-    probes, postings = (
-        rows.selectExpr("`group` ^ salt AS token", *plain).distinct() for rows in (probes, postings)
-    )
-    sizes = postings.groupBy("token").agg(F.ceil(F.count("*") / group_rows).alias("parts"))
-    sizes = sizes.join(probes.select("token").distinct(), "token")
-    marked = postings.join(probes.selectExpr("token", "line", "true AS probe"), ["token", "line"], "left")
+    token, any_probe = F.expr("`group` ^ salt AS token"), F.bool_or("probe").alias("probe")
+    marked = postings.groupBy(token, *plain).agg(any_probe)
+    parts = F.ceil(F.count("*") / group_rows).alias("parts")
+    sizes = marked.groupBy("token").agg(parts, any_probe).where("probe").drop("probe")
     home = "pmod(line, parts)"
     return (
         lookup(marked, sizes, "token")
@@ -206,7 +204,7 @@ def _visit_all_parts(probes: DataFrame, postings: DataFrame, group_rows: int) ->
             "token ^ salt AS `group`",
             "salt",
             *plain,
-            "probe IS NOT NULL AS probe",
+            "probe",
             f"part = {home} AS indexed",
             "true AS visits_all",
         )

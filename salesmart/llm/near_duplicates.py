@@ -5,15 +5,19 @@ Nodes that share a band of their sketches are candidates. A bucket's pairs are n
 
 1. Each node is verified against one hub, a much-shared member of its buckets, and takes the hub's
    label if they are similar. That settles pairs, and families around a common original.
-2. In buckets that still hold several labels, a node can only have a link if enough of its shingles
-   occur under another label. That settles crowds that merely share a passage.
-3. What is left is compared in bounded tiles, which return a spanning forest of their links.
+2. A node can have a further link only if enough of its shingles occur under another label. That
+   settles crowds that merely share a passage.
+3. Buckets that still hold several labels are compared in bounded tiles, each of which returns a
+   spanning forest of its links.
 
 No step loses a candidate, and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.frames import (
     KEY,
     LAST_ID,
+    broadcast_if_few,
     document_key,
     join_by_document,
     private_name,
@@ -31,14 +36,16 @@ from salesmart.llm.frames import (
 )
 from salesmart.llm.ragged import Ragged
 from salesmart.llm.sketching import band_keys, shingle_sets, similar_groups, similarity_sketches
-from salesmart.llm.tasks import Columns, with_computed
+from salesmart.llm.tasks import Batches, Columns, map_partitions, with_computed
 from salesmart.operators.components import connected_components
-from salesmart.operators.joins import lookup, never_broadcast
+from salesmart.operators.joins import never_broadcast
 from salesmart.operators.partitioning import spread
 from salesmart.storage.scratch import temporary_folder
 
 TILE_SHINGLES = 1 << 19
 TILE_NODES = 512
+LINK_BATCHES_AT_ONCE = 100
+CONTRACTIONS = 3
 
 _DIGEST = ["set_high", "set_low"]
 
@@ -65,25 +72,26 @@ def near_duplicate_groups(
     keyed = docs.select(F.col("doc_id").cast("bigint"), *document_key(), "text")
     with temporary_folder(docs.sparkSession, "near") as folder:
         sketched = stored(_sketched(keyed, shingle_words, bands, band_bins), folder)
-        worded = sketched.where("n_shingles > 0")
-        nodes = stored(_nodes(worded), folder)
-        members = _shared_buckets(nodes, folder)
-        sets = _full_sets(keyed, _among(nodes, members), shingle_words, folder)
-        labels = stored(_hub_labels(members, sets, min_percent), folder)
+        nodes = stored(_nodes(sketched.where("n_shingles > 0")), folder)
+        candidates, count = stored_and_counted(_candidates(nodes, folder), folder)
+        wanted = broadcast_if_few(candidates.select("node", *KEY), count)
+        sets = stored(_full_sets(keyed, wanted, shingle_words), folder)
+        labels = stored_keys(_hub_labels(candidates, sets, min_percent, folder), folder)
         links = labels.select("node", "label")
-        if contenders := _contenders(members, labels, sets, min_percent, folder):
+        if contenders := _contenders(candidates, sets.join(labels, "node"), min_percent, folder):
             links = links.union(_tile_links(contenders, sets, min_percent, folder))
-        firsts = _component_firsts(nodes, connected_components(links))
-        own = F.struct(*KEY)
+        firsts = _component_firsts(nodes, _roots(links), folder)
         return stored(
-            lookup(worded, firsts, _DIGEST)
-            .unionByName(sketched.where("n_shingles = 0").withColumn("first", own))
-            .select(
+            sketched.drop("buckets")
+            .withColumn("own", F.struct(*KEY))
+            .join(firsts, _DIGEST, "left")
+            .withColumn("first", F.coalesce("first", "own"))
+            .selectExpr(
                 "doc_id",
                 *KEY,
                 "n_shingles",
-                F.expr(f"if(first.doc = {LAST_ID}, doc_id, first.doc)").alias("component_id"),
-                (own == F.col("first")).alias("leads"),
+                f"if(first.doc = {LAST_ID}, doc_id, first.doc) AS component_id",
+                "own = first AS leads",
             )
         )
 
@@ -118,88 +126,77 @@ def _sketched(keyed: DataFrame, shingle_words: int, bands: int, band_bins: int)
 
 def _nodes(sketched: DataFrame) -> DataFrame:
     """One row per distinct set, with the key of its first document. Must be stored to fix ids."""
-    return (
-        sketched.groupBy(*_DIGEST)
-        .agg(F.min(F.struct(*KEY)).alias("first"), F.first("buckets").alias("buckets"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
-
-def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
-    return rows.join(members.select("node").distinct(), "node")
+    summary = ["min(struct(doc, variant)) AS first", "first(buckets) AS buckets", "count(*) AS copies"]
+    nodes = sketched.groupBy(*_DIGEST).agg(*map(F.expr, summary))
+    return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_buckets(nodes: DataFrame, folder: str) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's ``count``, for buckets of several nodes."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+def _candidates(nodes: DataFrame, folder: str) -> DataFrame:
+    """The nodes that share ``buckets``, with the total size of those as their ``standing``."""
+    entries = nodes.selectExpr("node", "first.*", "explode(buckets) AS bucket")
     shared = stored_keys(entries.groupBy("bucket").count().where("count > 1"), folder)
-    return stored(never_broadcast(entries).join(shared, "bucket"), folder)
+    return (
+        never_broadcast(entries)
+        .join(shared, "bucket")
+        .groupBy("node", *KEY)
+        .agg(F.expr("collect_list(bucket) AS buckets"), F.expr("sum(count) AS standing"))
+    )
 
 
-def _full_sets(keyed: DataFrame, nodes: DataFrame, shingle_words: int, folder: str) -> DataFrame:
+def _full_sets(keyed: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """Shingle the candidates' texts again, which costs less than storing the sets of all."""
 
     def shingle(texts: pa.Array) -> Columns:
         sets = shingle_sets(texts, shingle_words)
         return [sets.sizes, Ragged(sets.values.view(np.int64), sets.bounds).to_lists()]
 
-    wanted = stored_keys(nodes.select("first.*", "node"), folder)
     texts = keyed.join(wanted, KEY).select("node", "text").distinct()
     types = {"size": "bigint", "shingles": "array<bigint>"}
-    return stored(with_computed(texts, shingle, types, drop=["text"]), folder)
+    return with_computed(texts, shingle, types, drop=["text"])
 
 
-def _hub_labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _hub_labels(candidates: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Every candidate ``node`` with its ``label``: its hub if they are similar, else itself.
 
-    A bucket's hub is the member with the fullest buckets overall, which in a family of edited
-    copies is the original. A node tries the hub with which it shares the most buckets.
+    A bucket's hub is the member of highest standing, which in a family of edited copies is the
+    original. A node tries the hub with which it shares the most buckets.
     """
-    standing = members.groupBy("node").agg(F.sum("count").alias("standing"))
-    best = F.max(F.struct("standing", "node")).alias("hub")
-    hubs = members.join(standing, "node").groupBy("bucket").agg(best)
+    members = candidates.selectExpr("node", "standing", "explode(buckets) AS bucket")
+    hubs = members.groupBy("bucket").agg(F.expr("max(struct(standing, node)).node AS hub"))
     choices = (
-        lookup(members, hubs, "bucket")
-        .where("node != hub.node")
+        never_broadcast(members)
+        .join(stored_keys(hubs, folder), "bucket")
         .groupBy("node")
-        .agg(F.mode("hub.node", deterministic=True).alias("label"))
+        .agg(F.expr("coalesce(mode(nullif(hub, node), true), node) AS hub"))
     )
-    of_hubs = sets.selectExpr("node AS label", "size AS hub_size", "shingles AS hub_shingles")
-    similar = f"""{100 + percent}L * size(array_intersect(shingles, hub_shingles))
-        >= {percent} * (size + hub_size)"""
-    return sets.join(choices.join(of_hubs, "label"), "node", "left").selectExpr(
-        "node", f"if({similar}, label, node) AS label", "size"
+    of_hubs = sets.selectExpr("node AS hub", "size AS hub_size", "shingles AS hub_shingles")
+    similar = f"""hub != node AND {percent} * (size + hub_size)
+        <= {100 + percent}L * size(array_intersect(shingles, hub_shingles))"""
+    return (
+        never_broadcast(of_hubs.join(stored_keys(choices, folder), "hub"))
+        .join(sets, "node")
+        .selectExpr("node", f"if({similar}, hub, node) AS label")
     )
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several labels, with the ``lowest`` of those."""
-    extremes = [F.min("label").alias("lowest"), F.max("label").alias("highest")]
-    buckets = members.groupBy("bucket").agg(*extremes).where("lowest < highest")
-    return lookup(members, buckets.drop("highest"), "bucket")
-
-
 def _contenders(
-    members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, folder: str
+    candidates: DataFrame, labelled: DataFrame, percent: int, folder: str
 ) -> DataFrame | None:
-    """The members of mixed buckets that could be similar to one of another label, if any."""
-    mixed, count = stored_and_counted(_mixed(members.join(labels, "node")).drop("lowest"), folder)
-    if not count:
-        return None
-    suspects = sets.join(mixed.select("node", "label").distinct(), "node")
-    shingles = suspects.select("node", "label", "size", F.explode("shingles").alias("shingle"))
-    crosses = (F.min("label") < F.max("label")).alias("crosses")
-    crossing = stored_keys(shingles.groupBy("shingle").agg(crosses).where("crosses"), folder)
+    """A row for each bucket in which a node could be similar to one of another label, if any."""
+    shingles = labelled.selectExpr("node", "label", "size", "explode(shingles) AS shingle")
+    spread_of = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AS crosses"))
     possible = (
-        never_broadcast(shingles)
-        .join(crossing, "shingle", "left_semi")
-        .groupBy("node", "size")
+        shingles.join(stored_keys(spread_of.where("crosses"), folder), "shingle", "left_semi")
+        .groupBy("node", "label", "size")
         .count()
         .where(f"100 * count >= {percent} * size")
     )
-    remaining = mixed.join(stored(possible, folder), "node", "left_semi")
-    contenders, count = stored_and_counted(_mixed(remaining), folder)
-    return contenders if count else None
+    members = candidates.join(stored_keys(possible, folder), "node").selectExpr(
+        "node", "label", "size", "explode(buckets) AS bucket"
+    )
+    extremes = members.groupBy("bucket").agg(F.min("label").alias("lowest"), F.max("label").alias("highest"))
+    mixed, count = stored_and_counted(extremes.where("lowest < highest"), folder)
+    return never_broadcast(members).join(broadcast_if_few(mixed, count), "bucket") if count else None
 
 
 def _tile_links(contenders: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -209,35 +206,33 @@ def _tile_links(contenders: DataFrame, sets: DataFrame, percent: int, folder: st
     region's nodes are dealt into tiles, and each two tiles meet in a task. Those of its heaviest
     label get tiles of their own, numbered from -1 down, which need not meet each other.
     """
-    roots = connected_components(contenders.select("label", "lowest")).toDF("label", "root")
+    roots = _roots(contenders.select("label", "lowest")).toDF("label", "root")
     weight = f"greatest(size, {TILE_SHINGLES // TILE_NODES}) / {TILE_SHINGLES} AS weight"
-    placed = stored(
-        lookup(contenders.select("node", "label", "size").distinct(), roots, "label", "left")
-        .selectExpr("node", "label", "coalesce(root, label) AS region", weight),
+    placed = stored_keys(
+        contenders.join(roots, "label", "left")
+        .selectExpr("node", "label", "coalesce(root, label) AS region", weight)
+        .distinct(),
         folder,
     )
     regions = (
         placed.groupBy("region", "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.expr("sum(weight) AS weight"))
         .groupBy("region")
-        .agg(F.max(F.struct("weight", "label")).alias("core"), F.sum("weight").alias("total"))
+        .agg(F.expr("max(struct(weight, label)) AS core"), F.expr("sum(weight) AS total"))
         .selectExpr(
             "region",
             "core.label AS core_label",
-            "ceil(core.weight) AS core_tiles",
-            "ceil(total - core.weight) AS other_tiles",
+            "ceil(core.weight) AS cores",
+            "ceil(total - core.weight) AS others",
         )
     )
-    tile = """if(label = core_label,
-        -1 - pmod(xxhash64(node), core_tiles), pmod(xxhash64(node), other_tiles))"""
+    tile = "if(label = core_label, -1 - pmod(xxhash64(node), cores), pmod(xxhash64(node), others))"
     visits = (
-        lookup(placed, regions, "region")
-        .withColumn("tile", F.expr(tile))
-        .join(sets, "node")
-        .withColumn("other", F.expr("explode(sequence(if(tile < 0, 0, -core_tiles), other_tiles - 1))"))
-        .selectExpr(
-            "region", "least(tile, other) AS low", "greatest(tile, other) AS high", "label", "shingles"
-        )
+        sets.join(placed, "node")
+        .join(stored_keys(regions, folder), "region")
+        .selectExpr("*", f"{tile} AS tile")
+        .selectExpr("*", "explode(sequence(if(tile < 0, 0, -cores), others - 1)) AS other")
+        .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
     )
 
     def compare(cell: pa.Table) -> pa.Table:
@@ -246,11 +241,39 @@ def _tile_links(contenders: DataFrame, sets: DataFrame, percent: int, folder: st
         return pa.table({"node": labels, "label": labels[firsts]}).filter(labels != labels[firsts])
 
     cell = ["region", "low", "high"]
-    return spread(visits, *cell).groupBy(*cell).applyInArrow(compare, "node bigint, label bigint")
+    cells = spread(visits.select(*cell, "label", "shingles"), *cell).groupBy(*cell)
+    return cells.applyInArrow(compare, "node bigint, label bigint")
+
 
+def _roots(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` but the lowest of its component, with that ``root``, ready for a join.
+
+    Links first go to the tasks of both their ends a few times, which turn what they get into stars.
+    That finishes shallow components, so the general method has passes left only for long chains.
+    """
 
-def _component_firsts(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Every set's digest with the key of the ``first`` document in its component."""
+    def contract(batches: Batches) -> Iterator[Columns]:
+        while some := list(islice(batches, LINK_BATCHES_AT_ONCE)):
+            ends = np.array([column.to_numpy() for column in pa.concat_batches(some).columns])
+            nodes, ends = np.unique(ends, return_inverse=True)
+            roots = np.arange(len(nodes))
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield [nodes, nodes[roots]]
+
+    links = links.toDF("node", "root")
+    for _ in range(CONTRACTIONS):
+        both_ways = links.where("node != root").selectExpr("stack(2, node, root, root, node) AS (one, other)")
+        links = map_partitions(both_ways.hint("rebalance", "one"), contract, "node bigint, root bigint")
+    roots = connected_components(links)
+    return broadcast_if_few(roots, roots.count())
+
+
+def _component_firsts(nodes: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """The key of the ``first`` document in its component, for each set that is not alone in it."""
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    return lookup(rooted.drop("first"), firsts, "root").select(*_DIGEST, "first")
+    firsts = rooted.groupBy("root").agg(F.expr("min(first) AS first"), F.expr("sum(copies) AS rows"))
+    shared = stored_keys(firsts.where("rows > 1"), folder)
+    return stored_keys(rooted.drop("first").join(shared, "root").select(*_DIGEST, "first"), folder)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.frames import KEY, document_key, join_by_document, private_name, stored
+from salesmart.llm.frames import KEY, document_key, join_by_document, let, stored, with_columns_once
 from salesmart.llm.label_model import estimate_reliabilities, fit_classifier
 from salesmart.llm.labelers import FINDERS, KINDS, LABELERS, TRAITS
 
@@ -52,8 +52,10 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     classifier = classifier or learn_span_classifier(candidates)
     approved = (F.greatest(*LABELERS) > 0) & (classifier.log_odds() > 0)
     spans = _span_lists(candidates.where(F.col("certain") | approved))
-    found = join_by_document(docs, spans.hint("rebalance"))
-    return _with_redacted(found.withColumn("spans", F.coalesce("spans", F.array())))
+    redacted = F.when(F.col("spans").isNotNull(), let(F.split("text", ""), _redacted))
+    return join_by_document(docs, spans.hint("rebalance")).withColumns(
+        {"spans": F.coalesce("spans", F.array()), "redacted": F.coalesce(redacted, "text")}
+    )
 
 
 def labelled_candidates(docs: DataFrame) -> DataFrame:
@@ -63,17 +65,18 @@ def labelled_candidates(docs: DataFrame) -> DataFrame:
         cases = " ".join(f"WHEN {number} THEN {value}" for number, value in enumerate(values))
         return F.expr(f"CASE finder {cases} END")
 
-    kinds = [f"if(certain, '{each.kind}', '{each.doubtful_kind or each.kind}')" for each in FINDERS]
-    voted = " OR ".join(f"{name} != 0" for name in LABELERS)
+    kind = F.when(F.col("certain"), by_finder([repr(each.kind) for each in FINDERS])).otherwise(
+        by_finder([repr(each.doubtful_kind or each.kind) for each in FINDERS])
+    )
+    found = with_columns_once(_matches(docs), {"digits": F.regexp_replace("value", "[^0-9]+", "")})
+    found = with_columns_once(found, {"certain": by_finder([each.certain for each in FINDERS])})
+    found = found.where(F.col("certain") | by_finder([each.doubtful for each in FINDERS]))
+    found = with_columns_once(found, {"kind": kind, "words": F.split(F.lower("value"), " ")})
+    signals = {name: F.expr(rule) for name, rule in (LABELERS | TRAITS).items()}
     return (
-        _matches(docs)
-        .withColumn("digits", F.regexp_replace("value", "[^0-9]+", ""))
-        .withColumn("certain", by_finder([finder.certain for finder in FINDERS]))
-        .where(F.col("certain") | by_finder([finder.doubtful for finder in FINDERS]))
-        .withColumns({"kind": by_finder(kinds), "words": F.split(F.lower("value"), " ")})
-        .withColumns({name: F.expr(rule) for name, rule in (LABELERS | TRAITS).items()})
-        .select(*KEY, "start", "end", "kind", "certain", *LABELERS, *TRAITS)
-        .where(f"certain OR {voted}")
+        with_columns_once(found, signals)
+        .select(*KEY, "start", "end", "kind", "certain", *signals)
+        .where(" OR ".join(["certain", *(f"{name} != 0" for name in LABELERS)]))
     )
 
 
@@ -142,19 +145,17 @@ def _span_lists(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _with_redacted(docs: DataFrame) -> DataFrame:
+def _redacted(characters: Column) -> Column:
     """Cut the text as an array of characters, in which a place is found in constant time.
 
     Sorting the ends by themselves pairs each start with the end of all that came before, if a gap
     lies between them, and with a later place if not.
     """
-    characters = private_name("characters")
-    gap = f"""array_join(slice({characters}, since + 1,
-        greatest(coalesce(span.start, size({characters})) - since, 0)), '')"""
-    pieces = f"""zip_with(spans, array_prepend(sort_array(spans.end), 0),
-        (span, since) -> {gap} || coalesce('[' || upper(span.kind) || ']', ''))"""
-    return (
-        docs.withColumn(characters, F.expr("if(size(spans) > 0, split(text, ''), null)"))
-        .withColumn("redacted", F.expr(f"if(size(spans) > 0, array_join({pieces}, ''), text)"))
-        .drop(characters)
-    )
+
+    def gap_and_mark(span: Column, since: Column) -> Column:
+        size = F.greatest(F.coalesce(span.start, F.size(characters)) - since, F.lit(0))
+        mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+        return F.concat_ws("", F.slice(characters, since + 1, size), mark)
+
+    ends = F.array_prepend(F.sort_array("spans.end"), 0)
+    return F.array_join(F.zip_with("spans", ends, gap_and_mark), "")

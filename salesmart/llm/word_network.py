@@ -86,7 +86,7 @@ class WordNetwork:
         for level, outcomes, positions, chosen in choices:
             weights = (self.class_weights, self.symbol_weights)[level][outcomes]
             errors = softmax(weights @ features[positions].T)
-            errors[chosen, np.arange(len(chosen))] -= 1
+            errors.ravel()[chosen] -= 1
             d_weights[level][outcomes] = errors @ features[positions]
             d_features[positions] += errors.T @ weights
         places = np.empty_like(order)
@@ -115,7 +115,7 @@ class WordNetwork:
             for level, outcomes, positions, chosen in choices:
                 weights = (self.class_weights, self.symbol_weights)[level][outcomes]
                 predicted = softmax(weights @ features[positions].T)
-                chances[positions] *= predicted[chosen, np.arange(len(chosen))]
+                chances[positions] *= predicted.take(chosen)
             logs[places[order]] = np.log10(np.maximum(chances, 1e-90))
             going_on = cursors + steps < ends
             cursors, ends = cursors[going_on] + steps, ends[going_on]
@@ -126,15 +126,20 @@ class WordNetwork:
         """An order of the targets by class, and the softmaxes that predict them in that order.
 
         Each is given by its level (0 for classes, 1 for symbols), the range of its outcomes, the
-        range of the positions that it predicts, and the right outcome at each of them.
+        range of the positions that it predicts, and the right entries of its flattened result.
         """
+
+        def entries(outcomes: np.ndarray) -> np.ndarray:
+            return outcomes.astype(np.intp) * len(outcomes) + np.arange(len(outcomes))
+
         sizes = np.diff(self.class_bounds)
-        classes = np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes)[targets]
+        classes = np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes).take(targets)
         order = np.argsort(classes, kind="stable")
         classes, targets = classes[order], targets[order]
-        choices = [(0, slice(None), slice(None), classes)]
+        choices = [(0, slice(None), slice(None), entries(classes))]
         positions = pairwise(np.searchsorted(classes, np.arange(len(sizes) + 1)))
         for (first, stop), (start, end) in zip(pairwise(self.class_bounds), positions):
             if stop - first > 1 and end > start:
-                choices.append((1, slice(first, stop), slice(start, end), targets[start:end] - first))
+                right = entries(targets[start:end] - first)
+                choices.append((1, slice(first, stop), slice(start, end), right))
         return order, choices
