@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import fan_out_join, lookup, union_all
-from salesmart.storage.scratch import materialize, materialize_measured
+from salesmart.storage.scratch import LoopState, materialize, materialize_measured
 
 LARGE_BASKET = 512
 
@@ -57,9 +57,9 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
         .agg(F.count("*").alias("baskets"))
         .selectExpr("slice(items, 1, 0) AS item_set", "items", "baskets")
     )
-    levels = [level]
+    levels, stored = [level], LoopState()
     while True:
-        open_ends = materialize(
+        open_ends = stored.advance(
             _extend(open_ends)
             .join(level, "item_set", "left_semi")
             .where("at + 1 < size(items)")

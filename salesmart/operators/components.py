@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.storage.scratch import materialize, materialize_measured
+from salesmart.storage.scratch import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,12 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where("node != root").distinct())
+    stored_links, stored_lowest = LoopState(), LoopState()
+    links = stored_links.advance(links.where("node != root").distinct())
     while True:
-        lowest, found = materialize_measured(_neighbourhoods(links), open=F.count_if("unsettled"))
-        if not found["open"]:
+        lowest = stored_lowest.advance(_neighbourhoods(links), open=F.count_if("unsettled"))
+        if not stored_lowest.measured["open"]:
             return links
-        links = materialize(_small_star(_large_star(links, lowest)))
+        links = stored_links.advance(_small_star(_large_star(links, lowest)))
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:

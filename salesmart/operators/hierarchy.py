@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup, union_all
-from salesmart.storage.scratch import materialize, materialize_measured
+from salesmart.storage.scratch import LoopState, materialize, materialize_measured
 
 ROOTED = "rooted"
 BROKEN = "broken"
@@ -66,13 +66,15 @@ def subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     state = _with_known_parent(nodes).selectExpr(
         "*", "id AS lowest", *[f"{amount} AS {total}" for total, amount in totals.items()]
     )
-    state, reached = materialize(state), None
+    stored = LoopState()
+    state, reached = stored.advance(state), None
     while True:
-        state, found = materialize_measured(
+        state = stored.advance(
             _double(state, nodes.columns, list(totals)),
             reached=F.count_if("reached"),
             relabelled=F.count_if(F.expr("reached AND relabelled")),
         )
+        found = stored.measured
         # The nodes that can be reached in 2^k steps dwindle until only those on cycles are left.
         if found["reached"] in (0, reached) and not found["relabelled"]:
             break

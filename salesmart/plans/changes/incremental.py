@@ -18,7 +18,7 @@ from salesmart.plans.staging.batches import stage_day_by_day
 from salesmart.schema import TABLES
 from salesmart.sources.export_files import read_exports
 from salesmart.storage.merge import merge_parts
-from salesmart.storage.scratch import new_folder
+from salesmart.storage.scratch import materialize, new_folder
 from salesmart.storage.table import StoredTable
 
 _INPUTS = ("order_details", "order_headers", "products", "suppliers")
@@ -101,6 +101,7 @@ def supplier_revenue_incremental(
     mart = StoredTable(spark, f"{root}/mart")
     refresh_supplier_mart(mart, area)
     start = mart.read().selectExpr("month", "supplier_id", "line_count AS lines_at_start")
+    start = materialize(start)
 
     exports = read_exports(spark, folder).where(F.col("source_table").isin(*_STAGED))
     for _ in stage_day_by_day(area, exports):

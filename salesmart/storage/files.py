@@ -37,9 +37,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def without_wildcards(path: str) -> str:
+    """Spell a path so that it means only itself where Hadoop expects a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def last_numbered(spark: SparkSession, folder: str) -> str | None:
     """The last name in a folder that starts with a digit, without fetching all the others."""
-    system, pattern = locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/[0-9]*")
+    system, pattern = locate(spark, f"{without_wildcards(folder)}/[0-9]*")
     in_order = system.globStatus(pattern)
     return in_order[-1].getPath().getName() if in_order else None
 

@@ -45,9 +45,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, path = files.locate(spark, folder)
-        system.delete(path, True)
-        system.cancelDeleteOnExit(path)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -65,3 +63,28 @@ def materialize_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named), folder), observation.get
+
+
+class LoopState:
+    """The stored state of a loop, of which each pass frees the one before."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+        self.measured: dict[str, Any] = {}
+
+    def advance(self, rows: DataFrame, **measures: Column) -> DataFrame:
+        """Store the next state and take any measures of it. Earlier states can no longer be read."""
+        earlier, self._folder = self._folder, new_folder(rows.sparkSession, "pass")
+        if measures:
+            rows, self.measured = materialize_measured(rows, self._folder, **measures)
+        else:
+            rows = materialize(rows, self._folder)
+        if earlier:
+            _remove(rows.sparkSession, earlier)
+        return rows
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, path = files.locate(spark, own_folder)
+    system.delete(path, True)
+    system.cancelDeleteOnExit(path)

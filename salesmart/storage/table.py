@@ -7,12 +7,15 @@ folders that make up the table::
     <table>/data/<write>/...       files, never changed once written
     <table>/_versions/00000007/    the current parts, the schema and the writer's notes
 
-Nothing is ever deleted; ``superseded`` lists what a retention job may remove.
+An application frees the parts that it wrote itself, a few replacements after they were dropped, so
+that a reader has time to finish. It never removes anything else: ``superseded`` lists what earlier
+applications left behind.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict, deque
 from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 from uuid import uuid4
@@ -27,7 +30,12 @@ from salesmart.storage import files
 WHOLE = "whole"
 # The part of rows whose splitting value is null.
 NULL_PART = "none"
+KEPT_REPLACEMENTS = 2
+
 _PART_COLUMN = "table_part"
+# The folders that this application made, and by table those of them that it has since dropped.
+_own_folders: set[str] = set()
+_dropped: dict[str, deque[set[str]]] = defaultdict(deque)
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -87,7 +95,9 @@ class StoredTable:
 
     def new_location(self) -> str:
         """An unused folder, invisible to readers until a commit names it."""
-        return files.absolute(self.spark, f"{self.path}/data/{uuid4().hex}")
+        folder = files.absolute(self.spark, f"{self.path}/data/{uuid4().hex}")
+        _own_folders.add(folder)
+        return folder
 
     def write(self, rows: DataFrame) -> str:
         """Write rows without committing them, and return their folder."""
@@ -104,7 +114,10 @@ class StoredTable:
         named = rows.withColumn(_PART_COLUMN, part_name(split_by))
         named.hint("rebalance", _PART_COLUMN).write.partitionBy(_PART_COLUMN).parquet(folder)
         written = files.list_names(self.spark, folder)
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in written}
+        parts = {name.partition("=")[2]: f"{folder}/{name}" for name in written}
+        _own_folders.discard(folder)
+        _own_folders.update(parts.values())
+        return parts
 
     def commit(
         self,
@@ -125,8 +138,10 @@ class StoredTable:
         name = f"{self._version + 1:08d}"
         if not files.create_entry(self.spark, self._versions, name, json.dumps(entry)):
             raise ConcurrentWriteError(f"another run has taken over {self.path}")
+        replaced = set(self.parts.values()) - set(entry["parts"].values())
         self._version += 1
         self._entry = entry
+        self._free(replaced & _own_folders)
 
     def put(self, name: str, rows: DataFrame, **notes: Any) -> None:
         """Add rows as one part, in place of any part of that name."""
@@ -148,7 +163,23 @@ class StoredTable:
             raise ConcurrentWriteError(f"another run has taken over {self.path}")
 
     def superseded(self) -> list[str]:
-        """Writes that the current version does not use: replaced, failed or still in progress."""
-        entry = json.dumps(self._entry)
-        writes = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in writes if name not in entry]
+        """Folders that the current version does not use: replaced, failed or still in progress."""
+        entry, unused = json.dumps(self._entry), []
+        for write in files.list_names(self.spark, f"{self.path}/data"):
+            if write not in entry:
+                unused.append(write)
+            elif f"{write}/" in entry:
+                parts = files.list_names(self.spark, f"{self.path}/data/{write}")
+                unused += [f"{write}/{part}" for part in parts if f'{write}/{part}"' not in entry]
+        return [f"{self.path}/data/{name}" for name in unused]
+
+    def _free(self, own_folders: set[str]) -> None:
+        """Note dropped folders that this application made, and remove those dropped long enough."""
+        waiting = _dropped[self.path]
+        if own_folders:
+            waiting.append(own_folders)
+        while len(waiting) > KEPT_REPLACEMENTS:
+            for folder in waiting.popleft():
+                system, path = files.locate(self.spark, folder)
+                system.delete(path, True)
+                _own_folders.discard(folder)

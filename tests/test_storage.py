@@ -5,10 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.session import map_concurrently
-from salesmart.storage.scratch import materialize, shared_root, temporary_folder
-from salesmart.storage.table import ConcurrentWriteError, StoredTable
+from salesmart.storage.scratch import LoopState, materialize, shared_root, temporary_folder
+from salesmart.storage.table import KEPT_REPLACEMENTS, ConcurrentWriteError, StoredTable
 from tests.support.compare import JOB_FAILURES, assert_rows
 
 
@@ -22,6 +23,27 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, tmp_path):
     assert len(writer.superseded()) == 1
 
 
+def test_only_parts_that_this_application_wrote_and_replaced_are_freed(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "seed"))
+    table = StoredTable(spark, str(tmp_path / "table"))
+    table.commit({"seed": str(tmp_path / "seed")})
+    in_progress = table.write(spark.range(1))
+    table.replace_parts(["seed"], spark.range(2), F.col("id"))
+    for _ in range(KEPT_REPLACEMENTS + 2):
+        table.replace_parts(["0"], spark.range(1), F.col("id"))
+    assert_rows(table.read(), [(0,), (1,)])
+    assert len(list(tmp_path.glob("table/data/*/*=0"))) == KEPT_REPLACEMENTS + 1
+    assert spark.read.parquet(str(tmp_path / "seed"), in_progress).count() == 2
+
+
+def test_a_loop_keeps_only_its_last_state(spark):
+    state = LoopState()
+    first = state.advance(spark.range(0, 3, numPartitions=1))
+    [first_file] = first.inputFiles()
+    assert_rows(state.advance(first.where("id > 1"), rows=F.count("*")), [(2,)])
+    assert state.measured == {"rows": 1} and not Path(first_file.removeprefix("file:")).exists()
+
+
 def test_a_write_that_fails_halfway_is_invisible(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.put("first", spark.range(1))
