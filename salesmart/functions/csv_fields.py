@@ -52,6 +52,28 @@ def split_fields(record: str) -> str:
                     THEN regexp_extract_all({record} || ',', r'{_FIELD_CONTENT}') END"""
 
 
+def line_fits(line: str, starts_open: bool, ends_open: bool) -> str:
+    """SQL that is true if a line of a file can start and end in or out of quotes as stated."""
+    last_field = f'"{_INSIDE_QUOTES}' if ends_open else rf"{_FIELD}\r?"
+    pattern = f"(?:{_FIELD},)*+{last_field}"
+    if starts_open:
+        only_field = "" if ends_open else r'"\r?'
+        pattern = f'{_INSIDE_QUOTES}(?:",{pattern}|{only_field})'
+    return rf"""if(contains({line}, '"'), {line} RLIKE r'\A{pattern}\z', {starts_open == ends_open})"""
+
+
+def reordered(record: str, places: str) -> str:
+    """SQL for a record with its fields taken from an array of places.
+
+    A record stays as it is if that array is null, or if it is malformed.
+    """
+    fields = f"regexp_extract_all({record} || ',', r'({_FIELD}),')"
+    picked = f"array_join(transform({places}, place -> given[place]), ',')"
+    return f"""CASE WHEN {places} IS NOT NULL AND {record} RLIKE r'{_RECORD}'
+        THEN transform(array({fields}), given -> if(size(given) = size({places}), {picked}, {record}))[0]
+        ELSE {record} END"""
+
+
 def field_text(field: str) -> str:
     """SQL for the text that an element of ``split_fields`` stands for."""
     return f"""replace({field}, '""', '"')"""

@@ -12,7 +12,7 @@ from salesmart.plans.models import categories, delivery, forecast, recommendatio
 from salesmart.plans.quality import duplicates, exports, integrity, reconciliation, smoke
 from salesmart.plans.reports import customers, products, revenue, shipping, staff
 from salesmart.plans.sketches import estimates, screening
-from salesmart.plans.staging import batches, losses, quarantine, relational
+from salesmart.plans.staging import batches, late, losses, quarantine, relational
 from salesmart.plans.warehouse import daily, drills, star
 from salesmart.streaming import continuous, live_marts, loading, matching, monitoring
 
@@ -32,7 +32,10 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         batches.stage_orders_insert_new,
         batches.stage_order_details_insert_new,
         batches.stage_territory_assignments,
+        late.stage_landed_by,
+        late.stage_late_records,
         quarantine.stage_with_quarantine,
+        quarantine.quarantine_retry,
         losses.records_to_resend,
         relational.stage_into_database,
         relational.extract_table,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
 from salesmart.plans.staging.area import LOADED, StagingArea
-from salesmart.plans.staging.batches import stage_source
+from salesmart.plans.staging.batches import stage_batches
 from salesmart.plans.staging.keys import staged_keys, with_keys
 from salesmart.sources.export_files import read_exports
 from salesmart.sources.records import inspect_records
@@ -19,6 +19,8 @@ def missing_records(area: StagingArea, records: DataFrame) -> DataFrame:
     batch = ["batch_date", "source_table"]
     refusals = area.ledger().where(F.col("status") != LOADED)
     refused = records.join(refusals.selectExpr(*batch, "status AS refusal"), batch)
+    settled_earlier = area.decided_records().join(refusals, batch, "left_semi")
+    refused = refused.join(settled_earlier, "record_id", "left_anti")
     columns = ["record_id", *batch, "refusal", "csv_text"]
     keyed = with_keys(inspect_records(refused), area.specs.values()).select(*columns, "key")
     keyed, found = materialize_measured(keyed, records=F.count("*"))
@@ -35,5 +37,6 @@ def records_to_resend(spark: SparkSession, folder: str, staging: str | None = No
     unreadable or its key holds a null, so there is no telling whether it came again.
     """
     area = StagingArea(spark, staging, seed=folder)
-    stage_source(area, folder)
-    return missing_records(area, read_exports(spark, folder))
+    records = read_exports(spark, folder)
+    stage_batches(area, records)
+    return missing_records(area, records)

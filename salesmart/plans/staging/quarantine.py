@@ -1,59 +1,69 @@
 """Stage exports record by record, setting bad records aside instead of refusing their batch.
 
 A key is inserted by its first sound record: one that is readable and whose parents are staged by
-its batch date. That record settles the fate of all others with the same key.
+the day on which it is decided. That record settles the fate of all others with the same key.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import union_all
 from salesmart.plans.staging import intake
-from salesmart.plans.staging.area import LOADED, BatchOutcome, StagingArea
+from salesmart.plans.staging.area import (
+    ALREADY_STAGED,
+    DECISION_TYPES,
+    INSERTED,
+    LOADED,
+    ORPHANS,
+    QUARANTINE,
+    SETTLED,
+    BatchOutcome,
+    StagingArea,
+    day_of,
+)
+from salesmart.plans.staging.arrivals import Arrivals, find_arrivals
 from salesmart.schema import TableSpec
 from salesmart.sources.export_files import read_exports
 from salesmart.sources.records import UNKNOWN_TABLE, per_table
 from salesmart.storage.scratch import materialize
 
-INSERTED = "inserted"
-ALREADY_STAGED = "already_staged"
-QUARANTINE = "quarantine"
-QUARANTINE_TYPES = {
-    "record_id": "bigint",
-    "source_table": "string",
-    "batch_date": "date",
-    "csv_text": "string",
-    "reason": "string",
-}
+UNKNOWN_RECORDS = "unknown_records"
 
+_SET_ASIDE_TYPES = {**DECISION_TYPES, "csv_text": "string"}
+_RAW = ["record_id", "source_table", "batch_date", "csv_text"]
 
-def stage_records(area: StagingArea, records: DataFrame) -> DataFrame:
-    """Apply the batches that the ledger does not have yet, and return each record's outcome.
+
+def stage_records(area: StagingArea, records: DataFrame, retry: bool = False) -> DataFrame:
+    """Decide the records that the area has not seen, and return the outcome of all that it has.
 
     Records that are neither inserted nor already staged go to the quarantine, in the same commit.
-    They are not retried, but a later record may still insert their key.
+    With ``retry``, each day first judges the orphans in the quarantine again, oldest batch first.
+    Otherwise they stay there, though a later record may still insert their key. The ledger counts
+    what a batch inserted on its own day.
     """
     area.become_writer()
-    outcomes = []
-    sizes = intake.count_batches(records)
-    for pending in intake.pending_intakes(area, records, sizes, keep=["record_id", "csv_text"]):
-        decided = materialize(_with_outcomes(pending))
-        _commit(pending, decided)
-        outcomes.append(decided)
-    unknown = intake.unknown_records(area, records).withColumn("outcome", F.lit(UNKNOWN_TABLE))
-    intake.refuse_unknown(area, unknown, **{QUARANTINE: _set_aside(unknown)})
-    outcomes.append(unknown)
-    return union_all(rows.select("record_id", "source_table", "outcome") for rows in outcomes)
+    arrivals = find_arrivals(area, records)
+    if retry:
+        for day in sorted({day for day, _ in arrivals.deliveries}):
+            waiting = [part for part in area.parts(ORPHANS) if day_of(part) <= day]
+            _stage_days(area, arrivals, [day], retried=waiting)
+    else:
+        for days, _ in intake.in_passes(arrivals.batches(area.specs)):
+            _stage_days(area, arrivals, days, retried=[])
+    intake.refuse_unknown(area, arrivals, keep_as=UNKNOWN_RECORDS)
+    return area.decided_records().unionByName(_unknown_records(area).drop("csv_text"))
 
 
 def read_quarantine(area: StagingArea) -> DataFrame:
-    """All records set aside so far, with their raw text and the reason."""
-    return area.store.read_as(QUARANTINE_TYPES, area.parts(QUARANTINE))
+    """All records that are set aside now, with their raw text and the reason."""
+    known = area.store.read_as(_SET_ASIDE_TYPES, area.parts(QUARANTINE) + area.parts(ORPHANS))
+    return known.unionByName(_unknown_records(area)).selectExpr(*_RAW, "outcome AS reason")
 
 
 def stage_with_quarantine(
@@ -64,28 +74,82 @@ def stage_with_quarantine(
     One row per record, with the first outcome that applies: unknown_table, unreadable, null_key,
     already_staged, orphan, repeated_key or inserted.
     """
-    return stage_records(StagingArea(spark, staging, seed=folder), read_exports(spark, folder))
+    decided = stage_records(StagingArea(spark, staging, seed=folder), read_exports(spark, folder))
+    return decided.select("record_id", "source_table", "outcome")
+
+
+def quarantine_retry(spark: SparkSession, folder: str, staging: str | None = None) -> DataFrame:
+    """Stage a folder's exports record by record, releasing orphans once their parents are staged.
+
+    A released order frees its lines on the same day. One row per record, with its last outcome as
+    in ``stage_with_quarantine``, and the day that its wait was ``resolved_on``, if it had to wait.
+    """
+    area = StagingArea(spark, staging, seed=folder)
+    resolved_on = "if(outcome != 'orphan' AND decided_on > batch_date, decided_on, NULL)"
+    return stage_records(area, read_exports(spark, folder), retry=True).selectExpr(
+        "record_id", "source_table", "batch_date", "outcome", f"{resolved_on} AS resolved_on"
+    )
+
+
+def _unknown_records(area: StagingArea) -> DataFrame:
+    stored = area.store.read_as(_SET_ASIDE_TYPES, area.parts(UNKNOWN_RECORDS))
+    return stored.withColumn("outcome", F.lit(UNKNOWN_TABLE))
+
+
+def _stage_days(
+    area: StagingArea, arrivals: Arrivals, days: Sequence[date], retried: Sequence[str]
+) -> None:
+    """Decide some days' batches together with stored parts of orphans, which they replace."""
+    batches = arrivals.batches(area.specs, days)
+    if not batches and not retried:
+        return
+    sources = [arrivals.of(batches), area.store.read_as(_SET_ASIDE_TYPES, retried)]
+    records = union_all(rows.select(*_RAW) for rows in sources)
+    with intake.prepared(area, records, days, keep=["csv_text"]) as pending:
+        decided = materialize(_with_outcomes(pending), pending.scratch)
+        sizes, inserted = Counter(), Counter()
+        counts = decided.groupBy("batch_date", "source_table", "outcome").count()
+        for day, name, outcome, count in counts.collect():
+            sizes[day, name] += count
+            inserted[day, name] += count if outcome == INSERTED else 0
+        good, orphaned = F.col("outcome").isin(INSERTED, ALREADY_STAGED), F.col("outcome") == "orphan"
+        lists = {
+            SETTLED: decided.where(good).drop("values", "csv_text"),
+            QUARANTINE: decided.where(~good & ~orphaned).drop("values"),
+            ORPHANS: decided.where(orphaned).drop("values"),
+        }
+        folders = pending.write(decided, {name for _, name in +inserted}, lists)
+    for day in days:
+        outcomes = [
+            BatchOutcome(*batch, LOADED, sizes[batch], inserted[batch], arrivals.deliveries[batch])
+            for batch in arrivals.batches(area.specs, [day])
+        ]
+        area.finish_day(day, outcomes, folders[day], drop=retried)
 
 
 def _with_outcomes(pending: intake.Intake) -> DataFrame:
     """Settle the keys of parents before those of their children, then decide every record.
 
-    A settled key has the day ``since`` which it is staged, and the record it was ``inserted_by``.
+    A settled key has the batch date ``since`` which it is staged, and the record that it was
+    ``inserted_by``.
     """
-    settled = pending.keys.where("staged").selectExpr(
+    staged = pending.keys.where("staged")
+    settled = staged.selectExpr(
         "key", "DATE '0001-01-01' AS since", "CAST(NULL AS bigint) AS inserted_by"
     )
     orphans = [_orphans(pending.records.limit(0), settled)]
-    for tables in _generations(pending.area.specs):
-        rows = pending.records.where(F.col("source_table").isin(tables))
-        if any(pending.area.specs[name].foreign_keys for name in tables):
+    for generation in _generations(pending.area.specs):
+        if not (specs := [spec for spec in pending.specs if spec.name in generation]):
+            continue
+        rows = pending.records.where(F.col("source_table").isin([spec.name for spec in specs]))
+        if any(spec.foreign_keys for spec in specs):
             orphans.append(materialize(_orphans(rows, settled), pending.scratch))
             rows = rows.join(orphans[-1], "record_id", "left_anti")
         first_sound = (
             rows.where("key IS NOT NULL")
             .groupBy("key")
             .agg(F.expr("min(struct(batch_date, record_id)) AS first"))
-            .join(pending.keys.where("staged"), "key", "left_anti")
+            .join(staged, "key", "left_anti")
             .selectExpr("key", "first.batch_date AS since", "first.record_id AS inserted_by")
         )
         settled = settled.unionByName(materialize(first_sound, pending.scratch))
@@ -97,11 +161,8 @@ def _with_outcomes(pending: intake.Intake) -> DataFrame:
                        WHEN orphan THEN 'orphan'
                        WHEN {has_primary_key} AND inserted_by < record_id THEN 'repeated_key'
                        ELSE '{INSERTED}' END AS outcome"""
-    return (
-        pending.records.join(union_all(orphans), "record_id", "left")
-        .join(settled, "key", "left")
-        .selectExpr("record_id", "source_table", "batch_date", "csv_text", "values", outcome)
-    )
+    marked = pending.records.join(union_all(orphans), "record_id", "left")
+    return intake.with_facts(marked, settled).selectExpr(*_RAW, "values", outcome, "decided_on")
 
 
 def _generations(specs: Mapping[str, TableSpec]) -> list[list[str]]:
@@ -113,32 +174,11 @@ def _generations(specs: Mapping[str, TableSpec]) -> list[list[str]]:
 
 
 def _orphans(rows: DataFrame, settled: DataFrame) -> DataFrame:
-    """The records that name a parent which is not staged by their batch date."""
+    """The records that name a parent which is not staged by the day on which they are decided."""
     return (
-        rows.selectExpr("record_id", "batch_date", "explode(parent_keys) AS parent")
+        rows.selectExpr("record_id", "decided_on", "explode(parent_keys) AS parent")
         .where("parent IS NOT NULL")
-        .join(settled, F.expr("parent = key AND since <= batch_date"), "left_anti")
+        .join(settled, F.expr("parent = key AND since <= decided_on"), "left_anti")
         .selectExpr("record_id", "true AS orphan")
         .distinct()
     )
-
-
-def _set_aside(decided: DataFrame) -> DataFrame:
-    bad = decided.where(~F.col("outcome").isin(INSERTED, ALREADY_STAGED))
-    return bad.withColumnRenamed("outcome", "reason").select(*QUARANTINE_TYPES)
-
-
-def _commit(pending: intake.Intake, decided: DataFrame) -> None:
-    inserted = decided.where(F.col("outcome") == INSERTED)
-    counts = Counter(intake.count_batches(inserted))
-    folders = pending.write(inserted, {name for _, name in counts})
-    set_aside = pending.area.store.write_parts(_set_aside(decided), F.col("batch_date"))
-    for day in pending.days:
-        if str(day) in set_aside:
-            folders[day][QUARANTINE] = set_aside[str(day)]
-        outcomes = [
-            BatchOutcome(*batch, LOADED, size, counts[batch])
-            for batch, size in pending.sizes.items()
-            if batch[0] == day
-        ]
-        pending.area.finish_day(day, outcomes, folders[day])

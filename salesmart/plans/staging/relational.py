@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans.staging.area import StagingArea
-from salesmart.plans.staging.batches import stage_source
+from salesmart.plans.staging.batches import stage_batches
 from salesmart.sinks.database import append_once
 from salesmart.sources.database import Database
 
@@ -19,14 +19,16 @@ def stage_into_database(
 
     Spark does the checking, against a staging area that starts as a copy of the database, which
     then receives only new rows, parents first. Keeping that area at ``staging`` spares later runs
-    the copy, provided that nothing else writes to the tables.
+    the copy, provided that nothing else writes to the tables. It must be kept if records can land
+    late, since only the area knows which of a batch's records are settled.
     """
     area = StagingArea(spark, staging, seed=database)
-    stage_source(area, source)
-    for day, name in area.appended_batches():
-        spec = area.specs[name]
-        rows = area.read_batch(day, name).withColumnsRenamed(database.column_names(spark, spec))
-        append_once(database, database.table_name(spec), rows, batch_id=f"{name}/{day}")
+    stage_batches(area, source)
+    for part, batch_id in area.appended_parts():
+        spec = area.specs[part.partition("/")[0]]
+        rows = area.read(spec.name, [part]).drop("loaded_on")
+        rows = rows.withColumnsRenamed(database.column_names(spark, spec))
+        append_once(database, database.table_name(spec), rows, batch_id)
     return area.ledger()
 
 

@@ -1,106 +1,114 @@
 """Read daily exports that arrive as CSV files with a header line.
 
 Each batch is ``<folder>/<yyyy-MM-dd>/<table>.csv``, or any number of files in
-``<folder>/<yyyy-MM-dd>/<table>/``. Large files are split among tasks, unless a table's fields hold
-line breaks: then each file is read by one task, and a large batch should come as many files.
-
-Spark's CSV reader finds the records, and they are then checked like any other export record. It is
-more lenient in one respect: a stray double quote inside a field is taken as text.
+``<folder>/<yyyy-MM-dd>/<table>/``. A file must be complete when it appears under a name that does
+not start with a dot or an underscore, and must not change afterwards.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import union_all
-from salesmart.schema import RECORD_TYPES, TABLES, Batch, ddl, quoted
-from salesmart.session import map_concurrently
+from salesmart.functions.csv_fields import reordered
+from salesmart.schema import RECORD_TYPES, TABLES, Batch
+from salesmart.sources.csv_files import read_raw_records
 from salesmart.sources.literals import literal_rows
+from salesmart.sources.records import IS_KNOWN_TABLE
 from salesmart.sources.tables import parquet_path, read_source_records
 from salesmart.storage import files
 
 # Files that the source system names differently from their staged table.
 FILE_NAMES = {"orders": "order_headers"}
+LINE_BITS = 38
+
+_BATCH_IN_PATH = r".*/(\d{4}-\d{2}-\d{2})/([^/.]+)"
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """The files that had landed below ``path`` when it was listed, by their names below it."""
+
+    spark: SparkSession
+    path: str
+    batches: Mapping[str, Batch]
+
+    @classmethod
+    def listed(cls, spark: SparkSession, path: str) -> LandingFolder:
+        path = files.absolute(spark, path)
+        root = files.locate(spark, path)[1].toUri().getPath()
+        found = spark.read.text(files.without_wildcards(path), recursiveFileLookup=True).inputFiles()
+        batches = {}
+        for name in sorted(unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in found):
+            day, _, below = name.partition("/")
+            stem = below.partition("/")[0].partition(".")[0]
+            batches[name] = (date.fromisoformat(day), FILE_NAMES.get(stem, stem))
+        return cls(spark, path, batches)
+
+    def read(self, names: Sequence[str]) -> DataFrame:
+        """One export record per CSV record of some files, with the fields in its table's order.
+
+        Each file's header names its columns, in any order; one with missing or extra columns fails
+        the read. Broken records keep their text. ``record_id`` rises through each file, and from
+        one file to those that landed after it.
+        """
+        if not names:
+            return literal_rows(self.spark, [], RECORD_TYPES)
+        raw = read_raw_records(self.spark, [f"{self.path}/{name}" for name in names], _file_facts)
+        return raw.selectExpr(
+            f"shiftleft(bigint(file_number), {LINE_BITS}) + line AS record_id",
+            "source_table",
+            "batch_date",
+            "received_at",
+            f"{reordered('csv_text', 'places')} AS csv_text",
+        )
 
-_BATCH_FOLDER = r".*/(\d{4}-\d{2}-\d{2})/"
 
+def has_record_table(spark: SparkSession, source: str) -> bool:
+    return files.exists(spark, parquet_path(source, "source_records"))
 
-def read_exports(spark: SparkSession, source: str, done: Collection[Batch] = ()) -> DataFrame:
-    """Export records from a folder that holds either the record table or batches of CSV files.
 
-    The files of batches that are ``done`` are not opened, so a daily run parses only what is new.
-    """
-    if files.exists(spark, parquet_path(source, "source_records")):
+def read_exports(spark: SparkSession, source: str) -> DataFrame:
+    """All export records of a folder that holds either the record table or batches of CSV files."""
+    if has_record_table(spark, source):
         return read_source_records(spark, source)
-    return read_export_files(spark, source, done)
-
-
-def read_export_files(spark: SparkSession, folder: str, done: Collection[Batch] = ()) -> DataFrame:
-    """One export record per CSV record, with a ``record_id`` that rises through each file.
-
-    Columns are found by name, in any order. All files of a table must have the same header, and a
-    header with missing or extra columns fails the read.
-    """
-    days = [date.fromisoformat(name) for name in files.list_names(spark, folder)]
-    if not days:
-        raise FileNotFoundError(f"no exports in {folder}")
-    paths = defaultdict(list)
-    for day in days:
-        for name in files.list_names(spark, f"{folder}/{day}"):
-            stem = name.partition(".")[0]
-            table = FILE_NAMES.get(stem, stem)
-            if (day, table) not in done:
-                paths[table].append(f"{folder}/{day}/{name}")
-    if not paths:
-        return literal_rows(spark, [], RECORD_TYPES)
-
-    def records_of(table: str) -> DataFrame:
-        # Each table's rows are numbered on their own, so the numbers are interleaved.
-        record_id = F.col("row_number") * len(paths) + list(paths).index(table)
-        return (
-            _read_files(spark, table, paths[table])
-            .withColumns({"record_id": record_id, "source_table": F.lit(table)})
-            .select(*RECORD_TYPES)
-        )
-
-    return union_all(map_concurrently(spark, records_of, paths))
-
-
-def _read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
-    spec = TABLES.get(table)
-    dialect = {"header": True, "escape": '"', "multiLine": _records_span_lines(spark, paths)}
-    if_all_empty = spec.columns if spec else ["field"]
-    header = in_table_order = spark.read.csv(paths, **dialect).columns or if_all_empty
-    if spec:
-        in_table_order = list(spec.match_columns(header).values())
-        if len(header) > len(in_table_order):
-            raise ValueError(f"{table} has no columns {sorted({*header} - {*in_table_order})}")
-    rows = spark.read.csv(
-        paths,
-        schema=ddl(dict.fromkeys([*header, "raw_record"], "string")),
-        columnNameOfCorruptRecord="raw_record",
-        enforceSchema=spec is None,
-        **dialect,
+    landed = LandingFolder.listed(spark, source)
+    if not landed.batches:
+        raise FileNotFoundError(f"no exports in {source}")
+    return landed.read(list(landed.batches))
+
+
+def _file_facts(described: DataFrame) -> Column:
+    """A file's batch, and the ``places`` of its table's columns unless they are in order."""
+    stem = f"url_decode(replace(regexp_extract(file, r'{_BATCH_IN_PATH}', 2), '+', '%2B'))"
+    renames = " ".join(f"WHEN '{name}' THEN '{table}'" for name, table in FILE_NAMES.items())
+    table = F.expr(f"CASE {stem} {renames} ELSE {stem} END")
+    headers = described.select(table.alias("source_table"), "header").where(IS_KNOWN_TABLE)
+    reorders = {
+        f"{name}/{header}": places
+        for name, header in headers.dropna().distinct().collect()
+        if (places := _places_of_columns(name, header)) != sorted(places)
+    }
+    by_header = F.from_json(F.lit(json.dumps(reorders)), "map<string, array<int>>")
+    return F.struct(
+        "file_number",
+        table.alias("source_table"),
+        F.expr(f"date(regexp_extract(file, r'{_BATCH_IN_PATH}', 1)) AS batch_date"),
+        F.expr("CAST(modified AS timestamp_ntz) AS received_at"),
+        F.try_element_at(by_header, F.concat_ws("/", table, "header")).alias("places"),
     )
-    return rows.select(
-        F.monotonically_increasing_id().alias("row_number"),
-        F.regexp_extract("_metadata.file_path", _BATCH_FOLDER, 1).cast("date").alias("batch_date"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.coalesce("raw_record", _quoted_record(in_table_order)).alias("csv_text"),
-    )
-
-
-def _records_span_lines(spark: SparkSession, paths: list[str]) -> bool:
-    """A line break inside a field leaves a line with an odd number of quotes."""
-    ends_in_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(paths).where(ends_in_quotes).isEmpty()
 
 
-def _quoted_record(columns: Iterable[str]) -> Column:
-    fields = ", ".join(f"""replace(coalesce({quoted(name)}, ''), '"', '""')""" for name in columns)
-    return F.expr(f"""concat('"', concat_ws('","', {fields}), '"')""")
+def _places_of_columns(table: str, header: str) -> list[int]:
+    """Where in a file each of its table's columns is."""
+    names = header.split(",")
+    wanted = TABLES[table].match_columns(names).values()
+    if len(names) > len(wanted):
+        raise ValueError(f"the header {header!r} has more columns than {table}")
+    return [names.index(name) for name in wanted]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -74,8 +75,8 @@ class StagingModel:
         grouped = defaultdict(list)
         for record in sorted(read_folder(folder, "source_records"), key=lambda r: r["record_id"]):
             grouped[record["batch_date"], record["source_table"]].append(record)
-        load_order = defaultdict(int, {name: place for place, name in enumerate(TABLES)})
-        self.batches = sorted(grouped.items(), key=lambda b: (b[0][0], load_order[b[0][1]]))
+        self.load_order = defaultdict(int, {name: place for place, name in enumerate(TABLES)})
+        self.batches = sorted(grouped.items(), key=lambda b: (b[0][0], self.load_order[b[0][1]]))
 
     def whole_batches(self) -> list[tuple]:
         """Stage each batch whole or not at all, and return the ledger."""
@@ -86,19 +87,58 @@ class StagingModel:
             ledger.append((day, table, status, len(records), len(new)))
         return ledger
 
+    def run_by_run(self) -> Iterator[tuple[date, list[tuple]]]:
+        """Stage whole batches on each day of arrival, and yield what became of every record."""
+        fates = {}
+        days = {record["received_at"].date() for _, records in self.batches for record in records}
+        for run_day in sorted(days):
+            for (day, table), records in self.batches:
+                pending = [
+                    record
+                    for record in records
+                    if record["received_at"].date() <= run_day
+                    and not fates.get(record["record_id"], [None])[-1]
+                ]
+                status, new = self.decide_batch(table, pending)
+                for record in pending:
+                    fate = (status, None)
+                    if status == "loaded":
+                        known = self.key(table, parse(record["csv_text"], table)) in self.keys[table]
+                        fate = ("already_staged" if known else "inserted", run_day)
+                    fates[record["record_id"]] = (record["record_id"], table, day, *fate)
+                self.append(table, new, day)
+            yield run_day, list(fates.values())
+
     def record_by_record(self) -> list[tuple]:
         """Stage each sound record, and return every record's outcome."""
-        outcomes = []
-        for (day, table), records in self.batches:
-            inserted, taken = [], set()
-            for record in records:
-                row = parse(record["csv_text"], table) if table in TABLES else None
-                outcome = self.decide_record(table, row, taken)
-                if outcome == "inserted":
-                    inserted.append(row)
-                    taken.add(self.key(table, row))
-                outcomes.append((record["record_id"], table, outcome))
-            self.append(table, inserted, day)
+        return [
+            (record["record_id"], table, outcome)
+            for (day, table), records in self.batches
+            for record, outcome in zip(records, self.apply_records(table, records, day))
+        ]
+
+    def with_retries(self) -> list[tuple]:
+        """Like ``record_by_record``, but judge each batch's orphans again on every later day."""
+        fates, waiting = {}, dict(self.batches)
+        in_turn = sorted(waiting, key=lambda batch: (self.load_order[batch[1]], batch[0]))
+        for today in sorted({day for day, _ in waiting}):
+            for day, table in (batch for batch in in_turn if batch[0] <= today):
+                records, waiting[day, table] = waiting[day, table], []
+                for record, outcome in zip(records, self.apply_records(table, records, today)):
+                    resolved_on = today if day < today and outcome != "orphan" else None
+                    fates[record["record_id"]] = (table, day, outcome, resolved_on)
+                    waiting[day, table] += [record] if outcome == "orphan" else []
+        return [(record_id, *fate) for record_id, fate in fates.items()]
+
+    def apply_records(self, table: str, records: list[dict], day: date) -> list[str]:
+        outcomes, inserted, taken = [], [], set()
+        for record in records:
+            row = parse(record["csv_text"], table) if table in TABLES else None
+            outcomes.append(self.decide_record(table, row, taken))
+            if outcomes[-1] == "inserted":
+                inserted.append(row)
+                taken.add(self.key(table, row))
+        self.append(table, inserted, day)
         return outcomes
 
     def decide_batch(self, table: str, records: list[dict]) -> tuple[str, list[dict]]:

@@ -12,7 +12,7 @@ from salesmart.plans.warehouse import drills
 from salesmart.plans.warehouse.daily import DailyRun, daily_elt_run, run_daily
 from salesmart.plans.warehouse.star import OUTPUT_TYPES, STAR_TABLES
 from salesmart.schema import TABLES
-from salesmart.sinks.csv_output import current_files
+from salesmart.sinks.csv_output import publication_id
 from salesmart.sinks.warehouse import Warehouse
 from salesmart.storage.table import ConcurrentWriteError
 from tests.support.compare import assert_rows, sql_rows
@@ -81,7 +81,7 @@ def test_the_next_day_rewrites_only_the_outputs_that_it_changes(spark, tmp_path)
     folders = [str(tmp_path / name) for name in ("source", "staging", "output", "warehouse")]
 
     def published():
-        return {name: current_files(spark, f"{folders[2]}/{name}") for name in OUTPUT_TYPES}
+        return {name: publication_id(spark, f"{folders[2]}/{name}") for name in OUTPUT_TYPES}
 
     send(source, 1, "suppliers", "1,Leaf")
     send(source, 1, "products", "1,Tea,1")
@@ -99,6 +99,16 @@ def test_the_next_day_rewrites_only_the_outputs_that_it_changes(spark, tmp_path)
     assert_rows(mart, [("2024-12-01", 1, "Leaf", 32)])
     assert_rows(spark.table("daily.dim_products").select("product_name"), [("Tea",)])
 
+    late_file = source / "2025-01-01" / "order_details" / "part-1.csv"
+    late_file.parent.mkdir()
+    late_file.write_text("quantity,order_id,product_id,unit_price,discount\n7,1,1,1,0\n")
+    send(source, 3, "categories", '1,"unclosed', "2,Tea", "3,Coffee")
+    changed = run_daily(spark, *folders).select("source_table", "status", "records", "inserted")
+    assert_rows(changed, [("order_details", "loaded", 2, 2), ("categories", "unreadable", 3, 0)])
+    fact = spark.read.csv(f"{folders[2]}/fact_order_details/current", header=True)
+    assert_rows(fact.select("quantity"), [("4",), ("1",), ("7",)])
+    assert Warehouse(spark, folders[3]).read("dim_categories").isEmpty()
+
 
 def test_a_failed_read_fails_the_run(spark, tmp_path):
     send(tmp_path / "source", 1, "regions", "1")

@@ -1,19 +1,20 @@
 """Exports that arrive as CSV files. The files are made up, and some are broken on purpose."""
 
+import random
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart.plans.staging.area import StagingArea
 from salesmart.plans.staging.batches import stage_exports
 from salesmart.plans.staging.quarantine import stage_records
 from salesmart.schema import TABLES
+from salesmart.sources import csv_files
 from salesmart.sources.export_files import read_exports
 from salesmart.sources.tables import read_table
 from tests.support.compare import assert_rows
 from tests.support.datasets import supplied, write_export
-from tests.support.staging_model import StagingModel, parse
+from tests.support.staging_model import StagingModel
 
 REGIONS = "region_id,region_description"
 
@@ -22,12 +23,8 @@ def test_files_are_staged_like_the_same_records_in_a_table(spark, tmp_path):
     folder, source, staging = supplied("sf0.001"), tmp_path / "source", str(tmp_path / "staging")
     model = StagingModel(folder)
     for (day, table), records in model.batches:
-        known = table in TABLES
-        # A record with an open quote would run into the next one, so unreadable ones are cut short.
-        texts = [record["csv_text"] for record in records]
-        texts = [text if known and parse(text, table) else "cut off" for text in texts]
-        header = ",".join(TABLES[table].columns) if known else "anything"
-        write_export(source, day.day, table, header, *texts)
+        header = ",".join(TABLES[table].columns) if table in TABLES else "anything"
+        write_export(source, day.day, table, header, *(record["csv_text"] for record in records))
     ledger = stage_exports(spark, str(source), staging, seed=folder)
     assert_rows(ledger.drop("run"), model.whole_batches())
     for name in TABLES:
@@ -53,16 +50,29 @@ def test_a_header_with_other_columns_fails_the_read(spark, tmp_path, header):
         read_exports(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("record", ["2", "2,south,extra", "two,south"])
-def test_a_bad_record_refuses_its_batch_only(spark, tmp_path, record):
-    write_export(tmp_path, 1, "regions", REGIONS, "1,north", record)
-    write_export(tmp_path, 2, "regions", REGIONS, "1,north")
+def test_a_bad_record_refuses_its_batch_only_and_swallows_no_other(spark, tmp_path):
+    bad = ["2", "2,south,extra", "two,south", '3,"east', '1,no"rth', '2,"so"uth', '4,"west" ']
+    for day, record in enumerate([*bad, '2,"sound"'], start=1):
+        write_export(tmp_path, day, "regions", REGIONS, record, "7,plain", '8,"two\nlines"')
     assert_rows(
-        stage_exports(spark, str(tmp_path), None).select("batch_date", "status", "inserted"),
-        [(date(2025, 1, 1), "unreadable", 0), (date(2025, 1, 2), "loaded", 1)],
+        stage_exports(spark, str(tmp_path), None).drop("source_table", "run"),
+        [(date(2025, 1, day), "unreadable", 3, 0) for day in range(1, 8)]
+        + [(date(2025, 1, 8), "loaded", 3, 3)],
     )
 
 
+def test_each_file_has_its_own_column_order_and_line_ends(spark, tmp_path):
+    source, staging = tmp_path / "odd [name] 1%", str(tmp_path / "staging")
+    write_export(source, 1, "regions", "", REGIONS, "", '1,"a\r\nb"')
+    lines = ["region_description,region_id", '"c\r\n\r\nd, ""e""\n",2', "", "f,3"]
+    write_export(source, 2, "regions", *(f"{text}\r" for text in lines))
+    write_export(source, 3, "regions")
+    write_export(source, 4, "regions", "")
+    stage_exports(spark, str(source), staging)
+    expected = [(1, "a\r\nb"), (2, 'c\r\n\r\nd, "e"\n'), (3, "f")]
+    assert_rows(read_table(spark, staging, "regions"), expected)
+
+
 def test_the_files_of_finished_batches_are_not_opened_again(spark, tmp_path):
     source, staging = tmp_path / "source", str(tmp_path / "staging")
     write_export(source, 1, "regions", REGIONS, "1,north")
@@ -74,14 +84,22 @@ def test_the_files_of_finished_batches_are_not_opened_again(spark, tmp_path):
     assert_rows(read_table(spark, staging, "regions"), [(1, "north"), (2, "south")])
 
 
-def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "4k"})
-    texts = [f'"{number}","a, ""b"""' for number in range(1000)]
+def test_a_file_with_quoted_line_breaks_is_split_among_tasks_and_keeps_its_order(
+    spark, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    draw = random.Random(0)
+
+    def field():
+        inside = draw.choices(["a", ",", '""', "\n", "\r\n"], k=draw.choice([0, 1, 2, 5]))
+        return draw.choice(["plain", '"' + "".join(inside) + '"'])
+
+    texts = [f"{field()},{field()}" for _ in range(500)]
+    texts.insert(100, '1,"' + "longer than a split\n" * 60 + '"')
     write_export(tmp_path, 1, "regions", REGIONS, *texts)
-    records = read_exports(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
-    rows = sorted(records.collect())
-    assert [row.csv_text for row in rows] == texts
-    assert len({row.task for row in rows}) > 3
+    assert [row.csv_text for row in sorted(read_exports(spark, str(tmp_path)).collect())] == texts
+    lines = csv_files._scanned_lines(spark, [str(tmp_path / "2025-01-01")])
+    assert lines.select("split").distinct().count() > 20
 
 
 def test_records_of_different_tables_never_share_an_id(spark, tmp_path):
