@@ -32,11 +32,5 @@ def months_apart(later: Column | str, earlier: Column | str) -> Column:
 
 
 def as_instant(wall_clock: Column) -> Column:
-    """Read a timestamp without zone as UTC, because watermarks need an instant."""
+    """Read a timestamp without zone as UTC, in which every day has 24 hours."""
     return F.timestamp_seconds((wall_clock - F.expr(_EPOCH)).cast("decimal(18,6)"))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """Undo ``as_instant``."""
-    seconds = F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000
-    return F.expr(_EPOCH) + F.make_dt_interval(secs=seconds)

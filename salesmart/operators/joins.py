@@ -67,7 +67,7 @@ def new_rows(batch: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
 
 def known_keys(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """The distinct keys of a batch that a table has. Only the table's key columns are read."""
-    return table.select(*key).distinct().join(batch.select(*key).distinct(), key, "left_semi")
+    return narrowed_to(table.select(*key), batch, key).distinct()
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
@@ -85,3 +85,26 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, size: str) -> Data
     visits = by_tile(left, F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = by_tile(right, F.pmod(F.xxhash64(*right.columns), tiles))
     return never_broadcast(visits).join(dealt.drop(key), "tile").drop("tile")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Like ``fan_out_join``, for a key that may be hot on either side or on both.
+
+    The rows of each side are dealt into tiles, and each two tiles of a key meet in one task.
+    """
+    sides = {"left": left, "right": right}
+    keys = union_all(rows.selectExpr(*key, f"'{side}' AS side") for side, rows in sides.items())
+    counts = [f"ceil(count_if(side = '{side}') / {ROWS_PER_TILE}) AS {side}_tiles" for side in sides]
+    tiles = keys.groupBy(*key).agg(*map(F.expr, counts)).where("least(left_tiles, right_tiles) > 0")
+    cell = [*key, "left_tile", "right_tile"]
+
+    def dealt(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        placed = lookup(rows, tiles, key).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_tiles")).alias(f"{own}_tile"),
+            F.expr(f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile"),
+        )
+        return spread(placed, *cell)
+
+    return never_broadcast(dealt("left", "right")).join(dealt("right", "left"), cell).drop(*cell[-2:])

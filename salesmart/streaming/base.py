@@ -8,7 +8,7 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.functions.dates import as_instant
 from salesmart.schema import RECORD_TYPES, ddl
@@ -23,7 +23,6 @@ class StreamJob(ABC):
     """A streaming query with its checkpoint and tables below ``root``, or in a scratch folder."""
 
     input_types: ClassVar[Mapping[str, str]] = RECORD_TYPES
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -41,16 +40,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished increment."""
 
-    def reader(self) -> DataStreamReader:
-        """The reader with which to open the job's stream, whatever its source."""
-        return self.spark.readStream
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query over a stream of ``input_types``, ready to be given a trigger and started."""
         return (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.apply)
         )
 
@@ -59,7 +53,7 @@ class StreamJob(ABC):
 
         With an interval such as "5 minutes" it keeps running; without, it stops once caught up.
         """
-        reader = self.reader().schema(ddl(self.input_types))
+        reader = self.spark.readStream.schema(ddl(self.input_types))
         stream = reader.parquet(landing, recursiveFileLookup=True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self.writer(stream).trigger(**trigger).start()

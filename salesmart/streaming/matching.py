@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import as_instant
-from salesmart.operators.joins import new_rows
+from salesmart.operators.joins import new_rows, tiled_join
 from salesmart.plans.changes.merging import ORDER_KEY, split_usable
 from salesmart.schema import TABLES
 from salesmart.sources.export_files import read_exports
@@ -53,8 +53,7 @@ class LineMatchStream(StreamJob):
         expired = set(ends) - set(live)
 
         new, earlier = self.recent.read([part]), self.recent.read(set(ends) - {part})
-        found = self._pairs(new, self.recent.read()).unionByName(self._pairs(earlier, new))
-        self.matches.put(part, found)
+        self.matches.put(part, self._pairs(new, earlier))
         if expired:
             self.matches.put(f"{part}-unmatched", self._unmatched(expired, ends))
         self.recent.commit(drop=expired, ends=live, increment=increment)
@@ -78,18 +77,41 @@ class LineMatchStream(StreamJob):
             self.recent.put(part, arrivals.observe(seen, F.max("micros").alias("last")))
         return _LONG_AGO if seen.get["last"] is None else seen.get["last"]
 
-    def _pairs(self, with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
-        lines = with_lines.where("source_table = 'order_details'").alias("line")
-        orders = with_orders.where("source_table = 'order_headers'").alias("header")
+    def _pairs(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The matches of new lines with all orders, and of earlier lines with new orders.
+
+        Time is cut into periods of ``patience``, and a line meets the orders of three of them.
+        """
+        width = max(self.patience_micros, 1)
+        period = f"(micros - pmod(micros, {width})) div {width}"
+        arrivals = new.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        lines = arrivals.where("source_table = 'order_details'").selectExpr(
+            "order_id",
+            f"struct({period} AS period, is_new AS of_new_lines) AS meeting",
+            "record_id AS line_record_id",
+            "micros AS line_micros",
+        )
+        meetings = ", ".join(
+            f"struct({period} + {step} AS period, {of_new_lines} AS of_new_lines)"
+            for of_new_lines in (True, False)
+            for step in (-1, 0, 1)
+        )
+        orders = arrivals.where("source_table = 'order_headers'").selectExpr(
+            "order_id",
+            f"explode(slice(array({meetings}), 1, if(is_new, 6, 3))) AS meeting",
+            "record_id AS order_record_id",
+            "micros",
+            "order_date",
+        )
         return (
-            lines.join(orders, "order_id")
-            .where(f"abs(header.micros - line.micros) <= {self.patience_micros}")
+            tiled_join(lines, orders, ["order_id", "meeting"])
+            .where(f"abs(micros - line_micros) <= {self.patience_micros}")
             .selectExpr(
-                "line.record_id AS line_record_id",
-                "header.record_id AS order_record_id",
+                "line_record_id",
+                "order_record_id",
                 "order_id",
-                "header.order_date",
-                "(header.micros - line.micros) div 1000000 AS wait_seconds",
+                "order_date",
+                "(micros - line_micros) div 1000000 AS wait_seconds",
             )
         )
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from salesmart.functions.dates import as_instant, as_wall_clock
+from salesmart.operators.joins import union_all
 from salesmart.operators.upsert import unversioned
 from salesmart.plans.changes.merging import ORDER_KEY, split_usable, upsert_into
 from salesmart.schema import TABLES
@@ -16,56 +15,40 @@ from salesmart.sources.tables import Location, read_table
 from salesmart.storage.merge import merge_parts
 from salesmart.streaming.base import DEFAULT_INCREMENTS, StreamJob, replay_in_arrival_order
 
-STATE_PARTITIONS = 4
+# Truncating would pass through the session's time zone, in which some hours do not exist.
+_HOUR_START = """make_timestamp_ntz(
+    year(received_at), month(received_at), day(received_at), hour(received_at), 0, 0)"""
 
 
 class IntakeMonitor(StreamJob):
     """Count records, unreadable records and late records per hour of arrival and table.
 
-    Records come in order of arrival, so an hour's state is let go once ``disorder`` has passed.
+    Each increment is added to the stored counts, so a record counts however late it comes.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, disorder: str = "1 day"
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        self.disorder = disorder
         self.counts = self.table("hourly_counts")
 
-    def reader(self) -> DataStreamReader:
-        """A reader in a session of its own, so that the state is cut to its size.
-
-        Spark keeps a state store per shuffle partition, and this state is a row per hour and table.
-        """
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-        return session.readStream
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            inspect_records(stream)
-            .withColumn("arrival", as_instant(F.col("received_at")))
-            .withWatermark("arrival", self.disorder)
-            .groupBy(F.window("arrival", "1 hour"), "source_table")
-            .agg(
-                F.count("*").alias("records"),
-                F.count_if(F.col("status") != OK).alias("unreadable_records"),
-                F.count_if(F.expr("date(received_at) > batch_date")).alias("late_records"),
-                F.min("batch_date").alias("oldest_batch_date"),
-            )
-            .select(as_wall_clock(F.col("window.start")).alias("hour_start"), "*")
-            .drop("window")
+        return inspect_records(stream).selectExpr(
+            f"{_HOUR_START} AS hour_start",
+            "source_table",
+            "1 AS records",
+            f"int(status != '{OK}') AS unreadable_records",
+            "int(date(received_at) > batch_date) AS late_records",
+            "batch_date AS oldest_batch_date",
         )
 
-    def apply(self, updated: DataFrame, increment: int) -> None:
-        """Overwrite the hours that changed. They come as totals, so repeating this is harmless."""
-
-        def overwrite(current: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(current.join(new, ["hour_start", "source_table"], "left_anti"))
+    def apply(self, rows: DataFrame, increment: int) -> None:
+        def added(*counts: DataFrame) -> DataFrame:
+            sums = [F.sum(name).alias(name) for name in rows.columns if name.endswith("records")]
+            oldest = F.min("oldest_batch_date").alias("oldest_batch_date")
+            return union_all(counts).groupBy("hour_start", "source_table").agg(*sums, oldest)
 
-        merge_parts(self.counts, updated, F.expr("trunc(date(hour_start), 'month')"), overwrite)
+        if is_new(self.counts, increment):
+            month = F.expr("trunc(date(hour_start), 'month')")
+            merge_parts(self.counts, added(rows), month, added, increment=increment)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -1,6 +1,6 @@
 """Streaming jobs give the same result wherever they are cut or stopped."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -87,3 +87,33 @@ def test_a_line_waits_exactly_a_day_for_its_order(spark, tmp_path):
     folder = write_folder(tmp_path / "tables", source_records=records)
     *_, last = one_by_one(spark, "match_lines_to_orders", folder, "source_records", tmp_path)
     assert_rows(last.select("order_id", "wait_seconds"), [(1, 86_400), (2, None)])
+
+
+def test_the_monitor_counts_records_however_late_or_old(spark, tmp_path):
+    # The first hour does not exist in the session's time zone.
+    hours = [datetime(2025, 3, 9, 2), datetime(1969, 12, 31, 23), datetime(2025, 3, 9, 2)]
+    records = export_records((2, "regions", "1,north"), (3, "regions", "x"), (1, "nowhere", "1"))
+    for record, hour in zip(records, hours):
+        record["received_at"] = hour + timedelta(minutes=59)
+    folder = write_folder(tmp_path / "tables", source_records=records)
+    *_, last = one_by_one(spark, "intake_monitor", folder, "source_records", tmp_path)
+    assert_rows(
+        last,
+        [
+            (hours[0], "regions", 1, 0, 1, date(2025, 1, 2)),
+            (hours[1], "regions", 1, 1, 0, date(2025, 1, 3)),
+            (hours[0], "nowhere", 1, 1, 1, date(2025, 1, 1)),
+        ],
+    )
+
+
+def test_the_pairs_of_an_order_that_is_hot_on_both_sides_are_spread(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sent = [(1, "order_details", "1,1,1,1,0")] * 800 + [(1, "order_headers", "1" + "," * 13)] * 600
+    folder = write_folder(tmp_path / "tables", source_records=export_records(*sent))
+    landing = land(pq.read_table(f"{folder}/source_records.parquet"), tmp_path / "landing")
+    pairs = follow_stream(spark, "match_lines_to_orders", landing, folder, str(tmp_path / "job"))
+    counts = pairs.selectExpr("count(*)", "count(DISTINCT line_record_id, order_record_id)")
+    assert_rows(counts, [(800 * 600, 800 * 600)])
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("job/matches/**/*.parquet")]
+    assert len(written) >= 4 and max(written) < 800 * 600 / 2
