@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import all_present
@@ -105,16 +105,27 @@ def _ids_per_part(rows: DataFrame, number: str) -> int:
     return min(ids_per_row * max(MIN_ROWS_PER_PART, count // MAX_PARTS), 1 << 62)
 
 
-def corrected_sales(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """A folder's orders and lines once its exports are merged in, without storing them."""
+def corrected_sales(
+    spark: SparkSession, folder: str, wanted_orders: Column | None = None
+) -> list[DataFrame]:
+    """A folder's orders and lines once its exports are merged in, without changing the tables.
+
+    Given a condition on the corrected orders, only the lines of those that meet it are merged.
+    """
     exports = read_exports(spark, folder)
 
-    def corrected(name: str, key: Sequence[str]) -> DataFrame:
+    def corrected(name: str, key: Sequence[str], orders: DataFrame | None = None) -> DataFrame:
         changes = materialize(split_usable(exports, TABLES[name], key)[0])
-        staged = unversioned(read_table(spark, folder, name))
-        return upsert(staged, changes, key).drop(*VERSION_TYPES)
+        sides = [unversioned(read_table(spark, folder, name)), changes]
+        if orders is not None:
+            sides = [rows.join(orders, "order_id", "left_semi") for rows in sides]
+        return upsert(*sides, key).drop(*VERSION_TYPES)
 
-    return [corrected("order_headers", ORDER_KEY), corrected("order_details", LINE_KEY)]
+    headers = corrected("order_headers", ORDER_KEY)
+    if wanted_orders is None:
+        return [headers, corrected("order_details", LINE_KEY)]
+    headers = materialize(headers.where(wanted_orders))
+    return [headers, corrected("order_details", LINE_KEY, headers)]
 
 
 def orders_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -150,8 +161,8 @@ def order_details_apply_corrections(
     merged.merge_records(read_exports(spark, folder))
     lines = merged.read()
     sent = lines.where("record_id IS NOT NULL")
-    replaced = read_table(spark, folder, spec.name).groupBy(key).agg(F.count("*").alias("lines"))
-    replaced = replaced.join(sent, key, "left_semi")
+    named = read_table(spark, folder, spec.name).join(materialize(sent.select(key)), key, "left_semi")
+    replaced = named.groupBy(key).agg(F.count("*").alias("lines"))
     columns = [*spec.columns, "record_id"]
     return (
         sent.join(replaced, key, "left")

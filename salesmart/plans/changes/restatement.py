@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import month_between, month_text
+from salesmart.functions.dates import month_between, month_text, order_month
 from salesmart.functions.money import line_pips, money_sum
 from salesmart.plans.changes.merging import corrected_sales
 from salesmart.plans.marts.monthly import TOTAL, employee_mart
@@ -66,7 +66,8 @@ def fact_month_backfill(
     if not fact.exists:
         staged = dated_lines(*read_tables(spark, folder, "order_headers", "order_details"))
         fact.replace_parts([], staged, F.col("month"))
-    backfill_months(fact, dated_lines(*corrected_sales(spark, folder)), first, last)
+    corrected = corrected_sales(spark, folder, order_month().between(str(first), str(last)))
+    backfill_months(fact, dated_lines(*corrected), first, last)
     in_range = F.coalesce(month_between(first, last), F.lit(False))
     return (
         fact.read()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text
 from salesmart.functions.money import money_sum
+from salesmart.operators.joins import narrowed_to
 from salesmart.plans.changes.incremental import add_supplier_totals
 from salesmart.plans.marts.monthly import TOTAL, category_mart, supplier_names
 from salesmart.plans.marts.sales import priced_lines
@@ -20,6 +21,12 @@ from salesmart.sources.tables import Location, read_table, read_tables
 from salesmart.streaming.base import DEFAULT_INCREMENTS, StreamJob, is_new, replay_in_any_order
 
 
+def priced_increment(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``priced_lines`` for a few lines, moving only the orders and products that they name."""
+    headers = narrowed_to(headers, lines, ["order_id"]).hint("rebalance")
+    return priced_lines(headers, lines, narrowed_to(products, lines, ["product_id"]).hint("rebalance"))
+
+
 class SupplierMartStream(StreamJob):
     """Add each increment's lines to the supplier mart, rewriting only the months they fall in."""
 
@@ -37,7 +44,7 @@ class SupplierMartStream(StreamJob):
             self.spark, self.location, "order_headers", "products", "suppliers"
         )
         totals = (
-            priced_lines(headers, lines, products)
+            priced_increment(headers, lines, products)
             .groupBy("month", "supplier_id")
             .agg(F.count("*").alias("line_count"), money_sum("revenue_pips").alias(TOTAL))
             .join(supplier_names(suppliers), "supplier_id")
@@ -68,7 +75,7 @@ class TopCategoryStream(StreamJob):
         )
         if is_new(self.totals, increment):
             group = ["month", "product_known", "category_id"]
-            sales = priced_lines(headers, lines, products).where("product_known")
+            sales = priced_increment(headers, lines, products).where("product_known")
             sales = sales.select(*group, "revenue_pips")
             if self.totals.exists:
                 sales = sales.unionByName(self.totals.read())

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesmart.operators.joins import known_keys
+from salesmart.plans.changes.merging import corrected_sales, order_details_apply_corrections
 from salesmart.plans.marts.monthly import employee_mart, supplier_mart
 from salesmart.plans.marts.sales import priced_lines, read_priced_lines, read_priced_orders
 from salesmart.plans.models.recommendations import product_recommendations
 from salesmart.sources.tables import read_table, read_tables
+from salesmart.streaming.live_marts import priced_increment
 from tests.support.datasets import supplied
 
 
@@ -68,3 +72,27 @@ def test_an_order_with_a_third_of_the_lines_is_split_among_tasks(spark, plan_of,
     )
     sales = priced_lines(headers, lines, products).groupBy("month", "supplier_id").count()
     assert "Join(skew=true) Inner" in plan_of(sales)
+
+
+def first_wide_step_above(rows, table):
+    """The first join or aggregate that the rows of a table's scan reach."""
+    lines = rows._jdf.queryExecution().sparkPlan().toString().splitlines()
+    [at] = [number for number, line in enumerate(lines) if f"/{table}.parquet]" in line]
+    depths = [re.search("[A-Z]", line).start() for line in lines]
+    for above in reversed(range(at)):
+        if depths[above] < min(depths[above + 1 : at + 1]) and re.search("Join|Agg", lines[above]):
+            return lines[above]
+
+
+def test_large_tables_are_narrowed_before_anything_else(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    folder = supplied("sf0.001")
+    headers, lines, products = read_tables(spark, folder, "order_headers", "order_details", "products")
+    for rows, table in [
+        (order_details_apply_corrections(spark, folder), "order_details"),
+        (known_keys(headers, lines, ["order_id"]), "order_headers"),
+        (corrected_sales(spark, folder, F.year("order_date") == 2024)[1], "order_details"),
+        (priced_increment(headers, lines, products), "order_headers"),
+        (priced_increment(headers, lines, products), "products"),
+    ]:
+        assert "LeftSemi" in first_wide_step_above(rows, table)
