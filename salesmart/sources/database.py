@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import re
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from salesmart.schema import TableSpec
 
 HISTOGRAM_BUCKETS = 256
+COMPARED_CHARACTERS = 200
 
 
 @dataclass(frozen=True)
@@ -39,15 +42,19 @@ class Database:
     ) -> DataFrame:
         """A table, or only some of its columns, with the types of the database's catalog.
 
-        The table is cut into ranges of about equal row count along the integer columns
-        ``split_on``, by default all of them. Every row, null keys included, is in exactly one
-        range. The connections share no transaction, so the table should be at rest.
+        The table is cut into ranges of about equal row count along the integer or text columns
+        ``split_on``: by default all integers or, if it has none, its first text. Every row, null
+        keys included, is in exactly one range. The connections share no transaction, so the table
+        should be at rest.
         """
         whole = self._scan(spark, table)
         integers = [item.name for item in whole.schema if isinstance(item.dataType, IntegralType)]
-        keys = [self.quoted(name) for name in split_on or integers]
+        texts = {item.name: self._comparable(item) for item in whole.schema if isinstance(item.dataType, StringType)}
+        keys = [texts.get(name, self.quoted(name)) for name in split_on or integers or [*texts][:1]]
         if self.pieces > 1 and keys:
-            ranges = _RangeFinder(lambda sql: self._scan(spark, f"({sql}) q").collect(), table)
+            ranges = _RangeFinder(
+                lambda sql: self._scan(spark, f"({sql}) q").collect(), table, texts.values()
+            )
             whole = self._scan(spark, table, ranges.predicates(keys, self.pieces))
         return whole.select(*columns) if columns else whole
 
@@ -69,6 +76,12 @@ class Database:
     def quoted(self, column: str) -> str:
         return self.quote + column.replace(self.quote, 2 * self.quote) + self.quote
 
+    def _comparable(self, text: StructField) -> str:
+        """SQL by which a text column can be ordered. Large objects cannot, but their start can."""
+        is_plain = re.fullmatch(r"(?i)text|(bp|n?var|n)?char2?", text.metadata.get("jdbcClientType", ""))
+        column = self.quoted(text.name)
+        return column if is_plain else f"CAST({column} AS VARCHAR({COMPARED_CHARACTERS}))"
+
     def _scan(
         self, spark: SparkSession, table: str, predicates: list[str] | None = None
     ) -> DataFrame:
@@ -87,6 +100,7 @@ class _RangeFinder:
 
     fetch: Callable[[str], list[Row]]
     table: str
+    text_keys: Collection[str]
 
     def predicates(self, keys: Sequence[str], pieces: int, scope: str = "1 = 1") -> list[str]:
         """Disjoint conditions that cover ``scope``. A hot value is cut along the next key."""
@@ -96,7 +110,10 @@ class _RangeFinder:
             f"FROM {self.table} WHERE {scope}"
         )
         target = max(1, math.ceil(total / pieces))
-        buckets = self._histogram(key, scope, low, high, target) if filled else []
+        if key in self.text_keys:
+            buckets = self._quantiles(key, scope, filled, target)
+        else:
+            buckets = self._histogram(key, scope, low, high, target) if filled else []
         predicates = []
         for condition, rows in [(f"{key} IS NULL", total - filled), *_pack(key, buckets, target)]:
             narrower = f"{scope} AND {condition}"
@@ -106,6 +123,21 @@ class _RangeFinder:
                 predicates.append(narrower)
         return predicates
 
+    def _quantiles(self, key: str, scope: str, filled: int, target: int) -> list[tuple[str, int]]:
+        """(Lowest text as SQL, about how many rows) buckets, in the database's own order.
+
+        Databases disagree on what a backslash in a literal means, so no bucket starts with one.
+        """
+        buckets: Counter[str] = Counter()
+        for skipped in range(0, filled, target):
+            [(text,)] = self.fetch(
+                f"SELECT {key} AS k FROM {self.table} WHERE {scope} AND {key} IS NOT NULL "
+                f"ORDER BY k OFFSET {skipped} ROWS FETCH FIRST 1 ROWS ONLY"
+            )
+            if text.isprintable() and "\\" not in text:
+                buckets["'" + text.replace("'", "''") + "'"] += target
+        return list(buckets.items())
+
     def _histogram(
         self, key: str, scope: str, low: int, high: int, target: int
     ) -> list[tuple[int, int]]:
@@ -125,7 +157,7 @@ class _RangeFinder:
         return buckets
 
 
-def _pack(key: str, buckets: list[tuple[int, int]], target: int) -> Iterator[tuple[str, int]]:
+def _pack(key: str, buckets: Sequence[tuple], target: int) -> Iterator[tuple[str, int]]:
     """Join neighbouring buckets into (condition, rows) ranges that leave no value out."""
     start, held = f"{key} IS NOT NULL", 0
     for first, rows in buckets:

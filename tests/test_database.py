@@ -47,6 +47,17 @@ def test_every_row_is_read_once_and_no_piece_is_overloaded(spark, database, tmp_
     assert fullest <= 2 * len(lines) / pieces
 
 
+@pytest.mark.parametrize("options", [{}, {"createTableColumnTypes": "customer_id VARCHAR(20)"}])
+def test_a_table_without_integers_is_cut_along_its_text_key(spark, database, tmp_path, options):
+    ids = [f"{start}{number}" for start in ("O'", "b", "é ") for number in range(100)] + [None, "\\"]
+    folder = write_folder(tmp_path, customers=[{"customer_id": each} for each in ids])
+    writer = read_table(spark, folder, "customers").write.options(**options)
+    writer.jdbc(database.url, "customers", properties=database.properties)
+    rows = extract_table(spark, replace(database, pieces=4), "customers", ["customer_id"])
+    assert_rows(rows, [(each,) for each in ids])
+    assert rows.groupBy(F.spark_partition_id()).count().where("count > 50").count() == 4
+
+
 def test_key_columns_can_be_read_alone(spark, database, tmp_path):
     fill(spark, database, write_folder(tmp_path, order_details=[line(1, 2)]), "order_details")
     assert_rows(extract_table(spark, database, "order_details", ["orderID", "productID"]), [(1, 2)])
