@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,4)"
+# Stands for an amount that has overflowed, until it is known whether that amount counts.
+OVERFLOWED = -(2**63)
 
 
 def hundredths(column: str) -> Column:
@@ -28,6 +30,28 @@ def line_pips() -> Column:
     return hundredths("unit_price") * (100 - hundredths("discount")) * F.col("quantity")
 
 
+def tentative_line_pips() -> Column:
+    """``line_pips`` for a line that a join may yet drop: ``OVERFLOWED`` instead of an error."""
+    per_unit, quantity = hundredths("unit_price") * (100 - hundredths("discount")), F.col("quantity")
+    product = F.coalesce(F.try_multiply(per_unit, quantity), F.lit(OVERFLOWED))
+    return F.when(per_unit.isNotNull() & quantity.isNotNull(), product)
+
+
+def tentative_sum(pips: str) -> Column:
+    """The sum of tentative amounts: ``OVERFLOWED`` if it or any of them has."""
+    total = f"coalesce(try_sum({pips}), {OVERFLOWED}L)"
+    return F.expr(f"if(min({pips}) > {OVERFLOWED}L, {total}, min({pips}))")
+
+
+def confirmed(pips: str, month: str = "month") -> str:
+    """SQL for a tentative amount that counts, and so fails the job if it has overflowed.
+
+    The message names the order's month, which also keeps Spark from checking before the join.
+    """
+    failure = f"raise_error(concat_ws(' ', 'revenue overflows in the month', string({month})))"
+    return f"if({pips} = {OVERFLOWED}L, {failure}, {pips}) AS {pips}"
+
+
 def as_money(pips: Column | str) -> Column:
     """An amount in pips as the decimal that is published."""
     return ((F.col(pips) if isinstance(pips, str) else pips) * F.expr("0.0001BD")).cast(MONEY)

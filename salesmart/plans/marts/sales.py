@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text, order_month
-from salesmart.functions.money import as_money, as_pips, line_pips
+from salesmart.functions.money import as_money, as_pips, confirmed, tentative_line_pips, tentative_sum
 from salesmart.sources.tables import Location, read_tables
 from salesmart.storage.scratch import new_folder
 from salesmart.storage.table import StoredTable
@@ -22,7 +22,7 @@ def priced_lines(headers: DataFrame, lines: DataFrame, products: DataFrame) -> D
     orders = headers.select("order_id", order_month(), "customer_id", "employee_id")
     catalogue = products.selectExpr("product_id", "supplier_id", "category_id", "true AS listed")
     return (
-        lines.withColumn("revenue_pips", line_pips())
+        lines.withColumn("revenue_pips", tentative_line_pips())
         .join(orders, "order_id")
         .join(catalogue, "product_id", "left")
         .selectExpr(
@@ -33,7 +33,7 @@ def priced_lines(headers: DataFrame, lines: DataFrame, products: DataFrame) -> D
             "listed IS NOT NULL AS product_known",
             "supplier_id",
             "category_id",
-            "revenue_pips",
+            confirmed("revenue_pips"),
         )
     )
 
@@ -44,10 +44,13 @@ def priced_orders(headers: DataFrame, lines: DataFrame, how: str = "inner") -> D
     Lines are summed before the join, so a huge order reaches it as one row. With ``how="left"``,
     orders without lines stay, with nulls.
     """
-    totals = lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"), F.sum(line_pips()).alias("revenue_pips")
+    totals = (
+        lines.withColumn("pips", tentative_line_pips())
+        .groupBy("order_id")
+        .agg(F.count("*").alias("line_count"), tentative_sum("pips").alias("revenue_pips"))
     )
-    return headers.select("*", order_month()).join(totals, "order_id", how)
+    joined = headers.select("*", order_month()).join(totals, "order_id", how)
+    return joined.selectExpr("* EXCEPT (revenue_pips)", confirmed("revenue_pips"))
 
 
 def dated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from salesmart.sources.tables import Location, read_table
 
 HORIZON_MONTHS = 6
 LEVEL_MONTHS = 6
-SEASONS = 5
 
 
 def category_revenue_forecast(
@@ -42,9 +41,7 @@ def category_revenue_forecast(
         .where("first_offset < 0")
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_MONTHS - 1))))
     )
-    years = range(1, SEASONS + 1)
-    then = " + ".join(f"if({_usable(n)}, {_revenue(f'ahead - {12 * n}')}, 0)" for n in years)
-    level_then = " + ".join(f"if({_usable(n)}, {_level(n)}, 0)" for n in years)
+    then, level_then = map(_sum_over_usable_years, [_revenue("ahead - 12 * back"), _level("back")])
     forecast = f"greatest(0, {_level(0)}) * greatest(0, nvl(try_divide({then}, {level_then}), 1))"
     return series.select(
         "category_id",
@@ -58,13 +55,16 @@ def _revenue(offset: int | str) -> str:
     return f"nvl(double(revenue[{offset}]), 0)"
 
 
-def _level_months(years_back: int) -> list[str]:
-    return [_revenue(-12 * years_back - month) for month in range(1, LEVEL_MONTHS + 1)]
+def _level_months(years_back: int | str) -> list[str]:
+    return [_revenue(f"-12 * {years_back} - {month}") for month in range(1, LEVEL_MONTHS + 1)]
 
 
-def _level(years_back: int) -> str:
+def _level(years_back: int | str) -> str:
     return f"({' + '.join(_level_months(years_back))}) / {LEVEL_MONTHS}"
 
 
-def _usable(years_back: int) -> str:
-    return f"least({', '.join(_level_months(years_back))}) > 0"
+def _sum_over_usable_years(term: str) -> str:
+    """SQL that adds up a term in ``back`` for all years back whose half year sold in every month."""
+    usable = f"least({', '.join(_level_months('back'))}) > 0"
+    years = "sequence(1, greatest(1, int(-first_offset div 12)))"
+    return f"aggregate({years}, 0D, (total, back) -> total + if({usable}, {term}, 0))"

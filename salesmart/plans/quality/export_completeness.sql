@@ -7,7 +7,7 @@ WITH days AS (
     LEFT JOIN source_records USING (batch_date, source_table)
     GROUP BY ALL
 ), compared AS (
-    SELECT *, avg(records) FILTER (records > 0) OVER (
+    SELECT *, median(records) FILTER (records > 0) OVER (
         PARTITION BY source_table ORDER BY batch_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
     ) AS usual_records
     FROM batches

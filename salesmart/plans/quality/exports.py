@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,16 +72,19 @@ def detect_csv_schema(spark: SparkSession, source: str) -> DataFrame:
 
 
 def export_completeness(
-    spark: SparkSession, source: str, days: int = 7, factor: int = 3
+    spark: SparkSession, source: str, days: int = 7, factor: int = 3, until: date | None = None
 ) -> DataFrame:
     """Find batches that never came or have an unusual size, which staging has no way to notice.
 
-    One row per known table and calendar day of the exports. A batch is short or swollen if it is
-    over ``factor`` times off ``usual_records``, the mean of the batches in the ``days`` before.
+    One row per known table and calendar day, from the first export to the last or, if that is
+    later, to ``until``; give today's date to see a feed that has stopped. A batch is short or
+    swollen if it is over ``factor`` times off ``usual_records``, the median of the batches in the
+    ``days`` before.
     """
     exports = read_exports(spark, source)
+    last = F.greatest(F.max("batch_date"), F.lit(until).cast("date"))
     expected = (
-        exports.select(F.min("batch_date").alias("first"), F.max("batch_date").alias("last"))
+        exports.select(F.min("batch_date").alias("first"), last.alias("last"))
         .select("first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("day"))
         .select(
             F.date_add("first", "day").alias("batch_date"),
@@ -100,7 +104,7 @@ def export_completeness(
     )
     return (
         expected.join(received, expected.columns, "left")
-        .withColumn("usual_records", F.avg(size).over(days_before))
+        .withColumn("usual_records", F.percentile(size, 0.5).over(days_before))
         .withColumn("finding", finding)
         .fillna({"records": 0})
     )

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_between, month_text
 from salesmart.functions.money import as_money
-from salesmart.operators.joins import union_all
+from salesmart.operators.joins import lookup_null_safe, union_all
 from salesmart.operators.partitioning import in_merge_groups
 from salesmart.plans.marts.sales import read_priced_lines, read_priced_orders
 from salesmart.schema import TABLES, TableSpec
 from salesmart.sources.tables import Location, read_table
-from salesmart.storage.scratch import new_folder
+from salesmart.storage.scratch import materialize_measured, new_folder
 from salesmart.storage.table import StoredTable
 
 # 2^14 registers: 8 KB per sketch and a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 2000
+# The quantile sketch holds doubles. From here on, its estimates must be mapped back to real values.
+EXACT_AS_DOUBLE = 2**53
 # Counters per column. A key's count is off by less than 0.1% of all rows.
 TRACKED_KEYS = 3072
 HEAVY_COLUMNS = (
@@ -78,15 +80,25 @@ def approx_order_value_quantiles(spark: SparkSession, location: Location) -> Dat
     """
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("revenue_pips", list(shares.values()), QUANTILE_ACCURACY)
-    return (
-        read_priced_orders(spark, location)
-        .where("revenue_pips IS NOT NULL")
-        .groupBy(F.year("order_date").alias("order_year"), "ship_country")
-        .agg(
-            F.count("*").alias("order_count"),
-            *[as_money(quantiles[index]).alias(name) for index, name in enumerate(shares)],
-        )
+    group = ["order_year", "ship_country"]
+    orders = read_priced_orders(spark, location).where("revenue_pips IS NOT NULL")
+    orders = orders.withColumn("order_year", F.year("order_date"))
+    estimates, found = materialize_measured(
+        orders.groupBy(group).agg(F.count("*").alias("order_count"), quantiles.alias("pips")),
+        inexact=F.count_if(F.expr(f"exists(pips, one -> abs(one) >= {EXACT_AS_DOUBLE})")),
     )
+    if found["inexact"]:
+        huge = orders.where(f"abs(revenue_pips) >= {EXACT_AS_DOUBLE}").select(*group, "revenue_pips")
+        real = [
+            f"coalesce(min(revenue_pips) FILTER (WHERE double(revenue_pips) = double(pips[{index}])),"
+            f" pips[{index}])"
+            for index in range(len(shares))
+        ]
+        near = lookup_null_safe(huge, estimates, group).unionByName(estimates, True)
+        estimates = near.groupBy(estimates.columns).agg(F.expr(f"array({', '.join(real)}) AS mapped"))
+        estimates = estimates.withColumn("pips", F.col("mapped"))
+    values = [as_money(F.col("pips")[index]).alias(name) for index, name in enumerate(shares)]
+    return estimates.select(*group, "order_count", *values)
 
 
 def approx_heavy_keys(spark: SparkSession, location: Location, share: float = 0.01) -> DataFrame:
