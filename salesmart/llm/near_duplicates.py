@@ -40,7 +40,7 @@ from salesmart.llm.tasks import Batches, Columns, map_partitions, with_computed
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import never_broadcast
 from salesmart.operators.partitioning import spread
-from salesmart.storage.scratch import temporary_folder
+from salesmart.storage.scratch import materialize_measured, temporary_folder
 
 TILE_SHINGLES = 1 << 19
 TILE_NODES = 512
@@ -73,14 +73,9 @@ def near_duplicate_groups(
     with temporary_folder(docs.sparkSession, "near") as folder:
         sketched = stored(_sketched(keyed, shingle_words, bands, band_bins), folder)
         nodes = stored(_nodes(sketched.where("n_shingles > 0")), folder)
-        candidates, count = stored_and_counted(_candidates(nodes, folder), folder)
-        wanted = broadcast_if_few(candidates.select("node", *KEY), count)
-        sets = stored(_full_sets(keyed, wanted, shingle_words), folder)
-        labels = stored_keys(_hub_labels(candidates, sets, min_percent, folder), folder)
-        links = labels.select("node", "label")
-        if contenders := _contenders(candidates, sets.join(labels, "node"), min_percent, folder):
-            links = links.union(_tile_links(contenders, sets, min_percent, folder))
-        firsts = _component_firsts(nodes, _roots(links), folder)
+        links = _links(keyed, nodes, shingle_words, min_percent, folder)
+        roots = _roots(links) if links else nodes.selectExpr("node", "node AS root").limit(0)
+        firsts = _component_firsts(nodes, roots, folder)
         return stored(
             sketched.drop("buckets")
             .withColumn("own", F.struct(*KEY))
@@ -102,14 +97,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     Of rows with the same id and text, one stays. Null and empty texts otherwise all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, min_percent)
-    leaders = groups.where("leads").groupBy(*KEY).count()
-    kept = join_by_document(docs, stored(leaders.where("count = 1").select(*KEY)), "left_semi")
-    repeated, count = stored_and_counted(leaders.where("count > 1").select(*KEY))
-    if not count:
+    fates = groups.groupBy(*KEY, "leads").count().where("count > 1 OR NOT leads")
+    fates, measured = materialize_measured(fates, all=F.count("*"), repeated=F.count_if("leads"))
+    kept = join_by_document(docs, broadcast_if_few(fates.select(*KEY), measured["all"]), "left_anti")
+    if not measured["repeated"]:
         return kept
     place = private_name("place")
     by_content = Window.partitionBy(*document_key()).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    repeats = join_by_document(docs, repeated, "left_semi")
+    repeats = join_by_document(docs, fates.where("leads").select(*KEY), "left_semi")
     firsts = repeats.withColumn(place, F.row_number().over(by_content)).where(F.col(place) == 1)
     return kept.union(firsts.drop(place))
 
@@ -131,6 +126,24 @@ def _nodes(sketched: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
+def _links(
+    keyed: DataFrame, nodes: DataFrame, shingle_words: int, percent: int, folder: str
+) -> DataFrame | None:
+    """Enough verified links between nodes to connect all similar candidates, if there are any."""
+    candidates, count = stored_and_counted(_candidates(nodes, folder), folder)
+    if not count:
+        return None
+    wanted = broadcast_if_few(candidates.select("node", *KEY), count)
+    sets = stored(_full_sets(keyed, wanted, shingle_words), folder)
+    labels, linked = stored_and_counted(
+        _hub_labels(candidates, sets, percent, folder), folder, F.expr("label != node")
+    )
+    labelled = sets.join(broadcast_if_few(labels, count), "node")
+    if contenders := _contenders(candidates, labelled, percent, folder):
+        return labels.union(_tile_links(contenders, sets, percent, folder))
+    return labels if linked else None
+
+
 def _candidates(nodes: DataFrame, folder: str) -> DataFrame:
     """The nodes that share ``buckets``, with the total size of those as their ``standing``."""
     entries = nodes.selectExpr("node", "first.*", "explode(buckets) AS bucket")
