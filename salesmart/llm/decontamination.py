@@ -115,7 +115,7 @@ def drop_contaminated(
 def _parts(benchmark: DataFrame, fields: Sequence[str], max_words: int) -> Iterator[pa.Table]:
     """Fetch the benchmark's texts in parts that exceed ``max_words`` by one text at most."""
     texts = F.explode(F.array(*fields)).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), texts).dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
     words = F.regexp_count("text", F.lit(WORD))
     total = items.agg(F.sum(words)).first()[0] or 0
     items = items.where(words > 0)

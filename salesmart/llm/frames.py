@@ -91,7 +91,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Ready so many rows of a few numbers for a join: a broadcast if they are few, else a shuffle."""
+    """Have so many rows of a few numbers joined by broadcast if they are few, else by shuffle."""
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 

@@ -57,7 +57,7 @@ class CanonicalCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For every value of the next bits: the id that they start with, times 32, plus its length."""
+        """For every value of the next bits: the id that they start with * 32 + its length."""
         entries = self._in_order << 5 | self.lengths[self._in_order]
         return np.repeat(entries.astype(np.uint32), self._slots)
 

@@ -30,7 +30,8 @@ def estimate_reliabilities(
         odds = kinds @ _logit(shares) + votes @ _logit(reliabilities)
         truth = np.where(certain, 1, _sigmoid(odds))
         right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
-        estimates = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ (votes != 0) + PRIOR_VOTES)
+        cast = counts @ (votes != 0)
+        estimates = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (cast + PRIOR_VOTES)
         before, reliabilities = reliabilities, np.clip(estimates, 0.55, 0.99)
         shares = ((counts * truth) @ kinds + PRIOR_VOTES / 2) / (counts @ kinds + PRIOR_VOTES)
         shares = np.clip(shares, 0.3, 0.7)

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 PERSON_NAMES = """
     alice ana andreas anna anne antonio barbara carlos carmen charles claire daniel david elena
     elizabeth emily emma françois hans isabel james jane javier jean jennifer john jorge josé joseph
-    juan julia jürgen karen klaus laura linda lucía luis manuel maría maria marie mary michael michel
-    miguel monika nicolas olivia pablo patricia paul pedro peter petra philippe pierre richard robert
-    sabine sarah sophie stefan susan thomas ursula william wolfgang
+    juan julia jürgen karen klaus laura linda lucía luis manuel maría maria marie mary michael
+    michel miguel monika nicolas olivia pablo patricia paul pedro peter petra philippe pierre
+    richard robert sabine sarah sophie stefan susan thomas ursula william wolfgang
     anderson becker bernard davis dubois dupont durand fernández fischer garcía garcia gonzález
     hoffmann jackson johnson jones lefebvre leroy lópez martin martínez meyer miller moreau müller
     pérez rodríguez sánchez schmidt schneider smith taylor thompson wagner weber williams wilson
@@ -32,7 +32,7 @@ TITLES = "Dear|Dr|Frau|Herr|Madame|Miss|Mme|Monsieur|Mr|Mrs|Ms|Prof|Señor|Seño
 ISSUER_PREFIXES = "34 37 4 51 52 53 54 55 6011 65"
 KEY_PREFIXES = "AIza AKIA ghp_ glpat- sk_live_ xoxb- xoxp-"
 
-_HAS_DIGIT = "has_digit"
+_YEAR = "[12][0-9]{3}"
 _LUHN = """aggregate(
     transform(split(reverse(digits), ''), (digit, place) -> int(digit) * (1 + place % 2)),
     0, (total, term) -> total + term - if(term > 9, 9, 0)) % 10 = 0"""
@@ -51,7 +51,7 @@ class Finder:
 
     kind: str
     pattern: str
-    needs: str = _HAS_DIGIT
+    needs: str = "has_digit"
     certain: str = "false"
     doubtful: str = "true"
     doubtful_kind: str | None = None
@@ -89,10 +89,13 @@ FINDERS = (
     ),
     Finder("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Finder("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
-    Finder("local_phone", r"(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    Finder(
+        "local_phone",
+        r"(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    ),
     Finder(
         "birth_date",
-        r"(?<![0-9])(?:[12][0-9]{3}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][0-3]?[0-9][./][12][0-9]{3})\b",
+        rf"(?<![0-9])(?:{_YEAR}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][0-3]?[0-9][./]{_YEAR})\b",
     ),
     Finder(
         "secret",

@@ -173,7 +173,8 @@ def _sample_excerpts(labelled: DataFrame, sample_rows: int) -> list[tuple[str, s
     """A row's priority is its expected place in a random order of the rows of its language."""
     labelled = labelled.select("lang", "text").where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows)
-    drawn = labelled.join(F.broadcast(sizes), "lang").withColumn("priority", draw() * F.col("count"))
+    priority = draw() * F.col("count")
+    drawn = labelled.join(F.broadcast(sizes), "lang").withColumn("priority", priority)
     sample = (
         drawn.where(f"priority < {sample_rows} AND text RLIKE r'{LETTER}'")
         .select("priority", "lang", excerpt(WINDOW_BYTES).alias("excerpt"))

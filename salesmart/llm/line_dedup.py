@@ -166,7 +166,8 @@ def _matched_lines(
     while True:
         matched.append(stored(_verified(searched, texts, percent), folder))
         done = matched[-1].selectExpr("line", "true AS done")
-        marked = searched.join(done, "line", "left").withColumn("probe", F.expr("open AND done IS NULL"))
+        goes_on = F.expr("open AND done IS NULL")
+        marked = searched.join(done, "line", "left").withColumn("probe", goes_on)
         marked, probes = stored_and_counted(marked.drop("partners"), folder, F.col("probe"))
         if not probes:
             return union_all(matched)

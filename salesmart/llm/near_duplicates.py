@@ -91,7 +91,9 @@ def near_duplicate_groups(
         )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
     """The first row, unchanged, of each of the ``near_duplicate_groups``.
 
     Of rows with the same id and text, one stays. Null and empty texts otherwise all stay.
@@ -99,7 +101,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     groups = near_duplicate_groups(docs, shingle_words, min_percent)
     fates = groups.groupBy(*KEY, "leads").count().where("count > 1 OR NOT leads")
     fates, measured = materialize_measured(fates, all=F.count("*"), repeated=F.count_if("leads"))
-    kept = join_by_document(docs, broadcast_if_few(fates.select(*KEY), measured["all"]), "left_anti")
+    exceptions = broadcast_if_few(fates.select(*KEY), measured["all"])
+    kept = join_by_document(docs, exceptions, "left_anti")
     if not measured["repeated"]:
         return kept
     place = private_name("place")
@@ -121,7 +124,11 @@ def _sketched(keyed: DataFrame, shingle_words: int, bands: int, band_bins: int)
 
 def _nodes(sketched: DataFrame) -> DataFrame:
     """One row per distinct set, with the key of its first document. Must be stored to fix ids."""
-    summary = ["min(struct(doc, variant)) AS first", "first(buckets) AS buckets", "count(*) AS copies"]
+    summary = [
+        "min(struct(doc, variant)) AS first",
+        "first(buckets) AS buckets",
+        "count(*) AS copies",
+    ]
     nodes = sketched.groupBy(*_DIGEST).agg(*map(F.expr, summary))
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
@@ -207,9 +214,12 @@ def _contenders(
     members = candidates.join(stored_keys(possible, folder), "node").selectExpr(
         "node", "label", "size", "explode(buckets) AS bucket"
     )
-    extremes = members.groupBy("bucket").agg(F.min("label").alias("lowest"), F.max("label").alias("highest"))
+    ends = [F.min("label").alias("lowest"), F.max("label").alias("highest")]
+    extremes = members.groupBy("bucket").agg(*ends)
     mixed, count = stored_and_counted(extremes.where("lowest < highest"), folder)
-    return never_broadcast(members).join(broadcast_if_few(mixed, count), "bucket") if count else None
+    if not count:
+        return None
+    return never_broadcast(members).join(broadcast_if_few(mixed, count), "bucket")
 
 
 def _tile_links(contenders: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -265,7 +275,7 @@ def _roots(links: DataFrame) -> DataFrame:
     That finishes shallow components, so the general method has passes left only for long chains.
     """
 
-    def contract(batches: Batches) -> Iterator[Columns]:
+    def into_stars(batches: Batches) -> Iterator[Columns]:
         while some := list(islice(batches, LINK_BATCHES_AT_ONCE)):
             ends = np.array([column.to_numpy() for column in pa.concat_batches(some).columns])
             nodes, ends = np.unique(ends, return_inverse=True)
@@ -278,8 +288,9 @@ def _roots(links: DataFrame) -> DataFrame:
 
     links = links.toDF("node", "root")
     for _ in range(CONTRACTIONS):
-        both_ways = links.where("node != root").selectExpr("stack(2, node, root, root, node) AS (one, other)")
-        links = map_partitions(both_ways.hint("rebalance", "one"), contract, "node bigint, root bigint")
+        both_ways = "stack(2, node, root, root, node) AS (one, other)"
+        at_ends = links.where("node != root").selectExpr(both_ways).hint("rebalance", "one")
+        links = map_partitions(at_ends, into_stars, "node bigint, root bigint")
     roots = connected_components(links)
     return broadcast_if_few(roots, roots.count())
 
@@ -287,6 +298,7 @@ def _roots(links: DataFrame) -> DataFrame:
 def _component_firsts(nodes: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
     """The key of the ``first`` document in its component, for each set that is not alone in it."""
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = rooted.groupBy("root").agg(F.expr("min(first) AS first"), F.expr("sum(copies) AS rows"))
+    summary = ["min(first) AS first", "sum(copies) AS rows"]
+    firsts = rooted.groupBy("root").agg(*map(F.expr, summary))
     shared = stored_keys(firsts.where("rows > 1"), folder)
     return stored_keys(rooted.drop("first").join(shared, "root").select(*_DIGEST, "first"), folder)

@@ -57,7 +57,13 @@ class PrefixForest:
         ]
 
     def _search_one(
-        self, own_id: int, vector: np.ndarray, norm: float, strings: np.ndarray, k: int, recall: float
+        self,
+        own_id: int,
+        vector: np.ndarray,
+        norm: float,
+        strings: np.ndarray,
+        k: int,
+        recall: float,
     ) -> tuple[np.ndarray, np.ndarray]:
         unseen = self.ids != own_id
         ids, scores = self.ids[:0], np.empty(0)
@@ -68,14 +74,16 @@ class PrefixForest:
             rest = (1 << (HASH_BITS - depth)) - 1
             wider_low = np.searchsorted(self._strings, strings & ~rest)
             wider_high = np.searchsorted(self._strings, strings | rest, side="right")
-            reached = ranges(np.append(wider_low, high), np.append(low - wider_low, wider_high - high))
+            gains = np.append(low - wider_low, wider_high - high)
+            reached = ranges(np.append(wider_low, high), gains)
             low, high = wider_low, wider_high
             if len(reached):
                 before = unseen.copy()
                 unseen[self._rows[reached]] = False
                 rows = np.flatnonzero(before ^ unseen)
-                # Unlike a matrix product, einsum rounds equal rows equally, so that they tie.
-                cosines = np.einsum("ij,j->i", self.vectors[rows], vector) / (self.norms[rows] * norm)
+                # Unlike a matrix product, einsum treats equal rows equally, so that they tie.
+                products = np.einsum("ij,j->i", self.vectors[rows], vector)
+                cosines = products / (self.norms[rows] * norm)
                 ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, cosines), k)
             if len(ids) == k and _chance_found(scores[-1], depth, len(strings)) >= recall:
                 break
@@ -112,7 +120,8 @@ def nearest_neighbours(
         query_ids, found = np.empty(0, np.int64), []
         if len(shard) and len(block):
             query_ids, wanted = _as_matrix(block)
-            found = PrefixForest(*_as_matrix(shard), trees, seed).search(query_ids, wanted, k, recall)
+            forest = PrefixForest(*_as_matrix(shard), trees, seed)
+            found = forest.search(query_ids, wanted, k, recall)
         ids = pa.array([ids for ids, _ in found], pa.list_(pa.int64()))
         scores = pa.array([scores for _, scores in found], pa.list_(pa.float64()))
         return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
@@ -158,7 +167,7 @@ def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and their norms, scaled by powers of two: exactly, and so that no square overflows."""
+    """Vectors and their norms, scaled exactly, by powers of two, so that no square overflows."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     scaled = np.ldexp(vectors, -exponents)
     return scaled, np.sqrt(np.einsum("ij,ij->i", scaled, scaled))

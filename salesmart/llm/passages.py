@@ -141,7 +141,7 @@ def _stretches(chunks: DataFrame, min_words: int) -> DataFrame:
         .withColumn("after_gap", after_gap)
         .withColumn("stretch", F.count_if("after_gap").over(in_text))
         .groupBy(*KEY, "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+        .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "sum(words) AS words"]))
         .where(F.col("words") >= min_words)
         .groupBy(*KEY)
         .agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))

@@ -135,7 +135,8 @@ def _span_lists(accepted: DataFrame) -> DataFrame:
     next_certain = F.min(F.when(F.col("certain"), F.col("start"))).over(
         document.orderBy(F.desc("start"), F.desc("precedence"))
     )
-    ordered = F.sort_array(F.collect_list(F.struct("start", "precedence", "end", "kind", "certain")))
+    fields = F.struct("start", "precedence", "end", "kind", "certain")
+    ordered = F.sort_array(F.collect_list(fields))
     return (
         accepted.withColumn("precedence", precedence)
         .withColumns({"covered": covered, "next_certain": next_certain})

@@ -1,4 +1,4 @@
-"""Split texts into the pieces that a byte-level tokenizer merges, and merge each piece only once."""
+"""Split texts into the pieces that a byte-level tokenizer merges, and merge each only once."""
 
 from __future__ import annotations
 

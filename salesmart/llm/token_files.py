@@ -120,7 +120,8 @@ def write_token_files(
     with temporary_folder(spark, "coded") as coded_folder:
         with temporary_folder(spark, "ids") as ids_folder:
             texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-            ids = stored(with_computed(texts, tokenize, {"ids": "binary"}, drop=["text"]), ids_folder)
+            ids = with_computed(texts, tokenize, {"ids": "binary"}, drop=["text"])
+            ids = stored(ids, ids_folder)
             lengths = limited_code_lengths(sum_over_tasks(ids, count, size), max_code_bits)
             coded = stored(_coded(ids, CanonicalCode(lengths, block_ids), narrow), coded_folder)
         settings = {"block_ids": block_ids, "lengths": lengths.tolist()}

@@ -68,7 +68,7 @@ class WordNetwork:
         read, targets = (np.resize(each, shape).T for each in (np.roll(symbols, 1), symbols))
         state = self.layer.zero_state(lanes)
         for start in range(0, len(read), TRUNCATION):
-            window = [np.ascontiguousarray(each[start : start + TRUNCATION]) for each in (read, targets)]
+            window = [each[start : start + TRUNCATION].copy() for each in (read, targets)]
             gradients, state = self.gradients(*window, state)
             optimizer.step(gradients, rate * (1 - start / len(read)))
 

@@ -40,7 +40,7 @@ def continues_character(data: np.ndarray) -> np.ndarray:
 
 
 def spans_by_row(row_bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """Give ascending, non-empty ranges to the rows that hold them, counting from each row's start."""
+    """Give ascending, non-empty ranges to the rows that hold them, counted from a row's start."""
     bounds = np.searchsorted(starts, row_bounds)
     origins = np.repeat(row_bounds[:-1], np.diff(bounds))
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])

@@ -67,7 +67,8 @@ def test_of_equal_pairs_the_leftmost_merges_first():
 
 def test_bytes_that_are_not_utf8_come_back_unchanged(vocabulary):
     # Random bytes, made up to stand for a corrupted text.
-    noise = Ragged(np.random.default_rng(0).integers(0, 256, 5000, np.uint8), np.array([0, 9, 5000]))
+    data = np.random.default_rng(0).integers(0, 256, 5000, np.uint8)
+    noise = Ragged(data, np.array([0, 9, 5000]))
     decoded = vocabulary.decode(PieceEncoder(vocabulary.merge).encode(noise))
     assert decoded.to_binary() == noise.to_binary()
 
@@ -81,7 +82,8 @@ def test_documents_are_encoded_and_decoded(spark, vocabulary):
     rows = with_odd_rows([*HARD_TEXTS, prose(random.Random(3), 200_000)])
     encoded = encode_documents(documents(spark, rows, "token_ids", "decoded"), RANKS)
     expected = library_encoder(vocabulary)
-    assert collected(decode_documents(encoded, RANKS), "doc_id", "token_ids", "decoded") == in_order(
+    decoded = decode_documents(encoded, RANKS)
+    assert collected(decoded, "doc_id", "token_ids", "decoded") == in_order(
         (doc_id, expected(text), (text or "").encode()) for doc_id, text in rows
     )
 

@@ -7,6 +7,7 @@ import pytest
 
 from salesmart.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import collected, documents, in_order, prose, with_odd_rows, words_of
+from tests.support.datasets import frame
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DRAW = random.Random(0)
@@ -34,7 +35,7 @@ ROWS = with_odd_rows(
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame(items, "item_id bigint, question string, answer string").coalesce(1)
+    return frame(spark, items, item_id="bigint", question="string", answer="string")
 
 
 def brute_force(text):

@@ -37,7 +37,8 @@ def test_all_of_a_text_is_pooled_and_its_neighbours_do_not_matter(network):
 
 
 def test_texts_without_letters_or_a_clear_language_are_rejected(spark, network):
-    babel = " ".join(prose(DRAW, 400, name).encode()[:1500].decode(errors="ignore") for name in SYLLABLES)
+    thirds = [prose(DRAW, 400, name).encode()[:1500] for name in SYLLABLES]
+    babel = b" ".join(thirds).decode(errors="ignore")
     clean = (5, prose(DRAW, 30, "east"))
     docs = documents(spark, [*LETTERLESS, (4, babel), clean], "score", "lang_pred")
     kept = keep_identified(docs, network)

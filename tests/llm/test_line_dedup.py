@@ -26,7 +26,8 @@ def brute_force(rows, percent):
         removed = [
             place[-1]
             for place, _, words in placed(doc_id, text)
-            if words and any(at < place and is_similar(words, to, percent) for at, _, to in everything)
+            if words
+            and any(at < place and is_similar(words, to, percent) for at, _, to in everything)
         ]
         left = [line for place, line, _ in placed(doc_id, text) if place[-1] not in removed]
         yield doc_id, text and "\n".join(left), removed
@@ -53,7 +54,8 @@ def test_the_filters_pass_every_match_and_little_else(percent):
         for words in draw.choices(originals, k=300)
     ]
     sets = [set(line.split()) for line in lines]
-    matches = {(x, y) for x in range(300) for y in range(x) if is_similar(sets[x], sets[y], percent)}
+    pairs = [(x, y) for x in range(300) for y in range(x)]
+    matches = {(x, y) for x, y in pairs if is_similar(sets[x], sets[y], percent)}
     found, is_open = candidates_of(lines, percent, limit=300)
     assert matches <= found and len(found) < 3 * len(matches) and not is_open
 

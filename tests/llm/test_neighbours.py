@@ -63,4 +63,5 @@ def test_among_many_copies_the_smallest_ids_win():
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(0, [1.0]), (1, [2.0])]), vectors(spark, [])
-    assert nearest_neighbours(some, none).collect() == nearest_neighbours(none, some).collect() == []
+    assert nearest_neighbours(some, none).collect() == []
+    assert nearest_neighbours(none, some).collect() == []

@@ -16,7 +16,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"aé🙂@..+- ()\n", "1", "25", "256", "0007", "a@b.c", "1.2.3", "4111 1111", "+1 555 0100"]
+FRAGMENTS = [*"aé🙂@..+- ()\n", *"1|25|256|0007|a@b.c|1.2.3|4111 1111|+1 555 0100".split("|")]
 REDACTIONS = {
     "🙂 a@b.org+c@d.org, 10.0.0.1": "🙂 [EMAIL][EMAIL], [IP]",
     "+3056 9309 0259 04 or 1.2.3.4@5.6.7.8 then": "[PHONE][CARD] or [EMAIL][IP][IP] then",
