@@ -59,7 +59,8 @@ def line_fits(line: str, starts_open: bool, ends_open: bool) -> str:
     if starts_open:
         only_field = "" if ends_open else r'"\r?'
         pattern = f'{_INSIDE_QUOTES}(?:",{pattern}|{only_field})'
-    return rf"""if(contains({line}, '"'), {line} RLIKE r'\A{pattern}\z', {starts_open == ends_open})"""
+    without_quotes = starts_open == ends_open
+    return rf"""if(contains({line}, '"'), {line} RLIKE r'\A{pattern}\z', {without_quotes})"""
 
 
 def reordered(record: str, places: str) -> str:
@@ -70,7 +71,8 @@ def reordered(record: str, places: str) -> str:
     fields = f"regexp_extract_all({record} || ',', r'({_FIELD}),')"
     picked = f"array_join(transform({places}, place -> given[place]), ',')"
     return f"""CASE WHEN {places} IS NOT NULL AND {record} RLIKE r'{_RECORD}'
-        THEN transform(array({fields}), given -> if(size(given) = size({places}), {picked}, {record}))[0]
+        THEN transform(
+            array({fields}), given -> if(size(given) = size({places}), {picked}, {record}))[0]
         ELSE {record} END"""
 
 

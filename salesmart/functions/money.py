@@ -32,7 +32,8 @@ def line_pips() -> Column:
 
 def tentative_line_pips() -> Column:
     """``line_pips`` for a line that a join may yet drop: ``OVERFLOWED`` instead of an error."""
-    per_unit, quantity = hundredths("unit_price") * (100 - hundredths("discount")), F.col("quantity")
+    per_unit = hundredths("unit_price") * (100 - hundredths("discount"))
+    quantity = F.col("quantity")
     product = F.coalesce(F.try_multiply(per_unit, quantity), F.lit(OVERFLOWED))
     return F.when(per_unit.isNotNull() & quantity.isNotNull(), product)
 

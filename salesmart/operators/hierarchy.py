@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup, union_all
-from salesmart.storage.scratch import LoopState, materialize, materialize_measured
+from salesmart.storage.scratch import LoopState, materialize_measured
 
 ROOTED = "rooted"
 BROKEN = "broken"

@@ -94,7 +94,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """
     sides = {"left": left, "right": right}
     keys = union_all(rows.selectExpr(*key, f"'{side}' AS side") for side, rows in sides.items())
-    counts = [f"ceil(count_if(side = '{side}') / {ROWS_PER_TILE}) AS {side}_tiles" for side in sides]
+    counts = [f"ceil(count_if(side = '{one}') / {ROWS_PER_TILE}) AS {one}_tiles" for one in sides]
     tiles = keys.groupBy(*key).agg(*map(F.expr, counts)).where("least(left_tiles, right_tiles) > 0")
     cell = [*key, "left_tile", "right_tile"]
 
@@ -107,4 +107,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
         )
         return spread(placed, *cell)
 
-    return never_broadcast(dealt("left", "right")).join(dealt("right", "left"), cell).drop(*cell[-2:])
+    pairs = never_broadcast(dealt("left", "right")).join(dealt("right", "left"), cell)
+    return pairs.drop("left_tile", "right_tile")

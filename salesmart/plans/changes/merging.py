@@ -161,7 +161,8 @@ def order_details_apply_corrections(
     merged.merge_records(read_exports(spark, folder))
     lines = merged.read()
     sent = lines.where("record_id IS NOT NULL")
-    named = read_table(spark, folder, spec.name).join(materialize(sent.select(key)), key, "left_semi")
+    sent_keys = materialize(sent.select(key))
+    named = read_table(spark, folder, spec.name).join(sent_keys, key, "left_semi")
     replaced = named.groupBy(key).agg(F.count("*").alias("lines"))
     columns = [*spec.columns, "record_id"]
     return (

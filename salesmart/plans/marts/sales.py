@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_text, order_month
-from salesmart.functions.money import as_money, as_pips, confirmed, tentative_line_pips, tentative_sum
+from salesmart.functions.money import (
+    as_money,
+    as_pips,
+    confirmed,
+    tentative_line_pips,
+    tentative_sum,
+)
 from salesmart.sources.tables import Location, read_tables
 from salesmart.storage.scratch import new_folder
 from salesmart.storage.table import StoredTable

@@ -64,7 +64,7 @@ def _level(years_back: int | str) -> str:
 
 
 def _sum_over_usable_years(term: str) -> str:
-    """SQL that adds up a term in ``back`` for all years back whose half year sold in every month."""
+    """SQL that adds up a term over all years ``back`` whose half year sold in every month."""
     usable = f"least({', '.join(_level_months('back'))}) > 0"
     years = "sequence(1, greatest(1, int(-first_offset div 12)))"
     return f"aggregate({years}, 0D, (total, back) -> total + if({usable}, {term}, 0))"

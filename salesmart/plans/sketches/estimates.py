@@ -88,19 +88,30 @@ def approx_order_value_quantiles(spark: SparkSession, location: Location) -> Dat
         inexact=F.count_if(F.expr(f"exists(pips, one -> abs(one) >= {EXACT_AS_DOUBLE})")),
     )
     if found["inexact"]:
-        huge = orders.where(f"abs(revenue_pips) >= {EXACT_AS_DOUBLE}").select(*group, "revenue_pips")
-        real = [
-            f"coalesce(min(revenue_pips) FILTER (WHERE double(revenue_pips) = double(pips[{index}])),"
-            f" pips[{index}])"
-            for index in range(len(shares))
-        ]
-        near = lookup_null_safe(huge, estimates, group).unionByName(estimates, True)
-        estimates = near.groupBy(estimates.columns).agg(F.expr(f"array({', '.join(real)}) AS mapped"))
-        estimates = estimates.withColumn("pips", F.col("mapped"))
+        estimates = _with_real_values(estimates, orders, group, len(shares))
     values = [as_money(F.col("pips")[index]).alias(name) for index, name in enumerate(shares)]
     return estimates.select(*group, "order_count", *values)
 
 
+def _with_real_values(
+    estimates: DataFrame, orders: DataFrame, group: list[str], count: int
+) -> DataFrame:
+    """Replace each huge one of ``count`` estimates by an order value that is the same double."""
+    huge = orders.where(f"abs(revenue_pips) >= {EXACT_AS_DOUBLE}").select(*group, "revenue_pips")
+    values = ", ".join(
+        f"""coalesce(min(revenue_pips) FILTER (WHERE double(revenue_pips) = double(pips[{index}])),
+                     pips[{index}])"""
+        for index in range(count)
+    )
+    return (
+        lookup_null_safe(huge, estimates, group)
+        .unionByName(estimates, allowMissingColumns=True)
+        .groupBy(estimates.columns)
+        .agg(F.expr(f"array({values}) AS mapped"))
+        .withColumn("pips", F.col("mapped"))
+    )
+
+
 def approx_heavy_keys(spark: SparkSession, location: Location, share: float = 0.01) -> DataFrame:
     """Find the products, customers and employees that dominate the large tables and skew joins.
 

@@ -39,6 +39,9 @@ def stage_late_records(spark: SparkSession, folder: str, staging: str | None = N
         records.join(area.ledger().select(*batch, "status"), batch, "left")
         .join(area.decided_records().select("record_id", "outcome", "run"), "record_id", "left")
         .selectExpr(
-            "record_id", *batch, "coalesce(outcome, status) AS outcome", "try_cast(run AS date) AS settled_on"
+            "record_id",
+            *batch,
+            "coalesce(outcome, status) AS outcome",
+            "try_cast(run AS date) AS settled_on",
         )
     )

@@ -112,7 +112,8 @@ def _stage_days(
         for day, name, outcome, count in counts.collect():
             sizes[day, name] += count
             inserted[day, name] += count if outcome == INSERTED else 0
-        good, orphaned = F.col("outcome").isin(INSERTED, ALREADY_STAGED), F.col("outcome") == "orphan"
+        good = F.col("outcome").isin(INSERTED, ALREADY_STAGED)
+        orphaned = F.col("outcome") == "orphan"
         lists = {
             SETTLED: decided.where(good).drop("values", "csv_text"),
             QUARANTINE: decided.where(~good & ~orphaned).drop("values"),

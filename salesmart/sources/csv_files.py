@@ -53,12 +53,14 @@ def read_raw_records(
     )
     placed = placed.where("NOT is_header")
     in_order = "array_join(array_sort(collect_list(struct(line, text))).text, '\\n') AS text"
-    joined = placed.where("last_line IS NOT NULL").groupBy("origin", "last_line").agg(F.expr(in_order))
+    parts = placed.where("last_line IS NOT NULL")
+    joined = parts.groupBy("origin", "last_line").agg(F.expr(in_order))
+    without_ending = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
     return (
         placed.where(f"last_line IS NULL AND NOT {_IS_EMPTY}")
         .select("origin", "line", "text")
         .union(joined)
-        .selectExpr("origin.*", "line", r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS csv_text")
+        .selectExpr("origin.*", "line", f"{without_ending} AS csv_text")
     )
 
 
@@ -81,10 +83,15 @@ def _scanned_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             f"{line_fits('value', starts_open=False, ends_open=True)} AS opens",
             f"{line_fits('value', starts_open=True, ends_open=False)} AS closes",
         )
-        .selectExpr("*", f"row_number() {forwards} AS line", f"count_if(opens AND closes) {forwards} AS flips")
         .selectExpr(
             "*",
-            f"last(if(is_event AND NOT (opens AND closes), int(opens) + flips, NULL), true) {forwards} AS reset",
+            f"row_number() {forwards} AS line",
+            f"count_if(opens AND closes) {forwards} AS flips",
+        )
+        .selectExpr(
+            "*",
+            f"""last(if(is_event AND NOT (opens AND closes), int(opens) + flips, NULL), true)
+                {forwards} AS reset""",
         )
         .selectExpr(
             *_SPLIT,
@@ -115,7 +122,7 @@ def _splits(lines: DataFrame) -> DataFrame:
     ]
     earlier = f"OVER (PARTITION BY file ORDER BY split {_BEFORE})"
     later = f"OVER (PARTITION BY file ORDER BY split DESC {_BEFORE})"
-    closing_line = "CASE event.closes WHEN true THEN lines_before + event.line WHEN false THEN 0 END"
+    closing_line = "int(event.closes) * (lines_before + event.line)"
     return (
         lines.groupBy(*_SPLIT)
         .agg(*map(F.expr, summary))
@@ -133,7 +140,8 @@ def _splits(lines: DataFrame) -> DataFrame:
             "modified",
             "file_number",
             "lines_before",
-            f"coalesce(last(after.reset + flips_before, true) {earlier}, 0) + flips_before AS starts_open",
+            f"""coalesce(last(after.reset + flips_before, true) {earlier}, 0) + flips_before
+                AS starts_open""",
             f"last({closing_line}, true) {later} AS closed_at",
             "min(lines_before + top.line) OVER (PARTITION BY file) AS header_line",
             "min_by(top.text, lines_before + top.line) OVER (PARTITION BY file) AS header",

@@ -49,7 +49,11 @@ class Database:
         """
         whole = self._scan(spark, table)
         integers = [item.name for item in whole.schema if isinstance(item.dataType, IntegralType)]
-        texts = {item.name: self._comparable(item) for item in whole.schema if isinstance(item.dataType, StringType)}
+        texts = {
+            item.name: self._comparable(item)
+            for item in whole.schema
+            if isinstance(item.dataType, StringType)
+        }
         keys = [texts.get(name, self.quoted(name)) for name in split_on or integers or [*texts][:1]]
         if self.pieces > 1 and keys:
             ranges = _RangeFinder(
@@ -78,7 +82,8 @@ class Database:
 
     def _comparable(self, text: StructField) -> str:
         """SQL by which a text column can be ordered. Large objects cannot, but their start can."""
-        is_plain = re.fullmatch(r"(?i)text|(bp|n?var|n)?char2?", text.metadata.get("jdbcClientType", ""))
+        own_type = text.metadata.get("jdbcClientType", "")
+        is_plain = re.fullmatch(r"(?i)text|(bp|n?var|n)?char2?", own_type)
         column = self.quoted(text.name)
         return column if is_plain else f"CAST({column} AS VARCHAR({COMPARED_CHARACTERS}))"
 

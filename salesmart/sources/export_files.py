@@ -43,7 +43,8 @@ class LandingFolder:
     def listed(cls, spark: SparkSession, path: str) -> LandingFolder:
         path = files.absolute(spark, path)
         root = files.locate(spark, path)[1].toUri().getPath()
-        found = spark.read.text(files.without_wildcards(path), recursiveFileLookup=True).inputFiles()
+        below_root = spark.read.text(files.without_wildcards(path), recursiveFileLookup=True)
+        found = below_root.inputFiles()
         batches = {}
         for name in sorted(unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in found):
             day, _, below = name.partition("/")

@@ -73,7 +73,7 @@ class LoopState:
         self.measured: dict[str, Any] = {}
 
     def advance(self, rows: DataFrame, **measures: Column) -> DataFrame:
-        """Store the next state and take any measures of it. Earlier states can no longer be read."""
+        """Store the next state and take any measures. Earlier states can no longer be read."""
         earlier, self._folder = self._folder, new_folder(rows.sparkSession, "pass")
         if measures:
             rows, self.measured = materialize_measured(rows, self._folder, **measures)

@@ -24,7 +24,8 @@ from salesmart.streaming.base import DEFAULT_INCREMENTS, StreamJob, is_new, repl
 def priced_increment(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """``priced_lines`` for a few lines, moving only the orders and products that they name."""
     headers = narrowed_to(headers, lines, ["order_id"]).hint("rebalance")
-    return priced_lines(headers, lines, narrowed_to(products, lines, ["product_id"]).hint("rebalance"))
+    products = narrowed_to(products, lines, ["product_id"]).hint("rebalance")
+    return priced_lines(headers, lines, products)
 
 
 class SupplierMartStream(StreamJob):

@@ -103,7 +103,8 @@ class StagingModel:
                 for record in pending:
                     fate = (status, None)
                     if status == "loaded":
-                        known = self.key(table, parse(record["csv_text"], table)) in self.keys[table]
+                        key = self.key(table, parse(record["csv_text"], table))
+                        known = key in self.keys[table]
                         fate = ("already_staged" if known else "inserted", run_day)
                     fates[record["record_id"]] = (record["record_id"], table, day, *fate)
                 self.append(table, new, day)

@@ -85,9 +85,11 @@ def first_wide_step_above(rows, table):
 
 
 def test_large_tables_are_narrowed_before_anything_else(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.maxMetadataStringLength": "999"})
     folder = supplied("sf0.001")
-    headers, lines, products = read_tables(spark, folder, "order_headers", "order_details", "products")
+    names = ["order_headers", "order_details", "products"]
+    headers, lines, products = read_tables(spark, folder, *names)
     for rows, table in [
         (order_details_apply_corrections(spark, folder), "order_details"),
         (known_keys(headers, lines, ["order_id"]), "order_headers"),

@@ -115,5 +115,6 @@ def test_the_pairs_of_an_order_that_is_hot_on_both_sides_are_spread(spark, tmp_p
     pairs = follow_stream(spark, "match_lines_to_orders", landing, folder, str(tmp_path / "job"))
     counts = pairs.selectExpr("count(*)", "count(DISTINCT line_record_id, order_record_id)")
     assert_rows(counts, [(800 * 600, 800 * 600)])
-    written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("job/matches/**/*.parquet")]
+    by_task = tmp_path.glob("job/matches/**/*.parquet")
+    written = [pq.read_metadata(file).num_rows for file in by_task]
     assert len(written) >= 4 and max(written) < 800 * 600 / 2

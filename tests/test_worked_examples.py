@@ -221,7 +221,11 @@ EXPECTED = {
         (2, 1, "Leaf", 10, 1, 900.0, False),
         (3, 9, None, 0, 0, None, False),
     ],
-    "customer_rfm": [("A", 0, 2, 48, 4, 4, 4), ("B", 90, 1, 40, 1, 1, 2), ("C", 89, 1, -5, 2, 1, 1)],
+    "customer_rfm": [
+        ("A", 0, 2, 48, 4, 4, 4),
+        ("B", 90, 1, 40, 1, 1, 2),
+        ("C", 89, 1, -5, 2, 1, 1),
+    ],
     "customer_cohorts": [(JAN, 0, 3, 3, 1.0, 75), (JAN, 3, 3, 1, 1 / 3, 8)],
     "product_abc": [(1, 180, 1, 0.8, "A"), (2, 40, 2, 220 / 225, "B"), (3, 5, 3, 1.0, "C")],
     "discount_response": [(1, 6, 3.2 * log(2), 0.4 * log(2), 0.64)],
@@ -260,7 +264,8 @@ def test_revenue_that_overflows_fails_a_mart_only_if_it_counts(spark, tmp_path,
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     def mart(order_id):
-        huge = [line(order_id, 1, "9999999999.99", 2_000_000), *[line(8, 1, "9999999999.99", 90_000)] * 2]
+        price = "9999999999.99"
+        huge = [line(order_id, 1, price, 2_000_000), *[line(8, 1, price, 90_000)] * 2]
         tables = SHOP | {"order_details": [line(1, 1, "7"), *huge]}
         return JOBS[name](spark, write_folder(tmp_path / str(order_id), **tables))
 
