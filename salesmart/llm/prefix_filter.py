@@ -100,7 +100,9 @@ def _sweep(
     Each probe walks the rows of fitting size in growing strides, and stops when it has more than
     ``limit`` candidates. A group of lines that all match thus takes nearly linear time.
     """
-    size, low, high = column["size"].astype(np.int64), column["bits_low"], column["bits_high"]
+    size = column["size"].astype(np.int64)
+    # Of a signed number, numpy would count the bits of its absolute value.
+    low, high = (column[name].view(np.uint64) for name in ("bits_low", "bits_high"))
     # The largest partner with which the tokens from this position on could overlap enough.
     reach = (size - column["position"]) * (100 + percent) // percent - size
     most_differing = np.minimum((size + reach) * (100 - percent) // (100 + percent), 128)
