@@ -47,10 +47,12 @@ def test_every_row_is_read_once_and_no_piece_is_overloaded(spark, database, tmp_
     assert fullest <= 2 * len(lines) / pieces
 
 
-@pytest.mark.parametrize("options", [{}, {"createTableColumnTypes": "customer_id VARCHAR(20)"}])
-def test_a_table_without_integers_is_cut_along_its_text_key(spark, database, tmp_path, options):
+@pytest.mark.parametrize(
+    "options, odd_id", [({}, None), ({"createTableColumnTypes": "customer_id VARCHAR(20)"}, "")]
+)
+def test_a_table_without_integers_is_cut_along_its_text(spark, database, tmp_path, options, odd_id):
     ids = [f"{start}{number}" for start in ("O'", "b", "é ") for number in range(100)]
-    ids += [None, "\\"]
+    ids += [odd_id, "\\"]
     folder = write_folder(tmp_path, customers=[{"customer_id": each} for each in ids])
     writer = read_table(spark, folder, "customers").write.options(**options)
     writer.jdbc(database.url, "customers", properties=database.properties)

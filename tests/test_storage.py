@@ -40,8 +40,8 @@ def test_a_loop_keeps_only_its_last_state(spark):
     state = LoopState()
     first = state.advance(spark.range(0, 3, numPartitions=1))
     [first_file] = first.inputFiles()
-    assert_rows(state.advance(first.where("id > 1"), rows=F.count("*")), [(2,)])
-    assert state.measured == {"rows": 1} and not Path(first_file.removeprefix("file:")).exists()
+    assert_rows(state.advance(first.where("id > 1"), left=F.count("*")), [(2,)])
+    assert state.measured == {"left": 1} and not Path(first_file.removeprefix("file:")).exists()
 
 
 def test_a_write_that_fails_halfway_is_invisible(spark, tmp_path):

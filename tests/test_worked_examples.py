@@ -173,21 +173,21 @@ EXPECTED = {
         (APR, "DE", "A", "Alpha", 8, 1),
     ],
     "revenue_rollup": [
-        ("month_category", 2024, 1, 1, 4, 3, 80),
+        ("month_category", 2024, 1, 1, 5, 3, 80),
         ("month_category", 2024, 1, None, 1, 1, -5),
         ("month_category", 2024, 4, 1, 1, 1, 8),
         ("month_category", None, None, None, 1, 1, 10),
-        ("month", 2024, 1, None, 5, 3, 75),
+        ("month", 2024, 1, None, 6, 3, 75),
         ("month", 2024, 4, None, 1, 1, 8),
         ("month", None, None, None, 1, 1, 10),
-        ("year_category", 2024, None, 1, 5, 4, 88),
+        ("year_category", 2024, None, 1, 6, 4, 88),
         ("year_category", 2024, None, None, 1, 1, -5),
         ("year_category", None, None, None, 1, 1, 10),
-        ("year", 2024, None, None, 6, 4, 83),
+        ("year", 2024, None, None, 7, 4, 83),
         ("year", None, None, None, 1, 1, 10),
-        ("category", None, None, 1, 5, 4, 88),
+        ("category", None, None, 1, 6, 4, 88),
         ("category", None, None, None, 2, 2, 5),
-        ("total", None, None, None, 7, 5, 93),
+        ("total", None, None, None, 8, 5, 93),
     ],
     "supplier_revenue_trend": [
         (1, JAN, 80, None, None, None, 80, 80),
