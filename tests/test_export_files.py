@@ -106,7 +106,8 @@ def test_records_of_different_tables_never_share_an_id(spark, tmp_path):
     write_export(tmp_path, 1, "regions", REGIONS, "1,north")
     write_export(tmp_path, 1, "territories", ",".join(TABLES["territories"].types), "01,nowhere,9")
     outcomes = stage_records(StagingArea(spark), read_exports(spark, str(tmp_path)))
-    assert_rows(outcomes.drop("record_id"), [("regions", "inserted"), ("territories", "orphan")])
+    expected = [("regions", "inserted"), ("territories", "orphan")]
+    assert_rows(outcomes.select("source_table", "outcome"), expected)
 
 
 def test_a_source_without_exports_fails(spark, tmp_path):
