@@ -22,7 +22,8 @@ def missing_records(area: StagingArea, records: DataFrame) -> DataFrame:
     settled_earlier = area.decided_records().join(refusals, batch, "left_semi")
     refused = refused.join(settled_earlier, "record_id", "left_anti")
     columns = ["record_id", *batch, "refusal", "csv_text"]
-    keyed = with_keys(inspect_records(refused), area.specs.values()).select(*columns, "key")
+    keyed = with_keys(inspect_records(refused), area.specs.values())
+    keyed = keyed.select(*columns, "key", "key_hashes")
     keyed, found = materialize_measured(keyed, records=F.count("*"))
     staged = staged_keys(area, area.specs, keyed, found["records"]).distinct()
     missing = lookup(keyed, staged, "key", "left_anti")

@@ -5,7 +5,7 @@ Everything here works on streams too.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -58,16 +58,18 @@ def readable_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     return parse_records(records, spec).where(f"status = '{OK}'").drop("status", "csv_text")
 
 
-def inspect_records(records: DataFrame) -> DataFrame:
-    """Check the records of all tables in one pass, adding a ``status`` and two arrays.
+def inspect_records(
+    records: DataFrame, specs: Collection[TableSpec] = TABLES.values()
+) -> DataFrame:
+    """Check the records of all given tables in one pass, adding a ``status`` and two arrays.
 
     ``fields`` are as ``with_fields`` gives them. ``values`` are the typed values written out in one
     plain form, so that equal values are equal text; a field that is missing or unfit gives null.
     """
-    kinds = per_table(lambda spec: _text_array(spec.types.values()))
+    kinds = per_table(lambda spec: _text_array(spec.types.values()), specs)
     cases = " ".join(
         f"WHEN '{kind}' THEN string({csv_fields.field_value('field', kind)})"
-        for kind in sorted({kind for spec in TABLES.values() for kind in spec.types.values()})
+        for kind in sorted({kind for spec in specs for kind in spec.types.values()})
     )
     values = f"zip_with(fields, {kinds}, (field, kind) -> CASE kind {cases} END) AS values"
     status = f"""CASE WHEN NOT {IS_KNOWN_TABLE} THEN '{UNKNOWN_TABLE}'
