@@ -13,6 +13,8 @@ to all parts and ever more candidates, until none is left.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -32,8 +34,10 @@ from salesmart.llm.prefix_filter import (
     POSTING_TYPES,
     counter_of,
     earlier_candidates,
+    packed_by_cell,
     prefix_postings,
     rarity_levels,
+    unpacked_cells,
 )
 from salesmart.llm.tasks import (
     Batches,
@@ -51,12 +55,14 @@ from salesmart.storage.scratch import temporary_folder
 FIRST_CANDIDATES = 2
 CANDIDATE_GROWTH = 16
 MAX_REMEMBERED_LINES = 200_000
+TOKENS_PER_CELL = 100_000
+SLICES_PER_PACK = 16
 
 # Two 64-bit hashes name a line's text. The first is enough to propose candidates.
 _DIGEST = ["line", "line_check"]
-_WORD_SET = r"""array_except(
-    split(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), r'\s+'),
-    array(''))"""
+_LOWERED = f"""if(length(text) = octet_length(text),
+    lower(text), translate(text, '{ascii_uppercase}', '{ascii_lowercase}'))"""
+_WORD_SET = rf"array_except(split({_LOWERED}, r'\s+'), array(''))"
 
 
 def remove_similar_lines(
@@ -81,12 +87,11 @@ def remove_similar_lines(
         raise ValueError("min_percent must be above 0 and at most 100")
     lines = _lines(docs)
     with temporary_folder(docs.sparkSession, "lines") as folder:
-        levels = rarity_levels(_token_counts(docs, 1 << counter_bits))
-        postings = _postings(lines, levels, min_percent, group_rows)
+        postings = _postings(lines, _token_counts(docs, 1 << counter_bits), min_percent, group_rows)
         matched = _matched_lines(lines, postings, min_percent, group_rows, folder)
         places = stored(lines.drop("text"), folder)
         numbers = F.sort_array(F.collect_set("number")).alias(removed)
-        decisions = stored(_later_places(places, matched).groupBy(*KEY).agg(numbers))
+        decisions = stored(_later_places(places, matched, folder).groupBy(*KEY).agg(numbers))
 
     def staying(pieces: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), removed)
@@ -130,11 +135,13 @@ def _token_counts(docs: DataFrame, counters: int) -> np.ndarray:
     return sum_over_tasks(docs.select("text"), count, counters)
 
 
-def _postings(lines: DataFrame, levels: np.ndarray, percent: int, group_rows: int) -> DataFrame:
-    """A task posts a line again only if it finds it in an earlier place."""
-    shared = lines.sparkSession.sparkContext.broadcast(levels)
+def _postings(lines: DataFrame, counts: np.ndarray, percent: int, group_rows: int) -> DataFrame:
+    """Packed postings. A task posts a line again only if it finds it in an earlier place."""
+    shared = lines.sparkSession.sparkContext.broadcast(rarity_levels(counts))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = max(int(counts.sum()) // TOKENS_PER_CELL, 8 * partitions)
 
-    def post(batches: Batches) -> Iterator[Columns]:
+    def post(batches: Batches) -> Iterator[np.ndarray]:
         earliest: dict[int, tuple[int, int]] = {}
         for batch in slices(batches):
             if len(earliest) > MAX_REMEMBERED_LINES:
@@ -148,23 +155,25 @@ def _postings(lines: DataFrame, levels: np.ndarray, percent: int, group_rows: in
             if new:
                 yield prefix_postings(batch.take(new), shared.value, percent, group_rows)
 
+    def pack(batches: Batches) -> Iterator[Columns]:
+        posted = post(batches)
+        while some := list(islice(posted, SLICES_PER_PACK)):
+            yield packed_by_cell(some, cells)
+
     wanted = ["doc", "number", "line", "text"]
-    return map_partitions(lines.select(*wanted), post, ddl(POSTING_TYPES))
+    return map_partitions(lines.select(*wanted), pack, "cell bigint, postings binary")
 
 
 def _matched_lines(
     lines: DataFrame, postings: DataFrame, percent: int, group_rows: int, folder: str
 ) -> DataFrame:
     """The digests of all lines whose first place comes after that of a different, similar line."""
-    roles = {"probe": F.lit(True), "indexed": F.lit(True), "visits_all": F.lit(False)}
     limit = FIRST_CANDIDATES
-    searched = stored(_search(_by_group(postings).withColumns(roles), percent, limit), folder)
-    named = searched.select(F.explode(F.array_append("partners", F.col("line"))).alias("line"))
-    involved = lines.join(stored_keys(named.distinct(), folder), "line", "left_semi")
-    texts = stored(involved.select(*_DIGEST, "text").distinct(), folder)
+    searched = stored(_search(postings, "cell", percent, limit), folder)
+    texts = stored(_named_in(searched, lines, folder).select(*_DIGEST, "text").distinct(), folder)
     matched = []
     while True:
-        matched.append(stored(_verified(searched, texts, percent), folder))
+        matched.append(stored(_verified(searched, texts, percent, folder), folder))
         done = matched[-1].selectExpr("line", "true AS done")
         goes_on = F.expr("open AND done IS NULL")
         marked = searched.join(done, "line", "left").withColumn("probe", goes_on)
@@ -172,21 +181,25 @@ def _matched_lines(
         if not probes:
             return union_all(matched)
         limit *= CANDIDATE_GROWTH
-        regrouped = _by_group(_visit_all_parts(marked, group_rows))
-        searched = stored(_search(regrouped, percent, limit), folder)
+        regrouped = _visit_all_parts(marked, group_rows)
+        searched = stored(_search(regrouped, "group", percent, limit), folder)
+
 
+def _named_in(searched: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    named = searched.selectExpr("explode(array_append(partners, line)) AS line").distinct()
+    return lines.join(stored_keys(named, folder), "line", "left_semi")
 
-def _by_group(postings: DataFrame) -> DataFrame:
-    return postings.repartition("group").sortWithinPartitions("group")
 
+def _search(postings: DataFrame, key: str, percent: int, limit: int) -> DataFrame:
+    """Find candidates among postings that are packed by ``cell``, or plain and keyed by group."""
 
-def _search(postings: DataFrame, percent: int, limit: int) -> DataFrame:
     def search(batches: Batches) -> Iterator[Columns]:
-        for groups in whole_groups(batches, "group"):
-            yield earlier_candidates(groups, percent, limit)
+        for batch in whole_groups(batches, key):
+            for groups in unpacked_cells(batch) if key == "cell" else [batch]:
+                yield earlier_candidates(groups, percent, limit)
 
     types = POSTING_TYPES | {"partners": "array<bigint>", "open": "boolean"}
-    return map_partitions(postings, search, ddl(types))
+    return map_partitions(postings.repartition(key).sortWithinPartitions(key), search, ddl(types))
 
 
 def _visit_all_parts(postings: DataFrame, group_rows: int) -> DataFrame:
@@ -212,8 +225,9 @@ def _visit_all_parts(postings: DataFrame, group_rows: int) -> DataFrame:
     )
 
 
-def _verified(searched: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _verified(searched: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
     pairs = searched.select("line", F.explode("partners").alias("partner")).distinct()
+    texts = _named_in(searched.where("size(partners) > 0"), texts, folder)
     partners = texts.selectExpr("line AS partner", "text AS partner_text")
     return (
         never_broadcast(never_broadcast(pairs).join(texts, "line"))
@@ -232,10 +246,15 @@ def _verified(searched: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _later_places(places: DataFrame, matched: DataFrame) -> DataFrame:
+def _later_places(places: DataFrame, matched: DataFrame, folder: str) -> DataFrame:
     """All places of matched lines, and all but the first of the others."""
-    place = F.struct("doc", "number")
-    firsts = places.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    repeats = lookup(places, firsts.where("copies > 1"), _DIGEST).where(place > F.col("first"))
-    similar = places.join(matched, _DIGEST, "left_semi")
-    return union_all(rows.select(*KEY, "number") for rows in (repeats, similar))
+    tallies = (
+        places.selectExpr(*_DIGEST, "false AS matched")
+        .union(matched.selectExpr(*_DIGEST, "true"))
+        .groupBy(*_DIGEST)
+        .agg(F.expr("bool_or(matched) AS matched"), F.expr("count(*) AS mentions"))
+    )
+    doubtful = places.join(stored_keys(tallies.where("mentions > 1"), folder), _DIGEST)
+    firsts = doubtful.groupBy(*_DIGEST).agg(F.expr("min(struct(doc, number)) AS first"))
+    placed = doubtful.join(stored_keys(firsts, folder), _DIGEST)
+    return placed.where("matched OR struct(doc, number) > first")

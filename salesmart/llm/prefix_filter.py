@@ -9,11 +9,14 @@ No filter ever rejects a true match.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from salesmart.llm.ragged import Ragged, ranges, run_starts
-from salesmart.llm.words import word_hashes
+from salesmart.llm.words import mix, word_hashes
 
 # ``group`` is the token, with ``salt`` in its lowest bits where one token needs several groups.
 POSTING_TYPES = {
@@ -27,8 +30,14 @@ POSTING_TYPES = {
     "bits_low": "bigint",
     "bits_high": "bigint",
 }
+POSTING = np.dtype(
+    [(name, np.int32 if kind == "int" else np.int64) for name, kind in POSTING_TYPES.items()]
+)
 LEVELS_PER_DOUBLING = 4
-PAIRS_AT_ONCE = 1 << 17
+SHORTEST_WALK = 48
+PAIRS_AT_ONCE = 1 << 19
+
+_RAW_POSTING = np.dtype(f"V{POSTING.itemsize}")
 
 
 def rarity_levels(counts: np.ndarray) -> np.ndarray:
@@ -43,7 +52,7 @@ def counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:
 
 def prefix_postings(
     lines: pa.RecordBatch, levels: np.ndarray, percent: int, group_rows: int
-) -> list[np.ndarray]:
+) -> np.ndarray:
     """The postings of lines that are not blank, without those of tokens that occur only once.
 
     A token that occurs over ``group_rows`` times is salted by line, so that no group is larger.
@@ -66,7 +75,32 @@ def prefix_postings(
     groups = np.minimum(np.ceil(most_rows / group_rows), 2**30).astype(np.int64)[tokens >> 56]
     salt = np.where(groups > 1, 1 + line % groups, 0)
     group = tokens.view(np.int64) ^ salt
-    return [group, salt, line, doc, number, sizes[row], position, low[row], high[row]]
+    fields = [group, salt, line, doc, number, sizes[row], position, low[row], high[row]]
+    return np.asarray(np.rec.fromarrays(fields, dtype=POSTING))
+
+
+def packed_by_cell(postings: list[np.ndarray], cells: int) -> list[np.ndarray | pa.Array]:
+    """Deal groups into cells, and give each cell's number and its postings as one binary value.
+
+    Spark then shuffles and sorts a few large rows instead of very many tiny ones.
+    """
+    joined = np.concatenate([each.view(_RAW_POSTING) for each in postings])
+    cell = mix(joined.view(POSTING)["group"].view(np.uint64)) % np.uint64(cells)
+    order = np.argsort(cell.astype(np.min_scalar_type(cells)), kind="stable")
+    firsts = np.flatnonzero(run_starts(cell[order]))
+    bounds = POSTING.itemsize * np.append(firsts, len(order))
+    contents = Ragged(joined.take(order).view(np.uint8), bounds)
+    return [cell[order[firsts]], contents.to_binary()]
+
+
+def unpacked_cells(packed: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The postings of each cell among rows in order of cell. All are probes, and all indexed."""
+    rows = Ragged.from_binary(packed["postings"], POSTING)
+    firsts = np.flatnonzero(run_starts(packed["cell"].to_numpy()))
+    for cell in Ragged(rows.values, np.append(rows.bounds[firsts], len(rows.values))):
+        always = np.ones(len(cell), bool)
+        roles = {"probe": always, "indexed": always, "visits_all": ~always}
+        yield pa.record_batch({name: cell[name].copy() for name in POSTING_TYPES} | roles)
 
 
 def earlier_candidates(postings: pa.RecordBatch, percent: int, limit: int) -> list[pa.Array]:
@@ -76,33 +110,46 @@ def earlier_candidates(postings: pa.RecordBatch, percent: int, limit: int) -> li
     more candidates, in this group or under another salt. Postings that have no partner and that no
     open probe could need are left out.
     """
-    order = ["group", "size", "line", "doc", "number"]
-    postings = postings.sort_by([(name, "ascending") for name in order])
-    postings = postings.filter(run_starts(*(postings[name].to_numpy() for name in order[:3])))
+    postings = postings.take(_first_copies_by_size(postings))
     column = {name: np.asarray(postings[name]) for name in postings.schema.names}
     group = np.cumsum(run_starts(column["group"])) - 1
-    probes, partners = _sweep(group, column, percent, limit)
+    probes, partners, not_swept = _sweep(group, column, percent, limit)
 
     found = Ragged.from_owners(column["line"][partners], probes, len(group))
     salted = column["salt"] != 0
     is_open = (found.sizes > limit) | (salted & ~column["visits_all"])
-    needed = salted | (found.sizes > 0) | (np.bincount(group, is_open) > 0)[group]
-    first = found.where(ranges(0, found.sizes) < limit)
+    is_proposed = ranges(0, found.sizes) < limit
+    needed = salted | not_swept | (found.sizes > 0)
+    needed[partners[~is_proposed]] = True
+    first = found.where(is_proposed)
     columns = [*postings.select(list(POSTING_TYPES)).columns, first.to_lists(), pa.array(is_open)]
     return [each.filter(needed) for each in columns]
 
 
+def _first_copies_by_size(postings: pa.RecordBatch) -> np.ndarray:
+    """The row of each line's earliest posting in each group, by group and then by size."""
+    group, size, line, doc, number = (
+        postings[name].to_numpy() for name in ("group", "size", "line", "doc", "number")
+    )
+    group = pd.factorize(group)[0]
+    copy = pd.factorize(pd.factorize(line)[0] << 32 | group)[0]
+    repeated = np.flatnonzero(np.bincount(copy)[copy] > 1)
+    repeated = repeated[np.lexsort((number[repeated], doc[repeated], copy[repeated]))]
+    rows = np.delete(np.arange(len(copy)), repeated[~run_starts(copy[repeated])])
+    return rows[np.argsort((group << 32 | size)[rows], kind="stable")]
+
+
 def _sweep(
     group: np.ndarray, column: dict[str, np.ndarray], percent: int, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of row numbers that pass all filters, in order of the probe's.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of row numbers that pass all filters, by probe, and the rows that a probe left out.
 
-    Each probe walks the rows of fitting size in growing strides, and stops when it has more than
-    ``limit`` candidates. A group of lines that all match thus takes nearly linear time.
+    Each probe walks the rows of fitting size in growing strides. A long walk ends when it has more
+    than ``limit`` candidates, so a group of lines that all match takes nearly linear time.
     """
     size = column["size"].astype(np.int64)
     # Of a signed number, numpy would count the bits of its absolute value.
-    low, high = (column[name].view(np.uint64) for name in ("bits_low", "bits_high"))
+    bitmaps = [column[name].view(np.uint64) for name in ("bits_low", "bits_high")]
     # The largest partner with which the tokens from this position on could overlap enough.
     reach = (size - column["position"]) * (100 + percent) // percent - size
     most_differing = np.minimum((size + reach) * (100 - percent) // (100 + percent), 128)
@@ -111,26 +158,32 @@ def _sweep(
     stop = np.searchsorted(by_size, group << 32 | reach, side="right")
     active = np.flatnonzero(column["probe"] & (cursor < stop))
     counts, pairs, stride = np.zeros(len(size), np.int64), [np.empty((2, 0), np.int64)], 8
+    may_end_at = cursor + SHORTEST_WALK
     while len(active):
         stride = min(2 * stride, max(PAIRS_AT_ONCE // len(active), 1))
         steps = np.minimum(stop[active] - cursor[active], stride)
         x, y = np.repeat(active, steps), ranges(cursor[active], steps)
-        differing = np.bitwise_count(low[x] ^ low[y]) + np.bitwise_count(high[x] ^ high[y])
-        near = np.flatnonzero(differing <= most_differing[x])
-        x, y, differing = x[near], y[near], differing[near].astype(np.int64)
+        differing = np.zeros(len(x), np.uint8)
+        for bits in bitmaps:
+            differing += np.bitwise_count(bits.take(x) ^ bits.take(y))
+            near = np.flatnonzero((differing <= most_differing.take(x)) & (x != y))
+            x, y, differing = x[near], y[near], differing[near]
         passes = (
             column["indexed"][y]
             & (size[x] <= reach[y])
-            & (differing * (100 + percent) <= (size[x] + size[y]) * (100 - percent))
+            & (differing <= (size[x] + size[y]) * (100 - percent) // (100 + percent))
             & _precedes(y, x, [column[name] for name in ("doc", "number", "line")])
         )
         pairs.append(np.stack([x[passes], y[passes]]))
         np.add.at(counts, x[passes], 1)
         cursor[active] += steps
-        active = active[(cursor[active] < stop[active]) & (counts[active] <= limit)]
+        has_enough = (counts[active] > limit) & (cursor[active] >= may_end_at[active])
+        active = active[(cursor[active] < stop[active]) & ~has_enough]
     probes, partners = np.concatenate(pairs, axis=1)
     order = np.argsort(probes, kind="stable")
-    return probes[order], partners[order]
+    ended_early = column["probe"] & (cursor < stop)
+    opened, closed = (np.bincount(at[ended_early], None, len(size) + 1) for at in (cursor, stop))
+    return probes[order], partners[order], np.cumsum(opened - closed)[:-1] > 0
 
 
 def _precedes(first: np.ndarray, second: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:

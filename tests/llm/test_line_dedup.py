@@ -8,7 +8,13 @@ import pytest
 
 from salesmart.llm import frames, line_dedup
 from salesmart.llm.line_dedup import drop_similar_lines, remove_similar_lines
-from salesmart.llm.prefix_filter import POSTING_TYPES, earlier_candidates, prefix_postings
+from salesmart.llm.prefix_filter import (
+    POSTING_TYPES,
+    earlier_candidates,
+    packed_by_cell,
+    prefix_postings,
+    unpacked_cells,
+)
 from tests.llm.corpus import collected, documents, edited, in_order, prose, with_odd_rows, words_of
 
 
@@ -33,16 +39,22 @@ def brute_force(rows, percent):
         yield doc_id, text and "\n".join(left), removed
 
 
-def candidates_of(lines, percent, limit):
-    """Each line's candidates, and whether any line has more."""
+def candidates_of(lines, percent, limit, then=None):
+    """Each line's candidates from one or two searches, and whether any line has more."""
     numbers = np.arange(len(lines))
     batch = pa.record_batch({"text": lines, "line": numbers, "doc": numbers, "number": numbers})
-    columns = dict(zip(POSTING_TYPES, prefix_postings(batch, np.ones(8, np.uint8), percent, 100)))
-    always = np.ones(len(columns["line"]), bool)
-    roles = dict.fromkeys(["probe", "indexed", "visits_all"], always)
-    found = earlier_candidates(pa.record_batch(columns | roles), percent, limit)
-    rows = zip(found[2].to_pylist(), found[-2].to_pylist())
-    return {(line, other) for line, others in rows for other in others}, any(found[-1].to_pylist())
+    packed = packed_by_cell([prefix_postings(batch, np.ones(8, np.uint8), percent, 100)], cells=1)
+    [postings] = unpacked_cells(pa.record_batch(packed, names=["cell", "postings"]))
+    pairs = set()
+    for most in filter(None, (limit, then)):
+        *columns, partners, is_open = earlier_candidates(postings, percent, most)
+        left = dict(zip(POSTING_TYPES, columns))
+        rows = zip(left["line"].to_pylist(), partners.to_pylist())
+        pairs |= {(line, other) for line, others in rows for other in others}
+        always = np.ones(len(is_open), bool)
+        roles = {"probe": is_open, "indexed": always, "visits_all": always}
+        postings = pa.record_batch(left | roles)
+    return pairs, any(is_open.to_pylist())
 
 
 @pytest.mark.parametrize("percent", [35, 50, 80, 90, 100])
@@ -68,6 +80,14 @@ def test_a_family_of_similar_lines_does_not_yield_all_its_pairs():
     assert len(found) < 2000 * 15 and is_open
 
 
+def test_postings_that_are_left_out_hide_no_candidate():
+    draw = random.Random(2)
+    originals = [prose(draw, size, "south") for size in (8, 12, 20)]
+    lines = [edited(draw, draw.choice(originals), draw.randint(1, 3)) for _ in range(600)]
+    all_at_once, _ = candidates_of(lines, 70, limit=600)
+    assert candidates_of(lines, 70, limit=1, then=600)[0] == all_at_once
+
+
 def test_the_result_is_that_of_brute_force_even_with_tiny_groups(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(line_dedup, "FIRST_CANDIDATES", 1)
