@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.storage.scratch import materialize_measured
@@ -67,22 +68,27 @@ def join_by_document(docs: DataFrame, decisions: DataFrame, how: str = "left") -
     )
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write in the block free the shuffle files that it took, when it ends.
+
+    Nothing reads them again. Left alone, those of all steps would fill the disks together.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def stored_and_counted(
     rows: DataFrame, folder: str | None = None, counted: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """Write rows to the shared folder, counting all of them or those that meet a condition.
-
-    The shuffle files that it took to compute them are freed, since nothing reads them again. Left
-    alone, those of all steps would fill the disks together.
-    """
+    """Write rows to the shared folder, counting all of them or those that meet a condition."""
     count = F.count("*") if counted is None else F.count_if(counted)
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         written, measured = materialize_measured(rows, folder, rows_written=count)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
     return written, measured["rows_written"]
 
 

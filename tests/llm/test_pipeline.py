@@ -1,12 +1,15 @@
-"""The whole pipeline on planted cases."""
+"""The pipeline and its stages on made-up documents with planted cases."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import SYLLABLES, edited, prose
+from tests.llm.corpus import SYLLABLES, collected, documents, edited, in_order, prose, with_odd_rows
 
 DRAW = random.Random(0)
 QUESTION = prose(DRAW, 14)
@@ -21,10 +24,14 @@ SCHEMA = pa.schema(
 )
 
 
+def write_benchmark(folder):
+    pq.write_table(pa.table({"item_id": [1], "text": [QUESTION]}), folder / "benchmark.parquet")
+
+
 def run(spark, folder, rows):
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
     pq.write_table(table, folder / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": [QUESTION]}), folder / "benchmark.parquet")
+    write_benchmark(folder)
     return corpus_pipeline.run(spark, str(folder))
 
 
@@ -53,3 +60,19 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert run(spark, tmp_path, []).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_every_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, stage):
+    write_benchmark(tmp_path)
+    rows = with_odd_rows([prose(DRAW, size) for size in (20, 30, 40, 50_000)])
+    docs = documents(spark, rows, "score", "n_tokens").withColumn("seen", F.current_timestamp())
+    result = stage(spark, docs, str(tmp_path))
+    gone = {
+        "language_id": [row for row in rows if not (row[1] or "").strip()],
+        "line_dedup": [row for row in rows if row[0] is None and len(row[1] or "") > 100],
+    }
+    gone["near_dedup"] = [*gone["line_dedup"], max(rows, key=rows.count)]
+    expected = Counter(rows) - Counter(gone.get(name))
+    assert collected(result, "doc_id", "text") == in_order(expected.elements())
+    assert name == "byte_pair_encoding" or result.dtypes == docs.dtypes
