@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.byte_pairs import encode_documents
 from salesmart.llm.decontamination import drop_contaminated
-from salesmart.llm.frames import stored
+from salesmart.llm.frames import freeing_shuffles
 from salesmart.llm.language_id import keep_identified, train_language_network
 from salesmart.llm.line_dedup import drop_similar_lines
 from salesmart.llm.near_duplicates import drop_near_duplicates
 from salesmart.llm.queries import RANKS_FILE, read_corpus_table, tokenizer_file
 from salesmart.operators.partitioning import on_all_cores
+from salesmart.storage.scratch import LoopState
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and ``lossless``: whether the ids decode to the text."""
+    """Add ``token_ids``, ``n_tokens``, and ``lossless``: whether the ids decode to the text.
+
+    Columns of those names are replaced, and one called ``decoded`` is dropped.
+    """
     encoded = encode_documents(docs, tokenizer_file(RANKS_FILE), decode=True)
     original = F.coalesce("text", F.lit("")).cast("binary")
     return encoded.withColumn("lossless", F.col("decoded") == original).drop("decoded")
@@ -60,8 +64,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written as Parquet to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``. Each is written as Parquet, in place of the one before."""
+    docs, written = read_corpus_table(spark, sf_dir, "documents"), LoopState()
+    with freeing_shuffles(spark):
+        for _, stage in STAGES:
+            docs = written.advance(stage(spark, docs, sf_dir))
     return docs
