@@ -1,8 +1,9 @@
 """Find benchmark passages in documents with an Aho-Corasick automaton.
 
 Texts are normalised to words: A-Z in lower case, split at all other ASCII characters but digits.
-The automaton's alphabet is the benchmark's words, one character each, which makes it and the
-scan six times shorter than over letters. Every document is scanned once, and never shuffled.
+Each word is then spelled as the three digits of its number in the benchmark's vocabulary, which
+keeps the scan short and the automaton's nodes narrow. Every document is scanned once, and never
+shuffled.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from salesmart.operators.ranking import with_totals_before
 
 SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# An automaton takes about 400 bytes for each benchmark word.
-MAX_AUTOMATON_WORDS = 500_000
+# An automaton takes about a kilobyte for each benchmark word.
+MAX_AUTOMATON_WORDS = 200_000
+DIGITS = 3
 
 RESULT_TYPES = {
     "n_words": "bigint",
@@ -34,8 +36,6 @@ RESULT_TYPES = {
     "hit_words": SPANS_TYPE,
     "hit_spans": SPANS_TYPE,
 }
-# Word characters start above the surrogates, which leaves room for a million of them.
-_UNKNOWN_WORD = 0xE000
 
 
 class PassageMatcher:
@@ -43,15 +43,17 @@ class PassageMatcher:
 
     def __init__(self, item_ids: list[str | None], texts: pa.Array, window: int) -> None:
         words = Words.of(Ragged.from_binary(texts), SEPARATORS)
-        self._alphabet = words.spellings().unique()
+        self._vocabulary = words.spellings().unique()
+        self._digits = _digit_strings(len(self._vocabulary) + 1)
+        width = DIGITS * window
         holders: dict[str, set[str | None]] = {}
         for item_id, item in zip(item_ids, self._as_strings(words)):
-            for start in range(max(len(item) - window, 0) + 1 if item else 0):
-                holders.setdefault(item[start : start + window], set()).add(item_id)
+            for start in range(0, max(len(item) - width, 0) + 1 if item else 0, DIGITS):
+                holders.setdefault(item[start : start + width], set()).add(item_id)
         numbers: dict[tuple[int, frozenset], int] = {}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for passage, items in holders.items():
-            meaning = (len(passage), frozenset(items - {None}))
+            meaning = (len(passage) // DIGITS, frozenset(items - {None}))
             self._automaton.add_word(passage, numbers.setdefault(meaning, len(numbers)))
         self._automaton.make_automaton()
         self._lengths = np.array([length for length, _ in numbers])
@@ -63,12 +65,20 @@ class PassageMatcher:
             if found := list(self._automaton.iter(text)):
                 last, number = np.array(found).T
                 items = set().union(*(self._items[each] for each in np.unique(number)))
-                yield row, last + 1 - self._lengths[number], last + 1, items
+                ends = (last + 1) // DIGITS
+                yield row, ends - self._lengths[number], ends, items
 
     def _as_strings(self, words: Words) -> Iterator[str]:
-        places = pc.index_in(words.spellings(), self._alphabet).fill_null(-1).to_numpy()
-        characters = Ragged((places + _UNKNOWN_WORD + 1).astype("<u4"), words.bounds)
-        return (text.tobytes().decode("utf-32-le") for text in characters)
+        places = pc.index_in(words.spellings(), self._vocabulary).fill_null(-1).to_numpy()
+        characters = Ragged(self._digits.take(places, axis=0).ravel(), DIGITS * words.bounds)
+        return (text.tobytes().decode("utf-16-le") for text in characters)
+
+
+def _digit_strings(count: int) -> np.ndarray:
+    """Spell so many numbers. Each digit has characters of its own, so no match starts mid-word."""
+    base = int(count ** (1 / DIGITS)) + 1
+    places = np.arange(DIGITS)
+    return (1 + base * places + np.arange(count)[:, None] // base**places % base).astype("<u2")
 
 
 def find_contamination(
