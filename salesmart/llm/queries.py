@@ -21,7 +21,7 @@ from salesmart.llm.near_duplicates import near_duplicate_groups
 from salesmart.llm.neighbours import nearest_neighbours
 from salesmart.llm.passages import remove_repeated_passages
 from salesmart.llm.personal_data import find_personal_data
-from salesmart.llm.token_files import PLACE, read_token_files, read_token_index, write_token_files
+from salesmart.llm.token_files import read_token_files, with_starts, write_token_files
 from salesmart.operators.partitioning import on_all_cores
 from salesmart.sources.tables import parquet_path
 from salesmart.storage.scratch import new_folder
@@ -111,12 +111,8 @@ def token_file_contents(
     tokenizer = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
     write_token_files(_documents(spark, folder), output, tokenizer)
     decoded = read_token_files(spark, output, packed=True)
-    checksums = decoded.select(*PLACE, F.crc32("token_ids").alias("ids_crc32"))
-    return (
-        read_token_index(spark, output)
-        .join(checksums, PLACE)
-        .select("doc_id", "start", "n_tokens", "ids_crc32")
-    )
+    checksums = decoded.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return with_starts(checksums, output).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

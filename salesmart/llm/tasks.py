@@ -31,6 +31,7 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # The arrays derived from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 VECTOR_PART = 2048
+PART_SCHEMA = "part int, places array<int>, amounts array<double>"
 
 _PACKAGE = Path(__file__).parents[1]
 _shipping = Lock()
@@ -108,19 +109,22 @@ def whole_groups(batches: Batches, key: str) -> Batches:
 def sum_over_tasks(
     rows: DataFrame, measure: Callable[[Batches], np.ndarray], size: int
 ) -> np.ndarray:
-    """Add up one vector of a fixed size from every task.
+    """Add up one vector of a fixed size from every task."""
+    parts = map_partitions(rows, lambda batches: [in_parts(measure(batches))], PART_SCHEMA)
+    return sum_of_parts(parts, size)
+
+
+def in_parts(vector: np.ndarray) -> Columns:
+    """The entries of a vector that are not zero, as rows of ``PART_SCHEMA``."""
+    places = np.flatnonzero(vector)
+    firsts = np.flatnonzero(run_starts(places // VECTOR_PART))
+    bounds = np.append(firsts, len(places))
+    lists = [Ragged(values, bounds).to_lists() for values in (places, vector[places])]
+    return [places[firsts] // VECTOR_PART, *lists]
 
-    The vectors are cut into parts and summed on the executors, so that the application receives
-    each entry once, however many tasks there are.
-    """
-    schema = "part int, places array<int>, amounts array<double>"
 
-    def in_parts(vector: np.ndarray) -> Iterator[Columns]:
-        places = np.flatnonzero(vector)
-        firsts = np.flatnonzero(run_starts(places // VECTOR_PART))
-        bounds = np.append(firsts, len(places))
-        lists = [Ragged(values, bounds).to_lists() for values in (places, vector[places])]
-        yield [places[firsts] // VECTOR_PART, *lists]
+def sum_of_parts(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum parts on the executors, so that the application receives each entry only once."""
 
     def added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(size)
@@ -128,10 +132,8 @@ def sum_over_tasks(
             np.add.at(total, *(batch[name].flatten().to_numpy() for name in ("places", "amounts")))
         return total
 
-    parts = map_partitions(rows, lambda batches: in_parts(measure(batches)), schema)
-    sums = map_partitions(
-        parts.repartition("part"), lambda batches: in_parts(added(batches)), schema
-    )
+    by_part = parts.repartition("part")
+    sums = map_partitions(by_part, lambda batches: [in_parts(added(batches))], PART_SCHEMA)
     return added(sums.toArrow().to_batches())
 
 

@@ -6,8 +6,8 @@ splits the files on any file system; the ids themselves are Huffman coded.
 ``code``       One row: ``block_ids``, and ``lengths``, the code length of every id.
 ``documents``  ``doc_id``, ``n_tokens``, the coded ``bits`` and their ``checkpoints``. Files in
                the order of their names hold the documents in ascending order.
-``index``      ``file`` and ``row`` of each ``doc_id``, and ``start``, the ids before it. It is
-               written last, and so marks the folder as complete.
+``index``      Each ``file`` with its ``first_doc_id``, its ``n_tokens``, and ``start``, the ids
+               before it. It is written last, and so marks the folder as complete.
 """
 
 from __future__ import annotations
@@ -27,13 +27,19 @@ from salesmart.llm.frames import stored
 from salesmart.llm.huffman import CanonicalCode, limited_code_lengths
 from salesmart.llm.pieces import ID_TYPE, PieceEncoder
 from salesmart.llm.ragged import Ragged, bounds_of
-from salesmart.llm.tasks import Batches, Columns, slices, sum_over_tasks, with_computed
-from salesmart.operators.ranking import with_totals_before
+from salesmart.llm.tasks import (
+    PART_SCHEMA,
+    Batches,
+    Columns,
+    in_parts,
+    map_partitions,
+    slices,
+    sum_of_parts,
+    with_computed,
+)
 from salesmart.sources.literals import literal_rows
 from salesmart.storage.scratch import temporary_folder
 
-PLACE = ["file", "row"]
-
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and number the others from 256.
 _VISIBLE = np.array([chr(value).isprintable() and chr(value) != " " for value in range(256)])
 _BYTE_ALPHABET = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
@@ -106,36 +112,43 @@ def write_token_files(
     narrow = np.min_scalar_type(size - 1)
     encoder = spark.sparkContext.broadcast(tokenizer.encoder())
 
-    def tokenize(texts: pa.Array) -> Columns:
-        ids = encoder.value(Ragged.from_binary(texts))
-        ended = np.insert(ids.values.astype(narrow), ids.bounds[1:], end_id)
-        return [Ragged(ended, bounds_of(ids.sizes + 1)).to_binary()]
-
-    def count(batches: Batches) -> np.ndarray:
+    def tokenize(batches: Batches) -> Iterator[Columns]:
+        """Rows with a document's ids, and at the end rows with the task's counts."""
         counts = np.zeros(size, np.int64)
-        for batch in slices(batches, "ids"):
-            counts += np.bincount(Ragged.from_binary(batch["ids"], narrow).values, minlength=size)
-        return counts
-
+        for batch in slices(batches):
+            ids = encoder.value(Ragged.from_binary(batch["text"]))
+            ended = np.insert(ids.values.astype(narrow), ids.bounds[1:], end_id)
+            counts += np.bincount(ended, minlength=size)
+            packed = Ragged(ended, bounds_of(ids.sizes + 1)).to_binary()
+            yield [batch["doc_id"], packed, *[[None] * len(batch)] * 3]
+        parts = in_parts(counts)
+        yield [*[[None] * len(parts[0])] * 2, *parts]
+
+    texts = docs.select("doc_id", "text")
+    tokenized = map_partitions(texts, tokenize, f"doc_id bigint, ids binary, {PART_SCHEMA}")
     with temporary_folder(spark, "coded") as coded_folder:
         with temporary_folder(spark, "ids") as ids_folder:
-            texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-            ids = with_computed(texts, tokenize, {"ids": "binary"}, drop=["text"])
-            ids = stored(ids, ids_folder)
-            lengths = limited_code_lengths(sum_over_tasks(ids, count, size), max_code_bits)
-            coded = stored(_coded(ids, CanonicalCode(lengths, block_ids), narrow), coded_folder)
-        settings = {"block_ids": block_ids, "lengths": lengths.tolist()}
-        code = literal_rows(spark, [settings], {"block_ids": "int", "lengths": "array<tinyint>"})
-        code.write.parquet(f"{folder}/code")
+            tokenized = stored(tokenized, ids_folder)
+            counts = sum_of_parts(tokenized.drop("ids").where("part IS NOT NULL"), size)
+            code = CanonicalCode(limited_code_lengths(counts, max_code_bits), block_ids)
+            ids = tokenized.where("part IS NULL").select("doc_id", "ids")
+            coded = stored(_coded(ids, code, narrow), coded_folder)
+        settings = {"block_ids": block_ids, "lengths": code.lengths.tolist()}
+        types = {"block_ids": "int", "lengths": "array<tinyint>"}
+        literal_rows(spark, [settings], types).write.parquet(f"{folder}/code")
         _in_order(coded).write.parquet(f"{folder}/documents", compression="none")
-    places = _read_documents(spark, folder).select(*PLACE, "doc_id", "n_tokens")
-    index = with_totals_before(places, [], PLACE, {"start": F.col("n_tokens")})
+    summary = ["min(doc_id) AS first_doc_id", "sum(n_tokens) AS n_tokens"]
+    files = _read_documents(spark, folder).groupBy("file").agg(*map(F.expr, summary))
+    # This window sees one row per file.
+    index = files.selectExpr("*", "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start")
     index.write.parquet(f"{folder}/index")
 
 
-def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``file``, ``row``, ``doc_id``, ``n_tokens`` and ``start``."""
-    return spark.read.parquet(f"{folder}/index")
+def with_starts(documents: DataFrame, folder: str) -> DataFrame:
+    """Add ``start``, the number of ids before it, to each row of whole files of a token folder."""
+    index = documents.sparkSession.read.parquet(f"{folder}/index").select("file", "start")
+    in_file = "sum(n_tokens) OVER (PARTITION BY file ORDER BY row) - n_tokens"
+    return documents.join(index, "file").withColumn("start", F.expr(f"start + {in_file}"))
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:

@@ -13,10 +13,9 @@ from salesmart.llm.huffman import CanonicalCode, limited_code_lengths
 from salesmart.llm.queries import TOKENIZER_FILE, tokenizer_file
 from salesmart.llm.ragged import Ragged
 from salesmart.llm.token_files import (
-    PLACE,
     LibraryTokenizer,
     read_token_files,
-    read_token_index,
+    with_starts,
     write_token_files,
 )
 from tests.llm.corpus import as_batch, documents, in_order, prose, with_odd_rows
@@ -86,7 +85,7 @@ def test_files_hold_all_ids_in_order_of_doc_id(spark, configure, tmp_path):
     rows = with_odd_rows([prose(draw, size) for size in [*range(1, 200, 9), 30_000]])
     write_token_files(documents(spark, rows, "ids", "bits", "file"), str(tmp_path), TOKENIZER)
 
-    found = sorted(read_token_files(spark, str(tmp_path)).collect())
+    found = sorted(with_starts(read_token_files(spark, str(tmp_path)), str(tmp_path)).collect())
     assert in_order((row.doc_id, row.token_ids) for row in found) == in_order(
         (doc_id, [*expected(text), 0]) for doc_id, text in rows
     )
@@ -94,14 +93,12 @@ def test_files_hold_all_ids_in_order_of_doc_id(spark, configure, tmp_path):
     assert [row.doc_id for row in found] == [*known, None, None, None]
     assert len({row.file for row in found}) > 1
     *starts, total = accumulate((len(row.token_ids) for row in found), initial=0)
-    index = read_token_index(spark, str(tmp_path)).select(*PLACE, "start")
-    assert [row.start for row in sorted(index.collect())] == starts
+    assert [row.start for row in found] == starts
     assert sum(file.stat().st_size for file in tmp_path.glob("documents/*.parquet")) < 1.2 * total
 
 
 def test_an_empty_folder_can_be_read_and_is_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), TOKENIZER)
-    assert read_token_files(spark, str(tmp_path)).collect() == []
-    assert read_token_index(spark, str(tmp_path)).collect() == []
+    assert with_starts(read_token_files(spark, str(tmp_path)), str(tmp_path)).collect() == []
     with pytest.raises(AnalysisException):
         write_token_files(documents(spark, []), str(tmp_path), TOKENIZER)
