@@ -54,6 +54,9 @@ def map_partitions(
                 for column, kind in zip(columns, arrow_schema.types, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(typed, schema=arrow_schema)
+        # The worker lives on, and should not carry this task's peak into the next stage.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
