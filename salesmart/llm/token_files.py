@@ -13,7 +13,7 @@ splits the files on any file system; the ids themselves are Huffman coded.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
