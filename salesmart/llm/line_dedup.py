@@ -181,7 +181,7 @@ def _matched_lines(
         if not probes:
             return union_all(matched)
         limit *= CANDIDATE_GROWTH
-        regrouped = _visit_all_parts(marked, group_rows)
+        regrouped = in_tiles(marked, group_rows)
         searched = stored(_search(regrouped, "group", percent, limit), folder)
 
 
@@ -202,24 +202,32 @@ def _search(postings: DataFrame, key: str, percent: int, limit: int) -> DataFram
     return map_partitions(postings.repartition(key).sortWithinPartitions(key), search, ddl(types))
 
 
-def _visit_all_parts(postings: DataFrame, group_rows: int) -> DataFrame:
-    """Deal the postings of the probes' tokens into parts afresh, and send each probe to all."""
+def in_tiles(postings: DataFrame, group_rows: int) -> DataFrame:
+    """Regroup the postings of the probes' tokens, so that each probe meets each of them once.
+
+    A token's postings are dealt into parts and its probes into blocks, of about ``group_rows``
+    each. A group is one part with one block, so it stays small however hot the token is.
+    """
     plain = [name for name in POSTING_TYPES if name not in ("group", "salt")]
-    token, any_probe = F.expr("`group` ^ salt AS token"), F.bool_or("probe").alias("probe")
-    marked = postings.groupBy(token, *plain).agg(any_probe)
-    parts = F.ceil(F.count("*") / group_rows).alias("parts")
-    sizes = marked.groupBy("token").agg(parts, any_probe).where("probe").drop("probe")
-    home = "pmod(line, parts)"
+    token = F.expr("`group` ^ salt AS token")
+    marked = postings.groupBy(token, *plain).agg(F.bool_or("probe").alias("probe"))
+    sizes = marked.groupBy("token").agg(
+        F.ceil(F.count("*") / group_rows).alias("parts"),
+        F.ceil(F.count_if("probe") / group_rows).alias("blocks"),
+    )
+    of_part = "sequence(part * blocks, (part + 1) * blocks - 1)"
+    of_block = "sequence(block, parts * blocks - 1, blocks)"
     return (
-        lookup(marked, sizes, "token")
-        .selectExpr("*", f"explode(if(probe, sequence(0, parts - 1), array({home}))) AS part")
-        .withColumn("salt", F.expr("int(if(parts > 1, part + 1, 0))"))
+        lookup(marked, sizes.where("blocks > 0"), "token")
+        .selectExpr("*", "pmod(line, parts) AS part", "pmod(line, blocks) AS block")
+        .selectExpr("*", f"explode(array_union({of_part}, if(probe, {of_block}, array()))) AS tile")
+        .withColumn("salt", F.expr("int(if(parts > 1, tile + 1, 0))"))
         .selectExpr(
             "token ^ salt AS `group`",
             "salt",
             *plain,
-            "probe",
-            f"part = {home} AS indexed",
+            "probe AND tile % blocks = block AS probe",
+            "tile DIV blocks = part AS indexed",
             "true AS visits_all",
         )
     )

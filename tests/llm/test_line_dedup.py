@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from salesmart.llm import frames, line_dedup
-from salesmart.llm.line_dedup import drop_similar_lines, remove_similar_lines
+from salesmart.llm.line_dedup import drop_similar_lines, in_tiles, remove_similar_lines
 from salesmart.llm.prefix_filter import (
     POSTING_TYPES,
     earlier_candidates,
@@ -114,3 +114,30 @@ def test_a_removed_line_still_condemns_later_ones_and_emptied_documents_go(spark
     kept = drop_similar_lines(docs)
     assert kept.columns == docs.columns
     assert collected(kept, "doc_id", "text") == [rows[0], (3, "new"), *rows[3:], (6, "same")]
+
+
+def test_the_probes_of_a_hot_token_meet_all_its_postings_once_in_small_groups(spark):
+    hot, rare, settled = 1 << 40, 2 << 40, 3 << 40
+    unused = ["doc", "number", "size", "position", "bits_low", "bits_high"]
+    postings = spark.range(320).selectExpr(
+        f"if(id < 300, {hot}, if(id < 310, {rare}, {settled})) AS `group`",
+        "0 AS salt",
+        "id AS line",
+        "id < 310 AND id % 7 != 0 AS probe",
+        *(f"0 AS {name}" for name in unused),
+    )
+    groups = {}
+    for row in in_tiles(postings, group_rows=16).collect():
+        groups.setdefault(row.group, []).append(row)
+
+    assert max(map(len, groups.values())) <= 2 * 16
+    met = [
+        (probe.line, other.line)
+        for rows in groups.values()
+        for probe in rows
+        for other in rows
+        if probe.probe and other.indexed
+    ]
+    tokens = [range(300), range(300, 310)]
+    wanted = [(one, other) for lines in tokens for one in lines if one % 7 for other in lines]
+    assert sorted(met) == wanted
