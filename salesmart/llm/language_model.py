@@ -46,6 +46,7 @@ SMOOTHING = 0.5
 # A spelling is a word's first two bytes, and whether it ends a sentence.
 SPELLINGS = 1 << 17
 END_SPELLING = -1
+SPELLING_SYMBOLS = 512
 EXCERPT_CHARS = 1000
 TRAINING_LANES = 1000
 # Long documents are scored fastest beside many others.
@@ -93,8 +94,8 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    units: int = 8,
-    symbols: int = 128,
+    units: int = 32,
+    symbols: int = 4096,
     broadcast_words: int = 400_000,
     warm_up_rows: int = 2000,
     seed: int = 0,
@@ -225,11 +226,12 @@ def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
 def _lexicon(
     common: pa.Table, spelling_masses: np.ndarray, documents: int, symbols: int
 ) -> Lexicon:
-    """Give half of the symbols to the commonest words and half to the commonest spellings."""
+    """Give at most half of the symbols to the commonest spellings, and the rest to words."""
+    for_spellings = min(symbols // 2, SPELLING_SYMBOLS)
     words, spellings, counts = (common[name].to_numpy() for name in ("word", "spelling", "count"))
-    word_masses = counts[: symbols // 2 - 1] + SMOOTHING
+    word_masses = counts[: symbols - for_spellings - 1] + SMOOTHING
     shared = spelling_masses - np.bincount(spellings[: len(word_masses)], word_masses, SPELLINGS)
-    chosen = np.argsort(-shared, kind="stable")[: min(symbols // 2 - 1, np.count_nonzero(shared))]
+    chosen = np.argsort(-shared, kind="stable")[: min(for_spellings - 1, np.count_nonzero(shared))]
     groups = np.full(SPELLINGS, len(chosen))
     groups[chosen] = np.arange(len(chosen))
     masses = np.append(word_masses, np.bincount(groups, shared) + SMOOTHING)

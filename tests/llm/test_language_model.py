@@ -72,3 +72,18 @@ def test_a_model_of_an_empty_table_knows_no_token(spark):
     assert score_documents(empty, blank).collect() == []
     [row] = score_documents(documents(spark, [(1, "two words")]), blank).collect()
     assert row == pytest.approx((1, 3, 0, 0, 3 * math.log10(0.5)))
+
+
+def test_the_default_model_learns_what_follows_each_of_a_thousand_words(spark):
+    # Made-up words that all begin alike, so that their spelling tells nothing.
+    draw = random.Random(1)
+
+    def pairs(shift):
+        numbers = draw.choices(range(500), k=50)
+        return " ".join(f"wo{number} wo{500 + (number + shift) % 500}" for number in numbers)
+
+    trained = train_language_model(documents(spark, [(n, pairs(0)) for n in range(1500)]))
+    held_out = documents(spark, [(0, pairs(0)), (1, pairs(1))])
+    right, wrong = sorted(score_documents(held_out, trained).collect())
+    assert right.score > right.base_score + 50
+    assert wrong.score < wrong.base_score
