@@ -13,34 +13,39 @@ from salesmart.functions.money import (
     tentative_line_pips,
     tentative_sum,
 )
+from salesmart.operators.partitioning import in_bounded_tasks
 from salesmart.sources.tables import Location, read_tables
 from salesmart.storage.scratch import new_folder
 from salesmart.storage.table import StoredTable
 
 
-def priced_lines(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def priced_lines(
+    headers: DataFrame, lines: DataFrame, products: DataFrame, bounded: bool = False
+) -> DataFrame:
     """Every line whose order exists, with its month, parties, product ids and ``revenue_pips``.
 
     Lines of unknown products stay, with ``product_known`` false. Lines are priced first, so that
     the joins move one number instead of three. Both joins are many-to-one with a plain scan on the
-    other side, which lets adaptive execution split a hot order or product.
+    other side, which lets adaptive execution split a hot order or product. With ``bounded``, the
+    lines are counted first, and no task joins and sums more of them as the table grows.
     """
     orders = headers.select("order_id", order_month(), "customer_id", "employee_id")
     catalogue = products.selectExpr("product_id", "supplier_id", "category_id", "true AS listed")
-    return (
-        lines.withColumn("revenue_pips", tentative_line_pips())
-        .join(orders, "order_id")
-        .join(catalogue, "product_id", "left")
-        .selectExpr(
-            *lines.columns,
-            "month",
-            "customer_id",
-            "employee_id",
-            "listed IS NOT NULL AS product_known",
-            "supplier_id",
-            "category_id",
-            confirmed("revenue_pips"),
-        )
+    priced = lines.withColumn("revenue_pips", tentative_line_pips())
+
+    def joined(some_lines: DataFrame) -> DataFrame:
+        return some_lines.join(orders, "order_id").join(catalogue, "product_id", "left")
+
+    sales = in_bounded_tasks(priced, ["order_id"], joined) if bounded else joined(priced)
+    return sales.selectExpr(
+        *lines.columns,
+        "month",
+        "customer_id",
+        "employee_id",
+        "listed IS NOT NULL AS product_known",
+        "supplier_id",
+        "category_id",
+        confirmed("revenue_pips"),
     )
 
 
@@ -66,7 +71,8 @@ def dated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def read_priced_lines(spark: SparkSession, location: Location) -> DataFrame:
     """``priced_lines`` of the staged tables at a location."""
-    return priced_lines(*read_tables(spark, location, "order_headers", "order_details", "products"))
+    tables = read_tables(spark, location, "order_headers", "order_details", "products")
+    return priced_lines(*tables, bounded=True)
 
 
 def read_priced_orders(spark: SparkSession, location: Location, how: str = "inner") -> DataFrame:
