@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import as_money, line_pips, money_sum
 from salesmart.operators.joins import all_present, lookup, union_all
+from salesmart.operators.partitioning import in_bounded_tasks
 from salesmart.operators.ranking import lower_medians
 from salesmart.schema import TABLES
 from salesmart.sources.tables import Location, read_table, read_tables
@@ -75,20 +76,18 @@ def double_counted_lines(spark: SparkSession, location: Location) -> DataFrame:
     lines = read_table(spark, location, "order_details")
     pair = ["order_id", "product_id"]
     counted = line_pips() * F.col("copies")
-    return (
-        lines.where(all_present(pair))
-        .groupBy(*lines.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*pair)
-        .agg(
+
+    def totals(some_lines: DataFrame) -> DataFrame:
+        versions = some_lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+        return versions.groupBy(*pair).agg(
             F.sum("copies").alias("line_count"),
             F.count("*").alias("versions"),
             F.when(F.count("*") == 1, "repeat").otherwise("correction").alias("kind"),
             money_sum(counted).alias("counted_revenue"),
             as_money(F.sum(counted) - F.max(line_pips())).alias("excess_revenue"),
         )
-        .where("line_count > 1")
-    )
+
+    return in_bounded_tasks(lines.where(all_present(pair)), pair, totals).where("line_count > 1")
 
 
 def line_price_outliers(
