@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
+from salesmart.operators.partitioning import in_bounded_tasks
 from salesmart.operators.ranking import with_position
 from salesmart.storage.scratch import materialize, materialize_measured
 
@@ -22,7 +23,8 @@ def apportion(
     larger ones are ranked across tasks.
     """
     rows = materialize(rows)
-    sizes = rows.groupBy(group).agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
+    measures = [F.count("*").alias("size"), F.sum("weight").alias("total")]
+    sizes = in_bounded_tasks(rows, [group], lambda some: some.groupBy(group).agg(*measures))
     large, found = materialize_measured(sizes.where(F.col("size") > large_group), n=F.count("*"))
 
     division = {"whole": _exact_share("div"), "remainder": _exact_share("%")}
@@ -30,14 +32,17 @@ def apportion(
     result = [*rows.columns, "whole + if(position <= units - handed_out, 1, 0) AS share"]
 
     in_group = Window.partitionBy(group)
-    ordinary = (
-        rows.join(large, group, "left_anti")
-        .withColumn("total", F.sum("weight").over(in_group))
-        .withColumns(division)
-        .withColumn("handed_out", F.sum("whole").over(in_group))
-        .withColumn("position", F.row_number().over(in_group.orderBy(order)))
-        .selectExpr(*result)
-    )
+
+    def by_window(some: DataFrame) -> DataFrame:
+        return (
+            some.withColumn("total", F.sum("weight").over(in_group))
+            .withColumns(division)
+            .withColumn("handed_out", F.sum("whole").over(in_group))
+            .withColumn("position", F.row_number().over(in_group.orderBy(order)))
+            .selectExpr(*result)
+        )
+
+    ordinary = in_bounded_tasks(rows.join(large, group, "left_anti"), [group], by_window)
     if not found["n"]:
         return ordinary
     divided = rows.join(large, group).withColumns(division)

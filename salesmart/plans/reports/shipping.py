@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_text, order_month
 from salesmart.functions.money import as_money, line_pips
 from salesmart.operators.apportion import apportion
+from salesmart.operators.partitioning import in_bounded_tasks
 from salesmart.plans.marts.sales import priced_orders
 from salesmart.sources.tables import Location, read_tables
 
@@ -96,12 +97,13 @@ def freight_allocation(spark: SparkSession, location: Location) -> DataFrame:
     charges = headers.where("freight IS NOT NULL").selectExpr(
         "order_id", "freight < 0 AS refund", "bigint(abs(freight) * 100) AS units"
     )
-    products = (
-        lines.where(line_pips() > 0)
-        .groupBy("order_id", "product_id")
-        .agg(F.sum(line_pips()).alias("weight"))
-        .join(charges, "order_id")
-    )
+    earning = lines.select("order_id", "product_id", line_pips().alias("pips")).where("pips > 0")
+
+    def weighed(some_lines: DataFrame) -> DataFrame:
+        weights = some_lines.groupBy("order_id", "product_id").agg(F.sum("pips").alias("weight"))
+        return weights.join(charges, "order_id")
+
+    products = in_bounded_tasks(earning, ["order_id"], weighed)
     return apportion(products, "order_id", tie_break="product_id").select(
         "order_id",
         "product_id",
