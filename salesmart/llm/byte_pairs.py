@@ -24,6 +24,8 @@ from salesmart.llm.tasks import Columns, with_computed
 # A row costs the square of its width, so a piece longer than the last width is merged with a heap.
 BUCKET_WIDTHS = (4, 8, 12, 16, 32, 64, 128, 256, 512)
 PADDING = -1
+# Every Python worker has its own cache, outside the heap. This size takes about 13 MB.
+CACHE_BITS = 18
 NO_RANK = np.iinfo(ID_TYPE).max
 
 
@@ -51,6 +53,9 @@ class Vocabulary:
         fields = Path(path).read_bytes().split()
         return cls({b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])})
 
+    def encoder(self) -> PieceEncoder:
+        return PieceEncoder(self.merge, CACHE_BITS)
+
     def decode(self, ids: Ragged) -> Ragged:
         """The bytes of each row of ids. An id without a token is an error."""
         tokens = self._tokens.take(ids.values)
@@ -134,7 +139,7 @@ def encode_documents(
     """
     vocabulary = Vocabulary.read(ranks_path)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((vocabulary, PieceEncoder(vocabulary.merge)))
+    shared = context.broadcast((vocabulary, vocabulary.encoder()))
 
     def encode(texts: pa.Array) -> Columns:
         tokens, encoder = shared.value

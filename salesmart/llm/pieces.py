@@ -18,6 +18,8 @@ ID_TYPE = np.dtype("<i4")
 
 CACHE_BITS = 21
 MAX_CACHED_IDS = 8_000_000
+IDS_PER_SLOT = 4
+MIN_CACHED_IDS = 100_000
 KEY_BYTES = 24
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -59,7 +61,7 @@ def piece_bounds(texts: Ragged) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts through a function that gives the ids of distinct pieces.
 
-    Pieces seen before are answered from a direct-mapped cache of about 100 MB. A slot holds a
+    Pieces seen before are answered from a direct-mapped cache of 48 bytes a slot. Each holds a
     piece's bytes and length, which are compared in full, and the place of its ids in a pool. When
     broadcast, one instance serves all of a stage's tasks in a Python worker.
     """
@@ -72,7 +74,7 @@ class PieceEncoder:
         return PieceEncoder, (self._merge, self._cache_bits)
 
     def encode(self, texts: Ragged) -> Ragged:
-        if self._pooled > MAX_CACHED_IDS:
+        if self._pooled > min(max(IDS_PER_SLOT * len(self._slots), MIN_CACHED_IDS), MAX_CACHED_IDS):
             self._forget()
         pieces = Ragged(texts.values, piece_bounds(texts))
         places = self._places(pieces)

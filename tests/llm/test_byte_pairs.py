@@ -1,6 +1,7 @@
 """BPE encoding against the tiktoken library, and decoding back to the text."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -91,3 +92,18 @@ def test_documents_are_encoded_and_decoded(spark, vocabulary):
 def test_an_empty_table_stays_empty(spark):
     encoded = encode_documents(documents(spark, []), RANKS, packed=True)
     assert decode_documents(encoded, RANKS).collect() == []
+
+
+def test_an_encoder_keeps_little_memory_however_many_pieces_it_has_seen():
+    # Made-up words of random letters, hardly any of which comes twice.
+    letters = np.random.default_rng(0).choice(list(b"abcdefghijklm  "), (30, 100_000))
+    tokens = Vocabulary.read(RANKS)
+    tokens.encoder().encode(as_batch(["first use"]))
+    tracemalloc.start()
+    try:
+        encoder = tokens.encoder()
+        for text in letters.astype(np.uint8):
+            encoder.encode(as_batch([text.tobytes().decode()]))
+        assert tracemalloc.get_traced_memory()[0] < 16e6
+    finally:
+        tracemalloc.stop()
