@@ -14,9 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import islice
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +39,7 @@ from salesmart.llm.prefix_filter import (
     rarity_levels,
     unpacked_cells,
 )
+from salesmart.llm.ragged import Ragged, run_starts
 from salesmart.llm.tasks import (
     Batches,
     Columns,
@@ -46,8 +47,9 @@ from salesmart.llm.tasks import (
     slices,
     sum_over_tasks,
     whole_groups,
+    with_computed,
 )
-from salesmart.llm.words import word_hashes
+from salesmart.llm.words import Words, word_hashes
 from salesmart.operators.joins import lookup, never_broadcast, union_all
 from salesmart.schema import ddl
 from salesmart.storage.scratch import temporary_folder
@@ -60,9 +62,7 @@ SLICES_PER_PACK = 16
 
 # Two 64-bit hashes name a line's text. The first is enough to propose candidates.
 _DIGEST = ["line", "line_check"]
-_LOWERED = f"""if(length(text) = octet_length(text),
-    lower(text), translate(text, '{ascii_uppercase}', '{ascii_lowercase}'))"""
-_WORD_SET = rf"array_except(split({_LOWERED}, r'\s+'), array(''))"
+_TOKEN = "`group` ^ salt"
 
 
 def remove_similar_lines(
@@ -88,8 +88,9 @@ def remove_similar_lines(
     lines = _lines(docs)
     with temporary_folder(docs.sparkSession, "lines") as folder:
         postings = _postings(lines, _token_counts(docs, 1 << counter_bits), min_percent, group_rows)
-        matched = _matched_lines(lines, postings, min_percent, group_rows, folder)
-        places = stored(lines.drop("text"), folder)
+        searched = stored(_search(postings, "cell", min_percent, FIRST_CANDIDATES), folder)
+        places, texts = _places_and_texts(lines, searched, folder)
+        matched = _matched_lines(searched, texts, min_percent, group_rows, folder)
         numbers = F.sort_array(F.collect_set("number")).alias(removed)
         decisions = stored(_later_places(places, matched, folder).groupBy(*KEY).agg(numbers))
 
@@ -164,13 +165,22 @@ def _postings(lines: DataFrame, counts: np.ndarray, percent: int, group_rows: in
     return map_partitions(lines.select(*wanted), pack, "cell bigint, postings binary")
 
 
+def _places_and_texts(
+    lines: DataFrame, searched: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """From one reading of the corpus: where each line is, and the texts that the search names."""
+    marked = lines.join(_named_in(searched, folder), "line", "left")
+    places = marked.selectExpr(*KEY, "number", *_DIGEST, "if(named, text, NULL) AS text")
+    places = stored(places, folder)
+    texts = places.where("text IS NOT NULL").select(*_DIGEST, "text").distinct()
+    return places.drop("text"), stored(texts, folder)
+
+
 def _matched_lines(
-    lines: DataFrame, postings: DataFrame, percent: int, group_rows: int, folder: str
+    searched: DataFrame, texts: DataFrame, percent: int, group_rows: int, folder: str
 ) -> DataFrame:
     """The digests of all lines whose first place comes after that of a different, similar line."""
     limit = FIRST_CANDIDATES
-    searched = stored(_search(postings, "cell", percent, limit), folder)
-    texts = stored(_named_in(searched, lines, folder).select(*_DIGEST, "text").distinct(), folder)
     matched = []
     while True:
         matched.append(stored(_verified(searched, texts, percent, folder), folder))
@@ -181,13 +191,15 @@ def _matched_lines(
         if not probes:
             return union_all(matched)
         limit *= CANDIDATE_GROWTH
-        regrouped = in_tiles(marked, group_rows)
+        probed = stored_keys(marked.where("probe").selectExpr(f"{_TOKEN} token").distinct(), folder)
+        needed = marked.join(probed, F.expr(f"{_TOKEN} = token"), "left_semi")
+        regrouped = in_tiles(needed, group_rows)
         searched = stored(_search(regrouped, "group", percent, limit), folder)
 
 
-def _named_in(searched: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+def _named_in(searched: DataFrame, folder: str) -> DataFrame:
     named = searched.selectExpr("explode(array_append(partners, line)) AS line").distinct()
-    return lines.join(stored_keys(named, folder), "line", "left_semi")
+    return stored_keys(named.withColumn("named", F.lit(True)), folder)
 
 
 def _search(postings: DataFrame, key: str, percent: int, limit: int) -> DataFrame:
@@ -209,7 +221,7 @@ def in_tiles(postings: DataFrame, group_rows: int) -> DataFrame:
     each. A group is one part with one block, so it stays small however hot the token is.
     """
     plain = [name for name in POSTING_TYPES if name not in ("group", "salt")]
-    token = F.expr("`group` ^ salt AS token")
+    token = F.expr(f"{_TOKEN} AS token")
     marked = postings.groupBy(token, *plain).agg(F.bool_or("probe").alias("probe"))
     sizes = marked.groupBy("token").agg(
         F.ceil(F.count("*") / group_rows).alias("parts"),
@@ -235,23 +247,27 @@ def in_tiles(postings: DataFrame, group_rows: int) -> DataFrame:
 
 def _verified(searched: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
     pairs = searched.select("line", F.explode("partners").alias("partner")).distinct()
-    texts = _named_in(searched.where("size(partners) > 0"), texts, folder)
+    texts = texts.join(_named_in(searched.where("size(partners) > 0"), folder), "line", "left_semi")
     partners = texts.selectExpr("line AS partner", "text AS partner_text")
-    return (
-        never_broadcast(never_broadcast(pairs).join(texts, "line"))
-        .join(partners, "partner")
-        .selectExpr(*_DIGEST, f"{_WORD_SET} AS own", "partner_text AS text")
-        .selectExpr(*_DIGEST, "own", f"{_WORD_SET} AS other")
-        .groupBy(*_DIGEST)
-        .agg(
-            F.expr(
-                f"""bool_or({100 + percent}L * size(array_intersect(own, other))
-                    >= {percent}L * (size(own) + size(other))) AS similar"""
-            )
-        )
-        .where("similar")
-        .drop("similar")
+    paired = never_broadcast(never_broadcast(pairs).join(texts, "line")).join(partners, "partner")
+    both = ["text", "partner_text"]
+    compared = with_computed(
+        paired, lambda *pair: [are_similar(*pair, percent)], {"similar": "boolean"}, both, drop=both
+    )
+    return compared.where("similar").select(*_DIGEST).distinct()
+
+
+def are_similar(own: pa.Array, other: pa.Array, percent: int) -> np.ndarray:
+    """Whether each two texts share ``percent`` of the union of their words, compared in full."""
+    words = Words.of(Ragged.from_binary(pa.concat_arrays([own, other])))
+    codes = words.spellings().dictionary_encode().indices.to_numpy().astype(np.int64)
+    side, pair = np.divmod(np.arange(2 * len(own)), len(own))
+    entries = np.sort(np.repeat(pair << 32 | side, np.diff(words.bounds)) | codes << 1)
+    sum_of_sizes, union = (
+        np.bincount(entries[run_starts(distinct)] >> 32, minlength=len(own))
+        for distinct in (entries, entries >> 1)
     )
+    return 100 * (sum_of_sizes - union) >= percent * union
 
 
 def _later_places(places: DataFrame, matched: DataFrame, folder: str) -> DataFrame:

@@ -141,3 +141,11 @@ def test_the_probes_of_a_hot_token_meet_all_its_postings_once_in_small_groups(sp
     tokens = [range(300), range(300, 310)]
     wanted = [(one, other) for lines in tokens for one in lines if one % 7 for other in lines]
     assert sorted(met) == wanted
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_pairs_of_texts_are_verified_by_their_whole_sets_of_words(percent):
+    draw, parts = random.Random(percent), [*"aAbcÉé\u00a0", *"   \t\r\v\f"]
+    own, other = (["x " + "".join(draw.choices(parts, k=8)) for _ in range(2000)] for _ in range(2))
+    expected = [is_similar({*words_of(a)}, {*words_of(b)}, percent) for a, b in zip(own, other)]
+    assert line_dedup.are_similar(pa.array(own), pa.array(other), percent).tolist() == expected
