@@ -7,7 +7,7 @@ the day on which it is decided. That record settles the fate of all others with
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,8 @@ from salesmart.storage.scratch import materialize
 UNKNOWN_RECORDS = "unknown_records"
 
 _SET_ASIDE_TYPES = {**DECISION_TYPES, "csv_text": "string"}
-_RAW = ["record_id", "source_table", "batch_date", "csv_text"]
+_IDENTITY = ["record_id", "source_table", "batch_date"]
+_RAW = [*_IDENTITY, "csv_text"]
 
 
 def stage_records(area: StagingArea, records: DataFrame, retry: bool = False) -> DataFrame:
@@ -108,17 +109,11 @@ def _stage_days(
     with intake.prepared(area, records, days, keep=["csv_text"]) as pending:
         decided = materialize(_with_outcomes(pending), pending.scratch)
         sizes, inserted = Counter(), Counter()
-        counts = decided.groupBy("batch_date", "source_table", "outcome").count()
-        for day, name, outcome, count in counts.collect():
+        counts = decided.groupBy("batch_date", "source_table", "outcome").count().collect()
+        for day, name, outcome, count in counts:
             sizes[day, name] += count
             inserted[day, name] += count if outcome == INSERTED else 0
-        good = F.col("outcome").isin(INSERTED, ALREADY_STAGED)
-        orphaned = F.col("outcome") == "orphan"
-        lists = {
-            SETTLED: decided.where(good).drop("values", "csv_text"),
-            QUARANTINE: decided.where(~good & ~orphaned).drop("values"),
-            ORPHANS: decided.where(orphaned).drop("values"),
-        }
+        lists = _lists(pending, decided, {row.outcome for row in counts})
         folders = pending.write(decided, {name for _, name in +inserted}, lists)
     for day in days:
         outcomes = [
@@ -128,11 +123,29 @@ def _stage_days(
         area.finish_day(day, outcomes, folders[day], drop=retried)
 
 
+def _lists(
+    pending: intake.Intake, decided: DataFrame, outcomes: Collection[str]
+) -> dict[str, DataFrame]:
+    """The decided records by the list that keeps them. Those set aside get their text back."""
+
+    def set_aside(reason: str) -> DataFrame:
+        rows = pending.in_full(decided.where(F.col("outcome") == reason))
+        return rows.select(*_RAW, F.lit(reason).alias("outcome"), "decided_on")
+
+    good = [INSERTED, ALREADY_STAGED]
+    lists = {SETTLED: decided.where(F.col("outcome").isin(good)).drop("position")}
+    if reasons := sorted({*outcomes} - {*good, "orphan"}):
+        lists[QUARANTINE] = union_all(map(set_aside, reasons))
+    if "orphan" in outcomes:
+        lists[ORPHANS] = set_aside("orphan")
+    return lists
+
+
 def _with_outcomes(pending: intake.Intake) -> DataFrame:
     """Settle the keys of parents before those of their children, then decide every record.
 
     A settled key has the batch date ``since`` which it is staged, and the record that it was
-    ``inserted_by``.
+    ``inserted_by``. Values and text take no part, so that no task has to sort them.
     """
     staged = pending.keys.where("staged")
     settled = staged.selectExpr(
@@ -163,7 +176,8 @@ def _with_outcomes(pending: intake.Intake) -> DataFrame:
                        WHEN {has_primary_key} AND inserted_by < record_id THEN 'repeated_key'
                        ELSE '{INSERTED}' END AS outcome"""
     marked = pending.records.join(union_all(orphans), "record_id", "left")
-    return intake.with_facts(marked, settled).selectExpr(*_RAW, "values", outcome, "decided_on")
+    judged = intake.with_facts(marked, settled)
+    return judged.selectExpr(*_IDENTITY, outcome, "decided_on", "position")
 
 
 def _generations(specs: Mapping[str, TableSpec]) -> list[list[str]]:
