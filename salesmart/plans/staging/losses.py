@@ -5,28 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, union_all
+from salesmart.operators.picking import POSITION, pick
 from salesmart.plans.staging.area import LOADED, StagingArea
 from salesmart.plans.staging.batches import stage_batches
 from salesmart.plans.staging.keys import staged_keys, with_keys
 from salesmart.sources.export_files import read_exports
-from salesmart.sources.records import inspect_records
+from salesmart.sources.records import IS_KNOWN_TABLE, UNKNOWN_TABLE, inspect_records
 from salesmart.storage.scratch import materialize_measured
 
 
 def missing_records(area: StagingArea, records: DataFrame) -> DataFrame:
-    """The records of an area's refused batches whose staging key it still lacks."""
+    """The records of an area's refused batches whose staging key it still lacks.
+
+    Only the ids and keys of those batches are shuffled, and only their own tables are searched.
+    """
     batch = ["batch_date", "source_table"]
     refusals = area.ledger().where(F.col("status") != LOADED)
-    refused = records.join(refusals.selectExpr(*batch, "status AS refusal"), batch)
-    settled_earlier = area.decided_records().join(refusals, batch, "left_semi")
-    refused = refused.join(settled_earlier, "record_id", "left_anti")
+    # A day has at most eleven batches of known tables, but any number of others.
+    known = F.broadcast(refusals.where(IS_KNOWN_TABLE).selectExpr(*batch, "status AS refusal"))
+    refused = (
+        records.join(known, batch, "left")
+        .where(f"refusal IS NOT NULL OR NOT {IS_KNOWN_TABLE}")
+        .fillna({"refusal": UNKNOWN_TABLE})
+    )
     columns = ["record_id", *batch, "refusal", "csv_text"]
     keyed = with_keys(inspect_records(refused), area.specs.values())
-    keyed = keyed.select(*columns, "key", "key_hashes")
-    keyed, found = materialize_measured(keyed, records=F.count("*"))
-    staged = staged_keys(area, area.specs, keyed, found["records"]).distinct()
-    missing = lookup(keyed, staged, "key", "left_anti")
+    keyed, found = materialize_measured(
+        keyed.selectExpr(*columns, "key", "slice(key_hashes, 1, 1) AS key_hashes", POSITION),
+        records=F.count("*"),
+        tables=F.collect_set(F.expr("if(key IS NULL, NULL, source_table)")),
+    )
+    tables = [name for name in area.specs if name in found["tables"]]
+    staged = staged_keys(area, tables, keyed, found["records"]).distinct()
+    made_up_for = lookup(keyed, staged, "key", "left_semi")
+    decided = area.decided_records().join(known, batch, "left_semi")
+    settled_earlier = keyed.join(decided, "record_id", "left_semi")
+    undecided = keyed.where(f"NOT {IS_KNOWN_TABLE}").join(refusals, batch, "left_anti")
+    others = [rows.select("position") for rows in (made_up_for, settled_earlier, undecided)]
+    missing = pick(keyed, union_all(others), found["records"], "left_anti")
     return missing.selectExpr(*columns, "key IS NOT NULL AS has_key")
 
 
