@@ -15,10 +15,11 @@ from salesmart.operators.joins import lookup_null_safe, narrowed_to
 from salesmart.plans.marts.monthly import TOTAL, supplier_names
 from salesmart.plans.staging.area import StagingArea
 from salesmart.plans.staging.batches import stage_day_by_day
+from salesmart.plans.staging.keys import sieve_for
 from salesmart.schema import TABLES
 from salesmart.sources.export_files import read_exports
 from salesmart.storage.merge import merge_parts
-from salesmart.storage.scratch import materialize, new_folder
+from salesmart.storage.scratch import materialize, new_folder, temporary_folder
 from salesmart.storage.table import StoredTable
 
 _INPUTS = ("order_details", "order_headers", "products", "suppliers")
@@ -53,13 +54,13 @@ def refresh_supplier_mart(mart: StoredTable, area: StagingArea) -> None:
     lines = lines.select(
         "order_id", "product_id", F.lit(1).alias("line_count"), line_pips().alias("revenue_pips")
     )
-    if mart.exists:
-        last_sums = area.spark.read.schema(_WAITING).parquet(mart.notes["sums"])
-        lines = lines.unionByName(last_sums.where("order_id IS NOT NULL"))
-        headers = narrowed_to(headers, lines, ["order_id"]).hint("rebalance")
-
-    sums = _sum_lines(lines, headers, products, suppliers)
-    stored = mart.write(sums)
+    with temporary_folder(area.spark, "refresh") as scratch:
+        if mart.exists:
+            last_sums = area.spark.read.schema(_WAITING).parquet(mart.notes["sums"])
+            lines = lines.unionByName(last_sums.where("order_id IS NOT NULL"))
+            headers = _orders_of(lines, headers, scratch)
+        sums = _sum_lines(lines, headers, products, suppliers)
+        stored = mart.write(sums)
     totals = (
         area.spark.read.schema(sums.schema)
         .parquet(stored)
@@ -70,6 +71,16 @@ def refresh_supplier_mart(mart: StoredTable, area: StagingArea) -> None:
     add_supplier_totals(mart, totals, absorbed=sorted(visible), sums=stored)
 
 
+def _orders_of(lines: DataFrame, headers: DataFrame, scratch: str) -> DataFrame:
+    """The orders that some lines name. Nearly all others are sieved out where they lie.
+
+    Those that pass are stored, or Spark would move the exact match ahead of the sieve.
+    """
+    sieve = sieve_for(lines.selectExpr("xxhash64(order_id)"), lines.count())
+    named = sieve.passing(headers.select("order_id", "order_date"), "xxhash64(order_id)")
+    return narrowed_to(materialize(named, scratch), lines, ["order_id"]).hint("rebalance")
+
+
 def _sum_lines(
     lines: DataFrame, headers: DataFrame, products: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
